@@ -1,0 +1,98 @@
+"""Shared scratch space, and small JSON records that are replaced in one step."""
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path under `spark.checkpoint.dir`, which every executor can reach."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="civiclake-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{context.applicationId}/{label}-{unique_name()}"
+
+
+def unique_name() -> str:
+    """A folder name that no other write uses."""
+    return uuid.uuid4().hex
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into shared scratch space and return the stored copy.
+
+    The copy survives the loss of executors, and its real size decides whether Spark broadcasts it.
+    """
+    path = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of the file at `path`; None if it is a folder."""
+    files, location = _resolve(spark, path)
+    status = files.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority of the file system that Spark would use for it."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder unless it is there."""
+    files, location = _resolve(spark, path)
+    files.mkdirs(location)
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+class Journal:
+    """Numbered JSON documents in a folder, of which the highest counts.
+
+    A document is written under a temporary name and then renamed, so readers see all of it or
+    none. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = _resolve(spark, folder)
+        self._number, self.latest = self._read_latest()
+
+    def commit(self, document: dict[str, Any]) -> None:
+        """Make `document` the latest; fails if someone else committed since this was opened."""
+        draft = self._folder.suffix(f"/{unique_name()}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(document, indent=1).encode())
+        finally:
+            stream.close()
+        final = self._entry(self._number + 1)
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise RuntimeError(f"another writer committed {final.toString()} first")
+        self._number, self.latest = self._number + 1, document
+
+    def _entry(self, number: int):
+        return self._folder.suffix(f"/{number:010d}.json")
+
+    def _read_latest(self) -> tuple[int, dict[str, Any] | None]:
+        entries = self._files.globStatus(self._folder.suffix("/*.json"))
+        if not entries:
+            return 0, None
+        newest = entries[len(entries) - 1].getPath()
+        stream = self._files.open(newest)
+        try:
+            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
