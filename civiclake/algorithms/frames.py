@@ -19,6 +19,11 @@ def select_once(frame: DataFrame, *columns: Column | str) -> DataFrame:
     return frame.select(F.inline(F.array(F.struct(*columns))))
 
 
+def with_column_once(frame: DataFrame, name: str, column: Column) -> DataFrame:
+    """Like `select_once` for one further column; the others can still be pruned."""
+    return frame.withColumn(name, F.explode(F.array(column)))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of job metadata, such as planned months, that needs no Python worker to read."""
     fields = StructType.fromDDL(schema)

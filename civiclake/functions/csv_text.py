@@ -43,10 +43,12 @@ def header_fields(page: Column) -> Column:
 def parse_record(record: Column) -> Column:
     """A struct of the landing columns by position, short records padded with nulls.
 
-    Its further field `misfit` holds the record's text if the number of fields was off.
+    Of its further fields `spare` and `misfit`, the latter is set if the number of fields was off.
     """
-    schema = ", ".join(f"{name} string" for name in (*LANDING_COLUMNS, "misfit"))
-    return F.from_csv(record, schema, {**READ_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
+    # The parser drops NUL characters from an unquoted last field, so an empty one is appended.
+    schema = ", ".join(f"{name} string" for name in (*LANDING_COLUMNS, "spare", "misfit"))
+    line = F.concat(record, F.lit(","))
+    return F.from_csv(line, schema, {**READ_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
 
 
 def is_overlong(record: Column) -> Column:

@@ -17,7 +17,7 @@ from civiclake.schema import LANDING_COLUMNS
 from civiclake.session import in_parallel
 from civiclake.sources.landing import LandingZone
 from civiclake.sources.storage import materialize
-from civiclake.sources.table import Table, by_month
+from civiclake.sources.table import Partitioning, Table, by_month
 
 
 def read_landing(zone: LandingZone, quarantine: Table) -> DataFrame:
@@ -76,7 +76,7 @@ class QualityGate:
 
     def __init__(self, spark: SparkSession, path: str):
         verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
-        self._rows = Table(spark, f"{path}/rows", verdict)
+        self._rows = Table(spark, f"{path}/rows", Partitioning(verdict))
         self._failures = Table(spark, f"{path}/failures")
 
     def run(self, staging: DataFrame, as_of: datetime) -> "QualityGate":

@@ -104,7 +104,7 @@ class MonthlyFacts:
             F.count_if(is_now & is_slow).alias("slow_after"),
             sum_if(is_now, "dias_para_resolver").alias("days_after"),
         )
-        rewritten = by_month("month_start").isin(self.table.properties["rewritten"])
+        rewritten = by_month("month_start").name.isin(self.table.properties["rewritten"])
         return months.select("month_start", rewritten.alias("rewritten"), *months.columns[1:])
 
 

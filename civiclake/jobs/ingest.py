@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.frames import local_frame, select_once
+from civiclake.algorithms.frames import local_frame, with_column_once
 from civiclake.functions.casts import DAY_MONTH_YEAR, to_timestamp
 from civiclake.functions.numbers import div
 from civiclake.functions.times import month_of
@@ -167,8 +167,7 @@ def _load(
 
 def _dated(requests: DataFrame) -> DataFrame:
     require_columns(requests, LANDING_COLUMNS)
-    day = F.to_date(to_timestamp(F.col("created_date"))).alias("day")
-    dated = select_once(requests.selectExpr(*LANDING_COLUMNS), "*", day)
+    dated = with_column_once(requests, "day", F.to_date(to_timestamp(F.col("created_date"))))
     return dated.withColumns({"year": F.year("day"), "month": F.month("day")})
 
 

@@ -17,6 +17,7 @@ from civiclake.functions import cleaning
 from civiclake.functions.casts import CASTS
 from civiclake.functions.durations import resolution_days, speed_bucket, status_speed_class
 from civiclake.schema import (
+    COLUMNS,
     FREE_TEXT_COLUMNS,
     KEY,
     LANDING_COLUMNS,
@@ -54,7 +55,7 @@ def rename_columns(frame: DataFrame, names: Mapping[str, str] = WAREHOUSE_NAMES)
 def raw_table(landing: DataFrame, *carried: str) -> DataFrame:
     """The 41 landing columns typed and renamed, after the `carried` columns."""
     require_columns(landing, LANDING_COLUMNS)
-    return rename_columns(cast_columns(landing.selectExpr(*carried, *LANDING_COLUMNS)))
+    return landing.select(*carried, *_raw_columns())
 
 
 def staging_table(raw: DataFrame, *carried: str, **rules: Column) -> DataFrame:
@@ -131,6 +132,10 @@ def backfill_column(target: DataFrame, source: DataFrame, key: str, column: str)
     return lookup(target, values, [key]).withColumn(column, updated).drop("match")
 
 
+def _typed(name: str, kind: str) -> Column:
+    return F.col(name) if kind == "string" else CASTS[kind](F.col(name))
+
+
 def _with_speed(frame: DataFrame, as_of: datetime) -> DataFrame:
     with_days = frame.withColumn("dias_para_resolver", resolution_days(as_of))
     return with_days.withColumn(
@@ -141,8 +146,8 @@ def _with_speed(frame: DataFrame, as_of: datetime) -> DataFrame:
 # Building these expressions takes thousands of calls into the JVM. They are immutable and belong
 # to no session, so they are built once.
 @cache
-def _typed(name: str, kind: str) -> Column:
-    return CASTS[kind](F.col(name))
+def _raw_columns() -> list[Column]:
+    return [_typed(landed, kind).alias(stored) for landed, stored, kind in COLUMNS]
 
 
 @cache

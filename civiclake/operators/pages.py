@@ -46,9 +46,10 @@ def parse_pages(pages: DataFrame, text: str, carried: Sequence[str]) -> DataFram
     cannot be trusted to be aligned: its text is in `rejected_record`, which is otherwise null.
     """
     records = pages.select(*carried, F.explode(data_records(F.col(text))).alias("record"))
-    fields = records.select(*carried, F.inline(F.array(parse_record(F.col("record")))))
-    rejected = F.when(is_overlong(F.col("misfit")), F.col("misfit"))
-    return fields.withColumn("rejected_record", rejected).drop("misfit")
+    record = F.col("record")
+    fields = records.select("*", F.inline(F.array(parse_record(record))))
+    overlong = F.when(F.col("misfit").isNotNull() & is_overlong(record), record)
+    return fields.withColumn("rejected_record", overlong).drop("record", "spare", "misfit")
 
 
 def parse_files(files: DataFrame, *carried: str) -> DataFrame:

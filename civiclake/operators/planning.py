@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.algorithms.chains import first_gap
 from civiclake.algorithms.frames import select_once
 from civiclake.functions.casts import day_month_year
 from civiclake.functions.numbers import div
@@ -71,25 +72,13 @@ def stored_months(files: DataFrame, page_size: int) -> DataFrame:
     `resume_offset` is the first multiple of `page_size` without a page. A month is `finished` if
     its `stored_pages` are exactly those before that offset.
     """
-    offset = F.col("page_offset")
-
-    def mark(position: Column, stored: int) -> Column:
-        return F.struct(position.cast("bigint").alias("offset"), F.lit(stored).alias("stored"))
-
-    # Each page vouches for its own offset and nominates the first and the next one as gaps.
-    marks = F.array(mark(offset, 1), mark(F.lit(0), 0), mark(offset + page_size, 0))
-    offsets = (
-        named_pages(files.select("file_name"))
-        .select(F.make_date("year", "month", F.lit(1)).alias("month"), F.inline(marks))
-        .groupBy("month", "offset")
-        .agg(F.sum("stored").alias("stored"))
+    pages = named_pages(files.select("file_name"))
+    return first_gap(pages, ["year", "month"], "page_offset", F.lit(page_size)).select(
+        F.make_date("year", "month", F.lit(1)).alias("month"),
+        F.col("count").alias("stored_pages"),
+        F.col("gap").alias("resume_offset"),
+        (F.col("gap") == F.col("count") * page_size).alias("finished"),
     )
-    is_gap = (F.col("stored") == 0) & (F.col("offset") % page_size == 0)
-    months = offsets.groupBy("month").agg(
-        F.sum("stored").alias("stored_pages"),
-        F.min(F.when(is_gap, F.col("offset"))).alias("resume_offset"),
-    )
-    return months.withColumn("finished", F.col("resume_offset") == F.col("stored_pages") * page_size)
 
 
 def pending_work(windows: DataFrame, files: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -17,6 +17,8 @@ from civiclake.schema import KEY
 TOTAL = "total_reclamacoes"
 AGENCY = ("agencia", "nome_agencia")
 
+_DAYS = "dias_para_resolver"
+_SPEED = "categoria_tempo_resolucao"
 _CUBE_DIMENSIONS = ("ano", "bairro", "agencia", "tipo_canal_abertura")
 
 
@@ -68,15 +70,14 @@ def resolution_with_agency(resolution: DataFrame, staging: DataFrame) -> DataFra
     `pairs` counts them, `timed_pairs` those with known days, `slow_pairs` the slow ones, and
     `total_days` sums their days.
     """
-    days, speed = "dias_para_resolver", "categoria_tempo_resolucao"
     per_key = (
-        select_once(resolution, KEY, days, speed)
+        select_once(resolution, KEY, _DAYS, _SPEED)
         .groupBy(KEY)
         .agg(
             F.count("*").alias("pairs"),
-            F.count(days).alias("timed_pairs"),
-            F.count_if(F.col(speed) == labels.SLOW).alias("slow_pairs"),
-            wide(F.sum(days)).alias("total_days"),
+            F.count(_DAYS).alias("timed_pairs"),
+            F.count_if(F.col(_SPEED) == labels.SLOW).alias("slow_pairs"),
+            wide(F.sum(_DAYS)).alias("total_days"),
         )
     )
     copies = count_by(select_once(staging, KEY, *AGENCY), KEY, *AGENCY, name="copies")
@@ -97,7 +98,7 @@ def agency_volume_and_time(resolution: DataFrame, staging: DataFrame) -> DataFra
 
 def agency_slow_cases(resolution: DataFrame, staging: DataFrame) -> DataFrame:
     """Each agency's joined rows that are slow by elapsed days. Agencies with none are absent."""
-    slow = select_once(resolution, "*").where(F.col("categoria_tempo_resolucao") == labels.SLOW)
+    slow = select_once(resolution, KEY, _DAYS, _SPEED).where(F.col(_SPEED) == labels.SLOW)
     pairs = resolution_with_agency(slow, staging)
     return pairs.groupBy(*AGENCY).agg(F.sum("pairs").alias("casos_lentos"))
 
@@ -135,7 +136,7 @@ def volume_over_time(fact: DataFrame, grains: tuple[str, ...] = ("year", "month"
 
 def resolution_summary(fact: DataFrame, as_of: datetime, by: str = "tipo_reclamacao") -> DataFrame:
     """Mean days to resolve as published, next to the mean over valid closures only."""
-    valid, days = is_valid_closure(as_of), F.col("dias_para_resolver")
+    valid, days = is_valid_closure(as_of), F.col(_DAYS)
     return fact.groupBy(by).agg(
         F.count("*").alias(TOTAL),
         F.avg(days).alias("mean_days"),
@@ -157,9 +158,9 @@ def dashboard_extract(fact: DataFrame) -> DataFrame:
         "agencia",
         "bairro",
         "status_reclamacao",
-        "categoria_tempo_resolucao",
+        _SPEED,
         "tipo_canal_abertura",
-    ).agg(F.count("*").alias(TOTAL), F.sum("dias_para_resolver").alias("total_days"))
+    ).agg(F.count("*").alias(TOTAL), F.sum(_DAYS).alias("total_days"))
 
 
 def dashboard_cube(fact: DataFrame) -> DataFrame:
@@ -171,9 +172,9 @@ def dashboard_cube(fact: DataFrame) -> DataFrame:
     finest = fact.groupBy(*_CUBE_DIMENSIONS).agg(
         F.count("*").alias(TOTAL),
         F.count_if(F.col("status_reclamacao") == labels.RESOLVED).alias("resolved"),
-        F.count_if(F.col("categoria_tempo_resolucao") == labels.SLOW).alias("casos_lentos"),
-        F.sum("dias_para_resolver").alias("days"),
-        F.count("dias_para_resolver").alias("timed"),
+        F.count_if(F.col(_SPEED) == labels.SLOW).alias("casos_lentos"),
+        F.sum(_DAYS).alias("days"),
+        F.count(_DAYS).alias("timed"),
     )
     counts = (TOTAL, "resolved", "casos_lentos")
     cube = finest.cube(*_CUBE_DIMENSIONS).agg(

@@ -10,6 +10,7 @@ from civiclake.plans.inputs import AS_OF
 from civiclake.sources.table import Table
 
 HELD_OUT_FROM = date(2024, 1, 1)
+FORECAST_FROM = date(2024, 12, 4)
 
 
 def predict_slow_cases(
@@ -51,7 +52,7 @@ def impute_borough(
 
 
 def forecast_daily_volume(
-    spark: SparkSession, extract: str, first_day: date = date(2024, 12, 4)
+    spark: SparkSession, extract: str, first_day: date = FORECAST_FROM
 ) -> DataFrame:
     """Each borough's daily volume for the four weeks from `first_day`."""
     return forecast.forecast_daily_volume(inputs.facts(spark, extract), first_day)

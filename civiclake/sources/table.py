@@ -7,6 +7,7 @@ that `Table.folders` no longer lists are left to the storage system's retention
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,30 +18,43 @@ from civiclake.algorithms.joins import lookup
 from civiclake.sources.storage import Journal, unique_name
 
 _WHOLE = "all"
+_LANES = 16
 
 
-def by_month(moment: Column | str) -> Column:
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table is divided into parts that can be read and rewritten on their own.
+
+    `name` is a row's partition: never null, usable in a path, and with thousands of distinct
+    values at most. `lane` divides the writing of one partition among a few tasks.
+    """
+
+    name: Column
+    lane: Column | None = None
+
+
+def by_month(moment: Column | str) -> Partitioning:
     """Partition by calendar month, with one partition for rows without a time."""
-    return F.coalesce(F.date_format(moment, "yyyy-MM"), F.lit("undated"))
+    return Partitioning(F.coalesce(F.date_format(moment, "yyyy-MM"), F.lit("undated")))
 
 
-def by_key_range(key: str, width_bits: int = 22, partitions: int = 1024) -> Column:
+def by_key_range(key: str, width_bits: int = 24, partitions: int = 1024) -> Partitioning:
     """Partition by runs of neighbouring keys, so changes to recent keys touch few partitions."""
-    return F.pmod(F.shiftright(key, width_bits), F.lit(partitions)).cast("string")
+    name = F.pmod(F.shiftright(key, width_bits), F.lit(partitions)).cast("string")
+    return Partitioning(name, lane=F.pmod(F.xxhash64(key), F.lit(_LANES)))
 
 
 class Table:
     """The table stored at `path`.
 
-    `partition` computes the name of a row's partition: never null, usable in a path, and with
-    thousands of distinct values at most. Keyword arguments of the writing methods are stored as
-    `properties` in the same step as the rows, which is how jobs remember their progress.
+    Keyword arguments of the writing methods are stored as `properties` in the same step as the
+    rows, which is how jobs remember their progress.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition = partition
+        self._partitioning = partitioning
         self._journal = Journal(spark, f"{self.path}/_versions")
 
     @property
@@ -120,11 +134,10 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few, large files per partition; a large partition gets several tasks."""
-        return (
-            rows.withColumn("part", self._partition_name).hint("rebalance", "part").drop("part")
-            if self.partition is not None
-            else rows
-        )
+        if self._partitioning is None:
+            return rows
+        placed = rows.withColumns({"part": self._partition_name, "lane": F.lit(self._partitioning.lane)})
+        return placed.hint("rebalance", "part", "lane").drop("part", "lane")
 
     @property
     def _version(self) -> dict[str, Any]:
@@ -138,15 +151,15 @@ class Table:
 
     @property
     def _partition_name(self) -> Column:
-        return F.lit(_WHOLE) if self.partition is None else self.partition
+        return F.lit(_WHOLE) if self._partitioning is None else self._partitioning.name
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"data/{unique_name()}"
-        if self.partition is None:
+        if self._partitioning is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_WHOLE: [folder]}
         seen = Observation()
-        named = rows.withColumn("part", self.partition)
+        named = rows.withColumn("part", self._partition_name)
         writer = named.observe(seen, F.collect_set("part").alias("parts")).write
         writer.partitionBy("part").parquet(f"{self.path}/{folder}")
         return {name: [f"{folder}/part={name}"] for name in sorted(seen.get["parts"])}

@@ -64,7 +64,7 @@ class LateDeliveries(StreamJob):
         carried = F.timestamp_micros(F.lit(last_mark).cast("bigint"))
 
         feed = self._feed_order.prepare(deliveries.select(*VERSION))
-        late = (
+        late = materialize(
             self._feed_order.scan(feed, high_mark=ordered.greatest_before("fetched_at"))
             .withColumn("high_mark", F.greatest("high_mark", carried))
             .where(elapsed("fetched_at", "high_mark") > self._allowance)

@@ -3,10 +3,10 @@
 from abc import ABC, abstractmethod
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.sources.table import Table
+from civiclake.sources.table import Partitioning, Table
 
 
 class StreamJob(ABC):
@@ -49,8 +49,8 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self
 
-    def table(self, name: str, partition: Column | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition)
+    def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", partitioning)
 
 
 def is_applied(table: Table, batch_id: int) -> bool:

@@ -1,18 +1,23 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.algorithms.frames import local_frame
 from civiclake.plans.sql import expand
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.sources.extract import TABLES
+from civiclake.sources.storage import Journal
 
 LANDING_DDL = ", ".join(f"{name} string" for name in LANDING_COLUMNS)
 HEADER = ",".join(LANDING_COLUMNS)
@@ -71,6 +76,49 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def least_reachable(edges: Iterable[tuple]) -> dict:
+    """Each node's least connected node, by merging sets."""
+    groups = {}
+    for a, b in edges:
+        merged = groups.get(a, {a}) | groups.get(b, {b})
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file with its modification time, to show that nothing was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped, as by a crash, just before or after its n-th commit."""
+    commit, calls = Journal.commit, count(1)
+
+    def stopping(journal: Journal, document: dict) -> None:
+        call = next(calls)
+        if call < number or (call == number and after):
+            commit(journal, document)
+        if call >= number:
+            raise InterruptedError("stopped for the test")
+
+    with patch.object(Journal, "commit", stopping), pytest.raises(Exception, match="for the test"):
+        yield
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-10)
