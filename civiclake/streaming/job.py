@@ -25,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._tables: list[Table] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs inside the stream. It decides which columns are read."""
@@ -47,12 +48,17 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> Self:
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
+        if not any(table.exists for table in self._tables):
+            # Nothing has arrived yet. An empty batch, numbered before the first, creates the tables.
+            self.apply(self.spark.createDataFrame([], self.prepare(stream).schema), -1)
         return self
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partitioning)
+        """Open one of the job's tables."""
+        self._tables.append(Table(self.spark, f"{self.path}/{name}", partitioning))
+        return self._tables[-1]
 
 
 def is_applied(table: Table, batch_id: int) -> bool:
     """Whether the table was already written with this `batch_id`, or a later one, as a property."""
-    return table.properties.get("batch_id", -1) >= batch_id
+    return table.exists and table.properties["batch_id"] >= batch_id
