@@ -35,7 +35,8 @@ def first_gap(frame: DataFrame, keys: Sequence[str], position: str, stride: Colu
         return F.struct(at.cast("bigint").alias("at"), F.lit(present).alias("present"))
 
     # Each row vouches for its own position and nominates the first and the next one as the gap.
-    marks = F.array(mark(F.col(position), 1), mark(F.lit(0), 0), mark(F.try_add(position, stride), 0))
+    nominees = mark(F.lit(0), 0), mark(F.try_add(position, stride), 0)
+    marks = F.array(mark(F.col(position), 1), *nominees)
     is_gap = (F.col("present") == 0) & (F.col("at") >= 0) & (F.col("at") % stride == 0)
     return (
         frame.select(*keys, F.inline(marks))

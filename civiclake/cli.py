@@ -15,6 +15,7 @@ from civiclake.sources.landing import LandingZone
 from civiclake.sources.portal import Portal
 
 _SHOWN_ROWS = 200
+_QUERY_OPTIONS = ("target", "portal", "as_of")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -94,7 +95,7 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
-    given = {name: value for name in ("target", "portal", "as_of") if (value := vars(options)[name])}
+    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name))}
     try:
         inspect.signature(query).bind(None, options.extract, **given)
     except TypeError as error:

@@ -51,7 +51,7 @@ def compact_landing(records: DataFrame, target: str) -> DataFrame:
 
 
 def dedupe_requests(landing: DataFrame, target: str) -> Table:
-    """Store one current record per key in `target/requests`, keyless ones in `target/quarantine`."""
+    """Store each key's current record in `target/requests`, keyless ones in `target/quarantine`."""
     spark = landing.sparkSession
     requests, _ = in_parallel(
         spark,

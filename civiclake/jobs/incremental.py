@@ -6,7 +6,7 @@ reordered or repeated, and a stopped run is finished by running it again.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake import labels
@@ -92,7 +92,7 @@ class MonthlyFacts:
         return self.table.read().drop(*VERSION)
 
     def compare_with(self, before: DataFrame) -> DataFrame:
-        """Per month: whether it was rewritten, its rows in an earlier `read`, and its figures now."""
+        """Per month: if it was rewritten, its rows in an earlier `read`, and its figures now."""
         is_now = F.col("is_now")
         rows = before.withColumn("is_now", F.lit(False)).union(
             self.read().withColumn("is_now", F.lit(True))
@@ -133,7 +133,8 @@ class AgencyReport:
 
     def apply(self, batch: int, updates: DataFrame) -> "AgencyReport":
         """Apply a numbered batch of updates. A number that has been passed is ignored."""
-        applied, published = self._contributions.properties["batch"], self._report.properties["batch"]
+        applied = self._contributions.properties["batch"]
+        published = self._report.properties["batch"]
         if batch <= applied:
             return self
         if published not in (applied, batch):
@@ -172,7 +173,8 @@ class AgencyReport:
 
     def _publish(self, batch: int, amounts: DataFrame) -> None:
         totals = amounts.groupBy("agencia").agg(*(F.sum(n).alias(n) for n in self._FIGURES))
-        rows = totals.where(F.col(TOTAL) > 0).select(F.lit(batch).cast("bigint").alias("batch"), "*")
+        number = F.lit(batch).cast("bigint").alias("batch")
+        rows = totals.where(F.col(TOTAL) > 0).select(number, "*")
         self._report.append(rows, batch=batch)
 
 

@@ -1,4 +1,4 @@
-"""Backfilling a landing zone month by month, so that any run can be repeated, resumed or widened."""
+"""Backfilling a landing zone month by month, in runs that can be repeated, resumed or widened."""
 
 import logging
 import re
@@ -16,7 +16,6 @@ from civiclake.functions.times import month_of
 from civiclake.operators.pages import PAGE_SIZE
 from civiclake.operators.planning import month_windows, stored_months
 from civiclake.schema import LANDING_COLUMNS, require_columns
-from civiclake.sources.folders import list_files
 from civiclake.sources.landing import LandedMonth, LandingZone
 from civiclake.sources.portal import Portal, read_portal
 from civiclake.sources.storage import materialize
@@ -101,7 +100,7 @@ def ingest_runs(
 
 
 def write_landing(requests: DataFrame, zone: LandingZone, page_size: int = PAGE_SIZE) -> None:
-    """Store requests as the pages of their creation months, replacing those months and no others."""
+    """Store requests as the pages of their creation months, replacing only those months."""
     load, sizes = _write_checked(_dated(requests).where(F.col("day").isNotNull()), zone, page_size)
     zone.record(LandedMonth(month, _next_month(month), load, size) for month, size in sizes.items())
 
@@ -118,7 +117,7 @@ def _plan(
     recorded = zone.months
     wanted = {month: (entry.start, entry.end) for month, entry in recorded.items()}
     wanted |= {month: (start, end) for month, start, end in windows.collect()}
-    files = list_files(zone.spark, zone.path)
+    files = zone.loose_files()
     loose = {}
     if not files.isEmpty():
         loose = {row.month: row for row in stored_months(files, loose_page_size).collect()}
@@ -200,7 +199,8 @@ def _cut_into_pages(records: DataFrame, page_size: int) -> DataFrame:
         .withColumns({"split": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
     )
     share = ["year", "month", "split"]
-    before = F.sum("size").over(Window.partitionBy("year", "month").orderBy("split")) - F.col("size")
+    month_so_far = Window.partitionBy("year", "month").orderBy("split")
+    before = F.sum("size").over(month_so_far) - F.col("size")
     shifts = materialize(
         numbered.groupBy(*share)
         .agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
@@ -211,4 +211,6 @@ def _cut_into_pages(records: DataFrame, page_size: int) -> DataFrame:
 
 
 def _next_month(month: date) -> date:
+    if month == date.max.replace(day=1):
+        return date.max
     return date(month.year + month.month // 12, month.month % 12 + 1, 1)

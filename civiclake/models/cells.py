@@ -40,7 +40,8 @@ class NestedMean:
         mean = overall.total / overall.rows if overall else 0.0
         scored = requests.withColumn("prediction", F.lit(mean))
         prior = F.col("prediction") * self.prior_rows
-        shrunk = F.coalesce((F.col("total") + prior) / (F.col("rows") + self.prior_rows), "prediction")
+        blended = (F.col("total") + prior) / (F.col("rows") + self.prior_rows)
+        shrunk = F.coalesce(blended, "prediction")
         for level, predictors in enumerate(self._levels[1:], start=1):
             scored = _with_cell(scored, cells, level, predictors)
             scored = scored.withColumn("prediction", shrunk).drop("rows", "total")
@@ -89,6 +90,8 @@ def _per_level(rows: DataFrame, levels: Sequence[Sequence[str]]) -> DataFrame:
     return rows.select("*", F.posexplode(F.array(*map(_cell, levels))).alias("level", "cell"))
 
 
-def _with_cell(rows: DataFrame, cells: DataFrame, level: int, predictors: Sequence[str]) -> DataFrame:
+def _with_cell(
+    rows: DataFrame, cells: DataFrame, level: int, predictors: Sequence[str]
+) -> DataFrame:
     at_level = cells.where(F.col("level") == level).drop("level")
     return lookup(rows.withColumn("cell", _cell(predictors)), at_level, ["cell"]).drop("cell")

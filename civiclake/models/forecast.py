@@ -1,54 +1,84 @@
-"""Forecasting each borough's daily volume from its recent level and its weekly pattern."""
+"""Forecasting each borough's daily volume from its recent level and its weekly and yearly cycle.
+
+Requests are counted per day first, so every window here holds about two years of days at most.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import select_once
 from civiclake.operators.reports import count_by
 from civiclake.sources.storage import materialize
 
-HISTORY_DAYS = 364
-LEVEL_HALF_LIFE_DAYS = 21
-# Requests credited to every weekday beforehand, so that a small borough's pattern stays flat.
+# Whole weeks, so that the days compared fall on the same weekdays.
+YEAR_DAYS = 364
+SEASON_DAYS = 28
+
+LEVEL_HALF_LIFE_DAYS = 14
+
+# Requests credited beforehand to each weekday and season, so a small borough's cycles stay flat.
 WEEKDAY_PRIOR = 50
+SEASON_PRIOR = 300
 
 
 def forecast_daily_volume(fact: DataFrame, first_day: date, horizon: int = 28) -> DataFrame:
     """A `forecast` for `horizon` days from `first_day`, next to the `actual` count.
 
-    Only earlier days are used. The forecast is an exponentially weighted mean of recent days
-    times a factor for the weekday. Storm days are capped first, as they do not recur on schedule.
+    Only earlier days are used. Each day gets a factor for its weekday and its time of year, and
+    the level is the exponentially weighted mean of recent days with those factors taken out.
     """
+    days = (
+        _calendar(fact, first_day, horizon)
+        .withColumn("seen", F.when(F.col("day") < first_day, F.col("actual")))
+        .withColumn("seen", _without_storms(F.col("seen")))
+        .withColumn("season", _volume_a_year_ago(F.col("seen")))
+    )
+    borough, seen, factor = Window.partitionBy("bairro"), F.col("seen"), F.col("factor")
+    has_seasons = F.count(seen * F.col("season")).over(borough) >= SEASON_DAYS
+    season = F.when(has_seasons, F.col("season") + SEASON_PRIOR).otherwise(1)
+    days = days.withColumn("factor", _weekday_factor(seen) * season)
+
+    age = F.datediff(F.lit(first_day), "day")
+    weight = F.when((age > 0) & factor.isNotNull(), F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS))
+    level = F.sum(weight * seen).over(borough) / F.sum(weight * factor).over(borough)
+    forecasts = days.select("bairro", "day", "actual", (level * factor).alias("forecast"))
+    return forecasts.where(F.col("day") >= first_day)
+
+
+def _calendar(fact: DataFrame, first_day: date, horizon: int) -> DataFrame:
+    """The count of every day, quiet ones included, for each borough with an earlier request."""
     dated = select_once(fact, "bairro", F.to_date("data_criacao").alias("day")).dropna(subset="day")
     counts = materialize(count_by(dated, "bairro", "day", name="actual"))
-    since = F.greatest("since", F.lit(first_day - timedelta(days=HISTORY_DAYS)))
-    days = (
+    start = F.greatest("since", F.lit(first_day - timedelta(days=2 * YEAR_DAYS)))
+    end = F.lit(first_day + timedelta(days=horizon - 1))
+    return (
         counts.groupBy("bairro")
         .agg(F.min("day").alias("since"))
         .where(F.col("since") < first_day)
-        .withColumn("day", F.explode(F.sequence(since, F.lit(first_day + timedelta(horizon - 1)))))
+        .withColumn("day", F.explode(F.sequence(start, end)))
         .join(counts, ["bairro", "day"], "left")
         .fillna(0, "actual")
-        .withColumn("seen", F.when(F.col("day") < first_day, F.col("actual")))
     )
 
-    borough = Window.partitionBy("bairro")
+
+def _without_storms(seen: Column) -> Column:
+    """Cap days far above their surroundings, as storms do not recur on schedule."""
+    usual = F.avg(seen).over(Window.partitionBy("bairro").orderBy("day").rowsBetween(-14, 14))
+    ceiling = 1.25 * usual + 3 * F.sqrt(usual) + 1
+    return F.when(seen > ceiling, ceiling).otherwise(seen)
+
+
+def _volume_a_year_ago(seen: Column) -> Column:
+    """The requests in the weeks around the same day last year; null if they are not all known."""
+    start = -YEAR_DAYS - SEASON_DAYS // 2
+    then = Window.partitionBy("bairro").orderBy("day").rowsBetween(start, start + SEASON_DAYS - 1)
+    return F.when(F.count(seen).over(then) == SEASON_DAYS, F.sum(seen).over(then))
+
+
+def _weekday_factor(seen: Column) -> Column:
     weekday = Window.partitionBy("bairro", F.weekday("day"))
-    nearby = borough.orderBy("day").rowsBetween(-14, 14)
-    usual, seen = F.avg("seen").over(nearby), F.col("seen")
-    ceiling = 1.5 * usual + 3 * F.sqrt(usual) + 1
-    days = days.withColumn("seen", F.when(seen > ceiling, ceiling).otherwise(seen))
-
-    expected = F.avg(seen).over(borough) * F.count(seen).over(weekday)
-    days = days.withColumn(
-        "factor", (F.coalesce(F.sum(seen).over(weekday), F.lit(0)) + WEEKDAY_PRIOR)
-        / (expected + WEEKDAY_PRIOR),
-    )
-    age = F.datediff(F.lit(first_day), "day")
-    weight = F.when(age > 0, F.pow(0.5, age / LEVEL_HALF_LIFE_DAYS))
-    level = F.sum(weight * seen).over(borough) / F.sum(weight * F.col("factor")).over(borough)
-    return days.select("bairro", "day", "actual", (level * F.col("factor")).alias("forecast")).where(
-        F.col("day") >= first_day
-    )
+    observed = F.coalesce(F.sum(seen).over(weekday), F.lit(0))
+    expected = F.avg(seen).over(Window.partitionBy("bairro")) * F.count(seen).over(weekday)
+    return (observed + WEEKDAY_PRIOR) / (expected + WEEKDAY_PRIOR)

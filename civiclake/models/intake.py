@@ -1,7 +1,7 @@
 """Predictions for a request from what is known when it is filed.
 
-Each job takes the landed records, reduces them to one per key, trains on what was known before
-`cutoff`, stores the model and scores the requests from `cutoff` on with the stored copy.
+Each job takes raw-layer requests, one per key. It trains on what was known before `cutoff`, stores
+the model, and scores the requests from `cutoff` on with the stored copy.
 """
 
 from datetime import date, datetime
@@ -16,9 +16,7 @@ from civiclake.functions.numbers import div
 from civiclake.functions.text import trim_whitespace
 from civiclake.functions.times import DAY, elapsed, instant
 from civiclake.models.cells import BackoffVote, NestedMean
-from civiclake.operators.layers import raw_table
 from civiclake.operators.maps import positioned
-from civiclake.operators.versions import current_records
 from civiclake.schema import KEY
 from civiclake.sources.storage import materialize
 from civiclake.sources.table import Table
@@ -42,27 +40,27 @@ BOROUGH_MODEL = BackoffVote(
 )
 
 
-def predict_slow_cases(landing: DataFrame, model: Table, cutoff: date, as_of: datetime) -> DataFrame:
+def predict_slow_cases(raw: DataFrame, model: Table, cutoff: date, as_of: datetime) -> DataFrame:
     """The probability that a request takes more than 30 days, next to whether it did."""
     slow = F.floor("actual_days") > MEDIUM_DAYS
-    scored = _estimate(SLOW_CASE_MODEL, slow.cast("double"), landing, model, cutoff, as_of)
+    scored = _estimate(SLOW_CASE_MODEL, slow.cast("double"), raw, model, cutoff, as_of)
     return scored.select(KEY, slow.alias("slow"), F.col("prediction").alias("probability"))
 
 
 def predict_resolution_days(
-    landing: DataFrame, model: Table, cutoff: date, as_of: datetime
+    raw: DataFrame, model: Table, cutoff: date, as_of: datetime
 ) -> DataFrame:
     """The days that a request will take, next to the days it took.
 
     Durations span orders of magnitude, so the model works on their logarithm.
     """
-    scored = _estimate(DURATION_MODEL, F.log1p("actual_days"), landing, model, cutoff, as_of)
+    scored = _estimate(DURATION_MODEL, F.log1p("actual_days"), raw, model, cutoff, as_of)
     return scored.select(KEY, "actual_days", F.expm1("prediction").alias("predicted_days"))
 
 
-def route_to_agency(landing: DataFrame, model: Table, cutoff: date) -> DataFrame:
+def route_to_agency(raw: DataFrame, model: Table, cutoff: date) -> DataFrame:
     """The agency suggested by a complaint's wording, also for older requests that name none."""
-    requests = raw_table(current_records(landing)).select(
+    requests = raw.select(
         KEY,
         "data_criacao",
         clean_agency(F.col("agencia")).alias("agencia"),
@@ -74,11 +72,11 @@ def route_to_agency(landing: DataFrame, model: Table, cutoff: date) -> DataFrame
     return scored.withColumnRenamed("prediction", "predicted_agency")
 
 
-def impute_borough(landing: DataFrame, model: Table, cutoff: date) -> DataFrame:
+def impute_borough(raw: DataFrame, model: Table, cutoff: date) -> DataFrame:
     """The borough suggested by a request's position, also for older requests that name none."""
     borough = clean_borough(F.col("bairro")).alias("bairro")
     cells = {f"{axis}_{feet}": div(F.col(axis), feet) for feet in BOROUGH_GRIDS for axis in "xy"}
-    requests = positioned(raw_table(current_records(landing)), KEY, "data_criacao", borough)
+    requests = positioned(raw, KEY, "data_criacao", borough)
     scored = _classify(
         BOROUGH_MODEL, requests.withColumns(cells), "bairro", labels.NOT_PROVIDED, model, cutoff
     )
@@ -92,14 +90,14 @@ def _wording(column: str) -> Column:
 def _estimate(
     method: NestedMean,
     target: Column,
-    landing: DataFrame,
+    raw: DataFrame,
     model: Table,
     cutoff: date,
     as_of: datetime,
 ) -> DataFrame:
     times = ("data_criacao", "data_fechamento")
     requests = materialize(
-        raw_table(current_records(landing)).select(
+        raw.select(
             KEY,
             *times,
             F.when(is_valid_closure(as_of), elapsed(*times) / DAY).alias("actual_days"),

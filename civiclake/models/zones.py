@@ -14,6 +14,8 @@ from civiclake.sources.storage import materialize
 
 Point = tuple[float, float]
 
+_MAX_MOVES = 200
+
 
 def service_zones(raw: DataFrame, zones: int = 20, settled_feet: float = 400) -> DataFrame:
     """k-means zones, numbered from west to east, with their requests and summed squared distance.
@@ -30,7 +32,7 @@ def service_zones(raw: DataFrame, zones: int = 20, settled_feet: float = 400) ->
     vectors = points.withColumn("features", array_to_vector(F.array("x", "y")))
     model = KMeans(k=zones, weightCol="requests", tol=settled_feet, maxIter=50, seed=1).fit(vectors)
     centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-    while True:
+    for _ in range(_MAX_MOVES):
         totals = _zone_totals(points, centres)
         found = totals.collect()
         drift = max(dist((zone.centre_x, zone.centre_y), zone.mean) for zone in found)
@@ -40,6 +42,7 @@ def service_zones(raw: DataFrame, zones: int = 20, settled_feet: float = 400) ->
         if drift <= settled_feet and not restarts and len(found) == len(centres):
             return totals.drop("mean", "farthest")
         centres = [tuple(zone.mean) for zone in found] + restarts
+    raise RuntimeError(f"the zones did not settle within {_MAX_MOVES} moves")
 
 
 def _zone_totals(points: DataFrame, centres: list[Point]) -> DataFrame:

@@ -56,11 +56,12 @@ def with_place(requests: DataFrame) -> DataFrame:
         F.sort_array(F.array(_street(one), _street(other))).alias("_corner"),
     )
     has_address = F.col("_street").isNotNull()
+    house = F.concat_ws(" ", "_number", "_street")
     corner = F.concat(F.col("_corner")[0], F.lit(" & "), F.col("_corner")[1])
     return parts.select(
         *requests.columns,
         F.when(has_address, "address").when(corner.isNotNull(), "corner").alias("place_kind"),
-        F.when(has_address, F.concat_ws(" ", "_number", "_street")).otherwise(corner).alias("place"),
+        F.when(has_address, house).otherwise(corner).alias("place"),
     )
 
 
@@ -89,7 +90,7 @@ def requests_by_place(staging: DataFrame) -> DataFrame:
 
 
 def _tidy(text: Column) -> Column:
-    """Upper case with single spaces, without flat number or punctuation; null if nothing is left."""
+    """Upper case with single spaces, without flat number or punctuation; null if blank."""
     spaced = F.regexp_replace(F.upper(text), r"(?U)\s+", " ")
     bare = F.trim(F.regexp_replace(F.regexp_replace(spaced, _UNIT, ""), "[ .,]+", " "))
     blanks = [blank.upper() for blank in ("", labels.NO_TEXT, *PLACEHOLDERS)]

@@ -65,7 +65,7 @@ def failures_per_test(quarantined: DataFrame) -> DataFrame:
 
 
 def duplicate_key_audit(landing: DataFrame) -> DataFrame:
-    """Each repeated key's copies, and how many records, statuses, agencies and channels they show."""
+    """Each repeated key's copies, and its distinct records, statuses, agencies and channels."""
     staging = stage(landing.withColumn("digest", row_digest(LANDING_COLUMNS)), "digest")
     compared = {
         "variants": "digest",

@@ -11,9 +11,9 @@ from civiclake.operators.reports import count_by
 # The wording that signals each kind of outcome, as regular expressions over lower-cased text.
 OUTCOME_CUES = {
     "duplicate": r"duplicate|earlier (?:ticket|request|complaint)|already (?:reported|cover\w+)",
-    "no access": r"no access|(?:not|unable to) (?:gain access|gain entry|enter)|(?:nobody|no one) let",
+    "no access": r"no access|(?:not|unable to) (?:gain (?:access|entry)|enter)|no(?:body| one) let",
     "not located": r"(?:not|unable to) (?:find|locate) the (?:spot|address|location|site)",
-    "nothing found": r"(?:saw|found|observed) nothing|no (?:evidence|sign|trace)|not (?:find|observe)",
+    "nothing found": r"(?:saw|found) nothing|no (?:evidence|sign|trace)|not (?:find|observe)",
     "no violation": r"no (?:rule|violation|breach)s?|not (?:a violation|necessary)",
     "referred": r"referred|forwarded|another (?:office|agency)|outside its (?:remit|jurisdiction)",
     "penalty issued": r"penalty|summons|fined|issued a violation|violations? (?:was|were) issued",

@@ -4,11 +4,12 @@ A window is one run's load of one month. Its pages form a chain from offset 0, a
 only if that chain ends in a successful reply without records. An error is never taken for the end.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.chains import TASK_STEPS, follow_chains
 from civiclake.functions.csv_text import has_data_records
+from civiclake.functions.times import month_of
 from civiclake.operators.pages import accepted, count_records, parse_pages
 from civiclake.sources.storage import materialize
 
@@ -72,9 +73,41 @@ def paging_outcomes(windows: DataFrame, replies: DataFrame, chains: DataFrame) -
         .join(window_outcomes(chains), WINDOW, "left")
         .join(records, WINDOW, "left")
     )
-    planned = windows.withColumn("load_month", F.date_format("window_start", "yyyy-MM"))
     return (
-        planned.join(figures, WINDOW, "left")
+        _with_load_month(windows)
+        .join(figures, WINDOW, "left")
         .select("run_id", "window_start", "outcome", "pages", "records", "replies")
         .fillna({"outcome": "not_started", "pages": 0, "records": 0, "replies": 0})
     )
+
+
+def coverage_gaps(windows: DataFrame, chains: DataFrame) -> DataFrame:
+    """The stretches of each month that some run asked for and no run fetched completely.
+
+    These are the periods to request again. A month's days are the bits of one number, so any
+    number of overlapping runs is merged by a plain aggregation.
+    """
+    complete = chains.where(F.col("outcome") == "complete").select(*WINDOW, "outcome")
+    length, skipped = F.datediff("window_end", "window_start"), F.day("window_start") - 1
+    days = ((F.pow(2, length) - 1) * F.pow(2, skipped)).cast("bigint")
+    fetched = F.when(F.col("outcome").isNull(), 0).otherwise(days)
+    months = (
+        _with_load_month(windows)
+        .join(complete, WINDOW, "left")
+        .groupBy(month_of("window_start").alias("month"))
+        .agg((F.bit_or(days) - F.bit_or(fetched)).alias("lacking"))
+    )
+    # Consecutive days keep the same distance from their rank, which names their stretch.
+    rank = F.row_number().over(Window.partitionBy("month").orderBy("index"))
+    return (
+        months.withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("lacking", "index") == 1)
+        .withColumns({"day": F.date_add("month", "index"), "stretch": F.col("index") - rank})
+        .groupBy("month", "stretch")
+        .agg(F.min("day").alias("gap_start"), F.date_add(F.max("day"), 1).alias("gap_end"))
+        .select("gap_start", "gap_end")
+    )
+
+
+def _with_load_month(windows: DataFrame) -> DataFrame:
+    return windows.withColumn("load_month", F.date_format("window_start", "yyyy-MM"))

@@ -28,7 +28,7 @@ def valid_closures(requests: DataFrame, as_of: datetime, *columns: str) -> DataF
 
 
 def agency_scorecard(fact: DataFrame, as_of: datetime) -> DataFrame:
-    """Each agency's volume, resolved share and speed per year, ranked among that year's agencies."""
+    """Each agency's volume, resolved share and speed per year, with its ranks in that year."""
     requests = select_once(
         fact,
         "ano",
@@ -153,7 +153,8 @@ def repeat_after_closure(staging: DataFrame, as_of: datetime, days: int = 30) ->
             F.min(F.when(F.col("ahead") == 1, created)).alias("first_ahead"),
         )
     )
-    closures = requests.where(is_valid_closure(as_of)).withColumn("slot", time_slot(closed, horizon))
+    closures = requests.where(is_valid_closure(as_of))
+    closures = closures.withColumn("slot", time_slot(closed, horizon))
     came_back = (F.col("last_here") > closed) | (elapsed(closed, "first_ahead") <= horizon)
     return (
         lookup(closures, slots, [*place, "slot"])

@@ -82,7 +82,7 @@ def stored_months(files: DataFrame, page_size: int) -> DataFrame:
 
 
 def pending_work(windows: DataFrame, files: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The planned windows whose month is `absent` from the files or `broken`, with where to resume."""
+    """The planned windows whose month is `absent` or `broken`, and where each would resume."""
     return (
         _join_months(windows, stored_months(files, page_size))
         .where(~F.col("finished").eqNullSafe(True))

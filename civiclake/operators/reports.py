@@ -145,6 +145,18 @@ def resolution_summary(fact: DataFrame, as_of: datetime, by: str = "tipo_reclama
     )
 
 
+def days_distribution(resolution: DataFrame, as_of: datetime) -> DataFrame:
+    """Requests per number of days to resolve, and how many of them are valid closures."""
+    return resolution.groupBy(_DAYS).agg(
+        F.count("*").alias(TOTAL), F.count_if(is_valid_closure(as_of)).alias("valid_closures")
+    )
+
+
+def count_by_speed(fact: DataFrame) -> DataFrame:
+    """Requests per year and speed class."""
+    return count_by(fact, "ano", _SPEED)
+
+
 def volume_by_borough_year(fact: DataFrame) -> DataFrame:
     """Requests per year and borough, and the borough's share of that year."""
     year_total = F.sum(TOTAL).over(Window.partitionBy("ano"))

@@ -47,7 +47,7 @@ def distinct_addresses(sketches: DataFrame) -> DataFrame:
 
 
 def resolution_quantiles(fact: DataFrame, as_of: datetime, accuracy: int = 2000) -> DataFrame:
-    """Median and tail resolution times per agency and year, off by `1 / accuracy` in rank at most."""
+    """Median and tail resolution times per agency and year, within `1 / accuracy` in rank."""
     fractions = [percent / 100 for percent in TAIL_PERCENTS.values()]
     estimates = (
         valid_closures(fact, as_of, "agencia", "ano")
@@ -87,7 +87,7 @@ def frequent_street_problems(staging: DataFrame, one_in: int = 2000) -> DataFram
         F.sum("rows").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
-    top = merged.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters})")))
+    top = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {counters}))")
     pair = F.from_json("item", "array<string>")
     return top.where(F.col("count") * one_in >= F.col("total_rows")).select(
         pair[0].alias("nome_rua"),

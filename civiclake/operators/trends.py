@@ -35,7 +35,7 @@ def top_types_per_borough(fact: DataFrame, places: int = 10) -> DataFrame:
 
 
 def monthly_type_trend(fact: DataFrame) -> DataFrame:
-    """Each complaint type's monthly volume next to the month before, the year before and to date."""
+    """Each complaint type's monthly volume, with the month before, a year ago and year to date."""
     months = select_once(fact, "tipo_reclamacao", month_of("data_criacao").alias("month_start"))
     counts = count_by(months.dropna(), "tipo_reclamacao", "month_start")
     year = F.year("month_start")
@@ -95,7 +95,7 @@ def daily_volume_spikes(
 
 
 def hour_weekday_profile(fact: DataFrame) -> DataFrame:
-    """Each channel's requests per weekday (1 is Monday) and hour, and their share of the channel."""
+    """Each channel's requests per weekday (1 is Monday) and hour, and their share of its total."""
     channel = "tipo_canal_abertura"
     counts = count_by(
         select_once(fact, channel, "data_criacao").dropna(subset="data_criacao"),

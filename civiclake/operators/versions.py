@@ -10,12 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake import labels
 from civiclake.algorithms import ordered
 from civiclake.algorithms.frames import local_frame, select_once
 from civiclake.algorithms.joins import lookup
 from civiclake.algorithms.percentiles import exact_percentiles
 from civiclake.functions.casts import to_bigint, to_timestamp
-from civiclake.functions.times import HOUR, month_of, whole
+from civiclake.functions.times import HOUR, elapsed, month_of, whole
 from civiclake.operators.layers import stage
 from civiclake.schema import KEY, LANDING_COLUMNS
 from civiclake.sources.storage import materialize
@@ -94,6 +95,44 @@ def changes_only(
     return compared.where(~F.col("before").eqNullSafe(F.struct(*state))).drop("before")
 
 
+def agency_handoffs(updates: DataFrame, histories: ordered.Sequences = HISTORIES) -> DataFrame:
+    """Which agency passes requests to which, and how many hours it had been seen to hold them."""
+    versions = histories.prepare(staged_versions(updates, "agencia").distinct())
+    stays = changes_only(versions, ["agencia"], histories)
+    return (
+        histories.scan(stays, left=ordered.previous("agencia", "fetched_at"))
+        .where(F.col("left").isNotNull())
+        .groupBy(F.col("left.agencia").alias("from_agency"), F.col("agencia").alias("to_agency"))
+        .agg(
+            F.count("*").alias("handoffs"),
+            F.count_distinct(KEY).alias("requests"),
+            F.avg(elapsed("left.fetched_at", "fetched_at") / HOUR).alias("mean_hours_held"),
+        )
+    )
+
+
+def reopen_rates(updates: DataFrame) -> DataFrame:
+    """Per agency that first resolved a request, how many were seen in progress again later."""
+    status, version = F.col("status_analise"), F.struct(*VERSION, "agencia")
+    requests = (
+        staged_versions(updates, "agencia", "status_analise")
+        .groupBy(KEY)
+        .agg(
+            F.min(F.when(status == labels.RESOLVED, version)).alias("first_resolved"),
+            F.max(F.when(status == labels.IN_PROGRESS, version)).alias("last_open"),
+        )
+    )
+    return (
+        requests.where(F.col("first_resolved").isNotNull())
+        .groupBy(F.col("first_resolved.agencia").alias("agencia"))
+        .agg(
+            F.count("*").alias("resolved"),
+            F.count_if(F.col("last_open") > F.col("first_resolved")).alias("reopened"),
+        )
+        .withColumn("reopen_rate", F.col("reopened") / F.col("resolved"))
+    )
+
+
 def month_end_snapshots(updates: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Requests per agency and status group, as known at the end of each month of a range."""
     state = ("agencia", "status_analise")
@@ -120,7 +159,7 @@ def month_end_snapshots(updates: DataFrame, first_month: date, last_month: date)
 
 
 def late_arrival_profile(updates: DataFrame, landing: DataFrame) -> DataFrame:
-    """Per agency, how many hours after creation the requests that the load missed first showed up."""
+    """Per agency, the hours after creation at which requests that the load missed showed up."""
     firsts = (
         staged_versions(updates, "agencia", "data_criacao")
         .groupBy(KEY)
@@ -146,7 +185,7 @@ def late_arrival_profile(updates: DataFrame, landing: DataFrame) -> DataFrame:
 
 
 def field_change_audit(updates: DataFrame, histories: ordered.Sequences = HISTORIES) -> DataFrame:
-    """Per landing column, how often a refetch filled, cleared or altered it, and for how many keys."""
+    """Per landing column, how often and for how many keys it was filled, cleared or altered."""
     columns = [name for name in LANDING_COLUMNS if name != "unique_key"]
     versions = histories.prepare(keyed(updates).selectExpr(KEY, *VERSION, *columns).distinct())
     versions = versions.withColumn("new", F.array(*columns)).drop(*columns)

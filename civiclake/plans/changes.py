@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.times import instant
 from civiclake.jobs import curation, incremental
-from civiclake.operators import versions
+from civiclake.operators import layers, versions
 from civiclake.operators.planning import window_filter
 from civiclake.plans import inputs
 from civiclake.plans.inputs import AS_OF
+from civiclake.schema import KEY
 
 # The fetch days on which a new batch of updates begins.
 YEARLY_CUTS = (date(2023, 1, 1), date(2024, 1, 1))
@@ -75,6 +76,24 @@ def request_status_history(
     return inputs.stored(versions.status_history(inputs.updates(spark, extract)), target)
 
 
+def agency_handoffs(spark: SparkSession, extract: str) -> DataFrame:
+    """Which agencies pass requests on to which, and after how long."""
+    return versions.agency_handoffs(inputs.updates(spark, extract))
+
+
+def reopen_rates(spark: SparkSession, extract: str) -> DataFrame:
+    """How often each agency's resolved requests are reopened."""
+    return versions.reopen_rates(inputs.updates(spark, extract))
+
+
+def backfill_column(spark: SparkSession, extract: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The fact rows with their status brought up to date from each key's latest version."""
+    staged = versions.staged_versions(inputs.updates(spark, extract), "status_analise")
+    status = "status_reclamacao"
+    latest = versions.latest_versions(staged).withColumnRenamed("status_analise", status)
+    return layers.backfill_column(inputs.facts(spark, extract, as_of), latest, KEY, status)
+
+
 def month_end_snapshots(
     spark: SparkSession,
     extract: str,

@@ -64,6 +64,12 @@ def paging_outcomes(spark: SparkSession, extract: str) -> DataFrame:
     return paging.paging_outcomes(_windows(spark, extract), replies, paging.reply_chains(replies))
 
 
+def coverage_gaps(spark: SparkSession, extract: str) -> DataFrame:
+    """The periods that were requested but that no run fetched completely."""
+    chains = paging.reply_chains(read_table(spark, extract, "page_replies"))
+    return paging.coverage_gaps(_windows(spark, extract), chains)
+
+
 def write_landing(spark: SparkSession, extract: str, target: str | None = None) -> DataFrame:
     """Export the requests as CSV pages by creation month, and read them back."""
     zone = LandingZone(spark, inputs.folder(spark, target))
@@ -119,7 +125,11 @@ def ingest_widen_period(
         _with_records(done, zone)
         .where(F.col("records") > 0)
         .selectExpr(
-            "timestamp(window_start)", "timestamp(window_end)", "action", "records_before", "records"
+            "timestamp(window_start) AS window_start",
+            "timestamp(window_end) AS window_end",
+            "action",
+            "records_before",
+            "records",
         )
     )
 

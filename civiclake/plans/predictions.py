@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.models import forecast, intake, zones
+from civiclake.operators.layers import raw_table
+from civiclake.operators.versions import current_records
 from civiclake.plans import inputs
 from civiclake.plans.inputs import AS_OF
 from civiclake.sources.table import Table
@@ -21,8 +23,8 @@ def predict_slow_cases(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Each request's probability, at intake, of taking more than 30 days."""
-    landing = inputs.landing(spark, extract)
-    return intake.predict_slow_cases(landing, _model(spark, target), cutoff, as_of)
+    requests = _current(spark, extract)
+    return intake.predict_slow_cases(requests, _model(spark, target), cutoff, as_of)
 
 
 def predict_resolution_days(
@@ -33,22 +35,22 @@ def predict_resolution_days(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Each request's days to close, as predicted at intake."""
-    landing = inputs.landing(spark, extract)
-    return intake.predict_resolution_days(landing, _model(spark, target), cutoff, as_of)
+    requests = _current(spark, extract)
+    return intake.predict_resolution_days(requests, _model(spark, target), cutoff, as_of)
 
 
 def route_to_agency(
     spark: SparkSession, extract: str, target: str | None = None, cutoff: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The agency that each complaint's wording suggests."""
-    return intake.route_to_agency(inputs.landing(spark, extract), _model(spark, target), cutoff)
+    return intake.route_to_agency(_current(spark, extract), _model(spark, target), cutoff)
 
 
 def impute_borough(
     spark: SparkSession, extract: str, target: str | None = None, cutoff: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The borough that each request's position suggests."""
-    return intake.impute_borough(inputs.landing(spark, extract), _model(spark, target), cutoff)
+    return intake.impute_borough(_current(spark, extract), _model(spark, target), cutoff)
 
 
 def forecast_daily_volume(
@@ -63,5 +65,9 @@ def service_zones(spark: SparkSession, extract: str) -> DataFrame:
     return zones.service_zones(inputs.raw(spark, extract))
 
 
+def _current(spark: SparkSession, extract: str) -> DataFrame:
+    return raw_table(current_records(inputs.landing(spark, extract)))
+
+
 def _model(spark: SparkSession, target: str | None) -> Table:
     return Table(spark, inputs.folder(spark, target))

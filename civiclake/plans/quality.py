@@ -26,6 +26,21 @@ def clean_placeholders(spark: SparkSession, extract: str) -> DataFrame:
     return profiles.placeholder_review(inputs.landing(spark, extract))
 
 
+def clean_agency(spark: SparkSession, extract: str) -> DataFrame:
+    """What each raw agency code becomes."""
+    return profiles.placeholder_review(inputs.landing(spark, extract), ["agency"])
+
+
+def clean_borough(spark: SparkSession, extract: str) -> DataFrame:
+    """What each raw borough becomes."""
+    return profiles.placeholder_review(inputs.landing(spark, extract), ["borough"])
+
+
+def clean_channel(spark: SparkSession, extract: str) -> DataFrame:
+    """What each raw intake channel becomes."""
+    return profiles.placeholder_review(inputs.landing(spark, extract), ["open_data_channel_type"])
+
+
 def clean_complaint_type(spark: SparkSession, extract: str) -> DataFrame:
     """What each raw complaint type becomes, and why."""
     return profiles.complaint_type_review(inputs.landing(spark, extract))

@@ -4,7 +4,10 @@ WITH explained AS (
         count(*) AS counted,
         count(*) FILTER (copies = 0) AS keyless,
         sum(greatest(copies - 1, 0))::BIGINT AS surplus
-    FROM (SELECT *, count(chave_unica) OVER (PARTITION BY chave_unica) AS copies FROM {{staging_table}})
+    FROM (
+        SELECT *, count(chave_unica) OVER (PARTITION BY chave_unica) AS copies
+        FROM {{staging_table}}
+    )
     GROUP BY ALL
 )
 SELECT agencia, nome_agencia, counted, coalesce(total_reclamacoes, 0) AS paired, keyless, surplus

@@ -11,6 +11,8 @@ steps AS (
     FROM spells
     GROUP BY agencia, elapsed_days
 )
-SELECT *, product(1 - closures / at_risk) OVER (PARTITION BY agencia ORDER BY elapsed_days) AS still_open
+SELECT
+    *,
+    product(1 - closures / at_risk) OVER (PARTITION BY agencia ORDER BY elapsed_days) AS still_open
 FROM steps
 WHERE closures > 0

@@ -7,7 +7,8 @@ SELECT
     column_name,
     coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS null_rows,
     coalesce(sum(n) FILTER (value = ''), 0)::BIGINT AS empty_rows,
-    coalesce(sum(n) FILTER (value IN ('N/A', 'Unspecified', 'UNKNOWN')), 0)::BIGINT AS placeholder_rows,
+    coalesce(sum(n) FILTER (value IN ('N/A', 'Unspecified', 'UNKNOWN')), 0)::BIGINT
+        AS placeholder_rows,
     count(value) AS distinct_values,
     max(length(value)) AS max_length,
     first(value ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,

@@ -1,6 +1,7 @@
 WITH landed AS {{read_landing}},
 numbered AS (
-    SELECT row_number() OVER (PARTITION BY row(*COLUMNS(* EXCLUDE (file_name)))) AS copy, * FROM landed
+    SELECT row_number() OVER (PARTITION BY row(*COLUMNS(* EXCLUDE (file_name)))) AS copy, *
+    FROM landed
 )
 SELECT
     date_trunc('month', data_criacao)::DATE AS month_start,

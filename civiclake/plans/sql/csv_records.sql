@@ -3,7 +3,9 @@ WITH tokenised AS (
     SELECT id, regexp_extract_all(text || chr(10), '("(?:[^"]|"")*"|[^,\r\n]*)(,|\r?\n)') AS tokens
     FROM csv_texts
 ),
-tokens AS (SELECT id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM tokenised),
+tokens AS (
+    SELECT id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM tokenised
+),
 fields AS (
     SELECT
         id, place,
@@ -16,7 +18,8 @@ fields AS (
 SELECT
     id,
     row_number() OVER (PARTITION BY id ORDER BY line) AS record,
-    list(if(field[1] = '"', replace(field[2:-2], '""', '"'), nullif(field, '')) ORDER BY place) AS f,
+    list(if(field[1] = '"', replace(field[2:-2], '""', '"'), nullif(field, '')) ORDER BY place)
+        AS f,
     len(list_filter(f[42:], lambda extra: extra <> '')) = 0 AS accepted
 FROM fields
 GROUP BY id, line

@@ -10,7 +10,8 @@ baselines AS (
         coalesce(sum(earlier.requests), 0) AS total,
         coalesce(sum(earlier.requests * earlier.requests), 0) AS squares
     FROM days AS this
-    LEFT JOIN days AS earlier ON earlier.agencia = this.agencia AND this.day - earlier.day BETWEEN 1 AND 28
+    LEFT JOIN days AS earlier
+        ON earlier.agencia = this.agencia AND this.day - earlier.day BETWEEN 1 AND 28
     GROUP BY ALL
 )
 SELECT

@@ -7,7 +7,7 @@ WITH ranked AS (
             ORDER BY
                 data_atualizacao_resolucao DESC NULLS LAST,
                 -- The mark makes null sort below every text.
-                [coalesce('+' || text, '') FOR text IN json_extract_string(to_json(source_row), '$.*')] DESC
+                [coalesce('+' || text, '') FOR text IN (to_json(source_row) ->> '$.*')] DESC
         ) AS place
     FROM {{staging_with_source}}
     WHERE chave_unica IS NOT NULL

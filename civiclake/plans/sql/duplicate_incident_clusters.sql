@@ -17,6 +17,9 @@ reach (chave_unica, origin) AS (
     UNION
     SELECT other, origin FROM reach JOIN links ON one = chave_unica WHERE origin < other
 )
-SELECT chave_unica, min(origin) AS incident_id, count(*) OVER (PARTITION BY min(origin)) AS incident_size
+SELECT
+    chave_unica,
+    min(origin) AS incident_id,
+    count(*) OVER (PARTITION BY min(origin)) AS incident_size
 FROM reach
 GROUP BY chave_unica

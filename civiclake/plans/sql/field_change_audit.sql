@@ -1,7 +1,8 @@
 WITH texts AS (SELECT chave_unica, version, unnest(source_row) FROM {{request_versions}}),
 steps AS (
     SELECT *, lag(now) OVER (PARTITION BY chave_unica, column_name ORDER BY version) AS earlier
-    FROM texts UNPIVOT INCLUDE NULLS (now FOR column_name IN (COLUMNS(* EXCLUDE (chave_unica, version))))
+    FROM texts
+    UNPIVOT INCLUDE NULLS (now FOR column_name IN (COLUMNS(* EXCLUDE (chave_unica, version))))
     QUALIFY version > 1 AND now IS DISTINCT FROM earlier
 )
 SELECT

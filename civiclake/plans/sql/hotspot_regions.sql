@@ -2,7 +2,8 @@ WITH RECURSIVE cells AS MATERIALIZED (
     SELECT cell_x, cell_y, requests FROM {{map_grid_density}} WHERE cell_feet = 2000
 ),
 dense AS MATERIALIZED (
-    FROM cells WHERE requests >= 2 * (SELECT list_sort(list(requests))[(count(*) + 1) // 2] FROM cells)
+    FROM cells
+    WHERE requests >= 2 * (SELECT list_sort(list(requests))[(count(*) + 1) // 2] FROM cells)
 ),
 reach (cell_x, cell_y, x, y) AS (
     SELECT cell_x, cell_y, cell_x, cell_y FROM dense

@@ -8,7 +8,8 @@ counts AS (
     GROUP BY ALL
 )
 SELECT
-    file_name, year(month_start) AS year, month(month_start) AS month, page_offset, records, rejected,
+    file_name, year(month_start) AS year, month(month_start) AS month, page_offset,
+    records, rejected,
     if(month_start IS NULL, NULL, count(*) OVER same_month) AS month_pages,
     if(month_start IS NULL, NULL, sum(records) OVER same_month)::BIGINT AS month_records
 FROM counts LEFT JOIN {{landed_pages}} USING (file_name)

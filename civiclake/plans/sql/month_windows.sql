@@ -7,7 +7,9 @@ WITH periods AS (
     FROM backfill_runs
 ),
 months AS (
-    SELECT *, unnest(range(date_trunc('month', period_start), period_end, INTERVAL 1 MONTH)) AS first_day
+    SELECT
+        *,
+        unnest(range(date_trunc('month', period_start), period_end, INTERVAL 1 MONTH)) AS first_day
     FROM periods
     WHERE period_start < period_end
 )

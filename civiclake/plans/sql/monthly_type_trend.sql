@@ -7,7 +7,8 @@ WITH months AS (
 SELECT
     tipo_reclamacao, this.month_start,
     this.n AS total_reclamacoes,
-    max(if(date_diff('month', other.month_start, this.month_start) = 1, other.n, 0)) AS previous_month,
+    max(if(date_diff('month', other.month_start, this.month_start) = 1, other.n, 0))
+        AS previous_month,
     max(if(date_diff('month', other.month_start, this.month_start) = 12, other.n, 0)) AS year_ago,
     sum(other.n) FILTER (year(other.month_start) = year(this.month_start))::BIGINT AS year_to_date,
     this.n / nullif(year_ago, 0) AS year_ratio

@@ -1,5 +1,8 @@
 WITH tracked AS (
-    SELECT agencia, data_criacao::DATE AS opened_on, if(valid, data_fechamento::DATE, NULL) AS closed_on
+    SELECT
+        agencia,
+        data_criacao::DATE AS opened_on,
+        if(valid, data_fechamento::DATE, NULL) AS closed_on
     FROM {{timed_requests}}
     WHERE data_criacao < as_of AND (valid OR status_analise = 'Em andamento')
 ),
@@ -16,4 +19,5 @@ flows AS (
     LEFT JOIN (SELECT agencia, closed_on AS day, count(*) AS outflow FROM tracked GROUP BY ALL)
         USING (agencia, day)
 )
-SELECT *, sum(opened - closed) OVER (PARTITION BY agencia ORDER BY day)::BIGINT AS backlog FROM flows
+SELECT *, sum(opened - closed) OVER (PARTITION BY agencia ORDER BY day)::BIGINT AS backlog
+FROM flows

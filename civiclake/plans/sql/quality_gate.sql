@@ -7,7 +7,8 @@ SELECT
         if(data_criacao IS NULL, 'created_missing', NULL),
         if(micros < 0, 'closed_before_created', NULL),
         if(data_fechamento IS NOT NULL AND NOT believable, 'closed_out_of_range', NULL),
-        if(status_analise = 'Resolvido' AND data_fechamento IS NULL, 'resolved_without_close', NULL),
+        if(status_analise = 'Resolvido' AND data_fechamento IS NULL,
+            'resolved_without_close', NULL),
         if(tipo_reclamacao IS NULL, 'type_missing', NULL),
         if(cep_incidente IS NOT NULL AND cep_incidente_padrao IS NULL, 'zip_invalid', NULL)
     ) AS reasons

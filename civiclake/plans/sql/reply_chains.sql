@@ -1,5 +1,7 @@
 -- The replies on each window's chain of pages, with their numbers of records.
-WITH RECURSIVE csv_texts AS (SELECT reply_id AS id, body AS text FROM page_replies WHERE http_status = 200),
+WITH RECURSIVE csv_texts AS (
+    SELECT reply_id AS id, body AS text FROM page_replies WHERE http_status = 200
+),
 sizes AS (
     SELECT id AS reply_id, count(*) FILTER (accepted) AS records
     FROM {{csv_records}}

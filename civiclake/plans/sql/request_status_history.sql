@@ -1,7 +1,9 @@
 WITH starts AS (
     SELECT * FROM {{request_versions}}
     WINDOW history AS (PARTITION BY chave_unica ORDER BY version)
-    QUALIFY version = 1 OR status <> lag(status) OVER history OR agencia <> lag(agencia) OVER history
+    QUALIFY version = 1
+        OR status <> lag(status) OVER history
+        OR agencia <> lag(agencia) OVER history
 )
 SELECT
     chave_unica,

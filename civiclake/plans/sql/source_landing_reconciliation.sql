@@ -5,7 +5,8 @@ source_keys AS (
     SELECT
         chave_unica,
         count(*) AS source_count,
-        bool_or(date_trunc('month', data_criacao) IN (SELECT month_start FROM {{landed_pages}})) AS due
+        bool_or(date_trunc('month', data_criacao) IN (SELECT month_start FROM {{landed_pages}}))
+            AS due
     FROM offered
     GROUP BY chave_unica
 ),

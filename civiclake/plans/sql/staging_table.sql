@@ -37,7 +37,7 @@ SELECT
     COLUMNS('^(file_name|update_id|fetched_at|source_row|chave_unica)$'),
     data_criacao, data_fechamento, data_vencimento, data_atualizacao_resolucao, bbl,
     coordenada_x_estado, coordenada_y_estado, latitude, longitude,
-    if(coalesce(agencia, 'N/A') IN ('N/A', 'Unspecified', 'UNKNOWN'), 'NÃO INFORMADO', upper(agencia))
+    upper(if(agencia NOT IN ('N/A', 'Unspecified', 'UNKNOWN'), agencia, 'NÃO INFORMADO'))
         AS agencia,
     if(
         list_bool_or([
@@ -60,7 +60,8 @@ SELECT
     ) AS tipo_canal_abertura,
     coalesce(listed_group, 'Em andamento') AS status_analise,
     CASE
-        WHEN listed_group IS DISTINCT FROM 'Resolvido' THEN coalesce(listed_group, 'Não especificado')
+        WHEN listed_group IS DISTINCT FROM 'Resolvido'
+            THEN coalesce(listed_group, 'Não especificado')
         WHEN calendar_days <= 7 THEN 'Rápida'
         WHEN calendar_days <= 30 THEN 'Média'
         ELSE 'Lenta'

@@ -1,5 +1,7 @@
 WITH RECURSIVE types AS MATERIALIZED (
-    SELECT *, lower(regexp_replace(tipo_reclamacao, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS text
+    SELECT
+        *,
+        lower(regexp_replace(tipo_reclamacao, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')) AS text
     FROM {{count_by_type}}
 ),
 links AS MATERIALIZED (

@@ -16,7 +16,8 @@ measured (table_name, row_count, column_count, total) AS (
     UNION ALL
     SELECT 'count_by_agency', count(*), 3, sum(total_reclamacoes) FROM {{count_by_agency}}
     UNION ALL
-    SELECT 'agency_volume_and_time', count(*), 4, sum(total_reclamacoes) FROM {{agency_volume_and_time}}
+    SELECT 'agency_volume_and_time', count(*), 4, sum(total_reclamacoes)
+    FROM {{agency_volume_and_time}}
     UNION ALL
     SELECT 'agency_slow_cases', count(*), 3, sum(casos_lentos) FROM {{agency_slow_cases}}
 )

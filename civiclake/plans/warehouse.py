@@ -42,6 +42,11 @@ def landing_profile(spark: SparkSession, extract: str) -> DataFrame:
     return reports.landing_profile(inputs.raw(spark, extract))
 
 
+def replace_table(spark: SparkSession, extract: str, target: str | None = None) -> DataFrame:
+    """Replace the table at `target`, in one step, with a snapshot of the landed records."""
+    return inputs.stored(inputs.landing(spark, extract), target)
+
+
 def cast_columns(spark: SparkSession, extract: str) -> DataFrame:
     """The landed records typed, under the portal's column names."""
     return layers.cast_columns(inputs.landing(spark, extract))
@@ -62,6 +67,16 @@ def staging_table(spark: SparkSession, extract: str, target: str | None = None)
     return inputs.stored(inputs.staging(spark, extract), target)
 
 
+def resolution_days(spark: SparkSession, extract: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Requests per number of days to resolve, showing how many of the zeros are stand-ins."""
+    return reports.days_distribution(inputs.facts(spark, extract, as_of), as_of)
+
+
+def speed_bucket(spark: SparkSession, extract: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Fast, medium and slow requests per year."""
+    return reports.count_by_speed(inputs.facts(spark, extract, as_of))
+
+
 def resolution_table(
     spark: SparkSession, extract: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:

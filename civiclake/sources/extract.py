@@ -24,7 +24,7 @@ TABLES = {
     ),
 }
 
-_SPREAD_FROM_BYTES = 500_000
+_SPREAD_FROM_BYTES = 1_000_000
 _SPREAD_UP_TO_BYTES_PER_CORE = 1_500_000
 
 

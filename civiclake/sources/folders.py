@@ -33,7 +33,10 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every CSV file, including the empty ones that a scan skips."""
+    """The `file_name` of every CSV file, including the empty ones that a scan skips.
+
+    The names come from the listing that Spark keeps for any scan of the folder.
+    """
     paths = read_files(spark, folder).inputFiles()
     names = ([unquote(unquote(path.rpartition("/")[2]))] for path in paths)
     return local_frame(spark, names, "file_name string")
@@ -43,36 +46,41 @@ def restore_files(files: DataFrame, folder: str) -> None:
     """Write archived files into `folder`, each from the executor that holds it.
 
     Names are percent-encoded where they could leave the folder or be hidden from Spark, and the
-    readers in this module decode them.
+    readers in this module decode them. A file that is already there in full is left untouched.
     """
     spark = files.sparkSession
     make_folder(spark, folder)
     write = partial(_write_files, qualified(spark, folder))
-    files.select("file_name", "content").mapInArrow(write, "files bigint").collect()
+    files.select("file_name", "content").mapInArrow(write, "nothing string").count()
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
     # Spark reports names percent-encoded, which comes on top of the encoding on disk.
     on_disk = _percent_decoded(F.col("_metadata.file_name"))
-    return texts.select(_percent_decoded(on_disk).alias("file_name"), F.col("value").alias("content"))
+    name = _percent_decoded(on_disk).alias("file_name")
+    return texts.select(name, F.col("value").alias("content"))
 
 
 def _percent_decoded(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
+def _name_on_disk(name: str) -> str:
+    encoded = quote(name, safe="")
+    if encoded.startswith((".", "_")):
+        return f"%{ord(encoded[0]):X}{encoded[1:]}"
+    return encoded or "%"
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if folder.startswith("file:"):
         files, root = fs.LocalFileSystem(), folder.removeprefix("file:")
     else:
         files, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    written = 0
     for batch in batches:
         for name, content in zip(*batch.columns, strict=True):
-            safe = quote(name.as_py(), safe="")
-            if safe[:1] in (".", "_"):
-                safe = f"%{ord(safe[0]):X}{safe[1:]}"
-            with files.open_output_stream(f"{root}/{safe or '%'}", compression=None) as stream:
-                stream.write(content.as_py().encode())
-            written += 1
-    yield pa.record_batch({"files": [written]})
+            path, data = f"{root}/{_name_on_disk(name.as_py())}", content.as_py().encode()
+            if files.get_file_info(path).size != len(data):
+                with files.open_output_stream(path, compression=None) as stream:
+                    stream.write(data)
+    return iter(())

@@ -21,7 +21,7 @@ from civiclake.algorithms.frames import local_frame
 from civiclake.functions.csv_text import READ_OPTIONS
 from civiclake.operators.pages import PAGE_ID, parse_files, with_page_id
 from civiclake.schema import LANDING_COLUMNS, LANDING_SCHEMA
-from civiclake.sources.folders import read_files
+from civiclake.sources.folders import list_files, read_files
 from civiclake.sources.storage import Journal, make_folder, unique_name
 
 _INDEX_SCHEMA = "year bigint, month bigint, page_offset bigint, records bigint"
@@ -54,12 +54,11 @@ class LandedMonth:
 
 
 class LandingZone:
-    """The landing zone at `path`, which is created if need be."""
+    """The landing zone at `path`, whose folder is created when it is first used."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        make_folder(spark, self.path)
         self._ledger = Journal(spark, f"{self.path}/_ledger")
 
     @property
@@ -79,6 +78,11 @@ class LandingZone:
             rows = [[str(e.start), str(e.end), e.load, e.records] for e in entries]
             self._ledger.commit({"months": rows})
 
+    def loose_files(self) -> DataFrame:
+        """The `file_name` of every CSV file at the top of the zone."""
+        make_folder(self.spark, self.path)
+        return list_files(self.spark, self.path)
+
     def write_load(self, paged: DataFrame) -> str:
         """Write records that know their page to a new load, index it, and return its name.
 
@@ -120,6 +124,7 @@ class LandingZone:
 
         Loose CSV files all count, except the pages of months that have been loaded anew.
         """
+        make_folder(self.spark, self.path)
         loaded = [entry for entry in self.months.values() if entry.load]
         superseded = (F.col("year") * 100 + F.col("month")).isin(
             [entry.start.year * 100 + entry.start.month for entry in loaded]

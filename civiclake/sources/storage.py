@@ -48,6 +48,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last components of the paths that match a glob pattern, in ascending order."""
+    files, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in files.globStatus(location) or ()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder unless it is there."""
     files, location = _resolve(spark, path)

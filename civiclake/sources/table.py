@@ -10,12 +10,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from civiclake.algorithms.joins import lookup
-from civiclake.sources.storage import Journal, unique_name
+from civiclake.sources.storage import Journal, names_matching, unique_name
 
 _WHOLE = "all"
 _LANES = 16
@@ -123,6 +123,10 @@ class Table:
             return self
         return self._commit(self._schema.add(name, kind), self._version["partitions"], {})
 
+    def compact(self) -> "Table":
+        """Rewrite the small files that many appends leave behind as a few large ones."""
+        return self.replace(self.clustered(self.read()))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` would be stored in."""
         return {row[0] for row in rows.select(self._partition_name).distinct().collect()}
@@ -136,7 +140,8 @@ class Table:
         """Arrange rows for few, large files per partition; a large partition gets several tasks."""
         if self._partitioning is None:
             return rows
-        placed = rows.withColumns({"part": self._partition_name, "lane": F.lit(self._partitioning.lane)})
+        lane = F.lit(self._partitioning.lane)
+        placed = rows.withColumns({"part": self._partition_name, "lane": lane})
         return placed.hint("rebalance", "part", "lane").drop("part", "lane")
 
     @property
@@ -158,11 +163,10 @@ class Table:
         if self._partitioning is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {_WHOLE: [folder]}
-        seen = Observation()
         named = rows.withColumn("part", self._partition_name)
-        writer = named.observe(seen, F.collect_set("part").alias("parts")).write
-        writer.partitionBy("part").parquet(f"{self.path}/{folder}")
-        return {name: [f"{folder}/part={name}"] for name in sorted(seen.get["parts"])}
+        named.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        written = names_matching(self.spark, f"{self.path}/{folder}/part=*")
+        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in written}
 
     def _commit(
         self, schema: StructType, partitions: dict[str, list[str]], properties: dict[str, Any]

@@ -49,7 +49,7 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
         if not any(table.exists for table in self._tables):
-            # Nothing has arrived yet. An empty batch, numbered before the first, creates the tables.
+            # Nothing has arrived yet. An empty batch numbered before the first creates the tables.
             self.apply(self.spark.createDataFrame([], self.prepare(stream).schema), -1)
         return self
 

@@ -44,7 +44,8 @@ class StatusTransitions(StreamJob):
         if not is_applied(self.figures, batch_id):
             amounts = self._moves_per_key(known.union(new))
             if self.figures.exists:
-                withdrawn = self._moves_per_key(known).select(*_MOVE, *(-F.col(n) for n in _FIGURES))
+                negated = (-F.col(name) for name in _FIGURES)
+                withdrawn = self._moves_per_key(known).select(*_MOVE, *negated)
                 amounts = amounts.union(withdrawn).union(self.figures.read())
             totals = amounts.groupBy(*_MOVE).agg(*(F.sum(name).alias(name) for name in _FIGURES))
             self.figures.replace(totals.where(F.col("moves") > 0), batch_id=batch_id)

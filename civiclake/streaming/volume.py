@@ -1,13 +1,18 @@
 """A live count of requests per borough over a sliding number of days."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from civiclake import labels
 from civiclake.algorithms.frames import select_once
 from civiclake.operators.layers import stage
 from civiclake.streaming.job import StreamJob
 
+_STATE_PARTITIONS = 4
+
 
 class RollingVolume(StreamJob):
     """Requests per borough in windows of `days` days that start at every midnight.
@@ -23,6 +28,17 @@ class RollingVolume(StreamJob):
         self.windows = self.table("windows")
         self._days = days
 
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A stream keeps the number of partitions that it starts with, and pays for each in every
+        # batch. This state needs few, however many the session uses for large shuffles.
+        conf, setting = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = conf.get(setting)
+        conf.set(setting, _STATE_PARTITIONS)
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            conf.set(setting, usual)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         day = F.to_date("data_criacao").alias("day")
         return (

@@ -14,7 +14,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--extract",
         action="append",
-        help="what to compare the queries on: awkward (default), empty or a folder of TEST_DATA_DIR",
+        help="the queries' input: awkward (default), empty or a folder of TEST_DATA_DIR",
     )
 
 
@@ -46,7 +46,7 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def medium(data_dir: Path) -> str:
-    """An extract that is large enough to judge estimates and models by."""
+    """An extract that is large enough to measure estimates and models on."""
     return str(data_dir / "sf0.01")
 
 

@@ -16,8 +16,9 @@ def _pool(values: str) -> list[str | None]:
 
 
 ODD_TEXTS = _pool(
-    '| |N/A|UNKNOWN|Unspecified|OTHER|unspecified|"|""|,|\\|a\\|\\"|\n|\r|a\r\nb|end\r|\tpad |#first'
-    "|null|o'BRAY's 5TH walk-in|ÉTAGE(ébène)|двор_дом|路灯 🚧|﻿mark|nul\0byte|Não informado|～"
+    '| |N/A|UNKNOWN|Unspecified|OTHER|unspecified|"|""|,|\\|a\\|\\"|\n|\r|a\r\nb|end\r|\tpad '
+    "|#first|null|o'BRAY's 5TH walk-in|ÉTAGE(ébène)|двор_дом|路灯 🚧|\ufeffmark|nul\0byte|～"
+    "|Não informado"
 )
 ODD_TIMES = _pool(
     "|2024|10:11:12|2024-02-30|2024-03-05T24:00:00|2024-03-05T10:11|2024-3-5|0000-01-01"
@@ -28,7 +29,7 @@ ODD_TIMES = _pool(
 ANCIENT_TIMES = ["1899-12-31T19:00:00.000", "1900-12-31T23:59:59.999999", "1901-01-01"]
 ODD_NUMBERS = _pool("|0|-7|007|+7| 7 |7\n|7.0|1e3|.5|1e999|NaN|1.5d|７|9223372036854775807|1_0")
 TYPES = _pool(
-    "Rodent|RODENT|Rodents|Rodnt| Rodent|Rodént|Noise|Noise|Noise|Gas|Gaps| ab |a b|A/C|EVAL(x)"
+    "Rodent|RODENT|Rodents|Rodnt|\xa0Rodent|Rodént|Noise|Noise|Noise|Gas|Gaps| ab |a b|A/C|EVAL(x)"
 )
 STATUSES = _pool("Closed|Closed|Closed - Testing|CLOSED|Open|Open |Assigned|Cancel|Unspecified|")
 
@@ -45,7 +46,8 @@ def write_empty(source: Path, folder: Path) -> Path:
 def write_awkward(source: Path, folder: Path, seed: int = 0) -> Path:
     rng = random.Random(seed)
     requests = [odd_record(rng) for _ in range(500)]
-    requests += rng.choices(requests, k=60) + [{}, {"created_date": "1969-12-31T23:00:00"}]
+    requests += rng.choices(requests, k=60) + [{}]
+    requests += [{"created_date": far} for far in ("1969-12-31T23:00:00", "9999-12-20")]
     added = {
         "service_requests": requests,
         "request_updates": _updates(rng),
@@ -77,7 +79,7 @@ def odd_record(rng: random.Random) -> dict[str, str | None]:
         "agency": mostly(rng.choice(["MPAT", "dwel"]), ODD_TEXTS[:9]),
         "complaint_type": rng.choice(TYPES),
         "status": rng.choice(STATUSES),
-        "incident_zip": rng.choice(_pool("83|00083| 83\n|123456|10001-1234|８３|")),
+        "incident_zip": rng.choice(_pool("83|00083|\u200383\n|123456|10001-1234|８３|")),
         "bbl": mostly(rng.choice([1, rng.randrange(12)]), ODD_NUMBERS),
         "x_coordinate_state_plane": mostly(60 * rng.randrange(1, 20), ODD_NUMBERS),
         "y_coordinate_state_plane": mostly(1500 + 60 * rng.randrange(12), ODD_NUMBERS),

@@ -19,8 +19,8 @@ from tests.support import in_order, least_reachable, rows_of, settings
 def test_scans_equal_a_pass_over_each_sorted_sequence(spark, keys, task_rows):
     rng = random.Random(1)
     rows = [
-        (rng.choice([None, 5, 5, 5, rng.randrange(30)]), step, rng.choice([None, rng.randrange(999)]))
-        for step in range(400)
+        (rng.choice([None, 5, 5, 5, rng.randrange(30)]), n, rng.choice([None, rng.randrange(999)]))
+        for n in range(400)
     ]
     groups = defaultdict(list)
     for key, step, value in rows:

@@ -33,7 +33,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, medium):
         FROM {{timed_requests}} WHERE valid GROUP BY ALL
     """
     estimates = rows_of(analytics.approx_resolution_quantiles(spark, medium))
-    for estimate, (*group, n, seconds) in zip(estimates, rows_of(run_sql(medium, exact)), strict=True):
+    truths = rows_of(run_sql(medium, exact))
+    for estimate, (*group, n, seconds) in zip(estimates, truths, strict=True):
         assert estimate[:3] == (*group, n)
         for q, value in zip((0.5, 0.9, 0.99), estimate[3:], strict=True):
             low, high = max(math.floor((q - 0.005) * n), 1), min(math.ceil((q + 0.005) * n), n)
@@ -43,7 +44,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, medium):
 def test_frequent_pairs_are_found_among_more_pairs_than_the_sketch_can_count(spark):
     total, one_in = 60_000, 100
     street = "string(if(id % 2 = 0, floor(pow(id / 60000, 3) * 200), id)) AS nome_rua"
-    requests = spark.range(total).repartition(8).selectExpr(street, "'a \"b\", é' AS tipo_reclamacao")
+    problem = F.lit('a "b", é').alias("tipo_reclamacao")
+    requests = spark.range(total).repartition(8).select(F.expr(street), problem)
     truth = Counter(rows_of(requests))
     found = rows_of(frequent_street_problems(requests, one_in))
 

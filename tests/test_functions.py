@@ -37,15 +37,16 @@ CASES = {
     | to_null("2024-03-05T24:00:00", "2024-03-05T10:11:60", "2024-03-05T10:11:12.1234567"),
     casts.day_month_year: {"5/3/2024": date(2024, 3, 5), "29/02/2024": date(2024, 2, 29)}
     | to_null("", "31/11/2023", "06/06/22", "2024-01-01", " 5/3/2024", "5/3/2024\n"),
-    text.trim_whitespace: {" \t a  b \n": "a  b", " \n": "", None: None},
+    text.trim_whitespace: {"\xa0\t a  b\u2003\n": "a  b", " \n": "", None: None},
     cleaning.clean_agency: {"dwel": "DWEL", "unknown": "UNKNOWN", "": ""}
     | dict.fromkeys([None, "N/A", "Unspecified", "UNKNOWN"], "NÃO INFORMADO"),
     cleaning.clean_borough: {"PELLUM ISLE": "Pellum Isle", "UNSPECIFIED": "Unspecified"}
     | dict.fromkeys([None, "", "N/A", "Unspecified", "UNKNOWN"], "Não informado"),
     cleaning.clean_channel: {"PHONE": "Phone", "other": "Other", None: None}
     | dict.fromkeys(["", "OTHER", "N/A", "Unspecified", "UNKNOWN"], "Não informado"),
-    cleaning.clean_complaint_type: {" RODENT ": " Rodent ", "gas": "Gas", "a b": "A B", "xphp": "Xphp"}
-    | to_null("", " ab ", "🚧🚧", "HEAT/HOT WATER", "EVAL(x)", "compile(", "x.PHP", "&quot;x"),
+    cleaning.clean_complaint_type: {" RODENT ": " Rodent ", "gas": "Gas", "a b": "A B"}
+    | {"xphp": "Xphp"}
+    | to_null("", "\xa0ab ", "🚧🚧", "HEAT/HOT WATER", "EVAL(x)", "compile(", "x.PHP", "&quot;x"),
     cleaning.validate_zip: {" 11368\n": "11368", "00083": "00083", "83": "83"}
     | to_null("", "10001-1234", "123456", "N/A", "10 01", "５８"),
     cleaning.fill_and_title_case: {
@@ -87,7 +88,7 @@ def test_blocked_fragments_can_be_changed(spark):
 
 def test_title_case_matches_its_definition_and_is_idempotent(spark):
     rng = random.Random(0)
-    alphabet = text.WORD_DELIMITERS + "   aaabBBéÉдД路🚧'09=` " * 2
+    alphabet = text.WORD_DELIMITERS + "   aaabBBéÉдД路🚧'09=`\xa0" * 2
     texts = {"".join(rng.choices(alphabet, k=rng.randrange(9))) for _ in range(5000)}
     word_start = re.compile(f"(?s)(?:^|(?<=[ {re.escape(text.WORD_DELIMITERS)}])).")
     expected = {t: word_start.sub(lambda first: first[0].upper(), t.lower()) for t in texts}

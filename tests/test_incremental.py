@@ -67,7 +67,8 @@ def test_a_reassigned_request_counts_once_even_if_its_batch_is_stopped_and_repea
     spark, tmp_path
 ):
     landed = landing(spark, {"unique_key": 1, "agency": "A"}, {"unique_key": 2, "agency": "B"})
-    moved = deliveries(spark, (5, "2024-02-01", {"unique_key": 1, "agency": "B", "status": "Closed"}))
+    closed_by_b = {"unique_key": 1, "agency": "B", "status": "Closed"}
+    moved = deliveries(spark, (5, "2024-02-01", closed_by_b))
     older = deliveries(spark, (6, "2024-01-01", {"unique_key": 1, "agency": "C"}))
 
     def report():

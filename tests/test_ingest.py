@@ -1,6 +1,5 @@
 """Landing pages: exact round trips, reruns, widening, resuming and failures."""
 
-import random
 import re
 from datetime import date
 from urllib.parse import parse_qsl, urlsplit
@@ -70,7 +69,8 @@ def test_writing_a_month_again_replaces_that_month_only(spark, zone):
 
 def test_pages_are_full_files_with_a_header_even_if_all_records_are_equal(spark, zone, tmp_path):
     copies = [{"created_date": "2024-01-10"}] * 23 + [{"created_date": "2024-03-01"}] * 10
-    ingest_range(landing(spark, *copies).repartition(7), zone(), "1/1/2024", "1/4/2024", page_size=10)
+    source = landing(spark, *copies).repartition(7)
+    ingest_range(source, zone(), "1/1/2024", "1/4/2024", page_size=10)
     assert rows_of(zone().page_report()) == [
         (2024, 1, 0, 10, 23),
         (2024, 1, 10, 10, 23),
@@ -81,7 +81,7 @@ def test_pages_are_full_files_with_a_header_even_if_all_records_are_equal(spark,
 
 
 def test_the_period_is_half_open_and_a_rerun_neither_fetches_nor_writes(spark, zone, tmp_path):
-    source = created_at(spark, "2024-01-14T23:59:59", "2024-01-15", "2024-02-09", "2024-02-10", None)
+    source = created_at(spark, "2024-01-14T23:59:59", "2024-01-15", "2024-02-09", "2024-02-10", "")
     ingest_range(source, zone(), "15/01/2024", "10/02/2024")
     assert keys_in(zone()) == ["1", "2"]
 
@@ -104,7 +104,7 @@ def test_widened_and_forced_months_are_replaced_over_both_bounds(spark, zone):
 
 
 def test_resuming_keeps_finished_loose_months_and_hides_the_pages_of_broken_ones(spark, zone):
-    pages = {"01_offset_0": "stale", "01_offset_2": "", "02_offset_2": "torn", "03_offset_1": "gone"}
+    pages = {"01_offset_0": "stale", "01_offset_2": "", "02_offset_2": "torn", "03_offset_1": "old"}
     files = [(f"requests_2024_{n}.csv", key and f"{HEADER}\n{key}") for n, key in pages.items()]
     restore_files(local_frame(spark, files, "file_name string, content string"), zone().path)
     source = created_at(spark, "2024-01-20", "2024-02-20")
@@ -154,7 +154,8 @@ def test_page_requests_pin_columns_order_and_bounds_and_are_retried():
     assert list(portal.pages(date(2024, 2, 29))) == [f"{HEADER}\n1"]
     assert [query.pop("$offset") for query, _ in requests] == ["0", "0", "0", "50000"]
     where = "created_date >= '2024-02-29T00:00:00' AND created_date < '2024-03-01T00:00:00'"
-    assert requests[0] == ({"$select": HEADER, "$where": where, "$order": ":id", "$limit": "50000"}, 120)
+    query = {"$select": HEADER, "$where": where, "$order": ":id", "$limit": "50000"}
+    assert requests[0] == (query, 120)
 
 
 def test_an_error_page_is_never_taken_for_the_end():
@@ -172,7 +173,8 @@ def test_overlong_records_are_quarantined_with_their_file(spark, zone, tmp_path)
 
     records = [row[:5] for row in rows_of(read_landing(zone(), quarantine))]
     assert records == [("a.csv", "1", 'a\r\n"b"', None, ""), ("a.csv", "2", None, None, None)]
-    assert rows_of(quarantine.read().select("file_name", "rejected_record")) == [("a.csv", overlong)]
+    set_aside = quarantine.read().select("file_name", "rejected_record")
+    assert rows_of(set_aside) == [("a.csv", overlong)]
 
 
 def test_restored_names_stay_inside_the_folder_and_read_back(spark, tmp_path):

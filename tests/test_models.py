@@ -82,7 +82,9 @@ def test_predicted_days_beat_each_agencys_mean(spark, medium, requests):
         (predictions.impute_borough, "bairro", "Não informado", "cell"),
     ],
 )
-def test_labels_are_as_accurate_as_a_vote(spark, medium, requests, query, label, unknown, predictor):
+def test_labels_are_as_accurate_as_a_vote(
+    spark, medium, requests, query, label, unknown, predictor
+):
     if predictor == "cell":
         requests = requests.dropna(subset="cell")
     labelled, held_out = requests[label] != unknown, requests.data_criacao >= CUTOFF

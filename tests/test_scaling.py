@@ -70,7 +70,9 @@ def test_a_hot_key_is_split_when_the_channels_cannot_be_broadcast(spark):
 
 
 def test_the_pairs_of_a_hot_key_are_counted_without_being_produced(spark):
-    staging = copies(spark, 10**6, unique_key="1", created_date="'2024-01-01'", closed_date="'2024-01-04'")
+    staging = copies(
+        spark, 10**6, unique_key="1", created_date="'2024-01-01'", closed_date="'2024-01-04'"
+    )
     report = reports.agency_volume_and_time(layers.resolution_table(staging, AS_OF), staging)
     assert rows_of(report.drop(*reports.AGENCY)) == [(10**12, 3.0)]
 

@@ -45,6 +45,12 @@ def test_append_keeps_rows_and_earlier_properties(shelves, items):
     assert shelves().properties == {"first": True, "second": True}
 
 
+def test_compaction_keeps_rows_and_properties_in_fewer_files(shelves, items):
+    shelves().append(items((1, "a"), (2, "a")), batch=1).append(items((3, "a"))).compact()
+    assert rows_of(shelves().read()) == [(1, "a"), (2, "a"), (3, "a")]
+    assert (len(shelves().read().inputFiles()), shelves().properties) == (1, {"batch": 1})
+
+
 def test_upsert_rewrites_only_touched_partitions_and_clears_emptied_ones(shelves, items):
     untouched = shelves().replace(items((1, "a"), (2, "b"), (3, "c"))).folders(["c"])
     shelves().upsert(items((1, "b"), (4, "d")), "id", outdated=items((1, "a")))

@@ -31,7 +31,8 @@ def test_repeated_keys_multiply_and_null_keys_drop_out_of_the_joined_reports(fiv
     resolution = layers.resolution_table(five_requests, AS_OF)
     agency = ("NÃO INFORMADO", "Não Informado")
     assert rows_of(reports.count_by_agency(five_requests)) == [(*agency, 5)]
-    assert rows_of(reports.agency_volume_and_time(resolution, five_requests)) == [(*agency, 6, 16.8)]
+    timed = reports.agency_volume_and_time(resolution, five_requests)
+    assert rows_of(timed) == [(*agency, 6, 16.8)]
     assert rows_of(reports.agency_slow_cases(resolution, five_requests)) == [(*agency, 3)]
 
 
@@ -85,14 +86,15 @@ def test_distinct_types_come_ascending_with_null_first(spark, awkward):
 def test_from_the_command_line_a_stopped_refresh_is_repaired_by_a_rerun(spark, awkward, tmp_path):
     zone, stored = f"--landing={tmp_path}/zone", Warehouse(spark, f"{tmp_path}/tables")
     source = f"--table={awkward}/service_requests.parquet"
-    main(["ingest", source, zone, "--start=1/1/2010", "--end=31/12/2024", "--months-per-commit=170"])
+    period = ["--start=1/1/2010", "--end=31/12/2024"]
+    main(["ingest", source, zone, *period, "--months-per-commit=170"])
     refresh = ["refresh", zone, f"--warehouse={stored.path}", "--as-of=2025-01-01"]
     with stop_at_commit(4):
         main(refresh)
     main(refresh)
 
     for name in (*CONTROL_TOTALS, "landing_profile", "missing_type_audit", "distinct_types"):
-        over_landed = "WITH landed AS {{window_filter}} FROM (WITH service_requests AS (FROM landed)"
+        over_landed = "WITH kept AS {{window_filter}} FROM (WITH service_requests AS (FROM kept)"
         assert_same(stored.read(name), run_sql(awkward, over_landed + " FROM {{" + name + "}})"))
 
     stored.table("fact_table").replace(stored.read("fact_table").limit(3))
@@ -121,7 +123,7 @@ def test_the_quality_gate_keeps_every_row_whole_on_one_side(spark, awkward, tmp_
 
 
 def test_only_missing_boroughs_are_filled(spark, tmp_path):
-    cases = [("1", "A"), ("1", "A"), ("1", "B"), ("1", "N/A"), ("2", None), (None, "C"), ("x", None)]
+    cases = [(1, "A"), (1, "A"), (1, "B"), (1, "N/A"), (2, None), (None, "C"), ("x", None)]
     records = [
         {"unique_key": key, "incident_zip": code, "borough": borough}
         for key, (code, borough) in enumerate(cases)
@@ -140,4 +142,5 @@ def test_deduplication_prefers_the_last_edit_and_quarantines_keyless_records(spa
     )
     current = dedupe_requests(records, str(tmp_path)).read()
     assert rows_of(current.select("chave_unica", "copies", "status")) == [(7, 2, "Closed")]
-    assert rows_of(Table(spark, f"{tmp_path}/quarantine").read().select("unique_key")) == [("SR-7",)]
+    quarantine = Table(spark, f"{tmp_path}/quarantine").read()
+    assert rows_of(quarantine.select("unique_key")) == [("SR-7",)]
