@@ -86,37 +86,42 @@ class Sequences:
             return frame
         ranges = frame.repartitionByRange(*self.keys, *self.order)
         # Range bounds come from a sample, so they are fixed by storing the result.
-        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+
+        # Only the first and last sequence of a slice can be cut. The others need no slice number.
+        piece = F.struct(*self._pieces)
+        outer = F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("outer")
+        cut = sliced.groupBy(_SLICE).agg(outer).select(F.inline("outer"), F.lit(True).alias("_cut"))
+        marked = lookup(sliced, F.broadcast(cut), self._pieces)
+        return marked.withColumn(_SLICE, F.when(F.col("_cut"), F.col(_SLICE))).drop("_cut")
 
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to prepared rows, or to a filtered or extended form of them."""
         if _SLICE not in frame.columns:
-            rows = self._window(self.keys, self.order)
+            rows = Window.partitionBy(*self.keys).orderBy(*self.order)
             return frame.withColumns({name: scan.within(rows) for name, scan in scans.items()})
 
-        pieces = (*self.keys, _SLICE)
-        order = F.struct(*self.order)
-        summaries = frame.groupBy(*pieces).agg(
-            *(scan.summary(order).alias(name) for name, scan in scans.items())
+        # There are two summaries per slice at most, which bounds the window and the broadcast.
+        summaries = (
+            frame.where(F.col(_SLICE).isNotNull())
+            .groupBy(*self._pieces)
+            .agg(*(scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()))
         )
-        slices = self._window(self.keys, (_SLICE,))
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.across(F.col(name), slices).alias(name) for name, scan in scans.items()]
-        is_cut = F.coalesce(F.lag(_SLICE).over(slices), F.lead(_SLICE).over(slices)).isNotNull()
-        # Only the first and last sequence of a slice can be cut: two rows per slice at most.
-        corrections = summaries.select(
-            *pieces, F.when(is_cut, F.struct(*carried)).alias("_carried")
-        ).where(F.col("_carried").isNotNull())
+        corrections = summaries.select(*self._pieces, F.struct(*carried).alias("_carried"))
 
-        rows = self._window(pieces, self.order)
+        rows = Window.partitionBy(*self._pieces).orderBy(*self.order)
         merged = {
             name: scan.merge(scan.within(rows), F.col("_carried")[name])
             for name, scan in scans.items()
         }
-        return lookup(frame, F.broadcast(corrections), pieces).withColumns(merged).drop("_carried")
+        corrected = lookup(frame, F.broadcast(corrections), self._pieces)
+        return corrected.withColumns(merged).drop("_carried")
 
-    @staticmethod
-    def _window(keys: tuple[str, ...], order: tuple[str, ...]) -> WindowSpec:
-        return Window.partitionBy(*keys).orderBy(*order)
+    @property
+    def _pieces(self) -> tuple[str, ...]:
+        return (*self.keys, _SLICE)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

@@ -53,6 +53,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def create_views(self) -> None:
+        """Make the ten tables, as they are now, available to `spark.sql` under their names."""
+        for name in CONTROL_TOTALS:
+            self.read(name).createOrReplaceTempView(name)
+
     def refresh(self, zone: LandingZone, as_of: datetime | None = None) -> "Warehouse":
         """Replace every table from the zone's pages, with `as_of` (default: now) as the one clock.
 

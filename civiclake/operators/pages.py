@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import select_once
@@ -14,9 +14,14 @@ PAGE_SIZE = 50_000
 
 PAGE_ID = ("year", "month", "page_offset")
 
-_PAGE_NAME = (
-    r"\Arequests_((?!0000)[0-9]{4})_(0[1-9]|1[0-2])_offset_(0|[1-9][0-9]{0,17})\.csv\z"
-)
+_PAGE_NAME = r"\Arequests_((?!0000)[0-9]{4})_(0[1-9]|1[0-2])_offset_(0|[1-9][0-9]{0,17})\.csv\z"
+
+
+def page_name() -> Column:
+    """The file name that stands for a row's `year`, `month` and `page_offset`."""
+    year, month = F.lpad("year", 4, "0"), F.lpad("month", 2, "0")
+    stem = F.concat_ws("_", F.lit("requests"), year, month, F.lit("offset"), "page_offset")
+    return F.concat(stem, F.lit(".csv"))
 
 
 def with_page_id(files: DataFrame) -> DataFrame:

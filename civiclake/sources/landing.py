@@ -14,18 +14,17 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import local_frame
 from civiclake.functions.csv_text import READ_OPTIONS
-from civiclake.operators.pages import PAGE_ID, parse_files, with_page_id
+from civiclake.operators.pages import PAGE_ID, page_name, parse_files, with_page_id
 from civiclake.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from civiclake.sources.folders import list_files, read_files
 from civiclake.sources.storage import Journal, make_folder, unique_name
 
 _INDEX_SCHEMA = "year bigint, month bigint, page_offset bigint, records bigint"
-_PAGE_FOLDER = r"\A.*/year=([0-9]+)/month=([0-9]+)/page_offset=([0-9]+)/[^/]*\z"
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -92,7 +91,7 @@ class LandingZone:
         folder = self._load_folder(load)
         writer = paged.selectExpr(*LANDING_COLUMNS, *PAGE_ID).repartition(*PAGE_ID).write
         writer.options(**_WRITE_OPTIONS).partitionBy(*PAGE_ID).csv(f"{folder}/pages")
-        files = self._scan([f"{folder}/pages"]).groupBy("file_name").count()
+        files = self._scan([f"{folder}/pages"]).groupBy("file_path").count()
         index = _identified(files).groupBy(*PAGE_ID).agg(F.sum("count").alias("records"))
         index.write.parquet(f"{folder}/index")
         return load
@@ -120,25 +119,40 @@ class LandingZone:
         )
 
     def read(self) -> DataFrame:
-        """The landing table: every current record, with its file, page and `rejected_record`.
-
-        Loose CSV files all count, except the pages of months that have been loaded anew.
-        """
+        """The landing table: every current record, with its file, page and `rejected_record`."""
+        records = parse_files(self._still_current(self._loose_texts()), *PAGE_ID)
+        if folders := self._month_folders():
+            return records.unionByName(_identified(self._scan(folders)), allowMissingColumns=True)
+        return records
+
+    def files(self) -> DataFrame:
+        """The `file_name` and `content` of every current file, as the landing audits take them."""
+        texts = self._loose_texts()
+        empty = self.loose_files().subtract(texts.select("file_name"))
+        loose = texts.union(empty.withColumn("content", F.lit("")))
+        files = self._still_current(loose).select("file_name", "content")
+        if folders := self._month_folders():
+            pages = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+            named = _identified(pages.select("_metadata.file_path", "value"))
+            return files.union(named.select("file_name", "value"))
+        return files
+
+    def _loose_texts(self) -> DataFrame:
         make_folder(self.spark, self.path)
-        loaded = [entry for entry in self.months.values() if entry.load]
-        superseded = (F.col("year") * 100 + F.col("month")).isin(
-            [entry.start.year * 100 + entry.start.month for entry in loaded]
-        )
-        files = with_page_id(read_files(self.spark, self.path)).where(~superseded.eqNullSafe(True))
-        records = parse_files(files, *PAGE_ID)
-        folders = [
-            f"{self._load_folder(e.load)}/pages/year={e.start.year}/month={e.start.month}"
-            for e in loaded
-            if e.records
+        return read_files(self.spark, self.path)
+
+    def _still_current(self, loose: DataFrame) -> DataFrame:
+        """Loose CSV files all count, except the pages of months that have been loaded anew."""
+        loaded = [month.year * 100 + month.month for month, e in self.months.items() if e.load]
+        superseded = (F.col("year") * 100 + F.col("month")).isin(loaded)
+        return with_page_id(loose).where(~superseded.eqNullSafe(True))
+
+    def _month_folders(self) -> list[str]:
+        return [
+            f"{self._load_folder(entry.load)}/pages/year={month.year}/month={month.month}"
+            for month, entry in self.months.items()
+            if entry.records
         ]
-        if not folders:
-            return records
-        return records.unionByName(_identified(self._scan(folders)), allowMissingColumns=True)
 
     def _load_folder(self, load: str) -> str:
         return f"{self.path}/_loads/{load}"
@@ -149,13 +163,14 @@ class LandingZone:
         pages = reader.csv(
             folders, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True
         )
-        return pages.withColumn("file_name", F.col("_metadata.file_path"))
+        return pages.select("*", "_metadata.file_path")
 
 
 def _identified(frame: DataFrame) -> DataFrame:
-    return frame.withColumns(
-        {
-            name: F.regexp_extract("file_name", _PAGE_FOLDER, group).cast("bigint")
-            for group, name in enumerate(PAGE_ID, start=1)
-        }
-    )
+    """Replace a written page's `file_path` with its year, month, offset and page name."""
+
+    def folder_value(name: str) -> Column:
+        return F.substring_index(F.substring_index("file_path", f"/{name}=", -1), "/", 1)
+
+    page = {name: folder_value(name).cast("bigint") for name in PAGE_ID}
+    return frame.withColumns(page).withColumn("file_name", page_name()).drop("file_path")

@@ -9,6 +9,7 @@ import pytest
 from civiclake.algorithms.frames import local_frame
 from civiclake.jobs.curation import compact_landing, read_landing
 from civiclake.jobs.ingest import ingest_range, write_landing
+from civiclake.operators.landing_audits import ingest_audit
 from civiclake.operators.pages import accepted
 from civiclake.plans import ingestion
 from civiclake.schema import LANDING_COLUMNS
@@ -114,6 +115,12 @@ def test_resuming_keeps_finished_loose_months_and_hides_the_pages_of_broken_ones
         assert [action for *_, action in actions(months)] == expected
         assert keys_in(zone()) == ["1", "stale"]
 
+    assert rows_of(ingest_audit(zone().files())) == [
+        ("requests_2024_01_offset_0.csv", 2024, 1, 0, 1, 0, 2, 1),
+        ("requests_2024_01_offset_2.csv", 2024, 1, 2, 0, 0, 2, 1),
+        ("requests_2024_02_offset_0.csv", 2024, 2, 0, 1, 0, 1, 1),
+    ]
+
 
 @pytest.mark.parametrize("end", ["2024-02-01", "31/02/2024", "1/2/24", "1/2/2024\n", "31/12/2023"])
 def test_a_malformed_or_reversed_period_is_refused_before_any_write(spark, zone, tmp_path, end):

@@ -101,7 +101,7 @@ def test_labels_are_as_accurate_as_a_vote(
 
 def test_without_training_rows_there_is_a_probability_but_no_label(spark, tmp_path):
     late = {"created_date": "2024-02-01", "closed_date": "2024-06-01", "agency": "A"}
-    records = landing(spark, {"unique_key": 1} | late)
+    records = raw_table(landing(spark, {"unique_key": 1} | late))
     slow = predict_slow_cases(records, Table(spark, f"{tmp_path}/a"), HELD_OUT_FROM, AS_OF)
     assert rows_of(slow) == [(1, True, 0.0)]
     routed = route_to_agency(records, Table(spark, f"{tmp_path}/b"), HELD_OUT_FROM)

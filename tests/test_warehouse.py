@@ -97,7 +97,8 @@ def test_from_the_command_line_a_stopped_refresh_is_repaired_by_a_rerun(spark, a
         over_landed = "WITH kept AS {{window_filter}} FROM (WITH service_requests AS (FROM kept)"
         assert_same(stored.read(name), run_sql(awkward, over_landed + " FROM {{" + name + "}})"))
 
-    stored.table("fact_table").replace(stored.read("fact_table").limit(3))
+    stored.create_views()
+    stored.table("fact_table").replace(spark.sql("SELECT * FROM fact_table LIMIT 3"))
     with pytest.raises(RowCountError, match="fact_table"):
         stored.check_row_counts()
 
