@@ -18,7 +18,7 @@ from civiclake.operators.planning import month_windows, stored_months
 from civiclake.schema import LANDING_COLUMNS, require_columns
 from civiclake.sources.landing import LandedMonth, LandingZone
 from civiclake.sources.portal import Portal, read_portal
-from civiclake.sources.storage import materialize
+from civiclake.sources.storage import make_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +84,7 @@ def ingest_runs(
     row per month now in the ledger: its bounds, the `action`, and the loose `pages_before` and
     recorded `records_before` that it had.
     """
+    make_folder(zone.spark, zone.path)
     plans = _plan(zone, runs, {day.replace(day=1) for day in force}, loose_page_size)
     recorded = zone.months
     zone.record(

@@ -36,8 +36,8 @@ CONTROL_TOTALS = {
 }
 
 
-class RowCountError(RuntimeError):
-    """A layer lost or gained rows."""
+class CheckError(RuntimeError):
+    """Rows were lost or gained between the pages and a layer."""
 
 
 class Warehouse:
@@ -72,9 +72,10 @@ class Warehouse:
             rejected_records=lambda: rejected(records),
         )
         raw = self.read("raw_table")
+        self.table("landing_profile").replace(reports.landing_profile(raw))
+        self.check_load(zone)
         self._store(
             staging_table=lambda: layers.staging_table(raw),
-            landing_profile=lambda: reports.landing_profile(raw),
             # Staging passes the key and both times through, so this need not wait for it.
             resolution_table=lambda: layers.resolution_table(raw, as_of),
         )
@@ -93,14 +94,33 @@ class Warehouse:
         self.check_row_counts()
         return self
 
+    def check_load(self, zone: LandingZone) -> None:
+        """Log the loaded period and record count, and raise if the zone's ledger says otherwise.
+
+        The ledger does not know what loose files hold, so a zone with any is only logged.
+        """
+        first, last, landed = (
+            self.read("landing_profile")
+            .selectExpr("date(min_created_date)", "date(max_created_date)", "total_registros")
+            .first()
+        )
+        log.info("read %d records created from %s to %s", landed, first, last)
+        if not zone.loose_files().isEmpty():
+            return
+        months = zone.months.values()
+        recorded = sum(month.records or 0 for month in months)
+        if landed != recorded:
+            raise CheckError(f"the ledger records {recorded} records, but {landed} were read")
+        if landed and not all(any(m.start <= day < m.end for m in months) for day in (first, last)):
+            raise CheckError(f"records from {first} to {last} lie outside the ledger's bounds")
+
     def check_row_counts(self) -> None:
-        """Log the loaded period, and raise unless every layer has one row per landed record."""
-        first, last, landed = self.read("landing_profile").first()
-        log.info("the warehouse holds %d records created from %s to %s", landed, first, last)
+        """Raise unless every layer has one row per landed record."""
+        landed = self.read("landing_profile").select("total_registros").first()[0]
         counts = in_parallel(self.spark, *(self.read(name).count for name in ROW_LEVEL_TABLES))
         wrong = {name: n for name, n in zip(ROW_LEVEL_TABLES, counts, strict=True) if n != landed}
         if wrong:
-            raise RowCountError(f"{landed} records landed, but the row counts are {wrong}")
+            raise CheckError(f"{landed} records landed, but the row counts are {wrong}")
 
     def summary(self) -> DataFrame:
         """The rows, columns and control total of each of the ten tables, as stored."""

@@ -5,8 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.algorithms.joins import lookup
+from civiclake.functions.aggregates import most_frequent, sum_if
 from civiclake.functions.cleaning import PLACEHOLDERS, clean_agency
+from civiclake.functions.text import row_digest
 from civiclake.operators.reports import count_by
+from civiclake.sources.storage import materialize
 
 # The wording that signals each kind of outcome, as regular expressions over lower-cased text.
 OUTCOME_CUES = {
@@ -22,6 +26,9 @@ OUTCOME_CUES = {
     "fixed": r"fixed|repaired|corrected|removed|cleaned|put (?:the \w+|it) right",
 }
 
+_NO_CUE = "other"
+_NO_TEXT = "no text"
+
 
 def outcome_kind(text: Column, cues: Mapping[str, str] = OUTCOME_CUES) -> Column:
     """The outcome whose cue comes first in the text, `other` without a cue, `no text` if blank.
@@ -36,18 +43,60 @@ def outcome_kind(text: Column, cues: Mapping[str, str] = OUTCOME_CUES) -> Column
 
     first = F.array_min(F.array(*(hit(kind, cue) for kind, cue in cues.items())))
     is_blank = text.isNull() | F.trim(text).isin("", *PLACEHOLDERS)
-    return F.when(is_blank, "no text").otherwise(F.coalesce(first["kind"], F.lit("other")))
+    return F.when(is_blank, _NO_TEXT).otherwise(F.coalesce(first["kind"], F.lit(_NO_CUE)))
 
 
 def outcomes_by_agency(raw: DataFrame, cues: Mapping[str, str] = OUTCOME_CUES) -> DataFrame:
     """Each agency's requests per kind of outcome, and that kind's share of them.
 
+    `inferred` counts the requests whose description has no cue and was placed by its other words.
     Most descriptions are stock sentences, so they are counted first and each is read once.
     """
-    texts = count_by(raw, "agencia", "descricao_resolucao", name="requests")
-    kinds = texts.groupBy(
-        clean_agency(F.col("agencia")).alias("agencia"),
-        outcome_kind(F.col("descricao_resolucao"), cues).alias("outcome"),
-    ).agg(F.sum("requests").alias("requests"))
+    counted = count_by(raw, "agencia", F.col("descricao_resolucao").alias("text"), name="requests")
+    read = {"id": row_digest(["text"]), "outcome": outcome_kind(F.col("text"), cues)}
+    texts = materialize(counted.withColumns(read))
+    inferred = infer_outcomes(texts.select("id", "text", "outcome").distinct())
+    kinds = (
+        lookup(texts, inferred, ["id"])
+        .groupBy(
+            clean_agency(F.col("agencia")).alias("agencia"),
+            F.coalesce("likely", "outcome").alias("outcome"),
+        )
+        .agg(
+            F.sum("requests").alias("requests"),
+            sum_if(F.col("likely").isNotNull(), "requests").alias("inferred"),
+        )
+    )
     agency_total = F.sum("requests").over(Window.partitionBy("agencia"))
     return kinds.withColumn("share", F.col("requests") / agency_total)
+
+
+def infer_outcomes(
+    texts: DataFrame, min_texts: int = 3, min_purity: float = 0.9, min_votes: int = 2
+) -> DataFrame:
+    """The `likely` outcome, by `id`, of each text that has no cue but resembles texts with one.
+
+    A word speaks for an outcome if it occurs in `min_texts` texts with a cue and at least
+    `min_purity` of them have that outcome. A text takes the outcome that most of its words speak
+    for, provided that `min_votes` do.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), 0))
+    occurrences = texts.withColumn("word", F.explode(words))
+    with_cue = occurrences.where(~F.col("outcome").isin(_NO_CUE, _NO_TEXT))
+    telling = (
+        count_by(with_cue, "word", "outcome", name="texts")
+        .groupBy("word")
+        .agg(
+            most_frequent(F.col("outcome"), "texts").alias("likely"),
+            F.sum("texts").alias("texts"),
+            F.max("texts").alias("agreeing"),
+        )
+        .where((F.col("texts") >= min_texts) & (F.col("agreeing") >= min_purity * F.col("texts")))
+    )
+    without_cue = occurrences.where(F.col("outcome") == _NO_CUE)
+    votes = count_by(lookup(without_cue, telling, ["word"], "inner"), "id", "likely", name="votes")
+    return (
+        votes.where(F.col("votes") >= min_votes)
+        .groupBy("id")
+        .agg(most_frequent(F.col("likely"), "votes").alias("likely"))
+    )

@@ -40,7 +40,8 @@ def stream_late_deliveries(
     spark: SparkSession, extract: str, target: str | None = None
 ) -> DataFrame:
     """The deliveries that arrived more than a week behind the feed."""
-    feed = stream_table(spark, extract, "request_updates")
+    # The files of a table need not follow the order of ids, so all that are there form one batch.
+    feed = stream_table(spark, extract, "request_updates", bytes_per_batch=None)
     return LateDeliveries(spark, inputs.folder(spark, target)).catch_up(feed).read()
 
 

@@ -35,9 +35,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = 2**40
 ) -> DataFrame:
-    """Read one table of an extract as a stream of its files, present and future."""
+    """Read one table of an extract as a stream of its files, present and future.
+
+    A backlog is taken `bytes_per_batch` at a time, which bounds the work that a stop can undo.
+    """
     path = f"{folder}/{name}.parquet"
     reader = spark.readStream.schema(configure(spark).read.parquet(path).schema)
     if bytes_per_batch is not None:

@@ -1,24 +1,24 @@
-"""A folder of CSV pages as rows of `file_name` and `content`, and back."""
+"""A folder of CSV pages as rows of `file_name` and `content`, and back.
+
+On disk, names are percent-encoded where they could leave the folder or be hidden from Spark.
+"""
 
-import sys
 from collections.abc import Iterator
-from functools import partial
-from urllib.parse import quote, unquote
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import local_frame
-from civiclake.sources.storage import make_folder, qualified
-
-# Send this module's functions along with the tasks, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from civiclake.sources.storage import make_folder, move, paths_matching, qualified, unique_name
 
 _CSV_AS_TEXT = {"wholetext": "true", "pathGlobFilter": "*.csv"}
 
+# What `url_encode` leaves as it is, or encodes in a way that paths do not understand.
+_FURTHER_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"\A\.": "%2E", r"\A_": "%5F", r"\A\z": "%"}
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty CSV file. A page with quoted line breaks cannot be split anyway."""
@@ -37,50 +37,62 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The names come from the listing that Spark keeps for any scan of the folder.
     """
-    paths = read_files(spark, folder).inputFiles()
-    names = ([unquote(unquote(path.rpartition("/")[2]))] for path in paths)
-    return local_frame(spark, names, "file_name string")
+    paths = local_frame(spark, zip(read_files(spark, folder).inputFiles()), "path string")
+    return paths.select(_original_name(F.substring_index("path", "/", -1)))
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
-    """Write archived files into `folder`, each from the executor that holds it.
-
-    Names are percent-encoded where they could leave the folder or be hidden from Spark, and the
-    readers in this module decode them. A file that is already there in full is left untouched.
-    """
+    """Write archived files into `folder` from the executors, leaving those that are there."""
     spark = files.sparkSession
     make_folder(spark, folder)
-    write = partial(_write_files, qualified(spark, folder))
-    files.select("file_name", "content").mapInArrow(write, "nothing string").count()
+    named = files.select(_name_on_disk(F.col("file_name")).alias("name"), "content")
+    location = qualified(spark, folder)
+    if location.startswith("file:"):
+        _write_to_mount(named, location.removeprefix("file:"))
+    else:
+        _write_through_spark(named, location)
+
+
+def _write_to_mount(named: DataFrame, folder: str) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(*batch.columns, strict=True):
+                path, data = Path(folder, name.as_py()), content.as_py().encode()
+                if not path.exists() or path.stat().st_size != len(data):
+                    path.write_bytes(data)
+        return iter(())
+
+    named.mapInArrow(write, "nothing string").write.format("noop").mode("append").save()
+
+
+def _write_through_spark(named: DataFrame, folder: str) -> None:
+    """Other file systems are reached through Spark's writer, which cannot name its files.
+
+    Each file is written to a folder of its name and then moved. It gains a final line break.
+    """
+    spark, drafts = named.sparkSession, f"{folder}/_drafts/{unique_name()}"
+    named.write.partitionBy("name").text(drafts)
+    for draft in paths_matching(spark, f"{drafts}/name=*/part-*"):
+        name = unquote(draft.split("/")[-2].removeprefix("name="))
+        move(spark, draft, f"{folder}/{name}")
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
-    # Spark reports names percent-encoded, which comes on top of the encoding on disk.
-    on_disk = _percent_decoded(F.col("_metadata.file_name"))
-    name = _percent_decoded(on_disk).alias("file_name")
+    name = _original_name(F.col("_metadata.file_name"))
     return texts.select(name, F.col("value").alias("content"))
 
 
-def _percent_decoded(name: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+def _name_on_disk(name: Column) -> Column:
+    encoded = F.url_encode(name)
+    for pattern, escape in _FURTHER_ESCAPES.items():
+        encoded = F.regexp_replace(encoded, pattern, escape)
+    return encoded
 
 
-def _name_on_disk(name: str) -> str:
-    encoded = quote(name, safe="")
-    if encoded.startswith((".", "_")):
-        return f"%{ord(encoded[0]):X}{encoded[1:]}"
-    return encoded or "%"
+def _original_name(reported: Column) -> Column:
+    """Spark reports names percent-encoded, which comes on top of the encoding on disk."""
 
+    def decoded(name: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if folder.startswith("file:"):
-        files, root = fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        files, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    for batch in batches:
-        for name, content in zip(*batch.columns, strict=True):
-            path, data = f"{root}/{_name_on_disk(name.as_py())}", content.as_py().encode()
-            if files.get_file_info(path).size != len(data):
-                with files.open_output_stream(path, compression=None) as stream:
-                    stream.write(data)
-    return iter(())
+    return decoded(decoded(reported)).alias("file_name")

@@ -22,7 +22,7 @@ from civiclake.functions.csv_text import READ_OPTIONS
 from civiclake.operators.pages import PAGE_ID, page_name, parse_files, with_page_id
 from civiclake.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from civiclake.sources.folders import list_files, read_files
-from civiclake.sources.storage import Journal, make_folder, unique_name
+from civiclake.sources.storage import Journal, unique_name
 
 _INDEX_SCHEMA = "year bigint, month bigint, page_offset bigint, records bigint"
 _WRITE_OPTIONS = {
@@ -53,7 +53,7 @@ class LandedMonth:
 
 
 class LandingZone:
-    """The landing zone at `path`, whose folder is created when it is first used."""
+    """The landing zone at `path`. Ingestion creates it, and reading a missing one fails."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -79,7 +79,6 @@ class LandingZone:
 
     def loose_files(self) -> DataFrame:
         """The `file_name` of every CSV file at the top of the zone."""
-        make_folder(self.spark, self.path)
         return list_files(self.spark, self.path)
 
     def write_load(self, paged: DataFrame) -> str:
@@ -120,14 +119,14 @@ class LandingZone:
 
     def read(self) -> DataFrame:
         """The landing table: every current record, with its file, page and `rejected_record`."""
-        records = parse_files(self._still_current(self._loose_texts()), *PAGE_ID)
+        records = parse_files(self._still_current(read_files(self.spark, self.path)), *PAGE_ID)
         if folders := self._month_folders():
             return records.unionByName(_identified(self._scan(folders)), allowMissingColumns=True)
         return records
 
     def files(self) -> DataFrame:
         """The `file_name` and `content` of every current file, as the landing audits take them."""
-        texts = self._loose_texts()
+        texts = read_files(self.spark, self.path)
         empty = self.loose_files().subtract(texts.select("file_name"))
         loose = texts.union(empty.withColumn("content", F.lit("")))
         files = self._still_current(loose).select("file_name", "content")
@@ -137,10 +136,6 @@ class LandingZone:
             return files.union(named.select("file_name", "value"))
         return files
 
-    def _loose_texts(self) -> DataFrame:
-        make_folder(self.spark, self.path)
-        return read_files(self.spark, self.path)
-
     def _still_current(self, loose: DataFrame) -> DataFrame:
         """Loose CSV files all count, except the pages of months that have been loaded anew."""
         loaded = [month.year * 100 + month.month for month, e in self.months.items() if e.load]

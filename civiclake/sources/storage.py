@@ -1,10 +1,16 @@
-"""Shared scratch space, and small JSON records that are replaced in one step."""
+"""Shared scratch space, and small JSON records that are replaced in one step.
+
+Paths are resolved by Spark's own file system layer, so any scheme that the cluster reads works.
+"""
 
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -48,10 +54,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
-def names_matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The last components of the paths that match a glob pattern, in ascending order."""
+def paths_matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, from the greatest down."""
     files, location = _resolve(spark, pattern)
-    return [status.getPath().getName() for status in files.globStatus(location) or ()]
+    return (status.getPath().toString() for status in reversed(files.globStatus(location) or ()))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -60,45 +66,46 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def move(spark: SparkSession, draft: str, final: str) -> bool:
+    """Give a finished file its final path unless that is taken; say whether it was moved."""
+    (files, source), (_, target) = _resolve(spark, draft), _resolve(spark, final)
+    if files.exists(target):
+        return False
+    if not files.rename(source, target):
+        raise OSError(f"could not move {draft} to {final}")
+    return True
 
 
 class Journal:
-    """Numbered JSON documents in a folder, of which the highest counts.
+    """Numbered JSON documents in a folder, of which the highest, `latest`, counts.
 
     A document is written under a temporary name and then renamed, so readers see all of it or
     none. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._files, self._folder = _resolve(spark, folder)
-        self._number, self.latest = self._read_latest()
+        self._spark = spark
+        self._folder = folder
+        self._number = 0
+        self.latest: dict[str, Any] | None = None
+        if newest := next(paths_matching(spark, f"{folder}/*.json"), None):
+            files, location = _resolve(spark, newest)
+            with closing(files.open(location)) as stream:
+                self.latest = json.loads(stream.readAllBytes())
+            self._number = int(location.getName().removesuffix(".json"))
 
     def commit(self, document: dict[str, Any]) -> None:
         """Make `document` the latest; fails if someone else committed since this was opened."""
-        draft = self._folder.suffix(f"/{unique_name()}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        draft = f"{self._folder}/{unique_name()}.draft"
+        final = f"{self._folder}/{self._number + 1:010d}.json"
+        files, location = _resolve(self._spark, draft)
+        with closing(files.create(location, False)) as stream:
             stream.write(json.dumps(document, indent=1).encode())
-        finally:
-            stream.close()
-        final = self._entry(self._number + 1)
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"another writer committed {final.toString()} first")
+        if not move(self._spark, draft, final):
+            raise RuntimeError(f"another writer committed {final} first")
         self._number, self.latest = self._number + 1, document
 
-    def _entry(self, number: int):
-        return self._folder.suffix(f"/{number:010d}.json")
-
-    def _read_latest(self) -> tuple[int, dict[str, Any] | None]:
-        entries = self._files.globStatus(self._folder.suffix("/*.json"))
-        if not entries:
-            return 0, None
-        newest = entries[len(entries) - 1].getPath()
-        stream = self._files.open(newest)
-        try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

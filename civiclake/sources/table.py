@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from civiclake.algorithms.joins import lookup
-from civiclake.sources.storage import Journal, names_matching, unique_name
+from civiclake.sources.storage import Journal, paths_matching, unique_name
 
 _WHOLE = "all"
 _LANES = 16
@@ -165,8 +165,9 @@ class Table:
             return {_WHOLE: [folder]}
         named = rows.withColumn("part", self._partition_name)
         named.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        written = names_matching(self.spark, f"{self.path}/{folder}/part=*")
-        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in written}
+        written = paths_matching(self.spark, f"{self.path}/{folder}/part=*")
+        names = sorted(path.rpartition("/part=")[2] for path in written)
+        return {name: [f"{folder}/part={name}"] for name in names}
 
     def _commit(
         self, schema: StructType, partitions: dict[str, list[str]], properties: dict[str, Any]

@@ -6,7 +6,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from civiclake.operators.addresses import requests_by_place
-from civiclake.operators.layers import stage
+from civiclake.operators.layers import raw_table, stage
+from civiclake.operators.outcomes import outcomes_by_agency
 from civiclake.operators.sketches import frequent_street_problems
 from civiclake.plans import analytics
 from tests.support import landing, rows_of, run_sql
@@ -90,3 +91,16 @@ def test_nearly_every_description_has_a_known_outcome(spark, medium):
     assert [(total,)] == rows_of(run_sql(medium, "SELECT count(*) FROM service_requests"))
     assert kinds.get("other", 0) <= 0.01 * total
     assert min(kinds["fixed"], kinds["nothing found"], kinds["no access"]) >= 0.05 * total
+
+
+def test_a_description_without_a_cue_follows_those_that_it_resembles(spark):
+    descriptions = [f"The road crew repaired pothole {n}." for n in range(3)]
+    descriptions += [f"No access: the road gate {n} was locked." for n in range(3)]
+    descriptions += ["A crew saw to the pothole.", "Gate locked again.", "Road noise noted.", None]
+    raw = raw_table(landing(spark, *({"resolution_description": text} for text in descriptions)))
+    assert rows_of(outcomes_by_agency(raw).drop("agencia")) == [
+        ("fixed", 4, 1, 0.4),
+        ("no access", 4, 1, 0.4),
+        ("no text", 1, 0, 0.1),
+        ("other", 1, 0, 0.1),
+    ]

@@ -12,6 +12,7 @@ from civiclake.jobs.ingest import ingest_range, write_landing
 from civiclake.operators.landing_audits import ingest_audit
 from civiclake.operators.pages import accepted
 from civiclake.plans import ingestion
+from civiclake.plans.sql import statement
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.sources.folders import list_files, restore_files
 from civiclake.sources.landing import LandingZone
@@ -192,6 +193,13 @@ def test_restored_names_stay_inside_the_folder_and_read_back(spark, tmp_path):
     assert rows_of(list_files(spark, str(tmp_path / "in"))) == list(zip(names))
 
 
+def test_a_backfill_resumes_on_a_file_system_that_only_spark_can_reach(spark, awkward, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    for query in (ingestion.read_landing, ingestion.ingest_resume):
+        result = query(spark, awkward, "viewfs://lake/data/job")
+        assert_same(result, run_sql(awkward, statement(query.__name__)))
+
+
 def test_compaction_stores_each_distinct_record_once_and_leaves_the_pages(spark, zone, tmp_path):
     source = created_at(spark, "2024-01-05", "2024-01-06", "2024-02-05")
     write_landing(source.union(source), zone(), page_size=1)

@@ -1,14 +1,18 @@
 """The stored layers and reports: repeated keys, order, checks and restarts."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.cli import main
 from civiclake.jobs.curation import QualityGate, dedupe_requests, repair_boroughs
-from civiclake.jobs.warehouse import CONTROL_TOTALS, RowCountError, Warehouse, backfill_channel
+from civiclake.jobs.ingest import write_landing
+from civiclake.jobs.warehouse import CONTROL_TOTALS, CheckError, Warehouse, backfill_channel
 from civiclake.operators import layers, reports
 from civiclake.plans import inputs, warehouse
 from civiclake.plans.inputs import AS_OF
+from civiclake.sources.landing import LandingZone
 from civiclake.sources.table import Table
 from tests.support import assert_same, landing, rows_of, run_sql, stop_at_commit
 
@@ -99,10 +103,22 @@ def test_from_the_command_line_a_stopped_refresh_is_repaired_by_a_rerun(spark, a
 
     stored.create_views()
     stored.table("fact_table").replace(spark.sql("SELECT * FROM fact_table LIMIT 3"))
-    with pytest.raises(RowCountError, match="fact_table"):
+    with pytest.raises(CheckError, match="fact_table"):
         stored.check_row_counts()
 
 
+def test_missing_records_or_a_missing_zone_stop_the_refresh_before_staging(spark, tmp_path):
+    zone, stored = LandingZone(spark, f"{tmp_path}/zone"), Warehouse(spark, f"{tmp_path}/tables")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stored.refresh(zone)
+
+    write_landing(landing(spark, {"created_date": "2024-01-05"}), zone)
+    zone.record(replace(month, records=2) for month in zone.months.values())
+    with pytest.raises(CheckError, match="records 2 records, but 1"):
+        stored.refresh(zone)
+    assert not stored.table("staging_table").exists
+
+
 def test_the_command_line_lists_and_runs_queries(spark, awkward, tmp_path, capsys):
     main(["list"])
     assert "count_by_status" in capsys.readouterr().out
