@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.joins import lookup
+from civiclake.algorithms.joins import lookup, salted_lookup
 from civiclake.sources.storage import materialize
 
 # Send this module's functions along with the tasks, so executors need not install the package.
@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     for leaders in reversed(passes):
         labels = materialize(_relabel(leaders, labels, "leader"))
-    least = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return materialize(lookup(labels, least, ["leader"]).select("node", "component"))
+    least = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("n"))
+    return materialize(salted_lookup(labels, least, ["leader"], "n").select("node", "component"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

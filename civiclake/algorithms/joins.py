@@ -7,6 +7,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from this many rows on, and at most this many hot keys are broadcast.
+HOT_ROWS = 10_000
+HOT_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `values`, which has few rows per key, onto `rows`. Null is a key like any other.
@@ -19,3 +23,24 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
     aliases = {key: f"_matched_{key}" for key in keys}
     matches = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return rows.join(values.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def salted_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """A left `lookup` in one row per key, whose column `size` says how many rows have that key.
+
+    The hottest keys are answered from a broadcast. Their rows then get a salt that spreads them
+    over the shuffle in which all other keys are answered, so no key is left out and no task
+    depends on Spark noticing the skew.
+    """
+    answer = F.struct(*(name for name in values.columns if name not in keys))
+    hottest = values.where(F.col(size) >= HOT_ROWS).orderBy(F.desc(size)).limit(HOT_KEYS)
+    hot = F.broadcast(hottest.select(*keys, answer.alias("_hot")))
+    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.spark_partition_id() + 1)
+    salted = lookup(rows, hot, keys).withColumn("_salt", salt)
+    # A literal 0 would be folded into a filter, and the shuffle would ignore the salt.
+    unsalted = values.select(*keys, F.least(size, F.lit(0)).alias("_salt"), answer.alias("_cold"))
+    return (
+        lookup(salted, unsalted, [*keys, "_salt"])
+        .withColumn("_answer", F.coalesce("_hot", "_cold"))
+        .selectExpr(*rows.columns, "_answer.*")
+    )

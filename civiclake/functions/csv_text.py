@@ -5,6 +5,8 @@ guesses one line ending per file and rewrites it inside quoted values, so these
 into records here and each record is handed to `from_csv`.
 """
 
+from urllib.parse import quote
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,15 +42,23 @@ def header_fields(page: Column) -> Column:
     return F.transform(F.regexp_extract_all(header, F.lit(f"({_FIELD}),"), 1), _unquote)
 
 
-def parse_record(record: Column) -> Column:
+def needs_escaping(record: Column) -> Column:
+    """Whether the record holds a character that Spark's CSV parser takes for an end mark."""
+    return record.contains("\0") | record.contains("\uffff")
+
+
+def parse_record(record: Column, escaped: Column) -> Column:
     """A struct of the landing columns by position, short records padded with nulls.
 
-    Of its further fields `spare` and `misfit`, the latter is set if the number of fields was off.
+    Where `escaped` is true the values are percent-encoded. The further field `misfit` is null
+    unless the number of fields was off.
     """
-    # The parser drops NUL characters from an unquoted last field, so an empty one is appended.
-    schema = ", ".join(f"{name} string" for name in (*LANDING_COLUMNS, "spare", "misfit"))
-    line = F.concat(record, F.lit(","))
-    return F.from_csv(line, schema, {**READ_OPTIONS, "columnNameOfCorruptRecord": "misfit"})
+    encoded = record
+    for character in "%+\0\uffff":
+        encoded = F.replace(encoded, F.lit(character), F.lit(quote(character)))
+    schema = ", ".join(f"{name} string" for name in (*LANDING_COLUMNS, "misfit"))
+    options = {**READ_OPTIONS, "columnNameOfCorruptRecord": "misfit"}
+    return F.from_csv(F.when(escaped, encoded).otherwise(record), schema, options)
 
 
 def is_overlong(record: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake import labels
 from civiclake.algorithms.frames import local_frame, select_once
-from civiclake.algorithms.joins import lookup
+from civiclake.algorithms.joins import lookup, salted_lookup
 from civiclake.functions.aggregates import most_frequent, sum_if
 from civiclake.functions.durations import EARLIEST_CLOSURE
 from civiclake.functions.text import row_digest
@@ -29,10 +29,12 @@ QUALITY_TESTS = (
 )
 
 
-def repeated_keys(staging: DataFrame) -> DataFrame:
-    """The keys that occur more than once, with their number of `copies`."""
-    counts = count_by(select_once(staging, KEY), KEY, name="copies")
-    return counts.where(F.col(KEY).isNotNull() & (F.col("copies") > 1))
+def with_copies(staging: DataFrame) -> DataFrame:
+    """Add `copies`, the number of rows with the row's key; null unless that key repeats."""
+    # Knowing the size of the repeated keys beforehand can spare the wide rows a shuffle.
+    repeated = materialize(count_by(staging, KEY, name="copies").where(F.col("copies") > 1))
+    counted = salted_lookup(staging, repeated, [KEY], "copies")
+    return counted.withColumn("copies", F.when(F.col(KEY).isNotNull(), F.col("copies")))
 
 
 def with_failed_tests(staging: DataFrame, as_of: datetime) -> DataFrame:
@@ -49,9 +51,7 @@ def with_failed_tests(staging: DataFrame, as_of: datetime) -> DataFrame:
         "zip_invalid": F.col("cep_incidente").isNotNull() & F.col("cep_incidente_padrao").isNull(),
     }
     reasons = F.concat_ws(",", *(F.when(fails[test], test) for test in QUALITY_TESTS))
-    # Knowing the size of the repeated keys beforehand can spare the wide rows a shuffle.
-    counted = lookup(staging, materialize(repeated_keys(staging)), [KEY])
-    return counted.withColumn("reasons", reasons).drop("copies")
+    return with_copies(staging).withColumn("reasons", reasons).drop("copies")
 
 
 def failures_per_test(quarantined: DataFrame) -> DataFrame:
@@ -73,9 +73,7 @@ def duplicate_key_audit(landing: DataFrame) -> DataFrame:
         "agencies": "agencia",
         "channels": "tipo_canal_abertura",
     }
-    copies = lookup(
-        staging.select(KEY, *compared.values()), materialize(repeated_keys(staging)), [KEY], "inner"
-    )
+    copies = with_copies(staging.select(KEY, *compared.values())).dropna(subset="copies")
     return copies.groupBy(KEY, "copies").agg(
         *(F.count_distinct(column).alias(name) for name, column in compared.items())
     )

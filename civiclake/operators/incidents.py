@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from civiclake.algorithms.components import TASK_EDGES, connected_components
 from civiclake.algorithms.frames import select_once
-from civiclake.algorithms.joins import lookup
+from civiclake.algorithms.joins import lookup, salted_lookup
 from civiclake.functions.numbers import div
 from civiclake.functions.times import HOUR, time_slot
 from civiclake.operators.maps import has_position, position
@@ -64,7 +64,7 @@ def duplicate_incident_clusters(
     return (
         requests.select(KEY)
         .distinct()
-        .join(lookup(incidents, sizes, ["incident_id"]), KEY, "left")
+        .join(salted_lookup(incidents, sizes, ["incident_id"], "incident_size"), KEY, "left")
         .withColumn("incident_id", F.coalesce("incident_id", KEY))
         .fillna(1, "incident_size")
     )

@@ -11,8 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.frames import select_once
-from civiclake.algorithms.joins import lookup
+from civiclake.algorithms.joins import salted_lookup
 from civiclake.functions import cleaning
 from civiclake.functions.casts import CASTS
 from civiclake.functions.durations import resolution_days, speed_bucket, status_speed_class
@@ -100,36 +99,29 @@ def fact_rows(staging: DataFrame, as_of: datetime, *carried: str) -> DataFrame:
 def fact_table(staging: DataFrame, as_of: datetime) -> DataFrame:
     """The dashboard's twelve columns. Rows that share a key share its least channel.
 
-    Rows without a key have no channel. Only keys whose rows disagree take part in the join.
+    Rows without a key have no channel. Only keys that repeat are looked up.
     """
-    channel = F.col(CHANNEL)
-    disputed = (
-        select_once(staging, KEY, CHANNEL)
-        .groupBy(KEY)
-        .agg(
-            F.min(channel).alias("least"),
-            F.max(channel).alias("greatest"),
-            F.bool_or(channel.isNull()).alias("gaps"),
-        )
-        .where(F.col("least").isNotNull() & (F.col("gaps") | (F.col("least") != F.col("greatest"))))
-        .select(KEY, "least")
-    )
-    agreed = F.when(F.col(KEY).isNotNull(), F.coalesce("least", channel))
-    facts = lookup(fact_rows(staging, as_of, CHANNEL), disputed, [KEY])
-    return facts.withColumn(CHANNEL, agreed).drop("least")
+    repeated = _least_per_key(staging, KEY, CHANNEL).where(F.col("copies") > 1)
+    facts = salted_lookup(fact_rows(staging, as_of, CHANNEL), repeated, [KEY], "copies")
+    channel = F.when(F.col(KEY).isNotNull(), F.coalesce("least", CHANNEL))
+    return facts.withColumn(CHANNEL, channel).drop("least", "copies")
 
 
 def one_value_per_key(frame: DataFrame, key: str, column: str) -> DataFrame:
     """The least non-null value of `column` for each key, a choice that every rerun repeats."""
-    return frame.groupBy(key).agg(F.min(column).alias(column))
+    return _least_per_key(frame, key, column).select(key, F.col("least").alias(column))
 
 
 def backfill_column(target: DataFrame, source: DataFrame, key: str, column: str) -> DataFrame:
-    """Set `column` from `source` in the rows whose key occurs there. Null keys never match."""
-    keyed = select_once(source, key, column).where(F.col(key).isNotNull())
-    values = one_value_per_key(keyed, key, column).select(key, F.struct(column).alias("match"))
-    updated = F.when(F.col("match").isNull(), F.col(column)).otherwise(F.col("match")[column])
-    return lookup(target, values, [key]).withColumn(column, updated).drop("match")
+    """Set `column` to the key's least value in `source`. Other rows and null keys keep theirs."""
+    joined = salted_lookup(target, _least_per_key(source, key, column), [key], "copies")
+    is_matched = F.col(key).isNotNull() & F.col("copies").isNotNull()
+    updated = F.when(is_matched, F.col("least")).otherwise(F.col(column))
+    return joined.withColumn(column, updated).drop("least", "copies")
+
+
+def _least_per_key(frame: DataFrame, key: str, column: str) -> DataFrame:
+    return frame.groupBy(key).agg(F.min(column).alias("least"), F.count("*").alias("copies"))
 
 
 def _typed(name: str, kind: str) -> Column:

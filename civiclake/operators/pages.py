@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import select_once
-from civiclake.functions.csv_text import data_records, is_overlong, parse_record
+from civiclake.functions.csv_text import data_records, is_overlong, needs_escaping, parse_record
 from civiclake.schema import LANDING_COLUMNS
 
 # The most records in one request to the portal and in one landed file.
@@ -50,11 +50,18 @@ def parse_pages(pages: DataFrame, text: str, carried: Sequence[str]) -> DataFram
     The header is skipped and fields map by position. A record with a value beyond the 41st field
     cannot be trusted to be aligned: its text is in `rejected_record`, which is otherwise null.
     """
-    records = pages.select(*carried, F.explode(data_records(F.col(text))).alias("record"))
-    record = F.col("record")
-    fields = records.select("*", F.inline(F.array(parse_record(record))))
-    overlong = F.when(F.col("misfit").isNotNull() & is_overlong(record), record)
-    return fields.withColumn("rejected_record", overlong).drop("record", "spare", "misfit")
+    record, escaped = F.col("record"), F.col("escaped")
+    return (
+        pages.select(*carried, F.explode(data_records(F.col(text))).alias("record"))
+        .withColumn("escaped", needs_escaping(record))
+        .select("*", F.inline(F.array(parse_record(record, escaped))))
+        .withColumn("overlong", F.col("misfit").isNotNull() & is_overlong(record))
+        .selectExpr(
+            *carried,
+            *(f"if(escaped, url_decode({name}), {name}) AS {name}" for name in LANDING_COLUMNS),
+            "if(overlong, record, NULL) AS rejected_record",
+        )
+    )
 
 
 def parse_files(files: DataFrame, *carried: str) -> DataFrame:

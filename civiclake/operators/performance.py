@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclake import labels
 from civiclake.algorithms.frames import select_once
-from civiclake.algorithms.joins import lookup
+from civiclake.algorithms.joins import salted_lookup
 from civiclake.algorithms.percentiles import exact_percentiles
 from civiclake.functions.durations import MEDIUM_DAYS, is_valid_closure
 from civiclake.functions.times import DAY, HOUR, SECOND, elapsed, instant, time_slot, whole
@@ -151,13 +151,14 @@ def repeat_after_closure(staging: DataFrame, as_of: datetime, days: int = 30) ->
         .agg(
             F.max(F.when(F.col("ahead") == 0, created)).alias("last_here"),
             F.min(F.when(F.col("ahead") == 1, created)).alias("first_ahead"),
+            F.count("*").alias("nearby"),
         )
     )
     closures = requests.where(is_valid_closure(as_of))
     closures = closures.withColumn("slot", time_slot(closed, horizon))
     came_back = (F.col("last_here") > closed) | (elapsed(closed, "first_ahead") <= horizon)
     return (
-        lookup(closures, slots, [*place, "slot"])
+        salted_lookup(closures, slots, [*place, "slot"], "nearby")
         .groupBy("agencia", "tipo_reclamacao")
         .agg(F.count("*").alias("closures"), F.count_if(came_back).alias("came_back"))
         .withColumn("repeat_rate", F.col("came_back") / F.col("closures"))

@@ -24,6 +24,14 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# These take effect only when the application starts.
+LAUNCH_SETTINGS = {
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column expression is most of the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that the caller created."""
@@ -34,9 +42,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a configured session; master and resources come from `spark-submit` or `options`."""
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return configure(builder.appName("civiclake").config(map=dict(options or {})).getOrCreate())
+    builder = SparkSession.builder.appName("civiclake")
+    return configure(builder.config(map={**LAUNCH_SETTINGS, **(options or {})}).getOrCreate())
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -18,7 +18,7 @@ def _pool(values: str) -> list[str | None]:
 ODD_TEXTS = _pool(
     '| |N/A|UNKNOWN|Unspecified|OTHER|unspecified|"|""|,|\\|a\\|\\"|\n|\r|a\r\nb|end\r|\tpad '
     "|#first|null|o'BRAY's 5TH walk-in|ÉTAGE(ébène)|двор_дом|路灯 🚧|\ufeffmark|nul\0byte|～"
-    "|Não informado"
+    "|Não informado|non\uffffcharacter|a\u2028b|\x85\x1c\x0b|\\N|$1"
 )
 ODD_TIMES = _pool(
     "|2024|10:11:12|2024-02-30|2024-03-05T24:00:00|2024-03-05T10:11|2024-3-5|0000-01-01"

@@ -1,6 +1,7 @@
 """The plans keep the shape that lets them scale."""
 
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 from dataclasses import replace
 from io import StringIO
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.algorithms.joins import lookup
 from civiclake.operators import incidents, layers, paging, reports, versions
 from civiclake.plans import inputs
 from civiclake.plans.catalog import QUERIES
@@ -34,7 +36,8 @@ def plan_of(frame: DataFrame) -> str:
 
 def copies(spark, count: int, **columns: str) -> DataFrame:
     """Staging rows made from SQL expressions over `id`."""
-    made = spark.range(count).select(*(F.expr(f"string({e})").alias(n) for n, e in columns.items()))
+    texts = (f"string({value}) AS {name}" for name, value in columns.items())
+    made = spark.range(count, numPartitions=16).selectExpr(*texts)
     return layers.stage(made.unionByName(landing(spark), allowMissingColumns=True))
 
 
@@ -59,14 +62,25 @@ def test_reports_scan_their_own_columns_once(spark, awkward, name, columns):
     assert re.findall(r"(\w+)#", scan) == columns.split()
 
 
-def test_a_hot_key_is_split_when_the_channels_cannot_be_broadcast(spark):
+@pytest.mark.parametrize("hot_key", ["1", "NULL"])
+def test_a_hot_key_is_spread_over_tasks_without_help_from_adaptive_execution(spark, hot_key):
     staging = copies(
-        spark, 20_000, unique_key="if(id % 9 = 0, id, 1)", open_data_channel_type="md5(string(id))"
+        spark, 20_000, unique_key=f"if(id % 4 = 0, id, {hot_key})", open_data_channel_type="id"
     )
+    with settings(spark, TINY_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        facts = layers.fact_table(staging, AS_OF)
+        rows = facts.select("chave_unica", layers.CHANNEL, F.spark_partition_id()).collect()
+    assert {row[:2] for row in rows if row[0] is None or row[0] % 4} in ({(1, "1")}, {(None, None)})
+    assert len(rows) == 20_000
+    assert max(Counter(row[2] for row in rows).values()) < 10_000
+
+
+def test_spark_can_split_the_hot_key_of_a_lookup_in_an_aggregate(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 9 = 0, id, 1) AS key", "md5(string(id)) AS text")
     with settings(spark, TINY_CLUSTER):
-        channels = layers.fact_table(staging, AS_OF).select("chave_unica", layers.CHANNEL)
-        assert len(set(channels.collect())) == 20_000 // 9 + 2
-        assert "skew=true" in plan_of(channels)
+        counted = lookup(rows, rows.groupBy("key").count(), ["key"])
+        assert len(counted.collect()) == 20_000
+        assert "skew=true" in plan_of(counted)
 
 
 def test_the_pairs_of_a_hot_key_are_counted_without_being_produced(spark):
