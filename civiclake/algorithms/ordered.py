@@ -68,7 +68,7 @@ def greatest_before(column: str) -> Scan:
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows grouped by `keys` and ordered, without ties, by `order`.
+    """Rows grouped by `keys` and ordered by `order`, in which only equal rows tie.
 
     Call `prepare` once and then `scan` as often as needed. While no sequence is longer than
     `task_rows`, scans are plain windows that share one shuffle. Otherwise the rows are cut into
@@ -80,11 +80,11 @@ class Sequences:
     task_rows: int = 50_000
 
     def prepare(self, frame: DataFrame) -> DataFrame:
-        """Measure the sequences, and slice `frame` if one is too long."""
+        """Drop repeated rows, and slice the rest if a sequence is too long."""
         sizes = frame.groupBy(*self.keys).count()
         if (sizes.agg(F.max("count")).first()[0] or 0) <= self.task_rows:
-            return frame
-        ranges = frame.repartitionByRange(*self.keys, *self.order)
+            return (frame.repartition(*self.keys) if self.keys else frame).distinct()
+        ranges = frame.distinct().repartitionByRange(*self.keys, *self.order)
         # Range bounds come from a sample, so they are fixed by storing the result.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 

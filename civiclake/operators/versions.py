@@ -71,7 +71,7 @@ def staged_versions(updates: DataFrame, *columns: str) -> DataFrame:
 def status_history(updates: DataFrame, histories: ordered.Sequences = HISTORIES) -> DataFrame:
     """Each request's periods of unchanged status and agency, which adjoin without gaps."""
     state = ("status", "agencia")
-    versions = histories.prepare(staged_versions(updates, *state).distinct())
+    versions = histories.prepare(staged_versions(updates, *state))
     periods = histories.scan(
         changes_only(versions, state, histories),
         period_no=ordered.position(),
@@ -97,7 +97,7 @@ def changes_only(
 
 def agency_handoffs(updates: DataFrame, histories: ordered.Sequences = HISTORIES) -> DataFrame:
     """Which agency passes requests to which, and how many hours it had been seen to hold them."""
-    versions = histories.prepare(staged_versions(updates, "agencia").distinct())
+    versions = histories.prepare(staged_versions(updates, "agencia"))
     stays = changes_only(versions, ["agencia"], histories)
     return (
         histories.scan(stays, left=ordered.previous("agencia", "fetched_at"))
@@ -187,7 +187,7 @@ def late_arrival_profile(updates: DataFrame, landing: DataFrame) -> DataFrame:
 def field_change_audit(updates: DataFrame, histories: ordered.Sequences = HISTORIES) -> DataFrame:
     """Per landing column, how often and for how many keys it was filled, cleared or altered."""
     columns = [name for name in LANDING_COLUMNS if name != "unique_key"]
-    versions = histories.prepare(keyed(updates).selectExpr(KEY, *VERSION, *columns).distinct())
+    versions = histories.prepare(keyed(updates).selectExpr(KEY, *VERSION, *columns))
     versions = versions.withColumn("new", F.array(*columns)).drop(*columns)
     steps = (
         histories.scan(versions, before=ordered.previous("new"))

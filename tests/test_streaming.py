@@ -41,6 +41,13 @@ def arrivals(table, in_id_order):
     return [table.take(rows[start::3]) for start in range(3)]
 
 
+def apply_then_stop(apply, last_id, batch, batch_id):
+    """Stop when a batch is stored in full but Spark has not yet noted it as done."""
+    apply(batch, batch_id)
+    if batch_id == last_id:
+        raise InterruptedError("stopped for the test")
+
+
 def fold(job, *batches):
     for batch_id, batch in batches:
         job.apply(job.prepare(batch), batch_id)
@@ -48,7 +55,7 @@ def fold(job, *batches):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_in_any_order_with_a_stop_midway_give_the_whole_result(
+def test_batches_in_any_order_with_stops_midway_give_the_whole_result(
     spark, awkward, tmp_path, name
 ):
     job, table = JOBS[name]
@@ -67,6 +74,10 @@ def test_batches_in_any_order_with_a_stop_midway_give_the_whole_result(
     with stop_at_commit(1, after=True):
         catch_up()
     parquet.write_table(third, folder / "3.parquet")
+    stopped = job(spark, f"{tmp_path}/job")
+    stopped.apply = partial(apply_then_stop, stopped.apply, 2)
+    with pytest.raises(Exception, match="for the test"):
+        stopped.catch_up(stream_table(spark, str(tmp_path), table))
     assert_same(catch_up().read(), run_sql(awkward, statement(name)))
 
 
