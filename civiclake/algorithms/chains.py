@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import with_column_once
 from civiclake.algorithms.joins import lookup
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 TASK_STEPS = 4096
 

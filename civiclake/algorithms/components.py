@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.joins import lookup, salted_lookup
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 # Send this module's functions along with the tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,8 +16,8 @@ from civiclake.operators.pages import accepted, rejected
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.session import in_parallel
 from civiclake.sources.landing import LandingZone
-from civiclake.sources.storage import materialize
 from civiclake.sources.table import Partitioning, Table, by_month
+from civiclake.storage import materialize
 
 
 def read_landing(zone: LandingZone, quarantine: Table) -> DataFrame:

@@ -24,6 +24,16 @@ from civiclake.schema import KEY, LANDING_COLUMNS
 from civiclake.session import in_parallel
 from civiclake.sources.table import Table, by_key_range, by_month
 
+# The landing columns that the agency report and the fact rows are made from.
+_REPORT_INPUTS = ("unique_key", "created_date", "closed_date", "agency", "status")
+_FACT_INPUTS = (
+    *_REPORT_INPUTS,
+    "agency_name",
+    "complaint_type",
+    "borough",
+    "open_data_channel_type",
+)
+
 
 class RequestStore:
     """One current landing record per key, stored under `path`."""
@@ -72,7 +82,8 @@ class MonthlyFacts:
 
     def rebuild(self, landing: DataFrame, updates: DataFrame) -> "MonthlyFacts":
         """Replace the table with the landed records and the updates so far."""
-        records = starting_records(landing).unionByName(updates, allowMissingColumns=True)
+        records = starting_records(landing, _FACT_INPUTS)
+        records = records.unionByName(updates, allowMissingColumns=True)
         facts = self.table.clustered(latest_versions(fact_versions(records, self.as_of)))
         self.table.replace(facts, applied_through=_latest_fetch(updates), rewritten=[])
         return self
@@ -125,7 +136,7 @@ class AgencyReport:
     def seed(self, landing: DataFrame) -> "AgencyReport":
         """Count the landed records as batch 0, unless an earlier run already has."""
         if not self._contributions.exists:
-            rows = self._contributions_of(starting_records(landing))
+            rows = self._contributions_of(starting_records(landing, _REPORT_INPUTS))
             self._contributions.replace(self._contributions.clustered(rows), batch=0)
         if not self._report.exists:
             self._publish(0, self._contributions.read())

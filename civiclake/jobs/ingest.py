@@ -18,7 +18,7 @@ from civiclake.operators.planning import month_windows, stored_months
 from civiclake.schema import LANDING_COLUMNS, require_columns
 from civiclake.sources.landing import LandedMonth, LandingZone
 from civiclake.sources.portal import Portal, read_portal
-from civiclake.sources.storage import make_folder, materialize
+from civiclake.storage import make_folder, materialize
 
 log = logging.getLogger(__name__)
 

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.layers import CHANNEL, fact_rows, stage
 from civiclake.operators.versions import VERSION, current_records, latest_versions
-from civiclake.schema import KEY
-from civiclake.sources.storage import materialize
+from civiclake.schema import KEY, LANDING_COLUMNS
 from civiclake.sources.table import Table
+from civiclake.storage import materialize
 
 
-def starting_records(landing: DataFrame) -> DataFrame:
-    """The current record of each key, with a null version that any update beats."""
+def starting_records(landing: DataFrame, needed: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
+    """The `current_records`, with a null version that any update beats."""
     unversioned = {
         "fetched_at": F.lit(None).cast("timestamp"),
         "update_id": F.lit(None).cast("bigint"),
     }
-    return current_records(landing).drop("copies").withColumns(unversioned)
+    return current_records(landing, needed).drop("copies").withColumns(unversioned)
 
 
 def fact_versions(records: DataFrame, as_of: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import select_once
 from civiclake.operators.reports import count_by
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 # Whole weeks, so that the days compared fall on the same weekdays.
 YEAR_DAYS = 364
@@ -65,8 +65,9 @@ def _calendar(fact: DataFrame, first_day: date, horizon: int) -> DataFrame:
 
 def _without_storms(seen: Column) -> Column:
     """Cap days far above their surroundings, as storms do not recur on schedule."""
-    usual = F.avg(seen).over(Window.partitionBy("bairro").orderBy("day").rowsBetween(-14, 14))
-    ceiling = 1.25 * usual + 3 * F.sqrt(usual) + 1
+    surroundings = Window.partitionBy("bairro").orderBy("day").rowsBetween(-14, 14)
+    usual = F.percentile_approx(seen, 0.5).over(surroundings)
+    ceiling = 1.25 * usual + 3 * F.sqrt(usual + 1)
     return F.when(seen > ceiling, ceiling).otherwise(seen)
 
 

@@ -18,8 +18,13 @@ from civiclake.functions.times import DAY, elapsed, instant
 from civiclake.models.cells import BackoffVote, NestedMean
 from civiclake.operators.maps import positioned
 from civiclake.schema import KEY
-from civiclake.sources.storage import materialize
 from civiclake.sources.table import Table
+from civiclake.storage import materialize
+
+# The landing columns that each job uses, besides the key and the creation and closing times.
+SPEED_INPUTS = ("agency", "complaint_type", "borough")
+ROUTING_INPUTS = ("agency", "complaint_type", "descriptor", "location_type")
+BOROUGH_INPUTS = ("borough", "x_coordinate_state_plane", "y_coordinate_state_plane")
 
 SLOW_CASE_MODEL = NestedMean(("agencia", "type", "bairro"), prior_rows=200)
 DURATION_MODEL = NestedMean(("agencia", "type", "bairro"), prior_rows=20)
@@ -34,7 +39,7 @@ ROUTING_MODEL = BackoffVote(
 )
 
 # Grid sizes in feet, with the training rows that a cell of that size needs to be trusted.
-BOROUGH_GRIDS = {1000: 9, 2000: 9, 4000: 9, 8000: 1, 16000: 1, 64000: 1}
+BOROUGH_GRIDS = {1000: 25, 2000: 25, 4000: 25, 8000: 1, 16000: 1, 64000: 1}
 BOROUGH_MODEL = BackoffVote(
     tuple(((f"x_{feet}", f"y_{feet}"), rows) for feet, rows in BOROUGH_GRIDS.items())
 )

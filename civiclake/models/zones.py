@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.maps import positioned
 from civiclake.operators.reports import count_by
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 Point = tuple[float, float]
 

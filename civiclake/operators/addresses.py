@@ -15,7 +15,7 @@ from civiclake.algorithms.joins import lookup
 from civiclake.functions.aggregates import most_frequent, sum_if
 from civiclake.functions.cleaning import PLACEHOLDERS
 from civiclake.operators.reports import count_by
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 # Common abbreviations of the last word of a street name, and of a compass point before it.
 STREET_TYPES = {

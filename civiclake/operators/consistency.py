@@ -15,7 +15,7 @@ from civiclake.functions.times import instant
 from civiclake.operators.layers import stage
 from civiclake.operators.reports import AGENCY, count_by
 from civiclake.schema import KEY, LANDING_COLUMNS
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 QUALITY_TESTS = (
     "key_missing",

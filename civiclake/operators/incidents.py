@@ -19,7 +19,7 @@ from civiclake.functions.numbers import div
 from civiclake.functions.times import HOUR, time_slot
 from civiclake.operators.maps import has_position, position
 from civiclake.schema import KEY
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 _CELL = ["type", "slot", "cell_x", "cell_y"]
 

@@ -18,7 +18,7 @@ from civiclake.operators.pages import (
     with_page_id,
 )
 from civiclake.schema import KEY, LANDING_COLUMNS
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 
 def ingest_audit(files: DataFrame) -> DataFrame:

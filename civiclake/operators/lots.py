@@ -7,7 +7,7 @@ from civiclake.algorithms.frames import select_once
 from civiclake.algorithms.joins import lookup
 from civiclake.functions.aggregates import most_frequent
 from civiclake.operators.reports import count_by
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 
 def chronic_lots(staging: DataFrame, min_requests: int = 5, days: int = 30) -> DataFrame:

@@ -14,7 +14,7 @@ from civiclake.algorithms.percentiles import exact_percentiles
 from civiclake.functions.aggregates import most_frequent
 from civiclake.functions.numbers import div
 from civiclake.operators.reports import count_by
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 # Half of a cell's eight neighbours; the other half see this cell among their own.
 _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))

@@ -10,7 +10,7 @@ from civiclake.functions.aggregates import most_frequent, sum_if
 from civiclake.functions.cleaning import PLACEHOLDERS, clean_agency
 from civiclake.functions.text import row_digest
 from civiclake.operators.reports import count_by
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 # The wording that signals each kind of outcome, as regular expressions over lower-cased text.
 OUTCOME_CUES = {

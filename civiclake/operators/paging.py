@@ -11,7 +11,7 @@ from civiclake.algorithms.chains import TASK_STEPS, follow_chains
 from civiclake.functions.csv_text import has_data_records
 from civiclake.functions.times import month_of
 from civiclake.operators.pages import accepted, count_records, parse_pages
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 WINDOW = ["run_id", "load_month"]
 

@@ -8,7 +8,7 @@ from civiclake.algorithms.joins import lookup
 from civiclake.functions.aggregates import most_frequent
 from civiclake.functions.text import trim_whitespace
 from civiclake.operators.reports import TOTAL
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 _TYPE = "tipo_reclamacao"
 

@@ -19,7 +19,7 @@ from civiclake.functions.casts import to_bigint, to_timestamp
 from civiclake.functions.times import HOUR, elapsed, month_of, whole
 from civiclake.operators.layers import stage
 from civiclake.schema import KEY, LANDING_COLUMNS
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 VERSION = ("fetched_at", "update_id")
 HISTORIES = ordered.Sequences((KEY,), VERSION)
@@ -40,17 +40,21 @@ def keyless(records: DataFrame) -> DataFrame:
     return records.where(request_key().isNull())
 
 
-def current_records(landing: DataFrame) -> DataFrame:
+def current_records(landing: DataFrame, needed: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
     """One whole record per key, with its number of `copies`: the one that was edited last.
 
-    Ties go to the greatest record, so the choice does not depend on the order of the input.
+    Ties go to the greatest record, column by column, so the order of the input does not matter.
+    Columns after the last `needed` one cannot change the choice of the needed values. They are
+    neither read nor shuffled, and come back null.
     """
+    width = max(map(LANDING_COLUMNS.index, needed)) + 1
+    compared, skipped = LANDING_COLUMNS[:width], LANDING_COLUMNS[width:]
     edited = to_timestamp(F.col("resolution_action_updated_date")).alias("edited")
     return (
         keyed(landing)
         .groupBy(KEY)
-        .agg(F.count("*").alias("copies"), F.max(F.struct(edited, *LANDING_COLUMNS)).alias("best"))
-        .select(KEY, "copies", "best.*")
+        .agg(F.count("*").alias("copies"), F.max(F.struct(edited, *compared)).alias("best"))
+        .selectExpr(KEY, "copies", "best.*", *(f"string(NULL) AS {name}" for name in skipped))
         .drop("edited")
     )
 
@@ -73,7 +77,7 @@ def status_history(updates: DataFrame, histories: ordered.Sequences = HISTORIES)
     state = ("status", "agencia")
     versions = histories.prepare(staged_versions(updates, *state))
     periods = histories.scan(
-        changes_only(versions, state, histories),
+        _changes_only(versions, state, histories),
         period_no=ordered.position(),
         next=ordered.following("fetched_at"),
     )
@@ -87,26 +91,30 @@ def status_history(updates: DataFrame, histories: ordered.Sequences = HISTORIES)
     )
 
 
-def changes_only(
-    versions: DataFrame, state: Sequence[str], histories: ordered.Sequences
-) -> DataFrame:
-    """Of prepared versions, each key's first and those whose `state` differs from the last."""
-    compared = histories.scan(versions, before=ordered.previous(*state))
-    return compared.where(~F.col("before").eqNullSafe(F.struct(*state))).drop("before")
+def moves(versions: DataFrame, column: str, histories: ordered.Sequences = HISTORIES) -> DataFrame:
+    """Each change of a key's `column` from `old` to `new`, and the `micros` that `old` had held."""
+    stays = _changes_only(histories.prepare(versions), [column], histories)
+    return (
+        histories.scan(stays, left=ordered.previous(column, "fetched_at"))
+        .where(F.col("left").isNotNull())
+        .select(
+            KEY,
+            F.col("left")[column].alias("old"),
+            F.col(column).alias("new"),
+            elapsed("left.fetched_at", "fetched_at").alias("micros"),
+        )
+    )
 
 
-def agency_handoffs(updates: DataFrame, histories: ordered.Sequences = HISTORIES) -> DataFrame:
+def agency_handoffs(updates: DataFrame) -> DataFrame:
     """Which agency passes requests to which, and how many hours it had been seen to hold them."""
-    versions = histories.prepare(staged_versions(updates, "agencia"))
-    stays = changes_only(versions, ["agencia"], histories)
     return (
-        histories.scan(stays, left=ordered.previous("agencia", "fetched_at"))
-        .where(F.col("left").isNotNull())
-        .groupBy(F.col("left.agencia").alias("from_agency"), F.col("agencia").alias("to_agency"))
+        moves(staged_versions(updates, "agencia"), "agencia")
+        .groupBy(F.col("old").alias("from_agency"), F.col("new").alias("to_agency"))
         .agg(
             F.count("*").alias("handoffs"),
             F.count_distinct(KEY).alias("requests"),
-            F.avg(elapsed("left.fetched_at", "fetched_at") / HOUR).alias("mean_hours_held"),
+            (F.avg("micros") / HOUR).alias("mean_hours_held"),
         )
     )
 
@@ -211,3 +219,11 @@ def field_change_audit(updates: DataFrame, histories: ordered.Sequences = HISTOR
     )
     names = local_frame(updates.sparkSession, zip(columns), "column_name string")
     return names.join(totals, "column_name", "left").fillna(0)
+
+
+def _changes_only(
+    versions: DataFrame, state: Sequence[str], histories: ordered.Sequences
+) -> DataFrame:
+    """Of prepared versions, each key's first and those whose `state` differs from the last."""
+    compared = histories.scan(versions, before=ordered.previous(*state))
+    return compared.where(~F.col("before").eqNullSafe(F.struct(*state))).drop("before")

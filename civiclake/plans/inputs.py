@@ -8,8 +8,8 @@ from civiclake.operators import layers
 from civiclake.sources.extract import read_table
 from civiclake.sources.folders import restore_files
 from civiclake.sources.landing import LandingZone
-from civiclake.sources.storage import scratch_folder
 from civiclake.sources.table import Table
+from civiclake.storage import scratch_folder
 
 # The moment that reports take for "now" unless they are given another.
 AS_OF = datetime(2025, 1, 1, tzinfo=UTC)

@@ -23,7 +23,7 @@ def predict_slow_cases(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Each request's probability, at intake, of taking more than 30 days."""
-    requests = _current(spark, extract)
+    requests = _current(spark, extract, intake.SPEED_INPUTS)
     return intake.predict_slow_cases(requests, _model(spark, target), cutoff, as_of)
 
 
@@ -35,7 +35,7 @@ def predict_resolution_days(
     as_of: datetime = AS_OF,
 ) -> DataFrame:
     """Each request's days to close, as predicted at intake."""
-    requests = _current(spark, extract)
+    requests = _current(spark, extract, intake.SPEED_INPUTS)
     return intake.predict_resolution_days(requests, _model(spark, target), cutoff, as_of)
 
 
@@ -43,14 +43,16 @@ def route_to_agency(
     spark: SparkSession, extract: str, target: str | None = None, cutoff: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The agency that each complaint's wording suggests."""
-    return intake.route_to_agency(_current(spark, extract), _model(spark, target), cutoff)
+    requests = _current(spark, extract, intake.ROUTING_INPUTS)
+    return intake.route_to_agency(requests, _model(spark, target), cutoff)
 
 
 def impute_borough(
     spark: SparkSession, extract: str, target: str | None = None, cutoff: date = HELD_OUT_FROM
 ) -> DataFrame:
     """The borough that each request's position suggests."""
-    return intake.impute_borough(_current(spark, extract), _model(spark, target), cutoff)
+    requests = _current(spark, extract, intake.BOROUGH_INPUTS)
+    return intake.impute_borough(requests, _model(spark, target), cutoff)
 
 
 def forecast_daily_volume(
@@ -65,8 +67,8 @@ def service_zones(spark: SparkSession, extract: str) -> DataFrame:
     return zones.service_zones(inputs.raw(spark, extract))
 
 
-def _current(spark: SparkSession, extract: str) -> DataFrame:
-    return raw_table(current_records(inputs.landing(spark, extract)))
+def _current(spark: SparkSession, extract: str, needed: tuple[str, ...]) -> DataFrame:
+    return raw_table(current_records(inputs.landing(spark, extract), needed))
 
 
 def _model(spark: SparkSession, target: str | None) -> Table:

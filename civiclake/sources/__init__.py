@@ -1 +1 @@
-"""Everything that touches storage or the network: extracts, the portal, pages and tables."""
+"""Where data comes from and goes to: extracts, the portal, landed pages and stored tables."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.schema import LANDING_COLUMNS, require_columns
 from civiclake.session import configure
-from civiclake.sources.storage import file_size
+from civiclake.storage import file_size
 
 # The tables of an extract and the columns that each must have.
 TABLES = {

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import local_frame
-from civiclake.sources.storage import make_folder, move, paths_matching, qualified, unique_name
+from civiclake.storage import make_folder, move, paths_matching, qualified, unique_name
 
 _CSV_AS_TEXT = {"wholetext": "true", "pathGlobFilter": "*.csv"}
 

@@ -22,7 +22,7 @@ from civiclake.functions.csv_text import READ_OPTIONS
 from civiclake.operators.pages import PAGE_ID, page_name, parse_files, with_page_id
 from civiclake.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from civiclake.sources.folders import list_files, read_files
-from civiclake.sources.storage import Journal, unique_name
+from civiclake.storage import Journal, unique_name
 
 _INDEX_SCHEMA = "year bigint, month bigint, page_offset bigint, records bigint"
 _WRITE_OPTIONS = {

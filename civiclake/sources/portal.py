@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.pages import PAGE_SIZE, accepted, parse_pages, rejected
 from civiclake.schema import LANDING_COLUMNS
-from civiclake.sources.storage import materialize
+from civiclake.storage import materialize
 
 # Send this module's code along with the tasks, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from civiclake.algorithms.joins import lookup
-from civiclake.sources.storage import Journal, paths_matching, unique_name
+from civiclake.storage import Journal, paths_matching, unique_name
 
 _WHOLE = "all"
 _LANES = 16

@@ -9,8 +9,8 @@ from civiclake.functions.times import DAY
 from civiclake.operators.layers import stage
 from civiclake.operators.versions import VERSION
 from civiclake.schema import KEY
-from civiclake.sources.storage import materialize
 from civiclake.sources.table import by_key_range
+from civiclake.storage import materialize
 from civiclake.streaming.job import StreamJob
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.frames import select_once
 from civiclake.functions.times import HOUR, elapsed, time_slot
 from civiclake.operators.layers import raw_table
-from civiclake.sources.storage import materialize
 from civiclake.sources.table import by_key_range
+from civiclake.storage import materialize
 from civiclake.streaming.job import StreamJob, is_applied
 
 

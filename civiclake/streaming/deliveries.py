@@ -11,8 +11,8 @@ from civiclake.jobs.merging import append_new_deliveries, fact_versions, superse
 from civiclake.operators.versions import VERSION, keyless, latest_versions, request_key
 from civiclake.schema import KEY
 from civiclake.session import in_parallel
-from civiclake.sources.storage import materialize
 from civiclake.sources.table import by_key_range
+from civiclake.storage import materialize
 from civiclake.streaming.job import StreamJob, is_applied
 
 FEED_ORDER = ordered.Sequences(keys=(), order=("update_id",))

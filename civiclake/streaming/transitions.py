@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from civiclake.algorithms import ordered
 from civiclake.functions.numbers import wide
-from civiclake.functions.times import HOUR, elapsed
-from civiclake.operators.versions import HISTORIES, changes_only, staged_versions
+from civiclake.functions.times import HOUR
+from civiclake.operators.versions import HISTORIES, moves, staged_versions
 from civiclake.schema import KEY
-from civiclake.sources.storage import materialize
 from civiclake.sources.table import by_key_range
+from civiclake.storage import materialize
 from civiclake.streaming.job import StreamJob, is_applied
 
 _MOVE = ("from_status", "to_status")
@@ -56,16 +56,13 @@ class StatusTransitions(StreamJob):
         return self.figures.read().withColumn("mean_hours", mean_hours).drop("micros")
 
     def _moves_per_key(self, versions: DataFrame) -> DataFrame:
-        histories = self._histories
-        stays = changes_only(histories.prepare(versions), ["status"], histories)
         return (
-            histories.scan(stays, left=ordered.previous("status", "fetched_at"))
-            .where(F.col("left").isNotNull())
-            .groupBy(KEY, F.col("left.status").alias(_MOVE[0]), F.col("status").alias(_MOVE[1]))
+            moves(versions, "status", self._histories)
+            .groupBy(KEY, F.col("old").alias("from_status"), F.col("new").alias("to_status"))
             .agg(
                 F.count("*").alias("moves"),
                 F.lit(1).alias("requests"),
-                wide(F.sum(elapsed("left.fetched_at", "fetched_at"))).alias("micros"),
+                wide(F.sum("micros")).alias("micros"),
             )
             .drop(KEY)
         )

@@ -17,7 +17,7 @@ from civiclake.algorithms.frames import local_frame
 from civiclake.plans.sql import expand
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.sources.extract import TABLES
-from civiclake.sources.storage import Journal
+from civiclake.storage import Journal
 
 LANDING_DDL = ", ".join(f"{name} string" for name in LANDING_COLUMNS)
 HEADER = ",".join(LANDING_COLUMNS)

@@ -1,10 +1,14 @@
 """Landing pages: exact round trips, reruns, widening, resuming and failures."""
 
 import re
+from contextlib import nullcontext
 from datetime import date
+from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from civiclake.algorithms.frames import local_frame
 from civiclake.jobs.curation import compact_landing, read_landing
@@ -16,7 +20,7 @@ from civiclake.plans.sql import statement
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.sources.folders import list_files, restore_files
 from civiclake.sources.landing import LandingZone
-from civiclake.sources.portal import Portal, PortalError
+from civiclake.sources.portal import Portal, PortalError, http_get
 from civiclake.sources.table import Table
 from tests.extracts import ODD_TEXTS
 from tests.support import HEADER, assert_same, files_under, landing, rows_of, run_sql
@@ -82,6 +86,18 @@ def test_pages_are_full_files_with_a_header_even_if_all_records_are_equal(spark,
     assert [page.read_text().splitlines()[0] for page in tmp_path.rglob("*.csv")] == [HEADER] * 4
 
 
+def test_tasks_that_fail_midway_and_run_again_lose_and_double_nothing(spark, zone):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    source = created_at(spark, *["2024-01-10", "2024-02-10"] * 20).repartition(3)
+    write_landing(source.mapInArrow(fail_first_attempt, source.schema), zone(), page_size=8)
+    assert_same(zone().read().select(*LANDING_COLUMNS), source)
+    assert sorted(row.records for row in zone().page_report().collect()) == [4, 4, 8, 8, 8, 8]
+
+
 def test_the_period_is_half_open_and_a_rerun_neither_fetches_nor_writes(spark, zone, tmp_path):
     source = created_at(spark, "2024-01-14T23:59:59", "2024-01-15", "2024-02-09", "2024-02-10", "")
     ingest_range(source, zone(), "15/01/2024", "10/02/2024")
@@ -172,6 +188,15 @@ def test_an_error_page_is_never_taken_for_the_end():
         list(portal.pages(JANUARY))
 
 
+@pytest.mark.parametrize("status", [200, 202])
+def test_only_status_200_counts_as_an_answer(status):
+    reply = SimpleNamespace(status=status, read=lambda: "\ufeffé".encode())
+    with patch("civiclake.sources.portal.urlopen", return_value=nullcontext(reply)) as urlopen:
+        with nullcontext() if status == 200 else pytest.raises(PortalError, match="202"):
+            assert http_get("https://portal.invalid/x.csv", 120) == "é"
+    urlopen.assert_called_once_with("https://portal.invalid/x.csv", timeout=120)
+
+
 def test_overlong_records_are_quarantined_with_their_file(spark, zone, tmp_path):
     overlong = "3" + "," * 42 + "x"
     content = f'any,header\r\n"1","a\r\n""b""",,""\n\n2{"," * 45}\r\n{overlong}'

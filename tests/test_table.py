@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from civiclake.algorithms.frames import local_frame
-from civiclake.sources.storage import scratch_folder
 from civiclake.sources.table import Partitioning, Table
+from civiclake.storage import scratch_folder
 from tests.support import files_under, rows_of
 
 
