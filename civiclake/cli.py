@@ -108,5 +108,4 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(options: argparse.Namespace) -> None:
-    for name, query in QUERIES.items():
-        print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:32} {inspect.getdoc(query)}" for name, query in QUERIES.items()))

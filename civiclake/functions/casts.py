@@ -1,7 +1,7 @@
 """Tolerant typing: well-formed text becomes a value and anything else becomes null.
 
 Spark's casts accept more than they should here (`2024` as a time, `1.5d` as a number), so each
-function checks the shape of the text first and leaves range and calendar checks to `try_cast`.
+function checks the shape of the text first and leaves range and calendar checks to the cast.
 """
 
 import math
@@ -32,7 +32,10 @@ def to_double(text: Column) -> Column:
 
 def to_timestamp(text: Column) -> Column:
     """An ISO date with optional time, fraction and offset; no offset means the session's zone."""
-    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp"))
+    # Nearly all times look like 2024-03-05T10:11:12.000. If a text with these marks casts at all,
+    # every field has its full width, so it can skip the pattern, which costs four times the cast.
+    is_usual = (text.substr(20, 5) == ".000") & (text.substr(5, 1) == "-") & (text >= "0001")
+    return F.when(is_usual | text.rlike(_TIMESTAMP), F.try_to_timestamp(text))
 
 
 def day_month_year(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiclake import labels
-from civiclake.functions.text import any_of, title_case
+from civiclake.functions.text import contains_any, title_case
 
 # What the portal writes when it has no value.
 PLACEHOLDERS = ("N/A", "Unspecified", "UNKNOWN")
@@ -60,8 +60,8 @@ def clean_channel(channel: Column, placeholders: Sequence[str] = CHANNEL_PLACEHO
 def complaint_type_verdict(text: Column, blocked: Sequence[str] = BLOCKED_FRAGMENTS) -> Column:
     """Whether a complaint type is `kept`, or else `missing`, `blocked` or too `short`."""
     return (
-        F.when(text.isNull(), "missing")
-        .when(text.rlike("(?i)" + any_of(blocked)), "blocked")
+        F.when(contains_any(text, blocked), "blocked")
+        .when(text.isNull(), "missing")
         .when(text.rlike(_THREE_CHARACTERS_ONCE_TRIMMED), "kept")
         .otherwise("short")
     )

@@ -29,9 +29,11 @@ def trim_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
 
 
-def any_of(fragments: Iterable[str]) -> str:
-    """A regular expression that matches any of the fragments literally, and nothing if none."""
-    return "(?:" + ("|".join(rf"\Q{fragment}\E" for fragment in fragments) or "(?!)") + ")"
+def contains_any(text: Column, fragments: Iterable[str]) -> Column:
+    """Whether the text contains one of the fragments, ignoring case."""
+    lowered = F.lower(text)
+    found = (lowered.contains(fragment.lower()) for fragment in fragments)
+    return F.array_contains(F.array(F.lit(False), *found), True)
 
 
 def row_digest(columns: Iterable[str]) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
@@ -79,6 +80,25 @@ def test_rule(spark, rule):
     assert apply(spark, rule, CASES[rule]) == CASES[rule]
 
 
+def test_damaged_times_in_the_usual_layout_parse_only_if_still_well_formed(spark):
+    rng = random.Random(0)
+    texts = set()
+    for _ in range(40_000):
+        characters = list("2024-03-05T10:11:12")
+        for _ in range(rng.randint(1, 4)):
+            del characters[rng.randrange(19)]
+            characters.insert(rng.randrange(19), rng.choice("0012-+:.T Z\t"))
+        texts.add("".join(characters) + ".000")
+
+    def parsed(written):
+        if re.fullmatch(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d\.000", written):
+            with suppress(ValueError):
+                return datetime.fromisoformat(written)
+
+    texts.add("0000-03-05T10:11:12.000")
+    assert apply(spark, casts.to_timestamp, texts) == {t: parsed(t) for t in texts}
+
+
 def test_blocked_fragments_can_be_changed(spark):
     def allow_all(column):
         return cleaning.clean_complaint_type(column, blocked=[])
