@@ -63,7 +63,7 @@ class RequestStore:
         return self.table.read().selectExpr(KEY, "action", "update_id", *LANDING_COLUMNS)
 
     def _upsert(self, versions: DataFrame) -> None:
-        stored = self.table.read(self.table.partitions_of(versions))
+        stored = self.table.matching(versions, KEY)
         action = F.when(F.col("old.action") != "inserted", "updated").otherwise("inserted")
         changes = superseding(versions, stored, ["action"]).withColumn("action", action)
         self.table.upsert(changes.drop("old"), KEY)
@@ -91,7 +91,9 @@ class MonthlyFacts:
     def refresh(self, updates: DataFrame) -> "MonthlyFacts":
         """Apply further updates, rewriting only the months that changed requests leave or enter."""
         versions = fact_versions(updates, self.as_of)
-        changes = superseding(versions, self.table.read(), ["data_criacao"])
+        # A key does not tell its month, so the keys of all months are searched.
+        stored = self.table.read().join(versions.select(KEY).distinct(), KEY, "left_semi")
+        changes = superseding(versions, stored, ["data_criacao"])
         new = changes.drop("old")
         old = changes.where(F.col("old").isNotNull()).select(KEY, "old.data_criacao")
         if months := self.table.partitions_of(old.union(new.select(KEY, "data_criacao"))):
@@ -152,7 +154,7 @@ class AgencyReport:
             raise ValueError(f"batch {published} was interrupted and must be applied again first")
 
         versions, share = self._contributions_of(updates), ("agencia", *self._FIGURES)
-        stored = self._contributions.read(self._contributions.partitions_of(versions))
+        stored = self._contributions.matching(versions, KEY)
         changes = superseding(versions, stored, share)
         # The report goes first: once the contributions are updated, the old ones are gone.
         if published < batch:

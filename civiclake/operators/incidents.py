@@ -132,7 +132,7 @@ def _links_between_cells(cells: DataFrame, feet: int, span: int, reach: int) ->
 
     each_pair_once = (F.col("a.slot") < F.col("b.slot")) | (F.col("a.leader") < F.col("b.leader"))
     return (
-        visitors.join(hosts, ["type", "slot", "block_x", "block_y"])
+        visitors.join(hosts.hint("merge"), ["type", "slot", "block_x", "block_y"])
         .where(each_pair_once & F.exists("a.spots", reaches_host))
         .select("a.leader", "b.leader")
     )

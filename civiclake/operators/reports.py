@@ -82,7 +82,8 @@ def resolution_with_agency(resolution: DataFrame, staging: DataFrame) -> DataFra
     )
     copies = count_by(select_once(staging, KEY, *AGENCY), KEY, *AGENCY, name="copies")
     figures = [(F.col(name) * F.col("copies")).alias(name) for name in per_key.columns[1:]]
-    return copies.join(per_key, KEY).select(KEY, *AGENCY, *figures)
+    # Both sides grow with the requests, however small Spark estimates an aggregate to be.
+    return copies.join(per_key.hint("merge"), KEY).select(KEY, *AGENCY, *figures)
 
 
 def agency_volume_and_time(resolution: DataFrame, staging: DataFrame) -> DataFrame:

@@ -177,7 +177,7 @@ def late_arrival_profile(updates: DataFrame, landing: DataFrame) -> DataFrame:
     loaded = select_once(landing, request_key().alias(KEY)).distinct()
     late = materialize(
         firsts.where(F.col("data_criacao") <= F.col("fetched_at"))
-        .join(loaded, KEY, "left_anti")
+        .join(loaded.hint("merge"), KEY, "left_anti")
         .select(
             "agencia",
             whole(HOUR, "data_criacao", "fetched_at").alias("hours"),

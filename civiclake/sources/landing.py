@@ -10,7 +10,7 @@ older pages are no longer read, so replacing a month is a single step that delet
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import reduce
 
@@ -22,7 +22,7 @@ from civiclake.functions.csv_text import READ_OPTIONS
 from civiclake.operators.pages import PAGE_ID, page_name, parse_files, with_page_id
 from civiclake.schema import LANDING_COLUMNS, LANDING_SCHEMA
 from civiclake.sources.folders import list_files, read_files
-from civiclake.storage import Journal, unique_name
+from civiclake.storage import Journal, paths_matching, unique_name
 
 _INDEX_SCHEMA = "year bigint, month bigint, page_offset bigint, records bigint"
 _WRITE_OPTIONS = {
@@ -51,6 +51,13 @@ class LandedMonth:
     def month(self) -> date:
         return self.start.replace(day=1)
 
+    def to_json(self) -> dict:
+        return asdict(self) | {"start": str(self.start), "end": str(self.end)}
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "LandedMonth":
+        return cls(**entry | {name: date.fromisoformat(entry[name]) for name in ("start", "end")})
+
 
 class LandingZone:
     """The landing zone at `path`. Ingestion creates it, and reading a missing one fails."""
@@ -63,19 +70,20 @@ class LandingZone:
     @property
     def months(self) -> dict[date, LandedMonth]:
         """The ledger, by the first day of each month."""
-        entries = (
-            LandedMonth(date.fromisoformat(start), date.fromisoformat(end), load, records)
-            for start, end, load, records in (self._ledger.latest or {}).get("months", [])
-        )
+        entries = map(LandedMonth.from_json, (self._ledger.latest or {}).get("months", []))
         return {entry.month: entry for entry in entries}
 
     def record(self, landed: Iterable[LandedMonth]) -> None:
         """Enter finished months in the ledger, in the place of their earlier entries."""
         months = self.months | {entry.month: entry for entry in landed}
         if months != self.months:
-            entries = (months[month] for month in sorted(months))
-            rows = [[str(e.start), str(e.end), e.load, e.records] for e in entries]
-            self._ledger.commit({"months": rows})
+            self._ledger.commit({"months": [months[month].to_json() for month in sorted(months)]})
+
+    def superseded_folders(self) -> list[str]:
+        """The loads that hold no current month, safe to remove while no job runs."""
+        used = {entry.load for entry in self.months.values()}
+        loads = paths_matching(self.spark, self._load_folder("*"))
+        return [folder for folder in loads if folder.rpartition("/")[2] not in used]
 
     def loose_files(self) -> DataFrame:
         """The `file_name` of every CSV file at the top of the zone."""
@@ -153,7 +161,7 @@ class LandingZone:
         return f"{self.path}/_loads/{load}"
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        """Pages written here have one known layout, which Spark's CSV reader reads exactly."""
+        """Pages written here have one known layout, so Spark's faster CSV reader can be used."""
         reader = self.spark.read.schema(LANDING_SCHEMA).options(**READ_OPTIONS)
         pages = reader.csv(
             folders, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True

@@ -2,8 +2,8 @@
 
 A plain Parquet overwrite deletes before it writes and cannot read the table it replaces. Here
 each write goes to a new folder, and a journal entry then names the folders that make up the
-table. A job that stops midway leaves the previous version whole. Nothing is ever deleted: folders
-that `Table.folders` no longer lists are left to the storage system's retention rules.
+table. A job that stops midway leaves the previous version whole. Nothing is ever deleted:
+`Table.superseded_folders` lists what housekeeping may remove.
 """
 
 from collections.abc import Collection
@@ -65,6 +65,11 @@ class Table:
     def properties(self) -> dict[str, Any]:
         return self._version["properties"]
 
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the partitions that hold rows."""
+        return list(self._version["partitions"])
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of the current version, for all partitions or the given ones."""
         return [
@@ -74,6 +79,12 @@ class Table:
             for folder in folders
         ]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version does not use, safe to remove while no job runs."""
+        used = {folder.rpartition("/data/")[2].split("/")[0] for folder in self.folders()}
+        written = paths_matching(self.spark, f"{self.path}/data/*")
+        return [folder for folder in written if folder.rpartition("/")[2] not in used]
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. The result stays valid when the table changes afterwards."""
         return self.spark.read.schema(self._schema).parquet(*self.folders(partitions))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.frames import select_once
 from civiclake.functions.times import HOUR, elapsed, time_slot
 from civiclake.operators.layers import raw_table
-from civiclake.sources.table import by_key_range
+from civiclake.sources.table import by_month
 from civiclake.storage import materialize
 from civiclake.streaming.job import StreamJob, is_applied
 
@@ -14,12 +14,13 @@ from civiclake.streaming.job import StreamJob, is_applied
 class LotBursts(StreamJob):
     """Runs of at least `min_requests` requests at a lot, each within `hours` of the one before.
 
-    Shorter runs are stored too, as a late request may lengthen one or join two.
+    Shorter runs are stored too, as a late request may lengthen one or join two. Runs are kept by
+    the month in which they end, so a batch reaches back only as far as its oldest request.
     """
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 12, min_requests: int = 3):
         super().__init__(spark, path)
-        self.runs = self.table("runs", by_key_range("bbl"))
+        self.runs = self.table("runs", by_month("last_created"))
         self._gap = hours * HOUR
         self._min_requests = min_requests
 
@@ -40,16 +41,24 @@ class LotBursts(StreamJob):
             )
             .drop("slot")
         )
-        if self.runs.exists:
-            spans = materialize(spans)
-            runs = materialize(self._joined(spans.union(self.runs.matching(spans, "bbl"))))
-        else:
-            runs = self._joined(spans)
-        self.runs.upsert(runs, "bbl", batch_id=batch_id)
+        if not self.runs.exists:
+            self.runs.upsert(self._joined(spans), "bbl", batch_id=batch_id)
+            return
+        spans = materialize(spans)
+        affected = materialize(self._runs_in_reach(spans))
+        runs = materialize(self._joined(spans.union(affected)))
+        self.runs.upsert(runs, "bbl", outdated=affected, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.runs.read().where(F.col("requests") >= self._min_requests)
 
+    def _runs_in_reach(self, spans: DataFrame) -> DataFrame:
+        """The stored runs of the spans' lots, from the first month that a span could extend."""
+        reach = F.timestamp_micros(F.unix_micros(F.min("first_created")) - self._gap)
+        earliest = spans.select(by_month(reach).name).first()[0]
+        recent = self.runs.read([month for month in self.runs.partitions if month >= earliest])
+        return recent.join(spans.select("bbl").distinct(), "bbl", "left_semi")
+
     def _joined(self, spans: DataFrame) -> DataFrame:
         """Unite each lot's spans that overlap or lie within the gap of each other."""
         timeline = Window.partitionBy("bbl").orderBy("first_created")

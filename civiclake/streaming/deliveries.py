@@ -116,7 +116,7 @@ class CurrentFacts(StreamJob):
 
     def _merge(self, versions: DataFrame) -> None:
         if self.facts.exists:
-            stored = self.facts.read(self.facts.partitions_of(versions))
+            stored = self.facts.matching(versions, KEY)
             self.facts.upsert(superseding(versions, stored).drop("old"), KEY)
         else:
             self.facts.upsert(latest_versions(versions), KEY)

@@ -71,6 +71,10 @@ def test_writing_a_month_again_replaces_that_month_only(spark, zone):
     write_landing(created_at(spark, "2024-01-05", "2024-01-06", "2024-02-05", "never"), zone())
     write_landing(created_at(spark, "2024-01-07"), zone())
     assert rows_of(zone().read().select("created_date")) == [("2024-01-07",), ("2024-02-05",)]
+    assert zone().superseded_folders() == []
+
+    write_landing(created_at(spark, "2024-02-07"), zone())
+    assert len(zone().superseded_folders()) == 1
 
 
 def test_pages_are_full_files_with_a_header_even_if_all_records_are_equal(spark, zone, tmp_path):

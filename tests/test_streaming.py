@@ -107,6 +107,18 @@ def test_a_late_request_unites_two_bursts(spark, tmp_path):
     assert fold(job, (1, at("01 12"))) == [(1, datetime(2024, 1, 1), datetime(2024, 1, 2, 12), 5)]
 
 
+def test_a_burst_grows_across_a_month_end_while_older_months_stay_untouched(spark, tmp_path):
+    def at(*times):
+        return landing(spark, *({"bbl": 1, "created_date": f"2024-{t}:00:00"} for t in times))
+
+    job = LotBursts(spark, str(tmp_path))
+    fold(job, (0, at("01-10 00", "02-29 10", "02-29 20")))
+    january = job.runs.folders(["2024-01"])
+    burst = (1, datetime(2024, 2, 29, 10), datetime(2024, 3, 1, 8), 3)
+    assert fold(job, (1, at("03-01 08")), (2, at())) == [burst]
+    assert job.runs.folders(["2024-01", "2024-02"]) == january
+
+
 def test_the_clock_alone_raises_an_alert_and_a_late_version_withdraws_it(spark, tmp_path):
     request = {"unique_key": 1, "agency": "A", "created_date": "2024-01-01"}
     opened, tick = (1, "2024-01-02", request), (2, "2024-02-01", {})

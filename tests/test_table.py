@@ -58,6 +58,13 @@ def test_upsert_rewrites_only_touched_partitions_and_clears_emptied_ones(shelves
     assert shelves().folders(["a", "c"]) == untouched
 
 
+def test_a_folder_is_superseded_only_when_none_of_its_partitions_is_in_use(shelves, items):
+    (first, _) = shelves().replace(items((1, "a"), (2, "b"))).folders()
+    assert shelves().upsert(items((1, "a")), "id").superseded_folders() == []
+    (unused,) = shelves().upsert(items((2, "b")), "id").superseded_folders()
+    assert unused.endswith(first.removesuffix("/part=a"))
+
+
 def test_an_added_column_reads_null_without_rewriting_a_file(shelves, items, tmp_path):
     shelves().replace(items((1, "a")))
     files = files_under(tmp_path / "data")
