@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# These apply unless the session has its own value.
 SETTINGS = {
-    # Portal times carry no zone and mean UTC; days, months and years are UTC as well.
-    "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this encoding has the statistics that prune scans by time.
@@ -34,9 +33,11 @@ LAUNCH_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session that the caller created."""
+    """Tune a session and set it to UTC, which the portal's times and all calendar periods mean."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     for name, value in SETTINGS.items():
-        spark.conf.set(name, value)
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

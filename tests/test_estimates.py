@@ -13,6 +13,15 @@ from civiclake.plans import analytics
 from tests.support import landing, rows_of, run_sql
 
 
+def assert_frequent(report, truth, one_in):
+    found, total = rows_of(report), sum(truth.values())
+    assert {pair for pair, n in truth.items() if n * one_in >= total} <= {row[:2] for row in found}
+    for *pair, estimate, total_rows in found:
+        assert total_rows == total
+        assert truth[tuple(pair)] >= total / one_in / 2
+        assert abs(estimate - truth[tuple(pair)]) <= total / one_in / 4
+
+
 def test_distinct_addresses_are_within_five_percent(spark, medium):
     exact = """
         SELECT
@@ -43,18 +52,19 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, medium):
 
 
 def test_frequent_pairs_are_found_among_more_pairs_than_the_sketch_can_count(spark):
-    total, one_in = 60_000, 100
     street = "string(if(id % 2 = 0, floor(pow(id / 60000, 3) * 200), id)) AS nome_rua"
     problem = F.lit('a "b", é').alias("tipo_reclamacao")
-    requests = spark.range(total).repartition(8).select(F.expr(street), problem)
-    truth = Counter(rows_of(requests))
-    found = rows_of(frequent_street_problems(requests, one_in))
+    requests = spark.range(60_000).repartition(8).select(F.expr(street), problem)
+    assert_frequent(frequent_street_problems(requests, 100), Counter(rows_of(requests)), one_in=100)
 
-    assert {pair for pair, n in truth.items() if n * one_in >= total} <= {row[:2] for row in found}
-    for *pair, estimate, total_rows in found:
-        assert total_rows == total
-        assert truth[tuple(pair)] >= total / one_in / 2
-        assert abs(estimate - truth[tuple(pair)]) <= total / one_in / 4
+
+def test_every_frequent_street_problem_is_reported_and_no_rare_one(spark, medium):
+    exact = """
+        SELECT nome_rua, tipo_reclamacao, count(*) FROM {{staging_table}}
+        WHERE tipo_reclamacao IS NOT NULL AND nome_rua NOT IN ('', 'Não Informado') GROUP BY ALL
+    """
+    truth = {row[:2]: row[2] for row in rows_of(run_sql(medium, exact))}
+    assert_frequent(analytics.approx_frequent_street_problems(spark, medium), truth, one_in=2000)
 
 
 def test_addresses_and_corners_resolve_to_one_place_however_written(spark):
