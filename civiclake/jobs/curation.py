@@ -23,7 +23,7 @@ from civiclake.storage import materialize
 def read_landing(zone: LandingZone, quarantine: Table) -> DataFrame:
     """The zone's records with their file name. Overlong ones replace the `quarantine` table."""
     records = zone.read()
-    quarantine.replace(rejected(records))
+    quarantine.replace(quarantine.clustered(rejected(records)))
     return accepted(records).selectExpr("file_name", *LANDING_COLUMNS)
 
 
@@ -53,10 +53,11 @@ def compact_landing(records: DataFrame, target: str) -> DataFrame:
 def dedupe_requests(landing: DataFrame, target: str) -> Table:
     """Store each key's current record in `target/requests`, keyless ones in `target/quarantine`."""
     spark = landing.sparkSession
-    requests, _ = in_parallel(
+    requests, quarantine = Table(spark, f"{target}/requests"), Table(spark, f"{target}/quarantine")
+    in_parallel(
         spark,
-        lambda: Table(spark, f"{target}/requests").replace(versions.current_records(landing)),
-        lambda: Table(spark, f"{target}/quarantine").replace(versions.keyless(landing)),
+        lambda: requests.replace(versions.current_records(landing)),
+        lambda: quarantine.replace(quarantine.clustered(versions.keyless(landing))),
     )
     return requests
 

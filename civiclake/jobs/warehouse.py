@@ -62,14 +62,14 @@ class Warehouse:
         """Replace every table from the zone's pages, with `as_of` (default: now) as the one clock.
 
         Each table is replaced in one step, so a stopped run is repaired by running it again.
-        Besides the ten tables this stores `rejected_records` and the checks `landing_profile`,
-        `missing_type_audit` and `distinct_types`.
+        Besides the ten tables this stores `rejected_records`, the `agency_totals` that two reports
+        share, and the checks `landing_profile`, `missing_type_audit` and `distinct_types`.
         """
         as_of = as_of or datetime.now(UTC)
         records = zone.read()
         self._store(
             raw_table=lambda: layers.raw_table(accepted(records)),
-            rejected_records=lambda: rejected(records),
+            rejected_records=lambda: rejected(records).hint("rebalance"),
         )
         raw = self.read("raw_table")
         self.table("landing_profile").replace(reports.landing_profile(raw))
@@ -82,14 +82,18 @@ class Warehouse:
         staging, resolution = self.read("staging_table"), self.read("resolution_table")
         self._store(
             fact_table=lambda: layers.fact_table(staging, as_of),
-            agency_volume_and_time=lambda: reports.agency_volume_and_time(resolution, staging),
-            agency_slow_cases=lambda: reports.agency_slow_cases(resolution, staging),
+            agency_totals=lambda: reports.agency_totals(resolution, staging),
             count_by_type=lambda: reports.count_by_type(staging),
             count_by_borough=lambda: reports.count_by_borough(staging),
             count_by_status=lambda: reports.count_by_status(staging),
             count_by_agency=lambda: reports.count_by_agency(staging),
-            missing_type_audit=lambda: reports.missing_type_audit(staging),
-            distinct_types=lambda: reports.distinct_types(staging),
+        )
+        fact, totals = self.read("fact_table"), self.read("agency_totals")
+        self._store(
+            agency_volume_and_time=lambda: reports.agency_volume_and_time(totals),
+            agency_slow_cases=lambda: reports.agency_slow_cases(totals),
+            missing_type_audit=lambda: reports.missing_type_audit(fact),
+            distinct_types=lambda: reports.distinct_types(fact),
         )
         self.check_row_counts()
         return self

@@ -86,22 +86,30 @@ def resolution_with_agency(resolution: DataFrame, staging: DataFrame) -> DataFra
     return copies.join(per_key.hint("merge"), KEY).select(KEY, *AGENCY, *figures)
 
 
-def agency_volume_and_time(resolution: DataFrame, staging: DataFrame) -> DataFrame:
+def agency_totals(resolution: DataFrame, staging: DataFrame) -> DataFrame:
+    """`resolution_with_agency` summed per agency and name: the input of the two reports below."""
+    per_key = resolution_with_agency(resolution, staging).drop(KEY)
+    figures = [name for name in per_key.columns if name not in AGENCY]
+    return per_key.groupBy(*AGENCY).agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def agency_volume_and_time(totals: DataFrame) -> DataFrame:
     """Each agency's joined rows and their mean days to resolve, stand-in zeros included."""
-    mean = mean_to_hundredths(F.sum("total_days"), F.sum("timed_pairs"))
-    return (
-        resolution_with_agency(resolution, staging)
-        .where(F.col("agencia").isNotNull())
-        .groupBy(*AGENCY)
-        .agg(F.sum("pairs").alias(TOTAL), mean.alias("tempo_medio_resolucao_dias"))
+    mean = mean_to_hundredths(F.col("total_days"), F.col("timed_pairs"))
+    return totals.where(F.col("agencia").isNotNull()).select(
+        *AGENCY, F.col("pairs").alias(TOTAL), mean.alias("tempo_medio_resolucao_dias")
     )
 
 
-def agency_slow_cases(resolution: DataFrame, staging: DataFrame) -> DataFrame:
+def agency_slow_cases(totals: DataFrame) -> DataFrame:
     """Each agency's joined rows that are slow by elapsed days. Agencies with none are absent."""
-    slow = select_once(resolution, KEY, _DAYS, _SPEED).where(F.col(_SPEED) == labels.SLOW)
-    pairs = resolution_with_agency(slow, staging)
-    return pairs.groupBy(*AGENCY).agg(F.sum("pairs").alias("casos_lentos"))
+    slow = F.col("slow_pairs")
+    return totals.where(slow > 0).select(*AGENCY, slow.alias("casos_lentos"))
+
+
+def only_slow(resolution: DataFrame) -> DataFrame:
+    """The slow resolution rows, which are all that `agency_slow_cases` depends on."""
+    return select_once(resolution, KEY, _DAYS, _SPEED).where(F.col(_SPEED) == labels.SLOW)
 
 
 def missing_type_audit(fact: DataFrame) -> DataFrame:

@@ -156,8 +156,8 @@ def agency_volume_and_time(
 ) -> DataFrame:
     """Store each agency's volume and mean days to resolve."""
     staging = inputs.staging(spark, extract)
-    resolution = layers.resolution_table(staging, as_of)
-    return _published(reports.agency_volume_and_time(resolution, staging), target)
+    totals = reports.agency_totals(layers.resolution_table(staging, as_of), staging)
+    return _published(reports.agency_volume_and_time(totals), target)
 
 
 def agency_slow_cases(
@@ -165,8 +165,9 @@ def agency_slow_cases(
 ) -> DataFrame:
     """Store each agency's number of slow cases."""
     staging = inputs.staging(spark, extract)
-    resolution = layers.resolution_table(staging, as_of)
-    return _published(reports.agency_slow_cases(resolution, staging), target, "casos_lentos")
+    slow = reports.only_slow(layers.resolution_table(staging, as_of))
+    report = reports.agency_slow_cases(reports.agency_totals(slow, staging))
+    return _published(report, target, "casos_lentos")
 
 
 def count_by_channel(spark: SparkSession, extract: str) -> DataFrame:

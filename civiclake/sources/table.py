@@ -17,6 +17,9 @@ from pyspark.sql.types import DataType, StructType
 from civiclake.algorithms.joins import lookup
 from civiclake.storage import Journal, paths_matching, unique_name
 
+# The most changed keys that an upsert broadcasts.
+BROADCAST_KEYS = 2_000_000
+
 _WHOLE = "all"
 _LANES = 16
 
@@ -117,15 +120,21 @@ class Table:
         leaving = rows.select(*place)
         if outdated is not None:
             leaving = leaving.union(outdated.select(*place))
-        touched = {row.part for row in leaving.select("part").distinct().collect()}
+        touched = dict(leaving.groupBy("part").count().collect())
         partitions = {
             name: folders
             for name, folders in self._version["partitions"].items()
             if name not in touched
         }
         if touched:
-            staying = self.read(touched).join(leaving.select(key).distinct(), key, "left_anti")
-            partitions |= self._write(staying.unionByName(self.clustered(rows)).to(self._schema))
+            stored, keys = self.read(touched), leaving.select(key)
+            if sum(touched.values()) <= BROADCAST_KEYS:
+                # The rows that stay go from file to file without a shuffle.
+                staying = stored.join(F.broadcast(keys), key, "left_anti")
+                merged = staying.unionByName(self.clustered(rows))
+            else:
+                merged = self.clustered(stored.join(keys, key, "left_anti").unionByName(rows))
+            partitions |= self._write(merged.to(self._schema))
         return self._commit(self._schema, partitions, properties)
 
     def add_column(self, name: str, kind: DataType) -> "Table":
@@ -150,7 +159,7 @@ class Table:
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few, large files per partition; a large partition gets several tasks."""
         if self._partitioning is None:
-            return rows
+            return rows.hint("rebalance")
         lane = F.lit(self._partitioning.lane)
         placed = rows.withColumns({"part": self._partition_name, "lane": lane})
         return placed.hint("rebalance", "part", "lane").drop("part", "lane")

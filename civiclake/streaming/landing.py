@@ -29,7 +29,7 @@ class LandingToStaging(StreamJob):
         in_parallel(
             self.spark,
             lambda: append(self.staging, stage(accepted(records), "file_name")),
-            lambda: append(self.quarantine, rejected(records)),
+            lambda: append(self.quarantine, self.quarantine.clustered(rejected(records))),
         )
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from contextlib import redirect_stdout
 from dataclasses import replace
+from functools import partial
 from io import StringIO
 
 import pytest
@@ -15,7 +16,9 @@ from civiclake.operators import incidents, layers, paging, reports, versions
 from civiclake.plans import inputs
 from civiclake.plans.catalog import QUERIES
 from civiclake.plans.inputs import AS_OF
-from civiclake.sources.extract import read_table
+from civiclake.sources.extract import read_table, stream_table
+from civiclake.streaming.deliveries import FEED_ORDER, LateDeliveries
+from civiclake.streaming.transitions import StatusTransitions
 from tests.support import assert_same, landing, rows_of, run_sql, settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -87,8 +90,8 @@ def test_the_pairs_of_a_hot_key_are_counted_without_being_produced(spark):
     staging = copies(
         spark, 10**6, unique_key="1", created_date="'2024-01-01'", closed_date="'2024-01-04'"
     )
-    report = reports.agency_volume_and_time(layers.resolution_table(staging, AS_OF), staging)
-    assert rows_of(report.drop(*reports.AGENCY)) == [(10**12, 3.0)]
+    totals = reports.agency_totals(layers.resolution_table(staging, AS_OF), staging)
+    assert rows_of(reports.agency_volume_and_time(totals).drop(*reports.AGENCY)) == [(10**12, 3.0)]
 
 
 def test_a_year_of_complaints_at_one_address_is_one_incident_without_pairing_them(spark):
@@ -129,3 +132,25 @@ def test_histories_are_the_same_when_a_key_is_too_long_for_one_task(
     with settings(spark, KEEP_PARTITIONS):
         result = operator(inputs.updates(spark, awkward), replace(versions.HISTORIES, task_rows=5))
     assert_same(result, run_sql(awkward, statement))
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (
+            partial(LateDeliveries, feed_order=replace(FEED_ORDER, task_rows=5)),
+            "{{stream_late_deliveries}}",
+        ),
+        (
+            partial(StatusTransitions, histories=replace(versions.HISTORIES, task_rows=5)),
+            "{{stream_status_transitions}}",
+        ),
+    ],
+)
+def test_streams_are_the_same_when_a_batch_is_too_long_for_one_task(
+    spark, awkward, tmp_path, job, statement
+):
+    feed = stream_table(spark, awkward, "request_updates")
+    with settings(spark, KEEP_PARTITIONS):
+        caught_up = job(spark, str(tmp_path)).catch_up(feed)
+    assert_same(caught_up.read(), run_sql(awkward, statement))

@@ -51,7 +51,11 @@ def test_compaction_keeps_rows_and_properties_in_fewer_files(shelves, items):
     assert (len(shelves().read().inputFiles()), shelves().properties) == (1, {"batch": 1})
 
 
-def test_upsert_rewrites_only_touched_partitions_and_clears_emptied_ones(shelves, items):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_upsert_rewrites_only_touched_partitions_and_clears_emptied_ones(
+    shelves, items, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr("civiclake.sources.table.BROADCAST_KEYS", broadcast_keys)
     untouched = shelves().replace(items((1, "a"), (2, "b"), (3, "c"))).folders(["c"])
     shelves().upsert(items((1, "b"), (4, "d")), "id", outdated=items((1, "a")))
     assert rows_of(shelves().read()) == [(1, "b"), (2, "b"), (3, "c"), (4, "d")]

@@ -32,12 +32,11 @@ def five_requests(spark):
 
 
 def test_repeated_keys_multiply_and_null_keys_drop_out_of_the_joined_reports(five_requests):
-    resolution = layers.resolution_table(five_requests, AS_OF)
+    totals = reports.agency_totals(layers.resolution_table(five_requests, AS_OF), five_requests)
     agency = ("NÃO INFORMADO", "Não Informado")
     assert rows_of(reports.count_by_agency(five_requests)) == [(*agency, 5)]
-    timed = reports.agency_volume_and_time(resolution, five_requests)
-    assert rows_of(timed) == [(*agency, 6, 16.8)]
-    assert rows_of(reports.agency_slow_cases(resolution, five_requests)) == [(*agency, 3)]
+    assert rows_of(reports.agency_volume_and_time(totals)) == [(*agency, 6, 16.8)]
+    assert rows_of(reports.agency_slow_cases(totals)) == [(*agency, 3)]
 
 
 def test_a_stopped_backfill_loses_no_row_and_a_rerun_finishes_it(spark, five_requests, tmp_path):
