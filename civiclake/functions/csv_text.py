@@ -16,6 +16,7 @@ from civiclake.schema import LANDING_COLUMNS
 # quoted empty field an empty string.
 READ_OPTIONS = {"escape": '"', "nullValue": "\uffff null \uffff"}
 
+# Every repetition is possessive or atomic, so matching is linear and needs no stack.
 _QUOTED = r'(?:"(?>[^"]*)")++'
 _RECORD = rf'(?:(?>[^"\r\n]+)|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIELD = rf"(?:{_QUOTED})?+(?>[^,]*)"

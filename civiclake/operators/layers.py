@@ -1,4 +1,4 @@
-"""The warehouse's row-level layers: landing, raw, staging, and the resolution and fact tables.
+"""The warehouse's row-level layers: raw, staging, and the resolution and fact tables.
 
 Every layer has one row for each landed record, repeated and missing keys included. Only the fact
 table's channel needs a shuffle; the rest are projections, which also work on streams.

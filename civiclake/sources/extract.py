@@ -24,8 +24,9 @@ TABLES = {
     ),
 }
 
-_SPREAD_FROM_BYTES = 1_000_000
-_SPREAD_UP_TO_BYTES_PER_CORE = 1_500_000
+# A lone file is spread if that is worth a shuffle and it is too small for the scan to split.
+_SPREAD_FILE_BYTES = range(1_000_000, 12_000_000)
+_SPREAD_TASK_BYTES = 125_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,12 +56,12 @@ def _prepared(frame: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def _spread(frame: DataFrame, path: str) -> DataFrame:
-    """Share a lone file that is too small to split among the cores, as cleaning is CPU-bound."""
+    """Share a small file among the cores, as cleaning costs far more than reading."""
     spark = frame.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, file_size(spark, path)
-    if size is None or not _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
+    size = file_size(spark, path) or 0
+    if size not in _SPREAD_FILE_BYTES:
         return frame
-    return frame.repartition(cores)
+    return frame.repartition(min(spark.sparkContext.defaultParallelism, size // _SPREAD_TASK_BYTES))
 
 
 def _times_as_utc(frame: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class Portal:
             "$limit": self.page_size,
             "$offset": offset,
         }
-        return f"{self.url}?{urlencode(query)}"
+        return self.url + ("&" if "?" in self.url else "?") + urlencode(query)
 
     def pages(self, day: date) -> Iterator[str]:
         """The text of each page of the records created on `day`, up to the first empty one."""

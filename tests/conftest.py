@@ -20,7 +20,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "extract" in metafunc.fixturenames:
-        names = metafunc.config.getoption("extract") or ["awkward"]
+        names = metafunc.config.getoption("extract", None) or ["awkward"]
         metafunc.parametrize("extract", names, indirect=True)
 
 
