@@ -1,47 +1,42 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.joins import lookup, salted_lookup
-from civiclake.storage import materialize
-
-# Send this module's functions along with the tasks, so executors need not install the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-TASK_EDGES = 500_000
+from civiclake.storage import materialize, materialize_counted
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge to another with `component`, the least node it reaches.
 
-    `edges` has two non-null columns of one type, integer or string. In each pass every node joins
-    the neighbour with the lowest hash, which shrinks the graph by a constant factor whatever its
-    shape, so long chains and hubs both take a logarithmic number of passes. The last `task_edges`
-    edges, a few megabytes, are contracted in memory.
+    `edges` has two non-null columns of one sortable type. In each pass every node joins the
+    neighbour with the lowest hash, which shrinks the graph by a constant factor whatever its
+    shape, so long chains and hubs both take a logarithmic number of passes.
     """
-    edges = materialize(_simplified(edges.toDF("a", "b")))
+    return sized_components(edges).drop("size")
+
+
+def sized_components(edges: DataFrame) -> DataFrame:
+    """`connected_components` with the `size` of each node's component."""
+    edges, remaining = materialize_counted(_simplified(edges.toDF("a", "b")))
     passes = []
-    while edges.count() > task_edges:
+    while remaining:
         leaders = materialize(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_simplified(_relabel(_relabel(edges, leaders, "a"), leaders, "b")))
-
-    schema = edges.toDF("node", "leader").schema
-    labels = materialize(edges.coalesce(1).mapInArrow(_contract_fully, schema))
+        contracted = _relabel(_relabel(edges, leaders, "a"), leaders, "b")
+        edges, remaining = materialize_counted(_simplified(contracted))
     if not passes:
-        return labels.toDF("node", "component")
-
-    for leaders in reversed(passes):
-        labels = materialize(_relabel(leaders, labels, "leader"))
-    least = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("n"))
-    return materialize(salted_lookup(labels, least, ["leader"], "n").select("node", "component"))
+        return edges.toDF("node", "component").withColumn("size", F.lit(0).cast("bigint"))
+
+    labels = passes.pop()
+    while passes:
+        labels = _relabel(passes.pop(), labels, "leader")
+    labels = materialize(labels)
+    components = labels.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
+    return salted_lookup(labels, components, ["leader"], "size").drop("leader")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -50,32 +45,15 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("leader"))
-
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
     offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer")
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
+        F.least(rank_a, rank_b).alias("rank"),
     )
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
 def _relabel(frame: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
     joined = lookup(frame, leaders.toDF(column, "_new"), [column])
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _contract_fully(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    ends = np.concatenate([column.to_numpy() for column in edges.columns])
-    nodes, indexes = np.unique(ends, return_inverse=True)
-    a, b = np.split(indexes, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    kind = edges.schema.types[0]
-    yield pa.record_batch({"node": pa.array(nodes, kind), "leader": pa.array(nodes[root], kind)})

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on, and at most this many hot keys are broadcast.
+# A key gets one salt per so many rows.
 HOT_ROWS = 10_000
-HOT_KEYS = 10_000
+# Keys are hashed into so many slots, which bounds the broadcast however many of them are hot.
+_SLOTS = 2**20
 
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,19 +29,22 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
 def salted_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """A left `lookup` in one row per key, whose column `size` says how many rows have that key.
 
-    The hottest keys are answered from a broadcast. Their rows then get a salt that spreads them
-    over the shuffle in which all other keys are answered, so no key is left out and no task
-    depends on Spark noticing the skew.
+    Every hot key is split: its rows are dealt over as many salts as its size asks for, and its
+    value is repeated for each. No task depends on Spark noticing the skew. `values` is read
+    twice, so store it if it is costly.
     """
-    answer = F.struct(*(name for name in values.columns if name not in keys))
-    hottest = values.where(F.col(size) >= HOT_ROWS).orderBy(F.desc(size)).limit(HOT_KEYS)
-    hot = F.broadcast(hottest.select(*keys, answer.alias("_hot")))
-    salt = F.when(F.col("_hot").isNull(), 0).otherwise(F.spark_partition_id() + 1)
-    salted = lookup(rows, hot, keys).withColumn("_salt", salt)
-    # A literal 0 would be folded into a filter, and the shuffle would ignore the salt.
-    unsalted = values.select(*keys, F.least(size, F.lit(0)).alias("_salt"), answer.alias("_cold"))
-    return (
-        lookup(salted, unsalted, [*keys, "_salt"])
-        .withColumn("_answer", F.coalesce("_hot", "_cold"))
-        .selectExpr(*rows.columns, "_answer.*")
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    hot = (
+        values.where(F.col(size) > HOT_ROWS)
+        .groupBy(slot.alias("_slot"))
+        .agg(F.ceil(F.max(size) / HOT_ROWS).alias("_salts"))
     )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_slot", slot).join(F.broadcast(hot), "_slot", "left")
+        return marked.withColumn("_salt", salt).drop("_slot", "_salts")
+
+    dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    repeated = salted(values, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, repeated, [*keys, "_salt"]).drop("_salt")

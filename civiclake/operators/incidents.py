@@ -12,9 +12,9 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.components import TASK_EDGES, connected_components
+from civiclake.algorithms.components import sized_components
 from civiclake.algorithms.frames import select_once
-from civiclake.algorithms.joins import lookup, salted_lookup
+from civiclake.algorithms.joins import lookup
 from civiclake.functions.numbers import div
 from civiclake.functions.times import HOUR, time_slot
 from civiclake.operators.maps import has_position, position
@@ -27,9 +27,7 @@ _CELL = ["type", "slot", "cell_x", "cell_y"]
 _BLOCK_CELLS = 8
 
 
-def duplicate_incident_clusters(
-    staging: DataFrame, feet: int = 300, hours: int = 24, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def duplicate_incident_clusters(staging: DataFrame, feet: int = 300, hours: int = 24) -> DataFrame:
     """Every key with its incident's least key and number of keys; an unlinked key is its own."""
     side, span = isqrt(feet * feet // 2) + 1, hours * HOUR
     requests = materialize(
@@ -59,12 +57,11 @@ def duplicate_incident_clusters(
         .select(KEY, "leader")
         .union(_links_between_cells(cells, feet, span, reach=(feet + side - 1) // side))
     )
-    incidents = connected_components(edges, task_edges).toDF(KEY, "incident_id")
-    sizes = incidents.groupBy("incident_id").agg(F.count("*").alias("incident_size"))
+    incidents = sized_components(edges).toDF(KEY, "incident_id", "incident_size")
     return (
         requests.select(KEY)
         .distinct()
-        .join(salted_lookup(incidents, sizes, ["incident_id"], "incident_size"), KEY, "left")
+        .join(incidents, KEY, "left")
         .withColumn("incident_id", F.coalesce("incident_id", KEY))
         .fillna(1, "incident_size")
     )

@@ -7,11 +7,12 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -36,9 +37,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     The copy survives the loss of executors, and its real size decides whether Spark broadcasts it.
     """
-    path = scratch_folder(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows as the write counted them."""
+    written = Observation()
+    return materialize(frame.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+
+
+@contextmanager
+def temporary_copy(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, after which the copy's new folder is removed."""
+    path = scratch_folder(frame.sparkSession, "temporary")
+    try:
+        yield _written(frame, path)
+    finally:
+        files, location = _resolve(frame.sparkSession, path)
+        files.delete(location, True)
 
 
 def file_size(spark: SparkSession, path: str) -> int | None:
@@ -106,6 +122,11 @@ class Journal:
         self._number, self.latest = self._number + 1, document
 
 
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

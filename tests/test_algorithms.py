@@ -68,8 +68,8 @@ def test_percentiles_are_the_values_at_their_positions(spark, band_bits):
     )
 
 
-@pytest.mark.parametrize(("kind", "task_edges"), [("long", 0), ("string", 60), ("long", 10_000)])
-def test_components_of_a_chain_a_hub_and_random_edges(spark, kind, task_edges):
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_components_of_a_chain_a_hub_and_random_edges(spark, kind):
     rng = random.Random(3)
     chain = rng.sample(range(2**62, 2**62 + 150), 150)
     edges = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(800, 860))]
@@ -79,7 +79,7 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, kind, task_edges):
     frame = local_frame(spark, edges * 2, f"one {kind}, other {kind}")
 
     expected = least_reachable((a, b) for a, b in edges if a != b)
-    assert rows_of(connected_components(frame, task_edges)) == in_order(expected.items())
+    assert rows_of(connected_components(frame)) == in_order(expected.items())
 
 
 @pytest.mark.parametrize("task_steps", [0, 30, 1000])
