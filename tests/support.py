@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -76,6 +77,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one, once the frame has run."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def least_reachable(edges: Iterable[tuple]) -> dict:
     """Each node's least connected node, by merging sets."""
     groups = {}

@@ -2,10 +2,8 @@
 
 import re
 from collections import Counter
-from contextlib import redirect_stdout
 from dataclasses import replace
 from functools import partial
-from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -19,7 +17,7 @@ from civiclake.plans.inputs import AS_OF
 from civiclake.sources.extract import read_table, stream_table
 from civiclake.streaming.deliveries import FEED_ORDER, LateDeliveries
 from civiclake.streaming.transitions import StatusTransitions
-from tests.support import assert_same, landing, rows_of, run_sql, settings
+from tests.support import assert_same, landing, plan_of, rows_of, run_sql, settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -31,12 +29,6 @@ TINY_CLUSTER = {
 }
 
 
-def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        frame.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
-
-
 def copies(spark, count: int, **columns: str) -> DataFrame:
     """Staging rows made from SQL expressions over `id`."""
     texts = (f"string({value}) AS {name}" for name, value in columns.items())
