@@ -21,9 +21,13 @@ _PLAIN = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in ran
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows in order, in slices that hold about `CHUNK_BYTES` of `text`."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        for first, end in pairwise(run_bounds(np.cumsum(sizes, dtype=np.int64) // CHUNK_BYTES)):
-            yield batch.slice(first, end - first)
+        yield from (batch[rows] for rows in slices_of(batch["text"], CHUNK_BYTES))
+
+
+def slices_of(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive slices of the texts with about `size` bytes each."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    return (slice(*bounds) for bounds in pairwise(run_bounds(ends // size).tolist()))
 
 
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
@@ -94,16 +98,20 @@ class Words:
     """The words of some texts: runs of anything but space, tab and the ASCII line ends.
 
     `starts` and `lengths` locate them in `data`, where text i begins at `origins[i]` and has the
-    words from `bounds[i]` up to `bounds[i + 1]`.
+    words from `bounds[i]` up to `bounds[i + 1]`. With `part_marks`, a mark from `!` to `/` other
+    than the apostrophe starts a word of its own after a letter from a to z.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, part_marks: bool = False):
         # The padding ends each text's last word and lets `lane` read past it.
         self.data, self.origins = bytes_of(padded(texts, "", " " * 8))
         space = (self.data == 32) | (self.data - np.uint8(9) < 5)
-        edges = np.flatnonzero(np.diff(space, prepend=True))
-        self.starts = edges[::2].copy()
-        self.lengths = edges[1::2] - self.starts
+        is_edge = np.diff(space, prepend=True)
+        if part_marks:
+            is_mark = (self.data - np.uint8(ord("!")) < 15) & (self.data != ord("'"))
+            is_edge[1:] |= is_mark[1:] & (self.data[:-1] - np.uint8(ord("a")) < 26)
+        self.starts = np.flatnonzero(is_edge & ~space)
+        self.lengths = np.flatnonzero(is_edge[1:] & ~space[:-1]) + 1 - self.starts
         self.bounds = np.searchsorted(self.starts, self.origins)
 
     def lane(self, which: np.ndarray | slice, number: np.ndarray | int) -> np.ndarray:

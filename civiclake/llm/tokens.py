@@ -1,30 +1,36 @@
 """Token ids from a vocabulary file of the `tokenizers` library."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from civiclake.llm.arrays import GOLDEN, Words, binaries, bounds_of, ranges
+from civiclake.llm.arrays import GOLDEN, Words, binaries, bounds_of, ranges, slices_of
 
-# The cache of a worker has 2**21 slots of 48 bytes: a word of up to 23 bytes with its length, and
+# The ids of some texts, end to end, and the bounds of each text.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+# The cache of a worker has 2**20 slots of 48 bytes: a word of up to 23 bytes with its length, and
 # up to 11 ids with their number. Longer words are encoded anew in each chunk.
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 _WORD_LANES = 3
 _WORD_IDS = 11
 
-# New words are encoded in strings of so many, with this word between them to tell their ids apart.
-_WORDS_PER_CALL = 64
-_DIVIDER = "~"
+# The arrays for so much text stay within a processor's cache.
+_SLICE_BYTES = 2**18
+_WORDS_PER_CALL = 128
 
-# A tokenizer that drops white space gives this text the ids of its words, one after the other.
-_PROBE = " New  York's\tcafé,\r\n12 3 \x0b(of\x0cthe) of the a b. \n"
+# The cache is used only for a tokenizer that gives this text the same ids with and without it.
+_PROBE = " New  York's\tCAFÉ, İs,\r\n12 3.5 \x0b(of\x0cthe) of-the!? a b.c... I'LL é. \n"
 
 
 @dataclass(frozen=True)
@@ -36,15 +42,14 @@ class Vocabulary:
     # The narrowest type that holds every id, in which ids are shuffled and stored.
     id_type: str
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """Inside a task: the ids of the texts, each followed by the end id, and their bounds."""
         # A worker keeps the broadcast value between tasks, and with it the cache of words.
         state = self.shared.value
         if "encoder" not in state:
             tokenizer = Tokenizer.from_str(state["definition"])
-            kind = _WordEncoder if _drops_white_space(tokenizer) else _TextEncoder
-            state["encoder"] = kind(tokenizer, self.id_type)
-        ids, bounds = state["encoder"].encode(texts)
+            state["encoder"] = _choose_encoder(tokenizer, self.id_type)
+        ids, bounds = state["encoder"](texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -63,44 +68,60 @@ def load_vocabulary(
     return Vocabulary(shared, end_id, id_type)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    whole, *words = tokenizer.encode_batch_fast([_PROBE, *_PROBE.split()], add_special_tokens=False)
-    return whole.ids == [id_ for word in words for id_ in word.ids]
+def _choose_encoder(tokenizer: Tokenizer, id_type: str) -> Callable[[pa.Array], Encoded]:
+    # Spark already gives each core a task.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
+    def whole(texts: pa.Array) -> Encoded:
+        return _encode_each(tokenizer, texts.to_pylist(), id_type)
 
-class _TextEncoder:
-    """Hands whole texts to the tokenizer."""
+    if getattr(tokenizer.model, "end_of_word_suffix", None):
+        by_word, probe = _WordEncoder(tokenizer, id_type), pa.array([_PROBE])
+        if np.array_equal(by_word(probe)[0], whole(probe)[0]):
+            return by_word
+    return whole
 
-    def __init__(self, tokenizer: Tokenizer, id_type: str):
-        # Spark already gives each core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer
-        self._id_type = id_type
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode_each(texts.to_pylist())
+def _encode_each(tokenizer: Tokenizer, texts: list[str], id_type: str) -> Encoded:
+    lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    bounds = bounds_of(np.fromiter(map(len, lists), np.int64))
+    return np.fromiter(chain.from_iterable(lists), id_type, bounds[-1]), bounds
+
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode_batch_fast
-        lists = [encode([text], add_special_tokens=False)[0].ids for text in texts]
-        bounds = bounds_of(np.fromiter(map(len, lists), np.int64))
-        return np.fromiter(chain.from_iterable(lists), self._id_type, bounds[-1]), bounds
+def _joined(parts: list[Encoded]) -> Encoded:
+    counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
+    return np.concatenate([ids for ids, _ in parts]), bounds_of(counts)
 
 
-class _WordEncoder(_TextEncoder):
-    """For tokenizers that drop white space: asks the tokenizer only for words not seen lately.
+class _WordEncoder:
+    """For tokenizers that lower-case a text and encode it word by word: a cache of their answers.
 
     A slot holds the word's own bytes, so a hash collision costs time and never gives wrong ids.
     """
 
     def __init__(self, tokenizer: Tokenizer, id_type: str):
-        super().__init__(tokenizer, id_type)
+        self._tokenizer, self._id_type = tokenizer, id_type
+        # Words of a-z have nothing to normalise or split, which is half of the tokenizer's time.
+        self._model_only = Tokenizer(tokenizer.model)
+        self._model_only.pre_tokenizer = CharDelimiterSplit(" ")
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
+        tokens, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in tokens.items() if token.endswith(suffix)]] = True
         self._words = np.zeros((2**_SLOT_BITS, _WORD_LANES), np.uint64)
         self._entries = np.zeros((2**_SLOT_BITS, _WORD_IDS + 1), id_type)
-        self._divider, _ = self._encode_each([_DIVIDER])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
+    def __call__(self, texts: pa.Array) -> Encoded:
+        return _joined([self._encode(texts[rows]) for rows in slices_of(texts, _SLICE_BYTES)])
+
+    def _encode(self, texts: pa.Array) -> Encoded:
+        words = Words(pc.ascii_lower(texts), part_marks=True)
+        lowered = words.data.tobytes()
+        if any(token[:1] in lowered and token in lowered for token in self._special):
+            # Special tokens are matched before the text is lower-cased or split.
+            return _encode_each(self._tokenizer, texts.to_pylist(), self._id_type)
+
         keys, slots = _keys_and_slots(words)
         differs = self._words.take(slots, axis=0) ^ keys
         missed = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2])
@@ -110,9 +131,7 @@ class _WordEncoder(_TextEncoder):
 
         lengths = words.lengths[missed]
         spelled = binaries(words.data[ranges(words.starts[missed], lengths)], bounds_of(lengths))
-        distinct = spelled.cast(pa.string()).dictionary_encode()
-        new_ids, new_bounds = self._encode_words(distinct.dictionary.to_pylist())
-        which = distinct.indices.to_numpy()
+        (new_ids, new_bounds), which = self._encode_new(spelled.cast(pa.string()))
         counts[missed] = np.diff(new_bounds)[which]
         firsts[missed] = entries.size + new_bounds[which]
         pool = np.concatenate([entries.ravel(), new_ids])
@@ -126,22 +145,31 @@ class _WordEncoder(_TextEncoder):
 
         return pool.take(ranges(firsts, counts)), bounds_of(counts)[words.bounds]
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_new(self, words: pa.Array) -> tuple[Encoded, np.ndarray]:
+        """The ids of the distinct words, and for each word its place among them."""
+        distinct = words.dictionary_encode()
+        is_plain, is_letters = (
+            np.asarray(test(distinct.dictionary)) for test in (pc.ascii_is_alpha, pc.utf8_is_alpha)
+        )
+        kinds = [np.flatnonzero(kind) for kind in (is_plain, is_letters & ~is_plain, ~is_letters)]
+        plain, letters, others = (distinct.dictionary.take(kind).to_pylist() for kind in kinds)
+        parts = [
+            self._encode_letters(self._model_only, plain),
+            self._encode_letters(self._tokenizer, letters),
+            _encode_each(self._tokenizer, others, self._id_type),
+        ]
+        return _joined(parts), np.argsort(np.concatenate(kinds))[distinct.indices.to_numpy()]
+
+    def _encode_letters(self, tokenizer: Tokenizer, words: list[str]) -> Encoded:
+        """Encode many words in one call, and part them at the tokens that end a word."""
         starts = range(0, len(words), _WORDS_PER_CALL)
-        calls = [[*words[start : start + _WORDS_PER_CALL], ""] for start in starts]
-        ids, bounds = self._encode_each([f" {_DIVIDER} ".join(call) for call in calls])
-        found = [np.empty(0, self._id_type)], [np.empty(0, np.int64)]
-        for call, part in zip(calls, np.split(ids, bounds[1:]), strict=False):
-            ends = np.flatnonzero(part == self._divider[0]) if len(self._divider) == 1 else ()
-            if len(ends) == len(call) - 1:
-                part, counts = np.delete(part, ends), np.diff(ends, prepend=-1) - 1
-            else:
-                # One of the words holds the divider's id itself.
-                part, part_bounds = self._encode_each(call[:-1])
-                counts = np.diff(part_bounds)
-            found[0].append(part)
-            found[1].append(counts)
-        return np.concatenate(found[0]), bounds_of(np.concatenate(found[1]))
+        calls = [" ".join(words[start : start + _WORDS_PER_CALL]) for start in starts]
+        ids, _ = _encode_each(tokenizer, calls, self._id_type)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            # Normalising has split one of the words.
+            return _encode_each(self._tokenizer, words, self._id_type)
+        return ids, np.append(0, ends)
 
 
 def _keys_and_slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
