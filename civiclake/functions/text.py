@@ -1,6 +1,7 @@
 """Text helpers."""
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,20 +9,36 @@ from pyspark.sql import functions as F
 # The characters, besides the space, after which title case starts a new word.
 WORD_DELIMITERS = '\t\n\f\r[](){}/|\\<>!?@"^#$&~_,.:;*%+-'
 
-_DELIMITER = "[" + "".join("\\" + character for character in WORD_DELIMITERS) + "]"
+_DELIMITERS = "".join("\\" + character for character in WORD_DELIMITERS)
+# A word with the delimiters that follow it; the first word may be empty.
+_WORD = f"[^ {_DELIMITERS}]*[ {_DELIMITERS}]*"
 # The range from space to "@" holds only digits and punctuation, which have no case.
-_DELIMITER_BEFORE_WORD = _DELIMITER + "[^ -@]"
+_DELIMITER_BEFORE_WORD = f"[{_DELIMITERS}][^ -@]"
 
 
 def title_case(text: Column) -> Column:
     """Lower-case the text and capitalise each word: `o'BRAY's walk-in` gives `O'bray's Walk-In`.
 
-    `initcap` starts words only at spaces. Values that need more get a temporary space after
-    each delimiter; most do not, and skip the two replacements.
+    `initcap` is the fastest way, but it is right only for ASCII and starts words only at spaces.
+    Most values need no more. The others are cut into words.
     """
-    spaced = F.regexp_replace(text, _DELIMITER, "$0 ")
-    general = F.regexp_replace(F.initcap(spaced), f"({_DELIMITER}) ", "$1")
-    return F.when(text.rlike(_DELIMITER_BEFORE_WORD), general).otherwise(F.initcap(text))
+
+    def capitalised(word: Column) -> Column:
+        capital = F.upper(word.substr(1, 1))
+        # A letter such as ß has no single capital, and stays.
+        return F.when(F.length(capital) == 1, F.overlay(word, capital, 1)).otherwise(word)
+
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    is_simple = _is_ascii(text) & ~text.rlike(_DELIMITER_BEFORE_WORD)
+    general = F.array_join(F.transform(words, capitalised), "")
+    return F.when(is_simple, F.initcap(text)).otherwise(general)
+
+
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z and nothing else."""
+    # `lower` is much faster, but would also change other letters.
+    translated = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(translated)
 
 
 def trim_whitespace(text: Column) -> Column:
@@ -42,3 +59,7 @@ def row_digest(columns: Iterable[str]) -> Column:
     The JSON form keeps field boundaries, nulls and empty strings apart.
     """
     return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.length(text) == F.octet_length(text)

@@ -1,6 +1,6 @@
 """Forecasting each borough's daily volume from its recent level and its weekly and yearly cycle.
 
-Requests are counted per day first, so every window here holds about two years of days at most.
+Requests are counted per day first, so the calendar bounds every window here.
 """
 
 from datetime import date, timedelta
@@ -26,7 +26,7 @@ SEASON_PRIOR = 300
 def forecast_daily_volume(fact: DataFrame, first_day: date, horizon: int = 28) -> DataFrame:
     """A `forecast` for `horizon` days from `first_day`, next to the `actual` count.
 
-    Only earlier days are used. Each day gets a factor for its weekday and its time of year, and
+    All earlier days are used. Each day gets a factor for its weekday and its time of year, and
     the level is the exponentially weighted mean of recent days with those factors taken out.
     """
     days = (
@@ -51,13 +51,12 @@ def _calendar(fact: DataFrame, first_day: date, horizon: int) -> DataFrame:
     """The count of every day, quiet ones included, for each borough with an earlier request."""
     dated = select_once(fact, "bairro", F.to_date("data_criacao").alias("day")).dropna(subset="day")
     counts = materialize(count_by(dated, "bairro", "day", name="actual"))
-    start = F.greatest("since", F.lit(first_day - timedelta(days=2 * YEAR_DAYS)))
     end = F.lit(first_day + timedelta(days=horizon - 1))
     return (
         counts.groupBy("bairro")
         .agg(F.min("day").alias("since"))
         .where(F.col("since") < first_day)
-        .withColumn("day", F.explode(F.sequence(start, end)))
+        .withColumn("day", F.explode(F.sequence("since", end)))
         .join(counts, ["bairro", "day"], "left")
         .fillna(0, "actual")
     )

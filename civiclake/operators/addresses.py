@@ -36,44 +36,58 @@ STREET_TYPES = {
 COMPASS_POINTS = {"N": "NORTH", "E": "EAST", "S": "SOUTH", "W": "WEST"}
 
 _WRITTEN = ("endereco_incidente", "intersecao_rua_1", "intersecao_rua_2")
+_CODE = "cep_incidente_padrao"
 _UNIT = r"(?:[ ,](?:FLAT|APT|APARTMENT|UNIT|SUITE|FLOOR)\.? |#) ?(?:[A-Z]|[A-Z]?[0-9][\w-]*) ?\z"
 _HOUSE_NUMBER = r"\A0*([0-9]+(?:-[0-9]+)?[A-Z]?) "
+_CORNER_SIGN = r" ?[&@] ?| (?:/|AND|AT) "
+_ORDINAL = r"\b0*([0-9]+)(?:ST|ND|RD|TH)\b"
 
 
 def with_place(requests: DataFrame) -> DataFrame:
-    """Add `place`, the normal form of the address or else of the corner, and its `place_kind`.
+    """Add `place`, the normal form of what a request names, and its `place_kind`.
 
-    Case, spacing, punctuation, abbreviations, flat numbers and the order of a corner's two
-    streets make no difference. Both columns are null for a request that names neither.
+    That is a numbered `address`, else a `corner` from the address field or the two corner fields,
+    else a bare `street`. Case, spacing, punctuation, abbreviations, ordinals, flat numbers and the
+    order of a corner's streets make no difference. Both columns are null if nothing is named.
     """
-    tidy = requests.withColumns({f"_{name}": _tidy(F.col(name)) for name in _WRITTEN})
+    tidy = select_once(requests, "*", *(_tidy(F.col(name)).alias(f"_{name}") for name in _WRITTEN))
     address, one, other = (F.col(f"_{name}") for name in _WRITTEN)
+    sides = F.split(address, _CORNER_SIGN)
+    is_corner, rest = F.size(sides) == 2, F.regexp_replace(address, _HOUSE_NUMBER, "")
+    # In "5 AVENUE" the number is the street's own.
+    is_house = (rest != address) & ~is_corner & ~rest.isin(*STREET_TYPES, *STREET_TYPES.values())
+    streets = F.when(is_corner, sides).otherwise(F.array(one, other))
     parts = select_once(
         tidy,
         *requests.columns,
-        F.nullif(F.regexp_extract(address, _HOUSE_NUMBER, 1), F.lit("")).alias("_number"),
-        _street(F.regexp_replace(address, _HOUSE_NUMBER, "")).alias("_street"),
-        F.sort_array(F.array(_street(one), _street(other))).alias("_corner"),
+        F.when(is_house, F.regexp_extract(address, _HOUSE_NUMBER, 1)).alias("_number"),
+        _street(F.when(is_house, rest).otherwise(address)).alias("_street"),
+        F.sort_array(F.transform(streets, _street)).alias("_corner"),
     )
-    has_address = F.col("_street").isNotNull()
-    house = F.concat_ws(" ", "_number", "_street")
-    corner = F.concat(F.col("_corner")[0], F.lit(" & "), F.col("_corner")[1])
+    forms = {
+        "address": F.concat("_number", F.lit(" "), "_street"),
+        "corner": F.concat(F.col("_corner")[0], F.lit(" & "), F.col("_corner")[1]),
+        "street": F.col("_street"),
+    }
+    kinds = (F.when(form.isNotNull(), kind) for kind, form in forms.items())
     return parts.select(
         *requests.columns,
-        F.when(has_address, "address").when(corner.isNotNull(), "corner").alias("place_kind"),
-        F.when(has_address, house).otherwise(corner).alias("place"),
+        F.coalesce(*kinds).alias("place_kind"),
+        F.coalesce(*forms.values()).alias("place"),
     )
 
 
 def requests_by_place(staging: DataFrame) -> DataFrame:
-    """Per place: its requests, those without a tax lot, its spellings and its usual lot.
+    """Per place and `locality`: its requests, those without a tax lot, its spellings and usual lot.
 
-    Requests that name no place form one row of their own, so the counts sum to the input.
+    Boroughs reuse street names, so the locality is part of a place. Requests that name no place
+    form one row of their own, so the counts sum to the input.
     """
-    written = materialize(with_place(count_by(staging, *_WRITTEN, "bbl", name="requests")))
-    place, lot = ["place_kind", "place"], F.col("bbl")
-    spelling = F.when(F.col("place_kind") == "address", F.array(_WRITTEN[0])).when(
-        F.col("place_kind") == "corner", F.array(*_WRITTEN[1:])
+    counted = count_by(staging, *_WRITTEN, _CODE, "bairro", "bbl", name="requests")
+    written = materialize(_with_locality(materialize(with_place(counted))))
+    place, lot = ["place_kind", "place", "locality"], F.col("bbl")
+    spelling = F.when(F.col("place_kind") == "corner", F.array(*_WRITTEN)).when(
+        F.col("place").isNotNull(), F.array(_WRITTEN[0])
     )
     spellings = written.groupBy(*place).agg(F.count_distinct(spelling).alias("spellings"))
     lots = (
@@ -89,6 +103,36 @@ def requests_by_place(staging: DataFrame) -> DataFrame:
     return lookup(lots, spellings, place)
 
 
+def _with_locality(written: DataFrame) -> DataFrame:
+    """Add the borough that most requests with the postal code name, or else the request's own.
+
+    A request with neither is taken to mean the busiest place of that name.
+    """
+
+    def usual(frame: DataFrame, key: str, name: str) -> DataFrame:
+        known = frame.dropna(subset=[key, "locality"])
+        return (
+            known.groupBy(key, "locality")
+            .agg(F.sum("requests").alias("requests"))
+            .groupBy(key)
+            .agg(
+                most_frequent(F.col("locality"), "requests").alias(name),
+                (2 * F.max("requests") > F.sum("requests")).alias("is_majority"),
+            )
+        )
+
+    named = written.withColumn("locality", F.nullif("bairro", F.lit(labels.NOT_PROVIDED)))
+    named = named.withColumn("locality", F.initcap(_tidy(F.col("locality"))))
+    # Five digits bound the codes at 99,999 rows.
+    coded = named.where((F.length(_CODE) == 5) & (F.col(_CODE) != "00000"))
+    of_code = F.broadcast(usual(coded, _CODE, "of_code").where("is_majority").drop("is_majority"))
+    located = lookup(named, of_code, [_CODE])
+    located = located.withColumn("locality", F.coalesce("of_code", "locality"))
+    filled = lookup(located, usual(located, "place", "of_place"), ["place"])
+    locality = F.when(F.col("place").isNotNull(), F.coalesce("locality", "of_place"))
+    return filled.select(*written.columns, locality.alias("locality"))
+
+
 def _tidy(text: Column) -> Column:
     """Upper case with single spaces, without flat number or punctuation; null if blank."""
     spaced = F.regexp_replace(F.upper(text), r"(?U)\s+", " ")
@@ -99,6 +143,7 @@ def _tidy(text: Column) -> Column:
 
 def _street(name: Column) -> Column:
     """Spell out a leading compass point and the last word; `ST` elsewhere is a saint."""
+    name = F.regexp_replace(name, _ORDINAL, "$1")
     first = F.regexp_extract(name, r"\A(\S+) \S+ ", 1)
     last = F.regexp_extract(name, r" (\S+)\z", 1)
     middle = name.substr(F.length(first) + 1, F.length(name) - F.length(first) - F.length(last))

@@ -14,18 +14,40 @@ from civiclake.storage import materialize
 
 # The wording that signals each kind of outcome, as regular expressions over lower-cased text.
 OUTCOME_CUES = {
-    "duplicate": r"duplicate|earlier (?:ticket|request|complaint)|already (?:reported|cover\w+)",
-    "no access": r"no access|(?:not|unable to) (?:gain (?:access|entry)|enter)|no(?:body| one) let",
+    "duplicate": r"duplicate|(?:earlier|existing|previous) (?:ticket|request|complaint|report)"
+    r"|already (?:been )?(?:reported|logged|known)",
+    "no access": r"no access|(?:not|unable to) (?:(?:gain|get) (?:access|entry|in)|enter)"
+    r"|(?:access|entry) (?:was )?(?:denied|refused)|no(?:body| one) (?:let|answered|was home)",
     "not located": r"(?:not|unable to) (?:find|locate) the (?:spot|address|location|site)",
     "nothing found": r"(?:saw|found) nothing|no (?:evidence|sign|trace)|not (?:find|observe)",
     "no violation": r"no (?:rule|violation|breach)s?|not (?:a violation|necessary)",
-    "referred": r"referred|forwarded|another (?:office|agency)|outside its (?:remit|jurisdiction)",
-    "penalty issued": r"penalty|summons|fined|issued a violation|violations? (?:was|were) issued",
-    "warned": r"agreed to stop|warned|warning",
-    "repair planned": r"works list|scheduled|temporary repair|(?:not|will be) (?:fixed|repaired)",
-    "fixed": r"fixed|repaired|corrected|removed|cleaned|put (?:the \w+|it) right",
+    "no penalty": r"unpunished|no (?:further )?action",
+    "referred": r"referred|forwarded|transferred|jurisdiction|another (?:office|agency|department)",
+    "penalty issued": r"penalty|summons(?:es)?|fined|citation|issued a violation"
+    r"|violations? (?:was|were) issued",
+    "warned": r"warned|warning|cautioned|spoke (?:to|with)",
+    "repair planned": r"scheduled|planned|work order|(?:temporary|lasting|permanent) repair"
+    r"|(?:will|to) be (?:fixed|repaired|corrected|removed|cleaned)",
+    "not fixed": r"(?:unresolved|persists|still broken)(?!.{0,80}(?:scheduled|planned))",
+    "fixed": r"fix(?:ed)?|repaired|corrected|removed?|cleaned|resolved|put (?:the \w+|it) right",
 }
 
+# What a denied cue says instead, in the words of another cue. A denied referral says nothing.
+DENIED_CUES = {
+    "fixed": "unresolved",
+    "repair planned": "unresolved",
+    "penalty issued": "unpunished",
+    "warned": "",
+    "referred": "",
+    "duplicate": "",
+}
+
+# A denial reaches over a few words, but not beyond the end of its clause.
+_DENIAL = (
+    r"\b(?:no|not|never|neither|nor|nothing|without|unable|failed)"
+    r"(?: (?!(?:and|but|so|because|until|since|as)\b)\w+){0,4}? "
+)
+
 _NO_CUE = "other"
 _NO_TEXT = "no text"
 
@@ -33,15 +55,23 @@ _NO_TEXT = "no text"
 def outcome_kind(text: Column, cues: Mapping[str, str] = OUTCOME_CUES) -> Column:
     """The outcome whose cue comes first in the text, `other` without a cue, `no text` if blank.
 
-    Descriptions open with the finding; stock advice and free notes follow it.
+    Descriptions open with the finding; stock advice and free notes follow it. Denied cues, as in
+    "could not be fixed", are first replaced by what `DENIED_CUES` says they mean.
     """
-    lowered = F.lower(text)
+    lowered = F.regexp_replace(F.lower(text), r"n['’]t\b|(?<=\bcan)not\b", " not")
+    for kind, meaning in DENIED_CUES.items():
+        if kind in cues:
+            lowered = F.regexp_replace(lowered, rf"{_DENIAL}(?:{cues[kind]})\b", meaning)
 
-    def hit(kind: str, cue: str) -> Column:
-        at = F.regexp_instr(lowered, F.lit(rf"\b(?:{cue})\b"))
+    def hit(plain: Column, kind: str, cue: str) -> Column:
+        at = F.regexp_instr(plain, F.lit(rf"\b(?:{cue})\b"))
         return F.when(at > 0, F.struct(at.alias("at"), F.lit(kind).alias("kind")))
 
-    first = F.array_min(F.array(*(hit(kind, cue) for kind, cue in cues.items())))
+    def hits(plain: Column) -> Column:
+        return F.array(*(hit(plain, kind, cue) for kind, cue in cues.items()))
+
+    # Passing the text as an array's one element has it rewritten once for all cues.
+    first = F.array_min(F.transform(F.array(lowered), hits)[0])
     is_blank = text.isNull() | F.trim(text).isin("", *PLACEHOLDERS)
     return F.when(is_blank, _NO_TEXT).otherwise(F.coalesce(first["kind"], F.lit(_NO_CUE)))
 

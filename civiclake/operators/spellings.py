@@ -19,35 +19,36 @@ def type_spelling_groups(type_counts: DataFrame) -> DataFrame:
     Types are linked if, ignoring case and padding, they are at most one inserted, deleted or
     replaced character apart, and a group is everything connected by links.
     """
-    types = materialize(type_counts)
-    components = connected_components(_links(types)).toDF(_TYPE, "group")
-    members = types.join(components, _TYPE, "left").withColumn("group", F.coalesce("group", _TYPE))
+    types = materialize(type_counts.withColumn("id", F.monotonically_increasing_id()))
+    components = connected_components(_links(types)).toDF("id", "group")
+    members = types.join(components, "id", "left").withColumn("group", F.coalesce("group", "id"))
     groups = members.groupBy("group").agg(
         most_frequent(F.col(_TYPE), TOTAL).alias("canonical_type"),
         F.count("*").alias("group_types"),
         F.sum(TOTAL).alias("group_requests"),
     )
-    return lookup(members, groups, ["group"]).drop("group")
+    return lookup(members, groups, ["group"]).drop("id", "group")
 
 
 def _links(types: DataFrame) -> DataFrame:
     """Edges that connect the same types as all one-edit pairs would.
 
     A pattern is a text with one gap, which stands for any character or none. Two texts are within
-    one edit exactly if they fit a common pattern, so each type is linked just to the least type
-    of each of its patterns. Patterns are shuffled as digests, whatever their length.
+    one edit exactly if they fit a common pattern, so each type is linked just to the least id
+    of each of its patterns. A pattern is shuffled as a digest and an id, so the shuffle grows in
+    proportion to the length of the texts.
     """
     text, gap, width = F.col("text"), F.col("gap"), F.col("width")
     around_gap = F.concat(F.left(text, gap), F.substr(text, gap + width + 1))
     patterns = (
-        types.select(_TYPE, F.lower(trim_whitespace(F.col(_TYPE))).alias("text"))
+        types.select("id", F.lower(trim_whitespace(F.col(_TYPE))).alias("text"))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-        .select(_TYPE, gap, F.sha2(around_gap, 256).alias("pattern"))
+        .select("id", gap, F.unhex(F.sha2(around_gap, 256)).alias("pattern"))
     )
     least = (
         patterns.groupBy(gap, "pattern")
-        .agg(F.min(_TYPE).alias("least"), F.count("*").alias("fitting"))
+        .agg(F.min("id").alias("least"), F.count("*").alias("fitting"))
         .where(F.col("fitting") > 1)
     )
-    return lookup(patterns, least, ["gap", "pattern"], "inner").select(_TYPE, "least")
+    return lookup(patterns, least, ["gap", "pattern"], "inner").select("id", "least")

@@ -16,6 +16,8 @@ from civiclake.algorithms.frames import local_frame, select_once
 from civiclake.algorithms.joins import lookup
 from civiclake.algorithms.percentiles import exact_percentiles
 from civiclake.functions.casts import to_bigint, to_timestamp
+from civiclake.functions.cleaning import PLACEHOLDERS, clean_agency, listed_status_group
+from civiclake.functions.text import trim_whitespace
 from civiclake.functions.times import HOUR, elapsed, month_of, whole
 from civiclake.operators.layers import stage
 from civiclake.schema import KEY, LANDING_COLUMNS
@@ -107,9 +109,15 @@ def moves(versions: DataFrame, column: str, histories: ordered.Sequences = HISTO
 
 
 def agency_handoffs(updates: DataFrame) -> DataFrame:
-    """Which agency passes requests to which, and how many hours it had been seen to hold them."""
+    """Which agency passes requests to which, and how many hours it had been seen to hold them.
+
+    Codes are compared without padding, and a version that names no agency hands nothing over.
+    """
+    code = trim_whitespace(F.col("agencia"))
+    blanks = ("", labels.NO_AGENCY, *(placeholder.upper() for placeholder in PLACEHOLDERS))
+    named = staged_versions(updates, "agencia").where(~code.isin(*blanks))
     return (
-        moves(staged_versions(updates, "agencia"), "agencia")
+        moves(named.withColumn("agencia", code), "agencia")
         .groupBy(F.col("old").alias("from_agency"), F.col("new").alias("to_agency"))
         .agg(
             F.count("*").alias("handoffs"),
@@ -120,10 +128,15 @@ def agency_handoffs(updates: DataFrame) -> DataFrame:
 
 
 def reopen_rates(updates: DataFrame) -> DataFrame:
-    """Per agency that first resolved a request, how many were seen in progress again later."""
-    status, version = F.col("status_analise"), F.struct(*VERSION, "agencia")
+    """Per agency that first resolved a request, how many were seen in progress again later.
+
+    Only a status that is listed as in progress reopens a request; an unknown or null one does not.
+    """
+    status, version = F.col("group"), F.struct(*VERSION, "agencia")
     requests = (
-        staged_versions(updates, "agencia", "status_analise")
+        keyed(updates)
+        .withColumn("agencia", clean_agency(F.col("agency")))
+        .withColumn("group", listed_status_group(F.col("status")))
         .groupBy(KEY)
         .agg(
             F.min(F.when(status == labels.RESOLVED, version)).alias("first_resolved"),

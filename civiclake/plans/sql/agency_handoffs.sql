@@ -1,5 +1,10 @@
-WITH stays AS (
-    SELECT * FROM {{request_versions}}
+WITH trimmed AS (
+    SELECT * REPLACE (regexp_replace(agencia, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS agencia)
+    FROM {{request_versions}}
+),
+stays AS (
+    SELECT * FROM trimmed
+    WHERE agencia NOT IN ('', 'NÃO INFORMADO', 'N/A', 'UNSPECIFIED', 'UNKNOWN')
     QUALIFY agencia IS DISTINCT FROM lag(agencia) OVER (PARTITION BY chave_unica ORDER BY version)
 )
 SELECT

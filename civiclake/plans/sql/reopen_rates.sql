@@ -1,8 +1,10 @@
 WITH requests AS (
     SELECT
         arg_min(agencia, version) FILTER (status_analise = 'Resolvido') AS agencia,
-        max(version) FILTER (status_analise = 'Em andamento')
-            > min(version) FILTER (status_analise = 'Resolvido') AS came_back
+        max(version) FILTER (source_row.status IN (
+            'Open', 'In Progress', 'Started', 'Assigned', 'Pending', 'Email Sent', 'Unassigned',
+            'Draft'
+        )) > min(version) FILTER (status_analise = 'Resolvido') AS came_back
     FROM {{request_versions}}
     GROUP BY chave_unica
 )

@@ -5,9 +5,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from civiclake.algorithms.frames import local_frame
 from civiclake.operators.addresses import requests_by_place
 from civiclake.operators.layers import raw_table, stage
-from civiclake.operators.outcomes import outcomes_by_agency
+from civiclake.operators.outcomes import outcome_kind, outcomes_by_agency
 from civiclake.operators.sketches import frequent_street_problems
 from civiclake.plans import analytics
 from tests.support import landing, rows_of, run_sql
@@ -75,7 +76,7 @@ def test_addresses_and_corners_resolve_to_one_place_however_written(spark):
     records += [{"incident_address": address} for address in others]
     records += [{"intersection_street_1": a, "intersection_street_2": b} for a, b in corners]
 
-    assert rows_of(requests_by_place(stage(landing(spark, *records)))) == [
+    assert rows_of(requests_by_place(stage(landing(spark, *records))).drop("locality")) == [
         (None, None, None, 4, 4, 0),
         ("address", "12 WEST ELM STREET", 7, 4, 1, 4),
         ("address", "14 WEST ELM STREET", None, 1, 1, 1),
@@ -85,6 +86,44 @@ def test_addresses_and_corners_resolve_to_one_place_however_written(spark):
     ]
 
 
+def test_places_are_told_apart_by_locality_and_united_across_ordinals_and_fields(spark):
+    homes = [("A", "11111")] * 3 + [("B", "11111"), (None, "11111"), (None, None), ("B", "22222")]
+    address = {"incident_address": "10 MAIN ST"}
+    records = [address | {"borough": borough, "incident_zip": code} for borough, code in homes]
+    written = ["1 W 5TH ST", "1 WEST 5 STREET", "OAK LN & ASH RD", "5th Ave", "5 AVENUE"]
+    records += [{"incident_address": address} for address in written]
+    corner = {"intersection_street_1": "Ash Road", "intersection_street_2": "Oak Lane"}
+    records += [corner, corner | {"incident_address": "OAK LANE"}]
+
+    places = requests_by_place(stage(landing(spark, *records)))
+    assert rows_of(places.select("place_kind", "place", "locality", "requests")) == [
+        ("address", "1 WEST 5 STREET", None, 2),
+        ("address", "10 MAIN STREET", "A", 6),
+        ("address", "10 MAIN STREET", "B", 1),
+        ("corner", "ASH ROAD & OAK LANE", None, 3),
+        ("street", "5 AVENUE", None, 2),
+    ]
+
+
+def test_a_denied_outcome_is_not_taken_for_the_outcome(spark):
+    expected = {
+        "The light has not been repaired.": "not fixed",
+        "The leak could not be fixed.": "not fixed",
+        "The vehicle was not removed.": "not fixed",
+        "Staff couldn't fix it.": "not fixed",
+        "We were unable to remove the graffiti.": "not fixed",
+        "No summons was issued.": "no penalty",
+        "This is not a duplicate; the drain was cleaned.": "fixed",
+        "The owner was not home but staff repaired the valve.": "fixed",
+        "It was not referred. The driver was cautioned.": "warned",
+        "The kerb will be repaired in spring.": "repair planned",
+        "Officers issued a summons.": "penalty issued",
+        "Entry was refused, so nothing was repaired.": "no access",
+    }
+    texts = local_frame(spark, zip(expected), "text string")
+    assert dict(rows_of(texts.withColumn("kind", outcome_kind(F.col("text"))))) == expected
+
+
 def test_a_tax_lot_is_rarely_split_over_several_places(spark, medium):
     places = analytics.address_matching(spark, medium)
     total, with_lot, lots = places.select(

@@ -15,7 +15,7 @@ from civiclake.functions.times import DAY, time_slot
 from civiclake.operators.layers import fact_rows, stage
 from civiclake.operators.outcomes import outcome_kind
 from civiclake.plans.inputs import AS_OF
-from tests.support import landing, rows_of
+from tests.support import landing, rows_of, settings
 
 
 def to_null(*texts):
@@ -106,6 +106,18 @@ def test_blocked_fragments_can_be_changed(spark):
     assert apply(spark, allow_all, ["HEAT/HOT WATER"]) == {"HEAT/HOT WATER": "Heat/Hot Water"}
 
 
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_title_case_capitalises_letters_of_any_plane_under_either_case_mapping(spark, icu):
+    expected = {
+        "\U00010428\U00010400 \U0001e922\U0001e900": "\U00010400\U00010428 \U0001e900\U0001e922",
+        "\u01c6A-\u01c5a": "\u01c4a-\u01c4a",
+        "ßA": "ßa",
+        "o'BRAY's 5TH 'x": "O'bray's 5th 'x",
+    }
+    with settings(spark, {"spark.sql.icu.caseMappings.enabled": icu}):
+        assert apply(spark, text.title_case, expected) == expected
+
+
 def test_title_case_matches_its_definition_and_is_idempotent(spark):
     rng = random.Random(0)
     alphabet = text.WORD_DELIMITERS + "   aaabBBéÉдД路🚧'09=`\xa0" * 2

@@ -7,7 +7,7 @@ import pytest
 from civiclake.models.forecast import forecast_daily_volume
 from civiclake.models.intake import predict_slow_cases, route_to_agency
 from civiclake.models.zones import service_zones
-from civiclake.operators.layers import raw_table
+from civiclake.operators.layers import raw_table, stage
 from civiclake.plans import inputs, predictions
 from civiclake.plans.inputs import AS_OF
 from civiclake.plans.predictions import FORECAST_FROM, HELD_OUT_FROM
@@ -124,6 +124,14 @@ def test_the_forecast_beats_repeating_last_week_and_ignores_the_future(spark, me
     assert_same(forecast_daily_volume(past, FORECAST_FROM).drop("actual"), forecast.drop("actual"))
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    old_mondays = pd.date_range("2019-01-07", periods=100, freq="7D").strftime("%Y-%m-%d")
+    facts = stage(landing(spark, *({"created_date": day} for day in (*old_mondays, "2024-12-01"))))
+    week = forecast_daily_volume(facts, FORECAST_FROM, horizon=7).collect()
+    by_weekday = {row.day.weekday(): row.forecast for row in week}
+    assert by_weekday[0] > 2 * by_weekday[1]
+
+
 @pytest.mark.parametrize("name", ["medium", "awkward"])
 def test_zones_are_compact_settled_and_hold_their_nearest_points(spark, request, name):
     extract = request.getfixturevalue(name)
