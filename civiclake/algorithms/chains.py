@@ -5,64 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.frames import with_column_once
 from civiclake.algorithms.joins import lookup
-from civiclake.storage import materialize
+from civiclake.storage import materialize, materialize_counted
 
-TASK_STEPS = 4096
 
-
-def follow_chains(steps: DataFrame, keys: Sequence[str], task_steps: int = TASK_STEPS) -> DataFrame:
+def follow_chains(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the steps that can be reached from position 0 of their group.
 
     `steps` has one row per group and `position`, whose `successor` is a greater position or null.
-    It is read several times, so materialize it first. A group of up to `task_steps` steps is
-    walked as one array; larger ones are spread over the cluster and take, at worst, one pass for
-    each doubling of the chain's length.
+    It is read several times, so materialize it first. No group is gathered in one task. A chain
+    that changes its stride takes one pass for each doubling of its remaining length.
     """
-    large = steps.groupBy(*keys).count().where(F.col("count") > task_steps).select(*keys)
-    if large.isEmpty():
-        return _walk(steps, keys)
-    large = materialize(large)
-    walked = _walk(lookup(steps, large, keys, "left_anti"), keys)
-    return walked.unionByName(_jump(lookup(steps, large, keys, "left_semi"), keys))
-
-
-def first_gap(frame: DataFrame, keys: Sequence[str], position: str, stride: Column) -> DataFrame:
-    """Per group: its `count` of rows, and `gap`, the first of 0, stride, 2 * stride... it lacks."""
-
-    def mark(at: Column, present: int) -> Column:
-        return F.struct(at.cast("bigint").alias("at"), F.lit(present).alias("present"))
-
-    # Each row vouches for its own position and nominates the first and the next one as the gap.
-    nominees = mark(F.lit(0), 0), mark(F.try_add(position, stride), 0)
-    marks = F.array(mark(F.col(position), 1), *nominees)
-    is_gap = (F.col("present") == 0) & (F.col("at") >= 0) & (F.col("at") % stride == 0)
-    return (
-        frame.select(*keys, F.inline(marks))
-        .groupBy(*keys, "at")
-        .agg(F.sum("present").alias("present"))
-        .groupBy(*keys)
-        .agg(F.sum("present").alias("count"), F.min(F.when(is_gap, F.col("at"))).alias("gap"))
-    )
-
-
-def _walk(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    others = [name for name in steps.columns if name not in (*keys, "position")]
-    groups = steps.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("position", *others))).alias("steps")
-    )
-
-    def extend(path: Column, step: Column) -> Column:
-        is_next = step["position"] == F.element_at(path, -1)
-        return F.when(is_next, F.concat(path, F.array(step["successor"]))).otherwise(path)
-
-    path = F.aggregate("steps", F.lit([0]).cast("array<bigint>"), extend)
-    visited = F.filter("steps", lambda step: F.array_contains("path", step["position"]))
-    return with_column_once(groups, "path", path).select(*keys, F.inline(visited))
-
-
-def _jump(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     place, position, stride = [*keys, "position"], F.col("position"), F.col("stride")
     jumps = steps.where(F.col("successor").isNotNull()).select(*place, "successor")
 
@@ -79,10 +32,30 @@ def _jump(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     # With n positions reached beyond it and jumps that span n steps, one pass finds n more.
     reached = stretch.where("is_end").select(*place)
     while True:
-        found = materialize(reached.join(jumps, place).select(*keys, "successor").toDF(*place))
-        if found.isEmpty():
+        landings = reached.join(jumps, place).select(*keys, "successor").toDF(*place)
+        found, count = materialize_counted(landings)
+        if not count:
             return steps.join(stretch.select(*place).union(reached), place, "left_semi")
         reached = reached.union(found)
         onward = jumps.toDF(*keys, "successor", "further")
         doubled = lookup(jumps, onward, [*keys, "successor"], "inner")
         jumps = materialize(doubled.select(*place, F.col("further").alias("successor")))
+
+
+def first_gap(frame: DataFrame, keys: Sequence[str], position: str, stride: Column) -> DataFrame:
+    """Per group: its `count` of rows, and `gap`, the first of 0, stride, 2 * stride... it lacks."""
+
+    def mark(at: Column, present: int) -> Column:
+        return F.struct(at.cast("bigint").alias("at"), F.lit(present).alias("present"))
+
+    # Each row vouches for its own position and nominates the first and the next one as the gap.
+    nominees = mark(F.lit(0), 0), mark(F.try_add(position, stride), 0)
+    marks = F.array(mark(F.col(position), 1), *nominees)
+    is_gap = (F.col("present") == 0) & (F.col("at") >= 0) & (F.col("at") % stride == 0)
+    return (
+        frame.select(*keys, F.inline(marks))
+        .groupBy(*keys, "at")
+        .agg(F.sum("present").alias("present"))
+        .groupBy(*keys)
+        .agg(F.sum("present").alias("count"), F.min(F.when(is_gap, F.col("at"))).alias("gap"))
+    )

@@ -7,8 +7,13 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key gets one salt per so many rows.
+from civiclake.storage import materialize_counted
+
+# The most that `stored_lookup` broadcasts.
+BROADCAST_BYTES = 32 * 2**20
+# A key is hot beyond so many rows, and gets a few salts for each time that many.
 HOT_ROWS = 10_000
+_SPLIT = 8
 # Keys are hashed into so many slots, which bounds the broadcast however many of them are hot.
 _SLOTS = 2**20
 
@@ -37,7 +42,7 @@ def salted_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], size:
     hot = (
         values.where(F.col(size) > HOT_ROWS)
         .groupBy(slot.alias("_slot"))
-        .agg(F.ceil(F.max(size) / HOT_ROWS).alias("_salts"))
+        .agg(F.ceil(_SPLIT * F.max(size) / HOT_ROWS).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -48,3 +53,16 @@ def salted_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], size:
     dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
     repeated = salted(values, F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, repeated, [*keys, "_salt"]).drop("_salt")
+
+
+def stored_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """`salted_lookup` for wide rows and flat `values`, which are stored and measured first.
+
+    If they turn out to be small they are broadcast, and the rows are not shuffled at all.
+    """
+    texts = [name for name, kind in values.dtypes if kind == "string"]
+    row_bytes = 16 * len(values.columns) + F.octet_length(F.concat_ws("", *texts))
+    values, total = materialize_counted(values, row_bytes)
+    if total <= BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(values), keys)
+    return salted_lookup(rows, values, keys, size)

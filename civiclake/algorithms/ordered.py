@@ -70,20 +70,16 @@ def greatest_before(column: str) -> Scan:
 class Sequences:
     """Rows grouped by `keys` and ordered by `order`, in which only equal rows tie.
 
-    Call `prepare` once and then `scan` as often as needed. While no sequence is longer than
-    `task_rows`, scans are plain windows that share one shuffle. Otherwise the rows are cut into
-    ranges of equal size, and each range is corrected by what precedes or follows it.
+    Call `prepare` once and then `scan` as often as needed. The rows are cut into ranges of equal
+    size, whatever the lengths of the sequences, and each range is corrected by what precedes or
+    follows it.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    task_rows: int = 50_000
 
     def prepare(self, frame: DataFrame) -> DataFrame:
-        """Drop repeated rows, and slice the rest if a sequence is too long."""
-        sizes = frame.groupBy(*self.keys).count()
-        if (sizes.agg(F.max("count")).first()[0] or 0) <= self.task_rows:
-            return (frame.repartition(*self.keys) if self.keys else frame).distinct()
+        """Drop repeated rows and slice the rest."""
         ranges = frame.distinct().repartitionByRange(*self.keys, *self.order)
         # Range bounds come from a sample, so they are fixed by storing the result.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
@@ -97,10 +93,6 @@ class Sequences:
 
     def scan(self, frame: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to prepared rows, or to a filtered or extended form of them."""
-        if _SLICE not in frame.columns:
-            rows = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return frame.withColumns({name: scan.within(rows) for name, scan in scans.items()})
-
         # There are two summaries per slice at most, which bounds the window and the broadcast.
         summaries = (
             frame.where(F.col(_SLICE).isNotNull())

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from civiclake.jobs.ingest import ingest_range, parse_day
+from civiclake.jobs.ingest import MONTHS_PER_COMMIT, ingest_range, parse_day
 from civiclake.jobs.warehouse import Warehouse
 from civiclake.operators.pages import PAGE_SIZE
 from civiclake.plans.catalog import QUERIES
@@ -40,12 +40,13 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--end", required=True, type=_day, help="first day that is not loaded")
     ingest.add_argument("--force", nargs="*", default=[], type=_month, help="months, as yyyy-mm")
     ingest.add_argument("--loose-page-size", type=int, default=PAGE_SIZE, help="of existing pages")
-    ingest.add_argument("--months-per-commit", type=int, default=12)
+    ingest.add_argument("--months-per-commit", type=int, default=MONTHS_PER_COMMIT)
 
     refresh = commands.add_parser("refresh", help="rebuild the warehouse from a landing zone")
     refresh.set_defaults(run=_refresh)
     refresh.add_argument("--landing", required=True, help="the landing zone's folder")
     refresh.add_argument("--warehouse", required=True, help="the folder for the tables")
+    refresh.add_argument("--database", help="the catalog's database for the published tables")
     refresh.add_argument("--as-of", **as_of)
 
     query = commands.add_parser("query", help="run a ready-made query on an extract")
@@ -90,7 +91,8 @@ def _ingest(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session()
     zone = LandingZone(spark, options.landing)
-    Warehouse(spark, options.warehouse).refresh(zone, options.as_of).summary().show(truncate=False)
+    warehouse = Warehouse(spark, options.warehouse, options.database)
+    warehouse.refresh(zone, options.as_of).summary().show(truncate=False)
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -39,8 +39,12 @@ def has_data_records(page: Column) -> Column:
 
 def header_fields(page: Column) -> Column:
     """The fields of the page's first record, however many; null if it has no record."""
-    header = F.concat(F.regexp_substr(page, F.lit(_RECORD)), F.lit(","))
-    return F.transform(F.regexp_extract_all(header, F.lit(f"({_FIELD}),"), 1), _unquote)
+    return F.transform(raw_fields(F.regexp_substr(page, F.lit(_RECORD))), unquote)
+
+
+def raw_fields(record: Column) -> Column:
+    """The record's fields, however many, with their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
 def needs_escaping(record: Column) -> Column:
@@ -67,6 +71,7 @@ def is_overlong(record: Column) -> Column:
     return record.rlike(_OVERLONG)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that one of `raw_fields` stands for."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -11,20 +11,61 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.joins import lookup
 from civiclake.functions.casts import to_timestamp
 from civiclake.functions.times import month_of
-from civiclake.operators import consistency, versions
-from civiclake.operators.pages import accepted, rejected
+from civiclake.operators import consistency, drift, versions
+from civiclake.operators.pages import side
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.session import in_parallel
+from civiclake.sources.folders import restore_files
 from civiclake.sources.landing import LandingZone
+from civiclake.sources.published import PublishedTable
 from civiclake.sources.table import Partitioning, Table, by_month
-from civiclake.storage import materialize
+from civiclake.storage import materialize, temporary_copy
 
 
-def read_landing(zone: LandingZone, quarantine: Table) -> DataFrame:
-    """The zone's records with their file name. Overlong ones replace the `quarantine` table."""
-    records = zone.read()
-    quarantine.replace(quarantine.clustered(rejected(records)))
-    return accepted(records).selectExpr("file_name", *LANDING_COLUMNS)
+class LandedRecords:
+    """A zone's parsed records, stored at `path` with the overlong ones set aside.
+
+    Both sides are partitions of one table, so each page is parsed once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = Table(spark, path, Partitioning(side(), clustered=False))
+
+    def replace(self, records: DataFrame) -> "LandedRecords":
+        """Store rows that have `file_name` and `rejected_record`, in any layer's columns."""
+        self._table.replace(records)
+        return self
+
+    def accepted(self) -> DataFrame:
+        return self._table.read(["accepted"]).drop("rejected_record")
+
+    def quarantined(self) -> DataFrame:
+        """The `file_name` and `rejected_record` of every overlong record."""
+        return self._table.read(["rejected"]).select("file_name", "rejected_record")
+
+
+def read_landing(zone: LandingZone, target: str) -> LandedRecords:
+    """Store the zone's records, as texts with their file name, at `target`."""
+    records = zone.read().selectExpr("file_name", *LANDING_COLUMNS, "rejected_record")
+    return LandedRecords(zone.spark, target).replace(records)
+
+
+def repair_landing(files: DataFrame, target: str) -> LandingZone:
+    """Store the pages whose header has drifted, repaired and under their names, in `target/pages`.
+
+    Values that no column took go to the table `target/unplaced`, and records that overrun their own
+    header to `target/quarantine`. The original files are only read.
+    """
+    spark = files.sparkSession
+    side_tables = {
+        "unplaced": F.inline("unplaced"),
+        "quarantine": F.explode("rejected").alias("rejected_record"),
+    }
+    with temporary_copy(drift.repair_drifted_pages(files)) as repaired:
+        restore_files(repaired, f"{target}/pages")
+        for name, rows in side_tables.items():
+            Table(spark, f"{target}/{name}").replace(repaired.select("file_name", rows))
+    return LandingZone(spark, f"{target}/pages")
 
 
 def compact_landing(records: DataFrame, target: str) -> DataFrame:
@@ -36,28 +77,28 @@ def compact_landing(records: DataFrame, target: str) -> DataFrame:
     created = to_timestamp(F.col("created_date"))
     table = Table(spark, target, by_month(created))
     month = month_of(created).alias("month_start")
-    before = (
-        records.groupBy(month, "file_name")
-        .count()
-        .groupBy("month_start")
-        .agg(F.count("*").alias("source_files"), F.sum("count").alias("records"))
-    )
-    distinct = records.selectExpr(*LANDING_COLUMNS).distinct()
-    before, _ = in_parallel(
-        spark, lambda: materialize(before), lambda: table.replace(table.clustered(distinct))
-    )
+    with temporary_copy(records) as parsed:
+        counts = (
+            parsed.groupBy(month, "file_name")
+            .count()
+            .groupBy("month_start")
+            .agg(F.count("*").alias("source_files"), F.sum("count").alias("records"))
+        )
+        distinct = parsed.selectExpr(*LANDING_COLUMNS).distinct()
+        before, _ = in_parallel(spark, lambda: materialize(counts), lambda: table.replace(distinct))
     after = table.read().groupBy(month).agg(F.count("*").alias("stored_records"))
     return lookup(before, after, ["month_start"])
 
 
-def dedupe_requests(landing: DataFrame, target: str) -> Table:
+def dedupe_requests(landing: DataFrame, target: str) -> PublishedTable:
     """Store each key's current record in `target/requests`, keyless ones in `target/quarantine`."""
     spark = landing.sparkSession
-    requests, quarantine = Table(spark, f"{target}/requests"), Table(spark, f"{target}/quarantine")
+    requests = PublishedTable(spark, f"{target}/requests")
+    quarantine = PublishedTable(spark, f"{target}/quarantine")
     in_parallel(
         spark,
         lambda: requests.replace(versions.current_records(landing)),
-        lambda: quarantine.replace(quarantine.clustered(versions.keyless(landing))),
+        lambda: quarantine.replace(versions.keyless(landing).hint("rebalance")),
     )
     return requests
 
@@ -65,7 +106,8 @@ def dedupe_requests(landing: DataFrame, target: str) -> Table:
 def repair_boroughs(staging: DataFrame, target: str) -> DataFrame:
     """Store staging with missing boroughs filled from their postal code; return the evidence."""
     evidence = materialize(consistency.zip_boroughs(staging))
-    Table(staging.sparkSession, target).replace(consistency.fill_boroughs(staging, evidence))
+    repaired = consistency.fill_boroughs(staging, evidence)
+    PublishedTable(staging.sparkSession, target).replace(repaired)
     return evidence
 
 
@@ -77,7 +119,7 @@ class QualityGate:
 
     def __init__(self, spark: SparkSession, path: str):
         verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
-        self._rows = Table(spark, f"{path}/rows", Partitioning(verdict))
+        self._rows = Table(spark, f"{path}/rows", Partitioning(verdict, clustered=False))
         self._failures = Table(spark, f"{path}/failures")
 
     def run(self, staging: DataFrame, as_of: datetime) -> "QualityGate":

@@ -22,7 +22,7 @@ from civiclake.operators.reports import TOTAL
 from civiclake.operators.versions import VERSION, keyed, keyless, latest_versions
 from civiclake.schema import KEY, LANDING_COLUMNS
 from civiclake.session import in_parallel
-from civiclake.sources.table import Table, by_key_range, by_month
+from civiclake.sources.table import KeyRanges, Table, by_month
 
 # The landing columns that the agency report and the fact rows are made from.
 _REPORT_INPUTS = ("unique_key", "created_date", "closed_date", "agency", "status")
@@ -39,14 +39,14 @@ class RequestStore:
     """One current landing record per key, stored under `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/requests", by_key_range(KEY))
+        self.table = Table(spark, f"{path}/requests", KeyRanges(KEY))
         self.quarantine = Table(spark, f"{path}/quarantine")
 
     def seed(self, landing: DataFrame) -> "RequestStore":
         """Start from the landed records, unless an earlier run already has."""
         if not self.table.exists:
             records = starting_records(landing).withColumn("action", F.lit("kept"))
-            self.table.replace(self.table.clustered(records))
+            self.table.replace(records)
         return self
 
     def merge(self, updates: DataFrame) -> "RequestStore":
@@ -84,7 +84,7 @@ class MonthlyFacts:
         """Replace the table with the landed records and the updates so far."""
         records = starting_records(landing, _FACT_INPUTS)
         records = records.unionByName(updates, allowMissingColumns=True)
-        facts = self.table.clustered(latest_versions(fact_versions(records, self.as_of)))
+        facts = latest_versions(fact_versions(records, self.as_of))
         self.table.replace(facts, applied_through=_latest_fetch(updates), rewritten=[])
         return self
 
@@ -131,7 +131,7 @@ class AgencyReport:
     _FIGURES = (TOTAL, "resolved", "casos_lentos", "total_days")
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime):
-        self._contributions = Table(spark, f"{path}/contributions", by_key_range(KEY))
+        self._contributions = Table(spark, f"{path}/contributions", KeyRanges(KEY))
         self._report = Table(spark, f"{path}/report")
         self.as_of = as_of
 
@@ -139,7 +139,7 @@ class AgencyReport:
         """Count the landed records as batch 0, unless an earlier run already has."""
         if not self._contributions.exists:
             rows = self._contributions_of(starting_records(landing, _REPORT_INPUTS))
-            self._contributions.replace(self._contributions.clustered(rows), batch=0)
+            self._contributions.replace(rows, batch=0)
         if not self._report.exists:
             self._publish(0, self._contributions.read())
         return self

@@ -3,8 +3,9 @@
 import logging
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import astuple, dataclass
-from datetime import date
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -12,16 +13,20 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.frames import local_frame, with_column_once
 from civiclake.functions.casts import DAY_MONTH_YEAR, to_timestamp
 from civiclake.functions.numbers import div
-from civiclake.functions.times import month_of
-from civiclake.operators.pages import PAGE_SIZE
-from civiclake.operators.planning import month_windows, stored_months
+from civiclake.operators.pages import PAGE_SIZE, accepted, rejected
+from civiclake.operators.planning import created_between, requested_days, stored_months
 from civiclake.schema import LANDING_COLUMNS, require_columns
+from civiclake.session import in_order
 from civiclake.sources.landing import LandedMonth, LandingZone
 from civiclake.sources.portal import Portal, read_portal
-from civiclake.storage import make_folder, materialize
+from civiclake.storage import make_folder, materialize, materialize_counted, unique_name
 
 log = logging.getLogger(__name__)
 
+MONTHS_PER_COMMIT = 12
+# So many steps are loaded from a table at once. A portal is asked for one at a time.
+_STEPS_AT_ONCE = 4
+
 _PLAN_SCHEMA = (
     "window_start date, window_end date, action string, pages_before bigint, records_before bigint"
 )
@@ -33,8 +38,7 @@ class IncompleteLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class _MonthPlan:
-    start: date
-    end: date
+    period: LandedMonth
     action: str
     pages_before: int
     records_before: int | None
@@ -70,9 +74,9 @@ def ingest_runs(
     force: Collection[date] = (),
     page_size: int = PAGE_SIZE,
     loose_page_size: int = PAGE_SIZE,
-    months_per_commit: int | None = None,
+    months_per_commit: int = MONTHS_PER_COMMIT,
 ) -> DataFrame:
-    """Land every period that `runs` asks for, fetching overlaps once, and say what was done.
+    """Land every day that `runs` asks for, fetching overlaps once, and say what was done.
 
     A month is `kept` if the ledger already covers its window, or if its loose pages run from
     offset 0 in steps of `loose_page_size` without a gap. If it is stored only in part, or named in
@@ -80,28 +84,33 @@ def ingest_runs(
     is `loaded`. Requests without a readable creation time belong to no month.
 
     Months enter the ledger after their pages have been read back and checked, `months_per_commit`
-    at a time (by default all together), and a failure leaves the rest pending. The result has one
-    row per month now in the ledger: its bounds, the `action`, and the loose `pages_before` and
-    recorded `records_before` that it had.
+    at a time and in order, so a failure leaves only the later ones pending. Overlong records from
+    a portal go to the zone's quarantine. The result has one row per month now in the ledger: its
+    bounds, the `action`, and the loose `pages_before` and recorded `records_before` that it had.
     """
     make_folder(zone.spark, zone.path)
     plans = _plan(zone, runs, {day.replace(day=1) for day in force}, loose_page_size)
-    recorded = zone.months
-    zone.record(
-        LandedMonth(plan.start, plan.end)
-        for plan in plans
-        if plan.action == "kept" and plan.start.replace(day=1) not in recorded
-    )
-    pending = [plan for plan in plans if plan.action != "kept"]
+    zone.record(plan.period for plan in plans if plan.action == "kept")
+    pending = [plan.period for plan in plans if plan.action != "kept"]
     log.info("%d of %d months are pending", len(pending), len(plans))
-    step = months_per_commit or len(pending) or 1
-    for first in range(0, len(pending), step):
-        _load(source, zone, pending[first : first + step], page_size)
-    return local_frame(zone.spark, map(astuple, plans), _PLAN_SCHEMA)
+    steps = [
+        partial(_load, source, zone, pending[first : first + months_per_commit], page_size)
+        for first in range(0, len(pending), months_per_commit)
+    ]
+    for landed in in_order(zone.spark, steps, 1 if isinstance(source, Portal) else _STEPS_AT_ONCE):
+        zone.record(landed)
+        records = sum(month.records for month in landed)
+        log.info("landed %d records from %s to %s", records, landed[0].start, landed[-1].end)
+    report = [
+        (plan.period.start, plan.period.end, plan.action, plan.pages_before, plan.records_before)
+        for plan in plans
+    ]
+    return local_frame(zone.spark, report, _PLAN_SCHEMA)
 
 
 def write_landing(requests: DataFrame, zone: LandingZone, page_size: int = PAGE_SIZE) -> None:
     """Store requests as the pages of their creation months, replacing only those months."""
+    make_folder(zone.spark, zone.path)
     load, sizes = _write_checked(_dated(requests).where(F.col("day").isNotNull()), zone, page_size)
     zone.record(LandedMonth(month, _next_month(month), load, size) for month, size in sizes.items())
 
@@ -110,59 +119,57 @@ def _plan(
     zone: LandingZone, runs: DataFrame, forced: set[date], loose_page_size: int
 ) -> list[_MonthPlan]:
     """One plan per calendar month, which bounds what is collected here."""
-    windows = (
-        month_windows(runs)
-        .groupBy(month_of("window_start"))
-        .agg(F.to_date(F.min("window_start")), F.to_date(F.max("window_end")))
-    )
     recorded = zone.months
-    wanted = {month: (entry.start, entry.end) for month, entry in recorded.items()}
-    wanted |= {month: (start, end) for month, start, end in windows.collect()}
-    files = zone.loose_files()
-    loose = {}
+    requested = requested_days(runs).collect()
+    wanted = recorded | {month: _period(month, days) for month, days in requested}
+    files, loose = zone.loose_files(), {}
     if not files.isEmpty():
         loose = {row.month: row for row in stored_months(files, loose_page_size).collect()}
     return [
-        _plan_month(*wanted[month], recorded.get(month), loose.get(month), month in forced)
+        _plan_month(wanted[month], recorded.get(month), loose.get(month), month in forced)
         for month in sorted(wanted)
     ]
 
 
+def _period(month: date, days: list[int]) -> LandedMonth:
+    skipped = tuple(day for day in range(min(days), max(days)) if day not in days)
+    return LandedMonth(month.replace(day=min(days)), month + timedelta(max(days)), skipped=skipped)
+
+
 def _plan_month(
-    start: date, end: date, entry: LandedMonth | None, loose: Row | None, forced: bool
+    wanted: LandedMonth, entry: LandedMonth | None, loose: Row | None, forced: bool
 ) -> _MonthPlan:
     pages = loose.stored_pages if loose else 0
+    if entry and wanted.days <= entry.days and not forced:
+        return _MonthPlan(entry, "kept", pages, entry.records)
     if entry:
-        bounds = min(start, entry.start), max(end, entry.end)
-        keep = bounds == (entry.start, entry.end) and not forced
-        return _MonthPlan(*bounds, "kept" if keep else "replaced", pages, entry.records)
+        bounds = min(wanted.start, entry.start), max(wanted.end, entry.end)
+        skipped = {*wanted.skipped, *entry.skipped} - {day.day for day in wanted.days | entry.days}
+        widened = LandedMonth(*bounds, skipped=tuple(sorted(skipped)))
+        return _MonthPlan(widened, "replaced", pages, entry.records)
     if loose:
         # The names of loose pages do not tell their bounds, so they stand for the whole month.
         action = "kept" if loose.finished and not forced else "replaced"
-        return _MonthPlan(loose.month, _next_month(loose.month), action, pages, None)
-    return _MonthPlan(start, end, "loaded", 0, 0)
+        return _MonthPlan(LandedMonth(loose.month, _next_month(loose.month)), action, pages, None)
+    return _MonthPlan(wanted, "loaded", 0, 0)
 
 
 def _load(
-    source: DataFrame | Portal, zone: LandingZone, plans: Sequence[_MonthPlan], page_size: int
-) -> None:
-    windows = local_frame(
-        zone.spark,
-        [(plan.start.year, plan.start.month, plan.start, plan.end) for plan in plans],
-        "year int, month int, window_start date, window_end date",
-    )
-    offered = read_portal(source, windows) if isinstance(source, Portal) else source
-    records = (
-        _dated(offered)
-        .join(F.broadcast(windows), ["year", "month"])
-        .where((F.col("day") >= F.col("window_start")) & (F.col("day") < F.col("window_end")))
-    )
+    source: DataFrame | Portal, zone: LandingZone, periods: Sequence[LandedMonth], page_size: int
+) -> list[LandedMonth]:
+    """Write the periods' pages as one load, and return the ledger entries that would count it."""
+    wanted = [(day,) for period in periods for day in period.days]
+    days = local_frame(zone.spark, wanted, "day date")
+    if isinstance(source, Portal):
+        parsed = read_portal(source, days)
+        offered = accepted(parsed)
+    else:
+        parsed, offered = None, created_between(source, periods[0].start, periods[-1].end)
+    records = _dated(offered).join(F.broadcast(days), "day", "left_semi")
     load, sizes = _write_checked(records, zone, page_size)
-    zone.record(
-        LandedMonth(plan.start, plan.end, load, sizes.get(plan.start.replace(day=1), 0))
-        for plan in plans
-    )
-    log.info("landed %d records from %s to %s", sum(sizes.values()), plans[0].start, plans[-1].end)
+    if parsed is not None:
+        zone.quarantine(load, rejected(parsed))
+    return [replace(period, load=load, records=sizes.get(period.month, 0)) for period in periods]
 
 
 def _dated(requests: DataFrame) -> DataFrame:
@@ -174,41 +181,35 @@ def _dated(requests: DataFrame) -> DataFrame:
 def _write_checked(
     records: DataFrame, zone: LandingZone, page_size: int
 ) -> tuple[str, dict[date, int]]:
-    """Write a load and compare what reads back with the source; return it and its month sizes."""
-    counted = records.groupBy("year", "month").count().collect()
-    sizes = {date(year, month, 1): size for year, month, size in counted}
-    if max(sizes.values(), default=0) <= page_size:
-        load = zone.write_load(records.withColumn("page_offset", F.lit(0)))
-    else:
-        load = zone.write_load(_cut_into_pages(records, page_size))
-    read_back = zone.load_index(load).groupBy("year", "month").sum("records").collect()
-    if {date(year, month, 1): size for year, month, size in read_back} != sizes:
-        raise IncompleteLoadError(f"load {load} does not hold the source's records")
-    return load, sizes
-
-
-def _cut_into_pages(records: DataFrame, page_size: int) -> DataFrame:
-    """Fill each month's pages one after another, without bringing the month to one task.
+    """Write a load and compare what reads back with the source; return it and its month sizes.
 
-    Every input split numbers its own records, and a running total over the splits' counts says
-    where in the month each split's share begins. The numbering is stored, so a task that is run
-    again puts the same records on the same pages.
+    Each month's pages are filled one after another, without bringing the month to one task. In
+    the one pass over the source every split numbers its own records, and a running total over the
+    splits' counts says where in the month each split's share begins. The numbering is stored, so
+    a task that is run again puts the same records on the same pages.
     """
-    numbered = materialize(
+    numbered, total = materialize_counted(
         records.selectExpr("year", "month", *LANDING_COLUMNS)
         .sortWithinPartitions("year", "month")
         .withColumns({"split": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
     )
-    share = ["year", "month", "split"]
-    month_so_far = Window.partitionBy("year", "month").orderBy("split")
-    before = F.sum("size").over(month_so_far) - F.col("size")
-    shifts = materialize(
+    if not total:
+        return unique_name(), {}
+    share, month = ["year", "month", "split"], Window.partitionBy("year", "month")
+    shares = materialize(
         numbered.groupBy(*share)
-        .agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
-        .select(*share, (before - F.col("first_row")).alias("shift"))
+        .agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+        .withColumn("end", F.sum("size").over(month.orderBy("split")))
     )
-    page_offset = div(F.col("row") + F.col("shift"), page_size) * page_size
-    return numbered.join(shifts, share).withColumn("page_offset", page_offset)
+    place = F.col("row") - F.col("last_row") + F.col("end") - 1
+    page_offset = div(place, page_size) * page_size
+    load = zone.write_load(numbered.join(shares, share).withColumn("page_offset", page_offset))
+
+    read_back = zone.load_index(load).groupBy("year", "month").sum("records").collect()
+    counted = shares.groupBy("year", "month").sum("size").collect()
+    if sorted(read_back) != sorted(counted):
+        raise IncompleteLoadError(f"load {load} does not hold the source's records")
+    return load, {date(year, number, 1): size for year, number, size in counted}
 
 
 def _next_month(month: date) -> date:

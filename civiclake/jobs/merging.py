@@ -10,7 +10,7 @@ from civiclake.operators.layers import CHANNEL, fact_rows, stage
 from civiclake.operators.versions import VERSION, current_records, latest_versions
 from civiclake.schema import KEY, LANDING_COLUMNS
 from civiclake.sources.table import Table
-from civiclake.storage import materialize
+from civiclake.storage import materialize, materialize_counted
 
 
 def starting_records(landing: DataFrame, needed: Sequence[str] = LANDING_COLUMNS) -> DataFrame:
@@ -47,7 +47,7 @@ def append_new_deliveries(log: Table, deliveries: DataFrame) -> None:
     new = deliveries.distinct()
     if log.exists:
         logged = log.read(log.partitions_of(deliveries)).select("update_id")
-        new = materialize(new.join(logged, "update_id", "left_anti"))
-        if new.isEmpty():
+        new, count = materialize_counted(new.join(logged, "update_id", "left_anti"))
+        if not count:
             return
-    log.append(log.clustered(new))
+    log.append(new)

@@ -8,14 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from civiclake.jobs.curation import LandedRecords
 from civiclake.jobs.ingest import ingest_range
 from civiclake.operators import layers, reports
-from civiclake.operators.pages import accepted, rejected
 from civiclake.schema import KEY
 from civiclake.session import in_parallel
 from civiclake.sources.landing import LandingZone
 from civiclake.sources.portal import Portal
-from civiclake.sources.table import Table
+from civiclake.sources.published import PublishedTable, create_database
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +41,28 @@ class CheckError(RuntimeError):
 
 
 class Warehouse:
-    """The tables stored under `path`, one folder each."""
+    """The tables stored under `path`, one folder each.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Staging, the trusted tables and the checks are published in the session catalog: with a
+    `database` as `<database>.<table>`, and otherwise under the `name` that `table` gives them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._database = database
+        if database:
+            create_database(spark, database, self.path)
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+    def table(self, name: str) -> PublishedTable:
+        catalog_name = self._database and f"{self._database}.{name}"
+        return PublishedTable(self.spark, f"{self.path}/{name}", catalog_name)
 
     def read(self, name: str) -> DataFrame:
+        if name == "raw_table":
+            return self._raw_layer().accepted().drop("file_name")
+        if name == "rejected_records":
+            return self._raw_layer().quarantined()
         return self.table(name).read()
 
     def create_views(self) -> None:
@@ -66,11 +78,7 @@ class Warehouse:
         share, and the checks `landing_profile`, `missing_type_audit` and `distinct_types`.
         """
         as_of = as_of or datetime.now(UTC)
-        records = zone.read()
-        self._store(
-            raw_table=lambda: layers.raw_table(accepted(records)),
-            rejected_records=lambda: rejected(records).hint("rebalance"),
-        )
+        self._raw_layer().replace(layers.raw_table(zone.read(), "file_name", "rejected_record"))
         raw = self.read("raw_table")
         self.table("landing_profile").replace(reports.landing_profile(raw))
         self.check_load(zone)
@@ -140,6 +148,9 @@ class Warehouse:
 
         return reduce(DataFrame.union, map(measure, CONTROL_TOTALS))
 
+    def _raw_layer(self) -> LandedRecords:
+        return LandedRecords(self.spark, f"{self.path}/raw_table")
+
     def _store(self, **builders: Callable[[], DataFrame]) -> None:
         def store(name: str) -> None:
             self.table(name).replace(builders[name]())
@@ -154,17 +165,18 @@ def source_to_dashboard(
     start: str,
     end: str,
     as_of: datetime | None = None,
+    **options,
 ) -> Warehouse:
     """Land a period under `target` and, once every month is stored, rebuild the warehouse from it.
 
-    A restart skips the months that have landed.
+    A restart skips the months that have landed. The `options` are those of `ingest_runs`.
     """
     zone = LandingZone(spark, f"{target}/landing")
-    ingest_range(source, zone, start, end)
+    ingest_range(source, zone, start, end, **options)
     return Warehouse(spark, f"{target}/warehouse").refresh(zone, as_of)
 
 
-def backfill_channel(fact: Table, staging: DataFrame) -> Table:
+def backfill_channel(fact: PublishedTable, staging: DataFrame) -> PublishedTable:
     """Add the intake channel to a stored fact table and fill it by key from staging.
 
     Both steps are atomic and can be repeated, so a stop between them loses nothing.

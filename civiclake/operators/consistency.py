@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake import labels
 from civiclake.algorithms.frames import local_frame, select_once
-from civiclake.algorithms.joins import lookup, salted_lookup
+from civiclake.algorithms.joins import lookup, stored_lookup
 from civiclake.functions.aggregates import most_frequent, sum_if
 from civiclake.functions.durations import EARLIEST_CLOSURE
 from civiclake.functions.text import row_digest
@@ -15,7 +15,6 @@ from civiclake.functions.times import instant
 from civiclake.operators.layers import stage
 from civiclake.operators.reports import AGENCY, count_by
 from civiclake.schema import KEY, LANDING_COLUMNS
-from civiclake.storage import materialize
 
 QUALITY_TESTS = (
     "key_missing",
@@ -31,9 +30,8 @@ QUALITY_TESTS = (
 
 def with_copies(staging: DataFrame) -> DataFrame:
     """Add `copies`, the number of rows with the row's key; null unless that key repeats."""
-    # Knowing the size of the repeated keys beforehand can spare the wide rows a shuffle.
-    repeated = materialize(count_by(staging, KEY, name="copies").where(F.col("copies") > 1))
-    counted = salted_lookup(staging, repeated, [KEY], "copies")
+    repeated = count_by(staging, KEY, name="copies").where(F.col("copies") > 1)
+    counted = stored_lookup(staging, repeated, [KEY], "copies")
     return counted.withColumn("copies", F.when(F.col(KEY).isNotNull(), F.col("copies")))
 
 

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.joins import salted_lookup
+from civiclake.algorithms.joins import salted_lookup, stored_lookup
 from civiclake.functions import cleaning
 from civiclake.functions.casts import CASTS
 from civiclake.functions.durations import resolution_days, speed_bucket, status_speed_class
@@ -102,7 +102,7 @@ def fact_table(staging: DataFrame, as_of: datetime) -> DataFrame:
     Rows without a key have no channel. Only keys that repeat are looked up.
     """
     repeated = _least_per_key(staging, KEY, CHANNEL).where(F.col("copies") > 1)
-    facts = salted_lookup(fact_rows(staging, as_of, CHANNEL), repeated, [KEY], "copies")
+    facts = stored_lookup(fact_rows(staging, as_of, CHANNEL), repeated, [KEY], "copies")
     channel = F.when(F.col(KEY).isNotNull(), F.coalesce("least", CHANNEL))
     return facts.withColumn(CHANNEL, channel).drop("least", "copies")
 

@@ -13,6 +13,7 @@ from civiclake.schema import LANDING_COLUMNS
 PAGE_SIZE = 50_000
 
 PAGE_ID = ("year", "month", "page_offset")
+SIDES = ("accepted", "rejected")
 
 _PAGE_NAME = r"\Arequests_((?!0000)[0-9]{4})_(0[1-9]|1[0-2])_offset_(0|[1-9][0-9]{0,17})\.csv\z"
 
@@ -34,6 +35,12 @@ def with_page_id(files: DataFrame) -> DataFrame:
     )
 
 
+def page_month() -> Column:
+    """The month in a row's `file_name` as `2024-03`; null if that is not a page's name."""
+    name = F.col("file_name")
+    return F.when(name.rlike(_PAGE_NAME), F.regexp_replace(name, _PAGE_NAME, "$1-$2"))
+
+
 def named_pages(files: DataFrame) -> DataFrame:
     """The files that have a page's name, with their year, month and offset."""
     return with_page_id(files.where(F.col("file_name").rlike(_PAGE_NAME)))
@@ -69,6 +76,11 @@ def parse_files(files: DataFrame, *carried: str) -> DataFrame:
     return parse_pages(csv_files(files), "content", ["file_name", *carried])
 
 
+def side() -> Column:
+    """Which of `SIDES` a parsed record is on. Partitioning by it stores both from one parse."""
+    return F.when(F.col("rejected_record").isNull(), SIDES[0]).otherwise(SIDES[1])
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed records that fit the declared columns."""
     return parsed.where(F.col("rejected_record").isNull()).drop("rejected_record")

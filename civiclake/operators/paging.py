@@ -7,7 +7,7 @@ only if that chain ends in a successful reply without records. An error is never
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.chains import TASK_STEPS, follow_chains
+from civiclake.algorithms.chains import follow_chains
 from civiclake.functions.csv_text import has_data_records
 from civiclake.functions.times import month_of
 from civiclake.operators.pages import accepted, count_records, parse_pages
@@ -16,7 +16,7 @@ from civiclake.storage import materialize
 WINDOW = ["run_id", "load_month"]
 
 
-def reply_chains(replies: DataFrame, task_steps: int = TASK_STEPS) -> DataFrame:
+def reply_chains(replies: DataFrame) -> DataFrame:
     """The replies that count: the latest for each offset on its window's chain.
 
     `outcome` is what the window's outcome would be if the chain ended at this reply. Bodies are
@@ -36,7 +36,7 @@ def reply_chains(replies: DataFrame, task_steps: int = TASK_STEPS) -> DataFrame:
     )
     goes_on = (F.col("outcome") == "stopped") & (F.col("page_limit") >= 1)
     steps = latest.withColumn("successor", F.when(goes_on, F.try_add("position", "page_limit")))
-    chains = follow_chains(materialize(steps.drop("page_limit")), WINDOW, task_steps)
+    chains = follow_chains(materialize(steps.drop("page_limit")), WINDOW)
     return materialize(chains.drop("successor"))
 
 
@@ -74,7 +74,7 @@ def paging_outcomes(windows: DataFrame, replies: DataFrame, chains: DataFrame) -
         .join(records, WINDOW, "left")
     )
     return (
-        _with_load_month(windows)
+        with_load_month(windows)
         .join(figures, WINDOW, "left")
         .select("run_id", "window_start", "outcome", "pages", "records", "replies")
         .fillna({"outcome": "not_started", "pages": 0, "records": 0, "replies": 0})
@@ -92,7 +92,7 @@ def coverage_gaps(windows: DataFrame, chains: DataFrame) -> DataFrame:
     days = ((F.pow(2, length) - 1) * F.pow(2, skipped)).cast("bigint")
     fetched = F.when(F.col("outcome").isNull(), 0).otherwise(days)
     months = (
-        _with_load_month(windows)
+        with_load_month(windows)
         .join(complete, WINDOW, "left")
         .groupBy(month_of("window_start").alias("month"))
         .agg((F.bit_or(days) - F.bit_or(fetched)).alias("lacking"))
@@ -109,5 +109,6 @@ def coverage_gaps(windows: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
-def _with_load_month(windows: DataFrame) -> DataFrame:
+def with_load_month(windows: DataFrame) -> DataFrame:
+    """Add to planned windows the `load_month` by which replies name them."""
     return windows.withColumn("load_month", F.date_format("window_start", "yyyy-MM"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.algorithms.chains import first_gap
 from civiclake.algorithms.frames import select_once
-from civiclake.functions.casts import day_month_year
+from civiclake.functions.casts import day_month_year, to_timestamp
 from civiclake.functions.numbers import div
 from civiclake.functions.times import instant, month_of
 from civiclake.operators.pages import PAGE_SIZE, named_pages
@@ -27,6 +27,17 @@ def month_windows(runs: DataFrame) -> DataFrame:
     )
 
 
+def requested_days(runs: DataFrame) -> DataFrame:
+    """Per `month`, the numbers of the `days` that any run asks for."""
+    days = F.sequence(F.day("window_start"), F.day(F.date_sub("window_end", 1)))
+    return (
+        month_windows(runs)
+        .select(month_of("window_start").alias("month"), F.explode(days).alias("day"))
+        .groupBy("month")
+        .agg(F.collect_set("day").alias("days"))
+    )
+
+
 def unreadable_runs(runs: DataFrame) -> DataFrame:
     """The runs whose start or end is not a real day/month/year date."""
     unreadable = F.col("start").isNull() | F.col("end").isNull()
@@ -40,6 +51,18 @@ def window_filter(
     return frame.where((moment >= instant(start)) & (moment < instant(end)))
 
 
+def created_between(landing: DataFrame, start: date, end: date) -> DataFrame:
+    """The landed records created from day `start` up to day `end`.
+
+    A readable time starts with its date or with padding, and an offset moves it by less than a
+    day. So a range on the text, which Parquet can check against its statistics, goes first.
+    """
+    text = F.col("created_date")
+    earliest = date.fromordinal(max(start.toordinal() - 1, 1))
+    nearby = ((text >= str(earliest)) & (text < f"{end}~")) | text.startswith(" ")
+    return window_filter(landing.where(nearby), to_timestamp(text), start, end)
+
+
 def window_volumes(windows: DataFrame, raw: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The number of requests created in each month window, and the pages they would fill.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.times import instant
 from civiclake.jobs import curation, incremental
+from civiclake.jobs.releases import Releases
 from civiclake.operators import layers, versions
 from civiclake.operators.planning import window_filter
 from civiclake.plans import inputs
@@ -40,6 +41,22 @@ def upsert_requests(
     return store.read()
 
 
+def publish_release(
+    spark: SparkSession,
+    extract: str,
+    target: str | None = None,
+    as_of: datetime = AS_OF,
+    database: str | None = None,
+) -> DataFrame:
+    """Release the trusted tables before and after the updates, and list the figures that change."""
+    target = inputs.folder(spark, target)
+    store = incremental.RequestStore(spark, target).seed(inputs.landing(spark, extract))
+    releases = Releases(spark, f"{target}/trusted", database)
+    releases.publish("landed", store.read(), as_of)
+    releases.publish("updated", store.merge(inputs.updates(spark, extract)).read(), as_of)
+    return releases.changes("landed", "updated")
+
+
 def incremental_fact_refresh(
     spark: SparkSession,
     extract: str,

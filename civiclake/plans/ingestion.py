@@ -5,15 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.casts import to_timestamp
 from civiclake.jobs import curation, ingest
+from civiclake.jobs.replies import LandedReplies
 from civiclake.operators import landing_audits, pages, paging, planning
 from civiclake.plans import inputs
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.sources.extract import read_table
 from civiclake.sources.landing import LandingZone
 from civiclake.sources.portal import Portal
-from civiclake.sources.table import Table
 
 # The default period of a backfill, as day/month/year; the end day is not loaded.
 FIRST_DAY = "01/01/2010"
@@ -34,9 +33,8 @@ def window_filter(
     spark: SparkSession, extract: str, start: str = FIRST_DAY, end: str = END_DAY
 ) -> DataFrame:
     """The source records that a backfill of the period would load."""
-    created = to_timestamp(F.col("created_date"))
     period = ingest.parse_day(start), ingest.parse_day(end)
-    return planning.window_filter(inputs.landing(spark, extract), created, *period)
+    return planning.created_between(inputs.landing(spark, extract), *period)
 
 
 def window_volumes(spark: SparkSession, extract: str) -> DataFrame:
@@ -58,6 +56,12 @@ def paged_source(spark: SparkSession, extract: str, target: str | None = None) -
     return paging.complete_records(replies, chains)
 
 
+def land_replies(spark: SparkSession, extract: str, target: str | None = None) -> DataFrame:
+    """Land every run's replies unchanged as flat CSV pages, and list them as they read back."""
+    landed = LandedReplies(spark, inputs.folder(spark, target))
+    return landed.land(_windows(spark, extract), read_table(spark, extract, "page_replies")).pages()
+
+
 def paging_outcomes(spark: SparkSession, extract: str) -> DataFrame:
     """How far each run got in each of its windows."""
     replies = read_table(spark, extract, "page_replies")
@@ -147,7 +151,7 @@ def read_landing(spark: SparkSession, extract: str, target: str | None = None) -
     """The archived landing folder as one table, with overlong records set aside."""
     target = inputs.folder(spark, target)
     zone = inputs.restored_zone(spark, extract, target)
-    return curation.read_landing(zone, Table(spark, f"{target}/quarantine"))
+    return curation.read_landing(zone, f"{target}/records").accepted()
 
 
 def ingest_audit(spark: SparkSession, extract: str) -> DataFrame:
@@ -160,6 +164,13 @@ def header_drift_audit(spark: SparkSession, extract: str) -> DataFrame:
     return landing_audits.header_drift_audit(inputs.landing_files(spark, extract))
 
 
+def repair_drifted_pages(spark: SparkSession, extract: str, target: str | None = None) -> DataFrame:
+    """Repair the pages whose columns were moved, added, dropped or renamed, and read them back."""
+    files = inputs.landing_files(spark, extract)
+    zone = curation.repair_landing(files, inputs.folder(spark, target))
+    return pages.accepted(pages.parse_files(zone.files()))
+
+
 def source_landing_reconciliation(spark: SparkSession, extract: str) -> DataFrame:
     """The requests that paging lost, doubled or left out of date."""
     files = inputs.landing_files(spark, extract)

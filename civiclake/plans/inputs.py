@@ -8,8 +8,8 @@ from civiclake.operators import layers
 from civiclake.sources.extract import read_table
 from civiclake.sources.folders import restore_files
 from civiclake.sources.landing import LandingZone
-from civiclake.sources.table import Table
-from civiclake.storage import scratch_folder
+from civiclake.sources.published import PublishedTable
+from civiclake.storage import materialize, scratch_folder
 
 # The moment that reports take for "now" unless they are given another.
 AS_OF = datetime(2025, 1, 1, tzinfo=UTC)
@@ -56,5 +56,10 @@ def folder(spark: SparkSession, target: str | None) -> str:
 
 
 def stored(rows: DataFrame, target: str | None) -> DataFrame:
-    """Replace the table at `target` with `rows` and read it back."""
-    return Table(rows.sparkSession, folder(rows.sparkSession, target)).replace(rows).read()
+    """Replace the published table at `target` with `rows` and read it back.
+
+    Without a target the rows go to scratch space, and get no name in the catalog.
+    """
+    if target is None:
+        return materialize(rows)
+    return PublishedTable(rows.sparkSession, target).replace(rows).read()

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.plans import inputs
 from civiclake.plans.inputs import AS_OF
 from civiclake.sources.extract import stream_table
-from civiclake.sources.folders import stream_files
 from civiclake.streaming.alerts import OverdueAlerts
 from civiclake.streaming.bursts import LotBursts
 from civiclake.streaming.deliveries import CurrentFacts, DeliveryLog, LateDeliveries
@@ -24,8 +23,8 @@ def stream_landing_to_staging(
 ) -> DataFrame:
     """The staged records of every landed file, each file taken once."""
     target = inputs.folder(spark, target)
-    files = stream_files(spark, inputs.restored_zone(spark, extract, target).path)
-    return LandingToStaging(spark, target).catch_up(files).read()
+    zone = inputs.restored_zone(spark, extract, target)
+    return LandingToStaging(spark, target, zone).catch_up(zone.stream()).read()
 
 
 def stream_dedupe_deliveries(
@@ -40,7 +39,8 @@ def stream_late_deliveries(
     spark: SparkSession, extract: str, target: str | None = None
 ) -> DataFrame:
     """The deliveries that arrived more than a week behind the feed."""
-    # The files of a table need not follow the order of ids, so all that are there form one batch.
+    # The files of a table need not follow the order of ids, so the job gets all that are there
+    # and cuts the backlog into id ranges itself.
     feed = stream_table(spark, extract, "request_updates", bytes_per_batch=None)
     return LateDeliveries(spark, inputs.folder(spark, target)).catch_up(feed).read()
 

@@ -11,7 +11,7 @@ from civiclake.plans import inputs
 from civiclake.plans.ingestion import END_DAY, FIRST_DAY
 from civiclake.plans.inputs import AS_OF
 from civiclake.schema import KEY
-from civiclake.sources.table import Table
+from civiclake.sources.published import PublishedTable
 
 
 def warehouse_refresh(
@@ -42,9 +42,12 @@ def landing_profile(spark: SparkSession, extract: str) -> DataFrame:
     return reports.landing_profile(inputs.raw(spark, extract))
 
 
-def replace_table(spark: SparkSession, extract: str, target: str | None = None) -> DataFrame:
-    """Replace the table at `target`, in one step, with a snapshot of the landed records."""
-    return inputs.stored(inputs.landing(spark, extract), target)
+def replace_table(
+    spark: SparkSession, extract: str, target: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Point the catalog's table `name`, in one step, at a new snapshot of the landed records."""
+    table = PublishedTable(spark, inputs.folder(spark, target), name)
+    return table.replace(inputs.landing(spark, extract)).read()
 
 
 def cast_columns(spark: SparkSession, extract: str) -> DataFrame:
@@ -99,8 +102,9 @@ def one_value_per_key(spark: SparkSession, extract: str) -> DataFrame:
 def add_column(
     spark: SparkSession, extract: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Store the eleven-column fact table and add an empty channel column without rewriting it."""
-    fact = Table(spark, inputs.folder(spark, target)).replace(inputs.facts(spark, extract, as_of))
+    """Publish the eleven-column fact table and add an empty channel column by `ALTER TABLE`."""
+    fact = PublishedTable(spark, inputs.folder(spark, target))
+    fact.replace(inputs.facts(spark, extract, as_of))
     return fact.add_column(layers.CHANNEL, StringType()).read()
 
 
@@ -108,7 +112,8 @@ def backfill_channel(
     spark: SparkSession, extract: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Add and fill the channel of the fact table at `target`, storing that first if need be."""
-    staging, fact = inputs.staging(spark, extract), Table(spark, inputs.folder(spark, target))
+    staging = inputs.staging(spark, extract)
+    fact = PublishedTable(spark, inputs.folder(spark, target))
     if not fact.exists:
         fact.replace(layers.fact_rows(staging, as_of))
     return warehouse.backfill_channel(fact, staging).read()

@@ -1,6 +1,7 @@
 """Session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -32,9 +33,15 @@ LAUNCH_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Tune a session and set it to UTC, which the portal's times and all calendar periods mean."""
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Set a session to UTC, which the portal's times and all calendar periods mean."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Set a session to UTC and tune it. Results are the same without the tuning."""
+    use_utc(spark)
     for name, value in SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -49,6 +56,15 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run actions that do not depend on each other at once, so small ones leave no core idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    return list(in_order(spark, actions, len(actions)))
+
+
+def in_order(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int) -> Iterator[T]:
+    """The actions' results one by one, up to the first failure, with `at_once` running."""
+    running = deque()
+    with ThreadPoolExecutor(at_once) as pool:
+        for action in actions:
+            running.append(pool.submit(inheritable_thread_target(spark)(action)))
+            if len(running) == at_once:
+                yield running.popleft().result()
+        yield from (future.result() for future in running)

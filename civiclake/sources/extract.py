@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.schema import LANDING_COLUMNS, require_columns
-from civiclake.session import configure
-from civiclake.storage import file_size
+from civiclake.session import use_utc
 
 # The tables of an extract and the columns that each must have.
 TABLES = {
@@ -24,15 +23,11 @@ TABLES = {
     ),
 }
 
-# A lone file is spread if that is worth a shuffle and it is too small for the scan to split.
-_SPREAD_FILE_BYTES = range(1_000_000, 12_000_000)
-_SPREAD_TASK_BYTES = 125_000
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of an extract, checking its columns, and configure the session for it."""
+    """Read one table of an extract, checking its columns, and set the session to UTC."""
     path = f"{folder}/{name}.parquet"
-    return _prepared(configure(spark).read.parquet(path), name, path)
+    return _prepared(use_utc(spark).read.parquet(path), name)
 
 
 def stream_table(
@@ -43,28 +38,15 @@ def stream_table(
     A backlog is taken `bytes_per_batch` at a time, which bounds the work that a stop can undo.
     """
     path = f"{folder}/{name}.parquet"
-    reader = spark.readStream.schema(configure(spark).read.parquet(path).schema)
+    reader = spark.readStream.schema(use_utc(spark).read.parquet(path).schema)
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A stream takes a folder or a pattern, and the pattern also covers a table of one file.
-    return _prepared(reader.parquet(f"{folder}/{{{name}.parquet}}"), name, path)
+    return _prepared(reader.parquet(f"{folder}/{{{name}.parquet}}"), name)
 
 
-def _prepared(frame: DataFrame, name: str, path: str) -> DataFrame:
+def _prepared(frame: DataFrame, name: str) -> DataFrame:
     require_columns(frame, TABLES[name])
-    return _times_as_utc(_spread(frame, path))
-
-
-def _spread(frame: DataFrame, path: str) -> DataFrame:
-    """Share a small file among the cores, as cleaning costs far more than reading."""
-    spark = frame.sparkSession
-    size = file_size(spark, path) or 0
-    if size not in _SPREAD_FILE_BYTES:
-        return frame
-    return frame.repartition(min(spark.sparkContext.defaultParallelism, size // _SPREAD_TASK_BYTES))
-
-
-def _times_as_utc(frame: DataFrame) -> DataFrame:
     zoneless = [name for name, kind in frame.dtypes if kind == "timestamp_ntz"]
     if not zoneless:
         return frame

@@ -1,85 +1,104 @@
 """A folder of CSV pages as rows of `file_name` and `content`, and back.
 
-On disk, names are percent-encoded where they could leave the folder or be hidden from Spark.
+On disk, names are percent-encoded where they could leave the folder or be hidden from Spark. A page
+is a file of its name or, where only Spark's writer reaches, the one file in `name=<its name>/`.
 """
 
+import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.algorithms.frames import local_frame
-from civiclake.storage import make_folder, move, paths_matching, qualified, unique_name
+from civiclake.storage import make_folder, materialize, qualified
 
-_CSV_AS_TEXT = {"wholetext": "true", "pathGlobFilter": "*.csv"}
+_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 # What `url_encode` leaves as it is, or encodes in a way that paths do not understand.
 _FURTHER_ESCAPES = {r"\+": "%20", r"\*": "%2A", r"\A\.": "%2E", r"\A_": "%5F", r"\A\z": "%"}
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty CSV file. A page with quoted line breaks cannot be split anyway."""
-    return _as_files(spark.read.options(**_CSV_AS_TEXT).format("text").load(folder))
+def read_files(spark: SparkSession, folder: str, by: str | None = None) -> DataFrame:
+    """One row per non-empty CSV file. A page with quoted line breaks cannot be split anyway.
+
+    With `by`, the files lie in subfolders `<by>=<number>`, and that number is a further column.
+    """
+    texts = spark.read.options(**_WHOLE_FILES).format("text").load(folder)
+    return _as_files(texts, folder, by, F.col("value").alias("content"))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """`read_files` as a stream that delivers each file once."""
-    reader = spark.readStream.options(**_CSV_AS_TEXT, maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.options(**_WHOLE_FILES, maxFilesPerTrigger=files_per_batch)
     # By default a file is skipped if it arrives with a time stamp a week older than the newest.
-    return _as_files(reader.option("maxFileAge", "36500d").format("text").load(folder))
+    texts = reader.option("maxFileAge", "36500d").format("text").load(folder)
+    return _as_files(texts, folder, None, F.col("value").alias("content"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` of every CSV file, including the empty ones that a scan skips.
+def list_files(
+    spark: SparkSession, folder: str, by: str | None = None, ending: str = ".csv"
+) -> DataFrame:
+    """`read_files` without the content, which is not read."""
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _as_files(listed, folder, by, ending=ending)
 
-    The names come from the listing that Spark keeps for any scan of the folder.
-    """
-    paths = local_frame(spark, zip(read_files(spark, folder).inputFiles()), "path string")
-    return paths.select(_original_name(F.substring_index("path", "/", -1)))
 
+def restore_files(files: DataFrame, folder: str, by: str | None = None) -> None:
+    """Write files into `folder` from the executors, leaving those that are there as they are.
 
-def restore_files(files: DataFrame, folder: str) -> None:
-    """Write archived files into `folder` from the executors, leaving those that are there."""
+    A file appears whole or not at all. An empty one is written as one empty line, because Spark
+    does not list files without bytes. `by` is as in `read_files`.
+    """
     spark = files.sparkSession
     make_folder(spark, folder)
-    named = files.select(_name_on_disk(F.col("file_name")).alias("name"), "content")
+    content = F.when(F.col("content") == "", "\n").otherwise(F.col("content")).alias("content")
     location = qualified(spark, folder)
     if location.startswith("file:"):
-        _write_to_mount(named, location.removeprefix("file:"))
-    else:
-        _write_through_spark(named, location)
-
-
-def _write_to_mount(named: DataFrame, folder: str) -> None:
+        subfolder = F.concat(F.lit(f"{by}="), F.col(by).cast("string")) if by else F.lit(None)
+        path = F.concat_ws("/", subfolder, _name_on_disk(F.col("file_name"))).alias("path")
+        _write_to_mount(files.select(path, content), location.removeprefix("file:"))
+        return
+    # Spark's writer cannot name its files, and it adds a final line break to each.
+    place = [by, "file_name"] if by else ["file_name"]
+    missing = files.join(materialize(list_files(spark, folder, by, ending="")), place, "left_anti")
+    named = missing.select(*place[:-1], _name_on_disk(F.col("file_name")).alias("name"), content)
+    named.write.partitionBy(*place[:-1], "name").mode("append").text(folder)
+
+
+def _write_to_mount(files: DataFrame, folder: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not os.path.isdir(folder):
+            raise FileNotFoundError(f"{folder} is not shared with this executor")
         for batch in batches:
-            for name, content in zip(*batch.columns, strict=True):
-                path, data = Path(folder, name.as_py()), content.as_py().encode()
-                if not path.exists() or path.stat().st_size != len(data):
-                    path.write_bytes(data)
+            for path, content in zip(*batch.columns, strict=True):
+                final = Path(folder, path.as_py())
+                if not final.exists():
+                    final.parent.mkdir(exist_ok=True)
+                    draft = final.with_name(f".{uuid.uuid4().hex}.draft")
+                    draft.write_bytes(content.as_buffer())
+                    draft.rename(final)
         return iter(())
 
-    named.mapInArrow(write, "nothing string").write.format("noop").mode("append").save()
+    files.mapInArrow(write, "nothing string").write.format("noop").mode("append").save()
 
 
-def _write_through_spark(named: DataFrame, folder: str) -> None:
-    """Other file systems are reached through Spark's writer, which cannot name its files.
-
-    Each file is written to a folder of its name and then moved. It gains a final line break.
-    """
-    spark, drafts = named.sparkSession, f"{folder}/_drafts/{unique_name()}"
-    named.write.partitionBy("name").text(drafts)
-    for draft in paths_matching(spark, f"{drafts}/name=*/part-*"):
-        name = unquote(draft.split("/")[-2].removeprefix("name="))
-        move(spark, draft, f"{folder}/{name}")
-
-
-def _as_files(texts: DataFrame) -> DataFrame:
-    name = _original_name(F.col("_metadata.file_name"))
-    return texts.select(name, F.col("value").alias("content"))
+def _as_files(
+    scanned: DataFrame, folder: str, by: str | None, *columns: Column, ending: str = ".csv"
+) -> DataFrame:
+    depth = len(list(filter(None, qualified(scanned.sparkSession, folder).split("/"))))
+    subfolder = f"{by}=(-?[0-9]+)/" if by else "()"
+    layout = rf"\A(?:[^/]+/+){{{depth}}}{subfolder}(?:name=([^/]+)/part-[^/]+|([^/]+))\z"
+    number, of_folder, of_file = (
+        F.regexp_extract("_metadata.file_path", layout, group) for group in (1, 2, 3)
+    )
+    # Spark reports paths percent-encoded, and encodes a partition folder's value once more.
+    name = _decoded(_decoded(F.concat(_decoded(of_folder), of_file)))
+    keys = [number.try_cast("bigint").alias(by)] if by else []
+    wanted = scanned.where(F.concat(of_folder, of_file).like(f"%{ending or '_'}"))
+    return wanted.select(*keys, name.alias("file_name"), *columns)
 
 
 def _name_on_disk(name: Column) -> Column:
@@ -89,10 +108,7 @@ def _name_on_disk(name: Column) -> Column:
     return encoded
 
 
-def _original_name(reported: Column) -> Column:
-    """Spark reports names percent-encoded, which comes on top of the encoding on disk."""
-
-    def decoded(name: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
-
-    return decoded(decoded(reported)).alias("file_name")
+def _decoded(name: Column) -> Column:
+    """Undo percent-encoding; a plus sign, or a percent sign without two hex digits, stays."""
+    escaped = F.regexp_replace(name, r"%(?!\p{XDigit}{2})", "%25")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -3,6 +3,7 @@
     <zone>/requests_2024_03_offset_0.csv    loose pages, as other loaders leave them
     <zone>/_loads/<load>/pages/year=2024/month=3/page_offset=0/*.csv
     <zone>/_loads/<load>/index/             the records that were read back from each page
+    <zone>/_loads/<load>/rejected/          overlong records that the portal sent
     <zone>/_ledger/                         each month's bounds, and the load that holds it
 
 A load writes to a new folder and counts only once the ledger names it. From then on the month's
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import local_frame
 from civiclake.functions.csv_text import READ_OPTIONS
-from civiclake.operators.pages import PAGE_ID, page_name, parse_files, with_page_id
+from civiclake.functions.times import month_of
+from civiclake.operators.pages import PAGE_ID, page_month, page_name, parse_files, with_page_id
 from civiclake.schema import LANDING_COLUMNS, LANDING_SCHEMA
-from civiclake.sources.folders import list_files, read_files
-from civiclake.storage import Journal, paths_matching, unique_name
+from civiclake.sources.folders import list_files, read_files, stream_files
+from civiclake.storage import Journal, make_folder, paths_matching, unique_name
 
 _INDEX_SCHEMA = "year bigint, month bigint, page_offset bigint, records bigint"
 _WRITE_OPTIONS = {
@@ -38,6 +40,7 @@ _WRITE_OPTIONS = {
 class LandedMonth:
     """A ledger entry: the days from `start` up to `end` of one month are stored.
 
+    `skipped` lists the days of the month between them that nobody asked for.
     `load` names the folder with its pages. It is None, and so is `records`, for a month that was
     adopted as a set of loose pages.
     """
@@ -46,17 +49,25 @@ class LandedMonth:
     end: date
     load: str | None = None
     records: int | None = None
+    skipped: tuple[int, ...] = ()
 
     @property
     def month(self) -> date:
         return self.start.replace(day=1)
 
+    @property
+    def days(self) -> set[date]:
+        """The days that are stored."""
+        span = map(date.fromordinal, range(self.start.toordinal(), self.end.toordinal()))
+        return {day for day in span if day.day not in self.skipped}
+
     def to_json(self) -> dict:
         return asdict(self) | {"start": str(self.start), "end": str(self.end)}
 
     @classmethod
     def from_json(cls, entry: dict) -> "LandedMonth":
-        return cls(**entry | {name: date.fromisoformat(entry[name]) for name in ("start", "end")})
+        bounds = {name: date.fromisoformat(entry[name]) for name in ("start", "end")}
+        return cls(**entry | bounds | {"skipped": tuple(entry.get("skipped", ()))})
 
 
 class LandingZone:
@@ -98,11 +109,26 @@ class LandingZone:
         folder = self._load_folder(load)
         writer = paged.selectExpr(*LANDING_COLUMNS, *PAGE_ID).repartition(*PAGE_ID).write
         writer.options(**_WRITE_OPTIONS).partitionBy(*PAGE_ID).csv(f"{folder}/pages")
-        files = self._scan([f"{folder}/pages"]).groupBy("file_path").count()
+        # Records are only counted here, which Spark's own CSV reader does fastest.
+        reader = self.spark.read.schema(LANDING_SCHEMA).options(**READ_OPTIONS, lineSep="\n")
+        pages = reader.csv(f"{folder}/pages", header=True, multiLine=True, recursiveFileLookup=True)
+        files = pages.select("_metadata.file_path").groupBy("file_path").count()
         index = _identified(files).groupBy(*PAGE_ID).agg(F.sum("count").alias("records"))
         index.write.parquet(f"{folder}/index")
         return load
 
+    def quarantine(self, load: str, rejected: DataFrame) -> None:
+        """Keep the `day` and `rejected_record` of what could not become part of a load's pages."""
+        rejected.hint("rebalance").write.parquet(f"{self._load_folder(load)}/rejected")
+
+    def quarantined(self) -> DataFrame:
+        """What was set aside when the current months were fetched."""
+        current = [f"{entry.load}/{month}" for month, entry in self.months.items()]
+        folders = paths_matching(self.spark, f"{self._load_folder('*')}/rejected")
+        rows = self.spark.read.schema("day date, rejected_record string").parquet(*folders)
+        load = F.element_at(F.split("_metadata.file_path", "/"), -3)
+        return rows.where(F.concat_ws("/", load, month_of("day")).isin(current))
+
     def load_index(self, load: str) -> DataFrame:
         """The number of `records` that were read back from each page of a load."""
         return self.spark.read.schema(_INDEX_SCHEMA).parquet(f"{self._load_folder(load)}/index")
@@ -127,47 +153,41 @@ class LandingZone:
 
     def read(self) -> DataFrame:
         """The landing table: every current record, with its file, page and `rejected_record`."""
-        records = parse_files(self._still_current(read_files(self.spark, self.path)), *PAGE_ID)
-        if folders := self._month_folders():
-            return records.unionByName(_identified(self._scan(folders)), allowMissingColumns=True)
-        return records
+        return parse_files(with_page_id(self.files()), *PAGE_ID)
 
     def files(self) -> DataFrame:
-        """The `file_name` and `content` of every current file, as the landing audits take them."""
-        texts = read_files(self.spark, self.path)
-        empty = self.loose_files().subtract(texts.select("file_name"))
-        loose = texts.union(empty.withColumn("content", F.lit("")))
-        files = self._still_current(loose).select("file_name", "content")
-        if folders := self._month_folders():
-            pages = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-            named = _identified(pages.select("_metadata.file_path", "value"))
-            return files.union(named.select("file_name", "value"))
-        return files
-
-    def _still_current(self, loose: DataFrame) -> DataFrame:
+        """The `file_name` and `content` of every current file."""
+        loose = self.still_current(read_files(self.spark, self.path))
+        return loose.union(self.loaded_files(self.months.values()))
+
+    def stream(self) -> DataFrame:
+        """The loose files as they arrive, and a nameless row whenever the ledger changes."""
+        make_folder(self.spark, f"{self.path}/_ledger")
+        reader = self.spark.readStream.option("pathGlobFilter", "*.json")
+        changes = reader.text(f"{self.path}/_ledger", wholetext=True).select(F.lit(""), "value")
+        return stream_files(self.spark, self.path).union(changes)
+
+    def still_current(self, loose: DataFrame) -> DataFrame:
         """Loose CSV files all count, except the pages of months that have been loaded anew."""
-        loaded = [month.year * 100 + month.month for month, e in self.months.items() if e.load]
-        superseded = (F.col("year") * 100 + F.col("month")).isin(loaded)
-        return with_page_id(loose).where(~superseded.eqNullSafe(True))
-
-    def _month_folders(self) -> list[str]:
-        return [
-            f"{self._load_folder(entry.load)}/pages/year={month.year}/month={month.month}"
-            for month, entry in self.months.items()
-            if entry.records
+        loaded = [str(month)[:7] for month, entry in self.months.items() if entry.load]
+        return loose.where(~page_month().isin(loaded).eqNullSafe(True))
+
+    def loaded_files(self, months: Iterable[LandedMonth]) -> DataFrame:
+        """The `file_name` and `content` of the pages that were written here for these months."""
+        folders = [
+            f"{self._load_folder(e.load)}/pages/year={e.start.year}/month={e.start.month}"
+            for e in months
+            if e.records
         ]
+        if not folders:
+            return local_frame(self.spark, [], "file_name string, content string")
+        pages = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+        named = _identified(pages.select("_metadata.file_path", F.col("value").alias("content")))
+        return named.select("file_name", "content")
 
     def _load_folder(self, load: str) -> str:
         return f"{self.path}/_loads/{load}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """Pages written here have one known layout, so Spark's faster CSV reader can be used."""
-        reader = self.spark.read.schema(LANDING_SCHEMA).options(**READ_OPTIONS)
-        pages = reader.csv(
-            folders, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True
-        )
-        return pages.select("*", "_metadata.file_path")
-
 
 def _identified(frame: DataFrame) -> DataFrame:
     """Replace a written page's `file_path` with its year, month, offset and page name."""

@@ -14,9 +14,8 @@ from urllib.request import urlopen
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from civiclake.operators.pages import PAGE_SIZE, accepted, parse_pages, rejected
+from civiclake.operators.pages import PAGE_SIZE, parse_pages
 from civiclake.schema import LANDING_COLUMNS
 from civiclake.storage import materialize
 
@@ -90,26 +89,24 @@ class Portal:
         raise PortalError(f"gave up on {url}: {failure}") from failure
 
 
-def read_portal(portal: Portal, windows: DataFrame) -> DataFrame:
-    """Fetch the records created from each `window_start` up to its `window_end`, both dates.
+def read_portal(portal: Portal, days: DataFrame) -> DataFrame:
+    """Fetch and parse the records created on each `day`, which they carry along.
 
-    Each day is paged on its own, which spreads a month over many tasks and keeps offsets small.
-    The result is stored, so it is fetched once. A page that fails every attempt fails the job.
+    Each day is paged on its own, which keeps offsets small. Only the fetching is held to the
+    portal's connections; the pages are then dealt to all tasks for parsing. Overlong records are
+    marked as in `parse_pages`. The result is stored, so it is fetched once. A page that fails every
+    attempt fails the job.
     """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for day in batch["day"].to_pylist():
-                yield from (pa.record_batch({"body": [body]}) for body in portal.pages(day))
+                for page, body in enumerate(portal.pages(day)):
+                    yield pa.record_batch({"day": [day], "page": [page], "body": [body]})
 
-    days = F.sequence(F.to_date("window_start"), F.date_sub("window_end", 1))
     pages = (
-        windows.select(F.explode(days).alias("day"))
-        .repartition(portal.connections, "day")
-        .distinct()
-        .mapInArrow(fetch, "body string")
+        days.repartition(portal.connections, "day")
+        .mapInArrow(fetch, "day date, page bigint, body string")
+        .repartition("day", "page")
     )
-    records = materialize(parse_pages(pages, "body", []))
-    if overlong := rejected(records).first():
-        raise PortalError(f"a record has too many fields: {overlong.rejected_record!r}")
-    return accepted(records)
+    return materialize(parse_pages(pages, "body", ["day"]))

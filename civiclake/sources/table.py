@@ -1,27 +1,29 @@
-"""Parquet tables that can be replaced, extended and merged into without a window of loss.
+"""The working tables of incremental jobs, which are merged into without a window of loss.
 
-A plain Parquet overwrite deletes before it writes and cannot read the table it replaces. Here
-each write goes to a new folder, and a journal entry then names the folders that make up the
-table. A job that stops midway leaves the previous version whole. Nothing is ever deleted:
-`Table.superseded_folders` lists what housekeeping may remove.
+Each write goes to a new folder, and a journal entry then names the folders that make up the table
+together with the job's progress. A job that stops midway leaves the previous version whole.
+Nothing is ever deleted: `Table.superseded_folders` lists what housekeeping may remove. Tables for
+outside readers are in `sources.published`.
 """
 
+from bisect import bisect_right
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from civiclake.algorithms.joins import lookup
-from civiclake.storage import Journal, paths_matching, unique_name
+from civiclake.storage import Journal, paths_matching, stored_bytes, unique_name
 
 # The most changed keys that an upsert broadcasts.
 BROADCAST_KEYS = 2_000_000
+# An append compacts each partition that it takes beyond so many folders.
+MAX_FOLDERS = 16
 
-_WHOLE = "all"
-_LANES = 16
+_LEAST_KEY = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,59 @@ class Partitioning:
     """How a table is divided into parts that can be read and rewritten on their own.
 
     `name` is a row's partition: never null, usable in a path, and with thousands of distinct
-    values at most. `lane` divides the writing of one partition among a few tasks.
+    values at most. Rows are `clustered` for few, large files unless they already come that way.
     """
 
     name: Column
-    lane: Column | None = None
+    clustered: bool = True
+
+    def naming(self, stored: Collection[str], rewritten: DataFrame | None = None) -> Column:
+        """A row's partition, given the stored ones and all rows of those about to be rewritten."""
+        return self.name
+
+
+@dataclass(frozen=True)
+class KeyRanges:
+    """Partitions of neighbouring non-null integer keys, each named after its lower bound.
+
+    The bounds follow the keys that occur. A table starts with `first_ranges` ranges or more, and a
+    range that has grown beyond `max_rows` is split when it is next rewritten. So a change costs a
+    bounded number of rows per touched range, however large the table is.
+    """
+
+    key: str
+    max_rows: int = 1_000_000
+    first_ranges: int = 8
+    clustered = True
+
+    def naming(self, stored: Collection[str], rewritten: DataFrame | None = None) -> Column:
+        """See `Partitioning.naming`."""
+        bounds = sorted({_LEAST_KEY, *map(int, stored)})
+        if rewritten is None:
+            return self._range(bounds)
+        keys = rewritten.select(self.key, self._range(bounds).alias("range"))
+        sizes = keys.groupBy("range").count().collect()
+        full = {name: size for name, size in sizes if size > self.max_rows or not stored}
+        if not full:
+            return self._range(bounds)
+        pieces = max(2 * sum(full.values()) // self.max_rows, 2 if stored else self.first_ranges)
+        shares = [piece / pieces for piece in range(1, pieces)]
+        inside = keys.where(F.col("range").isin(*full))
+        quantiles = inside.approxQuantile(self.key, shares, 0.1 / pieces)
+        cuts = (min(int(quantile), 2**63 - 1) for quantile in quantiles)
+        # Quantiles are doubles, whose rounding must not cut into a range that stays as it is.
+        cuts = {cut for cut in cuts if str(bounds[bisect_right(bounds, cut) - 1]) in full}
+        return self._range(sorted({*bounds, *cuts}))
+
+    def _range(self, bounds: list[int]) -> Column:
+        """The greatest bound up to the row's key, by bisection in an array constant."""
+        table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+        steps = F.lit([2**bit for bit in reversed(range(len(bounds).bit_length()))])
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(table, at + step) <= F.col(self.key), at + step).otherwise(at)
+
+        return table[F.aggregate(steps, F.lit(0), advance)].cast("string")
 
 
 def by_month(moment: Column | str) -> Partitioning:
@@ -41,12 +91,6 @@ def by_month(moment: Column | str) -> Partitioning:
     return Partitioning(F.coalesce(F.date_format(moment, "yyyy-MM"), F.lit("undated")))
 
 
-def by_key_range(key: str, width_bits: int = 24, partitions: int = 1024) -> Partitioning:
-    """Partition by runs of neighbouring keys, so changes to recent keys touch few partitions."""
-    name = F.pmod(F.shiftright(key, width_bits), F.lit(partitions)).cast("string")
-    return Partitioning(name, lane=F.pmod(F.xxhash64(key), F.lit(_LANES)))
-
-
 class Table:
     """The table stored at `path`.
 
@@ -54,10 +98,12 @@ class Table:
     rows, which is how jobs remember their progress.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partitioning: Partitioning | KeyRanges | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partitioning = partitioning
+        self._partitioning = partitioning or Partitioning(F.lit("all"), clustered=False)
         self._journal = Journal(spark, f"{self.path}/_versions")
 
     @property
@@ -84,9 +130,9 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use, safe to remove while no job runs."""
-        used = {folder.rpartition("/data/")[2].split("/")[0] for folder in self.folders()}
-        written = paths_matching(self.spark, f"{self.path}/data/*")
-        return [folder for folder in written if folder.rpartition("/")[2] not in used]
+        used = {folder.rpartition("/data/")[2] for folder in self.folders()}
+        written = paths_matching(self.spark, f"{self.path}/data/*/part=*")
+        return [folder for folder in written if folder.rpartition("/data/")[2] not in used]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. The result stays valid when the table changes afterwards."""
@@ -94,16 +140,22 @@ class Table:
 
     def replace(self, rows: DataFrame, **properties: Any) -> "Table":
         """Make `rows` the whole table."""
-        return self._commit(rows.schema, self._write(rows), properties)
+        name = self._partitioning.naming([], rows)
+        return self._commit(rows.schema, self._write(self._placed(rows, name)), properties)
 
-    def append(self, rows: DataFrame, **properties: Any) -> "Table":
-        """Add `rows` without touching the stored ones."""
+    def append(
+        self, rows: DataFrame, replacing: Collection[str] = (), **properties: Any
+    ) -> "Table":
+        """Add `rows`, in the place of whatever the partitions named in `replacing` hold."""
         if not self.exists:
             return self.replace(rows, **properties)
-        partitions = dict(self._version["partitions"])
-        for name, folders in self._write(rows.to(self._schema)).items():
+        partitions = self._partitions_but(replacing)
+        placed = self._placed(rows.to(self._schema), self._partition_name)
+        for name, folders in self._write(placed).items():
             partitions[name] = partitions.get(name, []) + folders
-        return self._commit(self._schema, partitions, properties)
+        self._commit(self._schema, partitions, properties)
+        crowded = [name for name, folders in partitions.items() if len(folders) > MAX_FOLDERS]
+        return self.compact(crowded, spared=MAX_FOLDERS // 2) if crowded else self
 
     def upsert(
         self, rows: DataFrame, key: str, outdated: DataFrame | None = None, **properties: Any
@@ -114,38 +166,46 @@ class Table:
         partition columns, stored rows that lie in another partition than their successor or
         that have none. Both are read more than once, so materialize them first.
         """
-        if not self.exists:
-            return self.replace(self.clustered(rows), **properties)
+        if not self.partitions:
+            return self.replace(rows, **properties)
         place = (key, self._partition_name.alias("part"))
         leaving = rows.select(*place)
         if outdated is not None:
             leaving = leaving.union(outdated.select(*place))
         touched = dict(leaving.groupBy("part").count().collect())
-        partitions = {
-            name: folders
-            for name, folders in self._version["partitions"].items()
-            if name not in touched
-        }
+        partitions = self._partitions_but(touched)
         if touched:
-            stored, keys = self.read(touched), leaving.select(key)
-            if sum(touched.values()) <= BROADCAST_KEYS:
+            rows, keys = rows.to(self._schema), leaving.select(key)
+            are_few = sum(touched.values()) <= BROADCAST_KEYS
+            staying = self.read(touched).join(F.broadcast(keys) if are_few else keys, key, "anti")
+            name = self._partitioning.naming(self.partitions, rows.unionByName(staying))
+            if are_few:
                 # The rows that stay go from file to file without a shuffle.
-                staying = stored.join(F.broadcast(keys), key, "left_anti")
-                merged = staying.unionByName(self.clustered(rows))
+                merged = self._placed(rows, name).unionByName(staying.withColumn("part", name))
             else:
-                merged = self.clustered(stored.join(keys, key, "left_anti").unionByName(rows))
-            partitions |= self._write(merged.to(self._schema))
+                merged = self._placed(rows.unionByName(staying), name)
+            partitions |= self._write(merged)
         return self._commit(self._schema, partitions, properties)
 
-    def add_column(self, name: str, kind: DataType) -> "Table":
-        """Append a nullable column unless it is there. No file changes; stored rows read null."""
-        if name in self._schema.names:
-            return self
-        return self._commit(self._schema.add(name, kind), self._version["partitions"], {})
+    def compact(self, partitions: Collection[str] | None = None, spared: int = 0) -> "Table":
+        """Rewrite the folders that appends leave in a partition as one with a few large files.
 
-    def compact(self) -> "Table":
-        """Rewrite the small files that many appends leave behind as a few large ones."""
-        return self.replace(self.clustered(self.read()))
+        The `spared` largest folders stay, so that old rows are seldom rewritten. A key range has
+        a bounded size and is rewritten whole, which also lets it split.
+        """
+        if isinstance(self._partitioning, KeyRanges):
+            spared = 0
+        result, merged = self._partitions_but(()), []
+        for name in self.partitions if partitions is None else partitions:
+            sizes = {f: stored_bytes(self.spark, f"{self.path}/{f}") for f in result[name]}
+            by_size = sorted(sizes, key=sizes.get, reverse=True)
+            result[name] = by_size[:spared]
+            merged += [f"{self.path}/{folder}" for folder in by_size[spared:]]
+        rows = self.spark.read.schema(self._schema).parquet(*merged)
+        placed = rows.withColumn("part", self._partitioning.naming(self.partitions, rows))
+        for name, folders in self._write(placed.hint("rebalance", "part")).items():
+            result[name] = result.get(name, []) + folders
+        return self._commit(self._schema, {name: f for name, f in result.items() if f}, {})
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` would be stored in."""
@@ -156,14 +216,6 @@ class Table:
         stored = self.read(self.partitions_of(rows))
         return lookup(stored, rows.select(key).distinct(), [key], "left_semi")
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows for few, large files per partition; a large partition gets several tasks."""
-        if self._partitioning is None:
-            return rows.hint("rebalance")
-        lane = F.lit(self._partitioning.lane)
-        placed = rows.withColumns({"part": self._partition_name, "lane": lane})
-        return placed.hint("rebalance", "part", "lane").drop("part", "lane")
-
     @property
     def _version(self) -> dict[str, Any]:
         return self._journal.latest or {"partitions": {}, "properties": {}}
@@ -176,15 +228,19 @@ class Table:
 
     @property
     def _partition_name(self) -> Column:
-        return F.lit(_WHOLE) if self._partitioning is None else self._partitioning.name
+        return self._partitioning.naming(self.partitions)
+
+    def _partitions_but(self, names: Collection[str]) -> dict[str, list[str]]:
+        return {name: f for name, f in self._version["partitions"].items() if name not in names}
+
+    def _placed(self, rows: DataFrame, name: Column) -> DataFrame:
+        """Rows with their `part`. Clustering gives a large partition several tasks."""
+        placed = rows.withColumn("part", name)
+        return placed.hint("rebalance", "part") if self._partitioning.clustered else placed
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, placed: DataFrame) -> dict[str, list[str]]:
         folder = f"data/{unique_name()}"
-        if self._partitioning is None:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return {_WHOLE: [folder]}
-        named = rows.withColumn("part", self._partition_name)
-        named.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        placed.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = paths_matching(self.spark, f"{self.path}/{folder}/part=*")
         names = sorted(path.rpartition("/part=")[2] for path in written)
         return {name: [f"{folder}/part={name}"] for name in names}

@@ -6,25 +6,19 @@ Paths are resolved by Spark's own file system layer, so any scheme that the clus
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under `spark.checkpoint.dir`, which every executor can reach."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="civiclake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{context.applicationId}/{label}-{unique_name()}"
+    return f"{_scratch_root(spark)}/{label}-{unique_name()}"
 
 
 def unique_name() -> str:
@@ -40,28 +34,41 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _written(frame, scratch_folder(frame.sparkSession, "step"))
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows as the write counted them."""
+def materialize_counted(frame: DataFrame, weight: Column | int = 1) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows or the sum of their `weight`, taken from the write."""
     written = Observation()
-    return materialize(frame.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    stored = materialize(frame.observe(written, F.sum(F.lit(weight)).alias("total")))
+    return stored, written.get["total"] or 0
 
 
 @contextmanager
 def temporary_copy(frame: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, after which the copy's new folder is removed."""
-    path = scratch_folder(frame.sparkSession, "temporary")
+    folder = OwnFolder(frame.sparkSession, _scratch_root(frame.sparkSession), "temporary")
     try:
-        yield _written(frame, path)
+        yield _written(frame, f"{folder.path}/rows")
     finally:
-        files, location = _resolve(frame.sparkSession, path)
-        files.delete(location, True)
+        folder.remove()
+
+
+class OwnFolder:
+    """A folder that is made here under a new name, and so the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{unique_name()}"
+        self.path = f"{parent}/{self.name}"
+        self._files, self._location = _resolve(spark, self.path)
+        self._files.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._files.delete(self._location, True)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at `path`; None if it is a folder."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under `path`."""
     files, location = _resolve(spark, path)
-    status = files.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return files.getContentSummary(location).getLength()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -102,18 +109,21 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._number = 0
         self.latest: dict[str, Any] | None = None
-        if newest := next(paths_matching(spark, f"{folder}/*.json"), None):
-            files, location = _resolve(spark, newest)
+        # The numbers have no gaps, so the last is found by bisection without listing them.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        self._number = bisect_left(range(beyond), True, beyond // 2 + 1, key=self._lacks) - 1
+        if self._number:
+            files, location = _resolve(spark, self._path(self._number))
             with closing(files.open(location)) as stream:
                 self.latest = json.loads(stream.readAllBytes())
-            self._number = int(location.getName().removesuffix(".json"))
 
     def commit(self, document: dict[str, Any]) -> None:
         """Make `document` the latest; fails if someone else committed since this was opened."""
         draft = f"{self._folder}/{unique_name()}.draft"
-        final = f"{self._folder}/{self._number + 1:010d}.json"
+        final = self._path(self._number + 1)
         files, location = _resolve(self._spark, draft)
         with closing(files.create(location, False)) as stream:
             stream.write(json.dumps(document, indent=1).encode())
@@ -121,6 +131,24 @@ class Journal:
             raise RuntimeError(f"another writer committed {final} first")
         self._number, self.latest = self._number + 1, document
 
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+    def _lacks(self, number: int) -> bool:
+        files, location = _resolve(self._spark, self._path(number))
+        return not files.exists(location)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="civiclake-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/{context.applicationId}"
+
 
 def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)

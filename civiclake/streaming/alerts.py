@@ -9,7 +9,7 @@ from civiclake.functions.times import DAY
 from civiclake.operators.layers import stage
 from civiclake.operators.versions import VERSION
 from civiclake.schema import KEY
-from civiclake.sources.table import by_key_range
+from civiclake.sources.table import KeyRanges, by_month
 from civiclake.storage import materialize
 from civiclake.streaming.job import StreamJob
 
@@ -19,13 +19,15 @@ class OverdueAlerts(StreamJob):
 
     The clock is the feed's latest fetch time, so a request is alerted even if it is never
     fetched again, and a late version can withdraw an alert. All state is a minimum or a maximum,
-    which repeating a batch does not change.
+    which repeating a batch does not change. Pending deadlines are indexed by month, so a batch
+    reads only the months that its clock passes.
     """
 
     def __init__(self, spark: SparkSession, path: str, days: int = MEDIUM_DAYS + 1):
         super().__init__(spark, path)
-        self.requests = self.table("requests", by_key_range(KEY))
-        self.alerts = self.table("alerts", by_key_range(KEY))
+        self.requests = self.table("requests", KeyRanges(KEY))
+        self.deadlines = self.table("deadlines", by_month("deadline"))
+        self.alerts = self.table("alerts", KeyRanges(KEY))
         self._allowance = days * DAY
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,17 +44,24 @@ class OverdueAlerts(StreamJob):
         seen = materialize(_per_key(batch))
         # Deliveries without a key raise no alert, but they do move the clock.
         earlier = _timestamp(self.alerts.properties.get("clock"))
-        micros = seen.select(F.unix_micros(F.greatest(F.max("last_seen"), earlier))).first()[0]
+        latest = F.greatest(F.max("last_seen"), earlier)
+        micros, first_month, last_month = seen.select(
+            F.unix_micros(latest), by_month(earlier).name, by_month(latest).name
+        ).first()
         clock, deadline = _timestamp(micros), F.col("first.deadline")
 
         touched = due = seen.where(F.col(KEY).isNotNull())
-        if self.requests.exists:
+        if self.alerts.exists:
             touched = materialize(_per_key(touched.union(self.requests.matching(touched, KEY))))
-            expired = self.requests.read().where((deadline > earlier) & (deadline <= clock))
+            months = {m for m in self.deadlines.partitions if first_month <= m <= last_month}
+            passed = self.deadlines.read(months).where(F.col("deadline").between(earlier, clock))
+            expired = self.requests.matching(passed, KEY)
             due = materialize(touched.union(expired.join(touched, KEY, "left_anti")))
         self.requests.upsert(touched, KEY)
 
+        # An entry that is repeated or out of date does no harm, as the request itself decides.
         unsettled = F.col("settled_at").isNull() | (F.col("settled_at") >= deadline)
+        self.deadlines.append(touched.where((deadline > clock) & unsettled).select(KEY, deadline))
         raised = due.where((deadline <= clock) & unsettled)
         rows = raised.select(KEY, "first.agencia", deadline, "settled_at")
         self.alerts.upsert(rows, KEY, outdated=touched, clock=micros)

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.algorithms import ordered
@@ -11,9 +11,9 @@ from civiclake.jobs.merging import append_new_deliveries, fact_versions, superse
 from civiclake.operators.versions import VERSION, keyless, latest_versions, request_key
 from civiclake.schema import KEY
 from civiclake.session import in_parallel
-from civiclake.sources.table import by_key_range
+from civiclake.sources.table import KeyRanges, Table
 from civiclake.storage import materialize
-from civiclake.streaming.job import StreamJob, is_applied
+from civiclake.streaming.job import StreamJob
 
 FEED_ORDER = ordered.Sequences(keys=(), order=("update_id",))
 
@@ -23,7 +23,7 @@ class DeliveryLog(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.log = self.table("log", by_key_range("update_id"))
+        self.log = self.table("log", KeyRanges("update_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         append_new_deliveries(self.log, batch)
@@ -36,53 +36,55 @@ class LateDeliveries(StreamJob):
     """Routes each delivery to the table `on_time` or `late`.
 
     A delivery is late if it was fetched more than `hours` before its `high_mark`, the latest fetch
-    time among all smaller ids. New ids must rise from batch to batch, in any order within one.
+    time among all smaller ids. New ids must rise from batch to batch, in any order within one. A
+    backlog is routed in id ranges of about `range_rows` deliveries, each of which survives a stop.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        hours: int = 168,
-        feed_order: ordered.Sequences = FEED_ORDER,
-    ):
+    def __init__(self, spark: SparkSession, path: str, hours: int = 168, range_rows: int = 10**9):
         super().__init__(spark, path)
         self.on_time = self.table("on_time")
         self.late = self.table("late")
         self._allowance = hours * HOUR
-        self._feed_order = feed_order
+        self._range_rows = range_rows
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # `on_time` is written last and remembers how far the feed has come.
-        if is_applied(self.on_time, batch_id):
-            return
-        last_id, last_mark = map(self.on_time.properties.get, ("last_id", "high_mark"))
-        if last_id is not None:
-            self._require_repeats(batch.where(F.col("update_id") <= last_id))
-            batch = batch.where(F.col("update_id") > last_id)
-        deliveries = materialize(batch.distinct())
-        carried = F.timestamp_micros(F.lit(last_mark).cast("bigint"))
-
-        feed = self._feed_order.prepare(deliveries.select(*VERSION))
+        if self.on_time.exists:
+            self._require_repeats(batch.where(~_is_new_to(self.on_time)))
+        new = batch.where(_is_new_to(self.on_time))
+        ranges = new.count() // self._range_rows + 1
+        shares = [number / ranges for number in range(1, ranges)]
+        for end in shares and new.approxQuantile("update_id", shares, 0.1 / ranges):
+            self._route(batch.where(F.col("update_id") < F.lit(end).try_cast("bigint")))
+        self._route(batch)
+
+    def read(self) -> DataFrame:
+        """The late deliveries."""
+        key = request_key().alias(KEY)
+        return self.late.read().select("update_id", key, "fetched_at", "high_mark")
+
+    def _route(self, candidates: DataFrame) -> None:
+        deliveries = materialize(candidates.where(_is_new_to(self.on_time)).distinct())
+        last_mark = F.lit(self.on_time.properties.get("high_mark")).cast("bigint")
+        carried = F.timestamp_micros(last_mark)
+        feed = FEED_ORDER.prepare(deliveries.select(*VERSION))
         late = materialize(
-            self._feed_order.scan(feed, high_mark=ordered.greatest_before("fetched_at"))
+            FEED_ORDER.scan(feed, high_mark=ordered.greatest_before("fetched_at"))
             .withColumn("high_mark", F.greatest("high_mark", carried))
             .where(elapsed("fetched_at", "high_mark") > self._allowance)
             .select("update_id", "high_mark")
         )
-        if not is_applied(self.late, batch_id):
-            self.late.append(deliveries.join(late, "update_id"), batch_id=batch_id)
-        reached = deliveries.select(
-            F.greatest(F.max("update_id"), F.lit(last_id)).alias("last_id"),
-            F.unix_micros(F.greatest(F.max("fetched_at"), carried)).alias("high_mark"),
+        greatest, mark = deliveries.select(
+            F.max("update_id"), F.unix_micros(F.greatest(F.max("fetched_at"), carried))
         ).first()
-        on_time = deliveries.join(late, "update_id", "left_anti")
-        self.on_time.append(on_time, batch_id=batch_id, **reached.asDict())
 
-    def read(self) -> DataFrame:
-        """The late deliveries."""
-        key = request_key().alias(KEY)
-        return self.late.read().select("update_id", key, "fetched_at", "high_mark")
+        def append(table: Table, rows: DataFrame) -> None:
+            ids = {greatest, table.properties.get("last_id")} - {None}
+            new = rows.where(_is_new_to(table))
+            table.append(new, last_id=max(ids, default=None), high_mark=mark)
+
+        # `on_time` is written last, so it says how far the feed has come.
+        append(self.late, deliveries.join(late, "update_id"))
+        append(self.on_time, deliveries.join(late, "update_id", "left_anti"))
 
     def _require_repeats(self, old: DataFrame) -> None:
         lowest = old.select(F.min("update_id")).first()[0]
@@ -100,7 +102,7 @@ class CurrentFacts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None):
         """Without `as_of`, closing times are judged by the clock when their batch is processed."""
         super().__init__(spark, path)
-        self.facts = self.table("facts", by_key_range(KEY))
+        self.facts = self.table("facts", KeyRanges(KEY))
         self.quarantine = self.table("quarantine")
         self._as_of = as_of
 
@@ -120,3 +122,9 @@ class CurrentFacts(StreamJob):
             self.facts.upsert(superseding(versions, stored).drop("old"), KEY)
         else:
             self.facts.upsert(latest_versions(versions), KEY)
+
+
+def _is_new_to(table: Table) -> Column:
+    """Whether a delivery comes after the last one that was routed when the table was written."""
+    last_id = table.properties.get("last_id")
+    return F.lit(True) if last_id is None else F.col("update_id") > last_id

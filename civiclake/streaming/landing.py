@@ -1,36 +1,50 @@
 """Cleaning CSV pages into staging as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.operators.layers import stage
-from civiclake.operators.pages import accepted, parse_files, rejected
-from civiclake.session import in_parallel
-from civiclake.sources.table import Table
+from civiclake.operators.pages import SIDES, accepted, page_month, parse_files, side
+from civiclake.sources.landing import LandingZone
+from civiclake.sources.table import Partitioning
 from civiclake.streaming.job import StreamJob, is_applied
 
 
 class LandingToStaging(StreamJob):
-    """Appends each file's staged records once, and its overlong ones to a quarantine.
+    """Stages each file's records once, and sets its overlong ones aside in the same write.
 
-    Takes the stream of `civiclake.sources.folders.stream_files`.
+    Takes the stream of `sources.folders.stream_files`. Given a `zone` and its `stream()`, it also
+    stages each month that ingestion lands there, in the place of that month's earlier pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, zone: LandingZone | None = None):
         super().__init__(spark, path)
-        self.staging = self.table("staging")
-        self.quarantine = self.table("quarantine")
+        partition = F.concat_ws("_", side(), page_month())
+        self.records = self.table("records", Partitioning(partition, clustered=False))
+        self._zone_path = zone and zone.path
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def append(table: Table, rows: DataFrame) -> None:
-            if not is_applied(table, batch_id):
-                table.append(rows, batch_id=batch_id)
-
-        records = parse_files(batch)
-        in_parallel(
-            self.spark,
-            lambda: append(self.staging, stage(accepted(records), "file_name")),
-            lambda: append(self.quarantine, self.quarantine.clustered(rejected(records))),
-        )
+        if is_applied(self.records, batch_id):
+            return
+        staged_loads, loads = self.records.properties.get("loads", {}), {}
+        if self._zone_path:
+            zone = LandingZone(self.spark, self._zone_path)
+            loaded = {str(month)[:7]: entry for month, entry in zone.months.items() if entry.load}
+            loads = {month: entry.load for month, entry in loaded.items()}
+            fresh = [loaded[month] for month, _ in loads.items() - staged_loads.items()]
+            batch = zone.still_current(batch).union(zone.loaded_files(fresh))
+        outdated = {
+            f"{name}_{month}" for month, _ in loads.items() - staged_loads.items() for name in SIDES
+        }
+        records = stage(parse_files(batch), "file_name", "rejected_record")
+        self.records.append(records, replacing=outdated, batch_id=batch_id, loads=loads)
 
     def read(self) -> DataFrame:
-        return self.staging.read()
+        return accepted(self._side("accepted"))
+
+    def quarantined(self) -> DataFrame:
+        """The `file_name` and `rejected_record` of every overlong record."""
+        return self._side("rejected").select("file_name", "rejected_record")
+
+    def _side(self, name: str) -> DataFrame:
+        return self.records.read({p for p in self.records.partitions if p.startswith(name)})

@@ -8,7 +8,7 @@ from civiclake.functions.numbers import wide
 from civiclake.functions.times import HOUR
 from civiclake.operators.versions import HISTORIES, moves, staged_versions
 from civiclake.schema import KEY
-from civiclake.sources.table import by_key_range
+from civiclake.sources.table import KeyRanges
 from civiclake.storage import materialize
 from civiclake.streaming.job import StreamJob, is_applied
 
@@ -25,7 +25,7 @@ class StatusTransitions(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, histories: ordered.Sequences = HISTORIES):
         super().__init__(spark, path)
-        self.versions = self.table("versions", by_key_range(KEY))
+        self.versions = self.table("versions", KeyRanges(KEY))
         self.figures = self.table("figures")
         self._histories = histories
 
@@ -49,7 +49,7 @@ class StatusTransitions(StreamJob):
                 amounts = amounts.union(withdrawn).union(self.figures.read())
             totals = amounts.groupBy(*_MOVE).agg(*(F.sum(name).alias(name) for name in _FIGURES))
             self.figures.replace(totals.where(F.col("moves") > 0), batch_id=batch_id)
-        self.versions.append(self.versions.clustered(new), batch_id=batch_id)
+        self.versions.append(new, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         mean_hours = F.col("micros").cast("double") / F.col("moves") / HOUR

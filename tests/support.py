@@ -1,7 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -17,10 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.algorithms.frames import local_frame
 from civiclake.plans.sql import expand
 from civiclake.schema import LANDING_COLUMNS
+from civiclake.sources import published
 from civiclake.sources.extract import TABLES
 from civiclake.storage import Journal
 
 LANDING_DDL = ", ".join(f"{name} string" for name in LANDING_COLUMNS)
+FILES_DDL = "file_name string, content string"
+RUNS_DDL = "run_id bigint, start_text string, end_text string"
+REPLIES_DDL = (
+    "reply_id bigint, run_id bigint, load_month string, page_offset bigint, page_limit bigint, "
+    "http_status int, body string"
+)
 HEADER = ",".join(LANDING_COLUMNS)
 
 
@@ -113,17 +120,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
-    """Expect the block to be stopped, as by a crash, just before or after its n-th commit."""
-    commit, calls = Journal.commit, count(1)
-
-    def stopping(journal: Journal, document: dict) -> None:
-        call = next(calls)
-        if call < number or (call == number and after):
-            commit(journal, document)
-        if call >= number:
-            raise InterruptedError("stopped for the test")
-
-    with patch.object(Journal, "commit", stopping), pytest.raises(Exception, match="for the test"):
+    """Expect the block to be stopped, as by a crash, just before or after its n-th commit.
+
+    A commit is a journal entry, or the switch of a published table to a new folder.
+    """
+    calls = count(1)
+
+    def stopping(commit: Callable[..., None]) -> Callable[..., None]:
+        def counted(*arguments: object) -> None:
+            call = next(calls)
+            if call < number or (call == number and after):
+                commit(*arguments)
+            if call >= number:
+                raise InterruptedError("stopped for the test")
+
+        return counted
+
+    with (
+        patch.object(Journal, "commit", stopping(Journal.commit)),
+        patch.object(published, "point_table_at", stopping(published.point_table_at)),
+        pytest.raises(Exception, match="for the test"),
+    ):
         yield
 
 

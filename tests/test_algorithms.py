@@ -1,22 +1,24 @@
-"""The distributed building blocks against brute force, on both sides of their size limits."""
+"""The distributed building blocks against brute force."""
 
 import math
 import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.algorithms import ordered
 from civiclake.algorithms.chains import follow_chains
 from civiclake.algorithms.components import connected_components
 from civiclake.algorithms.frames import local_frame
+from civiclake.algorithms.joins import salted_lookup
 from civiclake.algorithms.percentiles import exact_percentiles
 from tests.support import in_order, least_reachable, rows_of, settings
 
 
-@pytest.mark.parametrize("task_rows", [10, 10_000], ids=["sliced", "whole"])
+@pytest.mark.parametrize("merge_slices", ["false", "true"], ids=["many slices", "one slice"])
 @pytest.mark.parametrize("keys", [("key",), ()], ids=["by key", "one sequence"])
-def test_scans_equal_a_pass_over_each_sorted_sequence(spark, keys, task_rows):
+def test_scans_equal_a_pass_over_each_sorted_sequence(spark, keys, merge_slices):
     rng = random.Random(1)
     rows = [
         (rng.choice([None, 5, 5, 5, rng.randrange(30)]), n, rng.choice([None, rng.randrange(999)]))
@@ -37,9 +39,9 @@ def test_scans_equal_a_pass_over_each_sorted_sequence(spark, keys, task_rows):
         for index, (step, _) in enumerate(group)
     ]
 
-    sequences = ordered.Sequences(keys, ("step",), task_rows)
+    sequences = ordered.Sequences(keys, ("step",))
     frame = local_frame(spark, rng.sample(rows, len(rows)), "key long, step long, value long")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_slices}):
         prepared = sequences.prepare(frame)
     scanned = sequences.scan(
         prepared,
@@ -50,7 +52,7 @@ def test_scans_equal_a_pass_over_each_sorted_sequence(spark, keys, task_rows):
     )
     result = scanned.selectExpr("step", "number", "before.value AS b", "after.value AS a", "high")
     assert rows_of(result) == in_order(expected)
-    assert (len(prepared.inputFiles()) > 1) == (task_rows == 10)
+    assert (len(prepared.inputFiles()) > 1) == (merge_slices == "false")
 
 
 @pytest.mark.parametrize("band_bits", [0, 3, 14])
@@ -82,8 +84,7 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, kind):
     assert rows_of(connected_components(frame)) == in_order(expected.items())
 
 
-@pytest.mark.parametrize("task_steps", [0, 30, 1000])
-def test_chains_hold_exactly_the_steps_reached_from_zero(spark, task_steps):
+def test_chains_hold_exactly_the_steps_reached_from_zero(spark):
     rng = random.Random(4)
     groups = {
         "regular": {p: p + 3 for p in range(-6, 200)} | {150: None},
@@ -101,4 +102,18 @@ def test_chains_hold_exactly_the_steps_reached_from_zero(spark, task_steps):
     rows = [(name, *step) for name, steps in groups.items() for step in steps.items()]
     frame = local_frame(spark, rows, "name string, position long, successor long")
 
-    assert rows_of(follow_chains(frame, ["name"], task_steps)) == in_order(expected)
+    assert rows_of(follow_chains(frame, ["name"])) == in_order(expected)
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr("civiclake.algorithms.joins.HOT_ROWS", 1)
+    rows = spark.range(192_000, numPartitions=16).selectExpr("id % 12000 AS key")
+    no_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_help):
+        joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], "count")
+        spread = (
+            joined.withColumn("task", F.spark_partition_id())
+            .groupBy("key", "count")
+            .agg(F.count("*"), F.min("task") < F.max("task"))
+        )
+        assert rows_of(spread) == [(key, 16, 16, True) for key in range(12_000)]

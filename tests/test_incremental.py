@@ -35,6 +35,15 @@ def test_merging_scattered_repeated_and_stopped_batches_gives_the_same_table(
     assert_same(store().quarantine.read().select("update_id"), run_sql(awkward, keyless))
 
 
+def test_one_update_leaves_most_stored_files_and_rows_untouched(spark, awkward, tmp_path):
+    store = RequestStore(spark, str(tmp_path)).seed(inputs.landing(spark, awkward))
+    before = set(store.read().inputFiles())
+    store.merge(deliveries(spark, (1, "2024-01-01", {"unique_key": 7})))
+    after = set(store.read().inputFiles())
+    assert len(before & after) >= 0.8 * len(before)
+    assert spark.read.parquet(*after - before).count() <= 0.2 * store.read().count()
+
+
 def test_a_corrected_request_leaves_its_month_and_other_months_stay_untouched(spark, tmp_path):
     landed = landing(
         spark,

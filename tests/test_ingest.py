@@ -9,10 +9,12 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import local_frame
+from civiclake.functions.csv_text import READ_OPTIONS
 from civiclake.jobs.curation import compact_landing, read_landing
-from civiclake.jobs.ingest import ingest_range, write_landing
+from civiclake.jobs.ingest import ingest_range, ingest_runs, write_landing
 from civiclake.operators.landing_audits import ingest_audit
 from civiclake.operators.pages import accepted
 from civiclake.plans import ingestion
@@ -23,9 +25,20 @@ from civiclake.sources.landing import LandingZone
 from civiclake.sources.portal import Portal, PortalError, http_get
 from civiclake.sources.table import Table
 from tests.extracts import ODD_TEXTS
-from tests.support import HEADER, assert_same, files_under, landing, rows_of, run_sql
+from tests.support import (
+    HEADER,
+    RUNS_DDL,
+    assert_same,
+    files_under,
+    landing,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
+# This rule would compute a column for all local rows before any filter applies.
+FOLDS_LOCAL_ROWS = "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation"
 
 
 @pytest.fixture
@@ -61,7 +74,8 @@ def serving(records_per_day, broken_day=None):
 
 
 def test_every_text_survives_the_pages_in_every_column(spark, zone):
-    records = [dict.fromkeys(LANDING_COLUMNS, text) for text in ODD_TEXTS * 2]
+    texts = [*ODD_TEXTS * 2, 'a\0"b', READ_OPTIONS["nullValue"], "%00+\0"]
+    records = [dict.fromkeys(LANDING_COLUMNS, text) for text in texts]
     source = landing(spark, *(record | {"created_date": "2024-01-05"} for record in records))
     write_landing(source, zone(), page_size=7)
     assert_same(zone().read().select(*LANDING_COLUMNS), source)
@@ -164,6 +178,57 @@ def test_a_failed_page_leaves_its_month_pending_and_a_restart_finishes_it(zone):
     assert len(set(keys_in(zone()))) == len(keys_in(zone())) == 9
 
 
+def test_by_default_a_late_failure_keeps_the_years_before_it(spark, zone):
+    source = created_at(spark, "2022-05-01", "2023-05-01", "2024-05-01").withColumn(
+        "agency", F.expr("if(created_date LIKE '2024%', raise_error('source gone'), 'A')")
+    )
+    with settings(spark, {"spark.sql.optimizer.excludedRules": FOLDS_LOCAL_ROWS}):
+        with pytest.raises(Exception, match="source gone"):
+            ingest_range(source, zone(), "1/1/2022", "1/1/2025")
+    assert (keys_in(zone()), max(zone().months)) == (["0", "1"], date(2023, 12, 1))
+
+
+def test_the_source_is_read_once(spark, zone):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    source = created_at(spark, *["2024-01-10"] * 30)
+    counting = source.mapInArrow(count_rows, source.schema)
+    ingest_range(counting, zone(), "1/1/2024", "1/2/2024", page_size=8)
+    assert seen.value == len(keys_in(zone())) == 30
+
+
+def test_offsets_and_padding_do_not_escape_the_pushed_period(spark, zone):
+    inside = "2023-12-31T19:00:00-05:00", "2024-02-01T17:59:59+18:00", "  2024-01-15"
+    outside = "2023-12-31T18:59:59-05:00", "2024-01-31T23:00:00-01:00", " 2024-02-01"
+    ingest_range(created_at(spark, *inside, *outside), zone(), "1/1/2024", "1/2/2024")
+    assert keys_in(zone()) == ["0", "1", "2"]
+
+
+def test_only_requested_days_are_fetched_and_overlong_records_are_set_aside(spark, zone):
+    overlong = "9" + "," * 42 + "x"
+
+    def backfill(get, *periods):
+        portal = Portal("https://portal.invalid/x.csv", 2, attempts=1, connections=2, get=get)
+        return ingest_runs(portal, zone(), local_frame(spark, periods, RUNS_DDL))
+
+    plain = serving({f"2024-01-{day:02}": 1 for day in range(1, 32)}, broken_day="2024-01-15")
+
+    def get(url, timeout):
+        page = plain(url, timeout)
+        return f"{page}\n{overlong}" if "01-02#" in page else page
+
+    backfill(get, (1, "1/1/2024", "3/1/2024"), (2, "28/1/2024", "30/1/2024"))
+    assert [key[8:10] for key in keys_in(zone())] == ["01", "02", "28", "29"]
+    assert actions(backfill(get, (3, "10/1/2024", "11/1/2024")))[0][2] == "replaced"
+    assert [key[8:10] for key in keys_in(zone())] == ["01", "02", "10", "28", "29"]
+    assert rows_of(zone().quarantined()) == [(date(2024, 1, 2), overlong)]
+
+
 def test_overlapping_runs_fetch_each_record_once(spark, awkward):
     portal = Portal("https://portal.invalid/x.csv", get=serving({"2024-01-10": 3, "2019-01-01": 1}))
     assert rows_of(ingestion.live_portal_backfill(spark, awkward, portal)) == [(2024, 1, 0, 3, 3)]
@@ -206,12 +271,11 @@ def test_overlong_records_are_quarantined_with_their_file(spark, zone, tmp_path)
     content = f'any,header\r\n"1","a\r\n""b""",,""\n\n2{"," * 45}\r\n{overlong}'
     files = [("a.csv", content), ("a.csv.tmp", content)]
     restore_files(local_frame(spark, files, "file_name string, content string"), zone().path)
-    quarantine = Table(spark, str(tmp_path / "quarantine"))
+    landed = read_landing(zone(), str(tmp_path / "records"))
 
-    records = [row[:5] for row in rows_of(read_landing(zone(), quarantine))]
+    records = [row[:5] for row in rows_of(landed.accepted())]
     assert records == [("a.csv", "1", 'a\r\n"b"', None, ""), ("a.csv", "2", None, None, None)]
-    set_aside = quarantine.read().select("file_name", "rejected_record")
-    assert rows_of(set_aside) == [("a.csv", overlong)]
+    assert rows_of(landed.quarantined()) == [("a.csv", overlong)]
 
 
 def test_restored_names_stay_inside_the_folder_and_read_back(spark, tmp_path):
@@ -243,7 +307,7 @@ def test_compaction_stores_each_distinct_record_once_and_leaves_the_pages(spark,
 
 def test_runs_with_unreadable_dates_are_reported(spark, awkward, tmp_path):
     ingestion.month_windows(spark, awkward, str(tmp_path))
-    reported = Table(spark, str(tmp_path)).read().where("run_id >= 1000").select("start_text")
+    reported = spark.read.parquet(str(tmp_path)).where("run_id >= 1000").select("start_text")
     assert rows_of(reported) == [(" 1/1/2024",), ("01/01/0000",), ("29/02/2023",)]
 
 
@@ -254,5 +318,5 @@ def test_every_answered_window_is_either_complete_or_reported_as_pending(spark,
         EXCEPT SELECT run_id, load_month FROM {{reply_chains}}
         WHERE http_status = 200 AND records IS NULL
     """
-    pending = Table(spark, str(tmp_path)).read().select("run_id", "load_month")
+    pending = spark.read.parquet(str(tmp_path)).select("run_id", "load_month")
     assert_same(pending, run_sql(awkward, incomplete))

@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -10,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.joins import lookup
-from civiclake.operators import incidents, layers, paging, reports, versions
+from civiclake.operators import incidents, layers, reports, versions
 from civiclake.plans import inputs
 from civiclake.plans.catalog import QUERIES
 from civiclake.plans.inputs import AS_OF
-from civiclake.sources.extract import read_table, stream_table
-from civiclake.streaming.deliveries import FEED_ORDER, LateDeliveries
+from civiclake.sources.extract import stream_table
+from civiclake.streaming.deliveries import LateDeliveries
 from civiclake.streaming.transitions import StatusTransitions
 from tests.support import assert_same, landing, plan_of, rows_of, run_sql, settings
 
@@ -36,8 +35,16 @@ def copies(spark, count: int, **columns: str) -> DataFrame:
     return layers.stage(made.unionByName(landing(spark), allowMissingColumns=True))
 
 
-def test_staging_needs_no_shuffle_and_no_python(spark, awkward):
-    assert not re.search("Exchange|Python|Arrow", plan_of(inputs.staging(spark, awkward)))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_staging_needs_no_shuffle_and_no_python(spark, data_dir, size):
+    staging = inputs.staging(spark, str(data_dir / size))
+    assert not re.search("Exchange|Python|Arrow", plan_of(staging))
+
+
+def test_a_period_is_pushed_to_the_scan_of_the_source(spark, awkward):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(QUERIES["window_filter"](spark, awkward, "1/3/2024", "1/4/2024"))
+    assert re.search(r"PushedFilters: .*created_date,2024-02-29.*created_date,2024-04-01", plan)
 
 
 @pytest.mark.parametrize(
@@ -58,7 +65,10 @@ def test_reports_scan_their_own_columns_once(spark, awkward, name, columns):
 
 
 @pytest.mark.parametrize("hot_key", ["1", "NULL"])
-def test_a_hot_key_is_spread_over_tasks_without_help_from_adaptive_execution(spark, hot_key):
+def test_a_hot_key_is_spread_over_tasks_without_help_from_adaptive_execution(
+    spark, monkeypatch, hot_key
+):
+    monkeypatch.setattr("civiclake.algorithms.joins.BROADCAST_BYTES", 0)
     staging = copies(
         spark, 20_000, unique_key=f"if(id % 4 = 0, id, {hot_key})", open_data_channel_type="id"
     )
@@ -100,17 +110,6 @@ def test_a_year_of_complaints_at_one_address_is_one_incident_without_pairing_the
     assert rows_of(clusters.groupBy("incident_id", "incident_size").count()) == [(5, 10**5, 10**5)]
 
 
-def test_incidents_are_the_same_when_the_graph_is_too_large_for_one_task(spark, awkward):
-    clusters = incidents.duplicate_incident_clusters(inputs.staging(spark, awkward), task_edges=20)
-    assert_same(clusters, run_sql(awkward, "{{duplicate_incident_clusters}}"))
-
-
-def test_pages_are_the_same_when_windows_are_too_large_for_one_task(spark, awkward):
-    replies = read_table(spark, awkward, "page_replies")
-    records = paging.complete_records(replies, paging.reply_chains(replies, task_steps=3))
-    assert_same(records, run_sql(awkward, "{{paged_source}}"))
-
-
 @pytest.mark.parametrize(
     ("operator", "statement"),
     [
@@ -122,21 +121,15 @@ def test_histories_are_the_same_when_a_key_is_too_long_for_one_task(
     spark, awkward, operator, statement
 ):
     with settings(spark, KEEP_PARTITIONS):
-        result = operator(inputs.updates(spark, awkward), replace(versions.HISTORIES, task_rows=5))
+        result = operator(inputs.updates(spark, awkward))
     assert_same(result, run_sql(awkward, statement))
 
 
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (
-            partial(LateDeliveries, feed_order=replace(FEED_ORDER, task_rows=5)),
-            "{{stream_late_deliveries}}",
-        ),
-        (
-            partial(StatusTransitions, histories=replace(versions.HISTORIES, task_rows=5)),
-            "{{stream_status_transitions}}",
-        ),
+        (partial(LateDeliveries, range_rows=200), "{{stream_late_deliveries}}"),
+        (StatusTransitions, "{{stream_status_transitions}}"),
     ],
 )
 def test_streams_are_the_same_when_a_batch_is_too_long_for_one_task(

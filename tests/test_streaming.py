@@ -3,15 +3,19 @@
 import random
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyarrow import parquet
 
+from civiclake.algorithms.frames import local_frame
+from civiclake.jobs.ingest import write_landing
 from civiclake.plans import inputs
 from civiclake.plans.inputs import AS_OF
 from civiclake.plans.sql import statement
 from civiclake.sources.extract import stream_table
 from civiclake.sources.folders import restore_files, stream_files
+from civiclake.sources.landing import LandingZone
 from civiclake.streaming.alerts import OverdueAlerts
 from civiclake.streaming.bursts import LotBursts
 from civiclake.streaming.deliveries import CurrentFacts, DeliveryLog, LateDeliveries
@@ -95,7 +99,23 @@ def test_each_landed_file_is_staged_once_across_stops(spark, awkward, tmp_path):
 
     assert_same(job.read(), run_sql(awkward, "{{stream_landing_to_staging}}"))
     rejected = "SELECT file_name, rejected AS count FROM {{ingest_audit}} WHERE rejected > 0"
-    assert_same(job.quarantine.read().groupBy("file_name").count(), run_sql(awkward, rejected))
+    assert_same(job.quarantined().groupBy("file_name").count(), run_sql(awkward, rejected))
+
+
+def test_the_staging_stream_follows_what_ingestion_lands_and_replaces(spark, tmp_path):
+    def zone():
+        return LandingZone(spark, f"{tmp_path}/zone")
+
+    def staged_after(*records):
+        rows = ({"unique_key": key, "created_date": day} for key, day in records)
+        write_landing(landing(spark, *rows), zone())
+        job = LandingToStaging(spark, f"{tmp_path}/job", zone()).catch_up(zone().stream())
+        return sorted(row.chave_unica for row in job.read().collect())
+
+    loose = [(f"requests_2024_0{month}_offset_0.csv", f"header\n{month}0") for month in (2, 3)]
+    restore_files(local_frame(spark, loose, "file_name string, content string"), zone().path)
+    assert staged_after((1, "2024-01-05")) == [1, 20, 30]
+    assert staged_after((2, "2024-01-06"), (3, "2024-02-06")) == [2, 3, 30]
 
 
 def test_a_late_request_unites_two_bursts(spark, tmp_path):
@@ -130,6 +150,26 @@ def test_the_clock_alone_raises_an_alert_and_a_late_version_withdraws_it(spark,
     assert fold(job, (2, deliveries(spark, settled))) == []
 
 
+def test_alerts_read_only_the_deadlines_of_the_months_that_the_clock_passes(spark, tmp_path):
+    opened = [(n, "2024-01-02", {"unique_key": n, "created_date": f"2024-0{n}-10"}) for n in (1, 5)]
+    job = OverdueAlerts(spark, str(tmp_path))
+    fold(job, (0, deliveries(spark, *opened)))
+    # Deliberately corrupted for the test: reading either would fail.
+    for folder in job.deadlines.folders(["2024-06"]) + job.requests.folders(["5"]):
+        next(Path(folder).glob("*.parquet")).write_text("unreadable")
+    assert [row[0] for row in fold(job, (1, deliveries(spark, (9, "2024-03-01", {}))))] == [1]
+
+
+def test_a_backlog_keeps_the_id_ranges_that_were_routed_before_a_stop(spark, tmp_path):
+    backlog = deliveries(spark, *((n, f"2024-0{2 - n % 2}-01", {}) for n in range(12)))
+    with stop_at_commit(4):
+        fold(LateDeliveries(spark, str(tmp_path), range_rows=5), (0, backlog))
+    job = LateDeliveries(spark, str(tmp_path))
+    assert 0 < job.on_time.read().count() < 6
+    assert [row[0] for row in fold(job, (0, backlog))] == [1, 3, 5, 7, 9, 11]
+    assert rows_of(job.on_time.read().select("update_id")) == list(zip(range(0, 12, 2)))
+
+
 def test_a_delivery_that_breaks_the_order_of_ids_stops_the_routing(spark, tmp_path):
     job = LateDeliveries(spark, str(tmp_path))
     fold(job, (0, deliveries(spark, (5, "2024-01-01", {}))))

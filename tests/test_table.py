@@ -4,12 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from civiclake.algorithms.frames import local_frame
-from civiclake.sources.table import Partitioning, Table
+from civiclake.sources.table import KeyRanges, Partitioning, Table
 from civiclake.storage import scratch_folder
-from tests.support import files_under, rows_of
+from tests.support import rows_of
 
 
 @pytest.fixture
@@ -62,19 +61,33 @@ def test_upsert_rewrites_only_touched_partitions_and_clears_emptied_ones(
     assert shelves().folders(["a", "c"]) == untouched
 
 
-def test_a_folder_is_superseded_only_when_none_of_its_partitions_is_in_use(shelves, items):
+def test_a_replaced_partition_is_superseded_while_its_sibling_is_in_use(shelves, items):
     (first, _) = shelves().replace(items((1, "a"), (2, "b"))).folders()
-    assert shelves().upsert(items((1, "a")), "id").superseded_folders() == []
-    (unused,) = shelves().upsert(items((2, "b")), "id").superseded_folders()
-    assert unused.endswith(first.removesuffix("/part=a"))
-
-
-def test_an_added_column_reads_null_without_rewriting_a_file(shelves, items, tmp_path):
-    shelves().replace(items((1, "a")))
-    files = files_under(tmp_path / "data")
-    shelves().add_column("note", StringType()).add_column("note", StringType())
-    assert rows_of(shelves().read()) == [(1, "a", None)]
-    assert files_under(tmp_path / "data") == files
+    (unused,) = shelves().upsert(items((1, "a")), "id").superseded_folders()
+    assert unused.endswith(first)
+
+
+@pytest.mark.parametrize("partitioning", [None, KeyRanges("id", max_rows=3)])
+def test_appends_compact_by_themselves(spark, items, tmp_path, monkeypatch, partitioning):
+    monkeypatch.setattr("civiclake.sources.table.MAX_FOLDERS", 2)
+    for number in range(6):
+        table = Table(spark, str(tmp_path), partitioning).append(items((number, "a")), batch=number)
+        assert max(len(table.folders([name])) for name in table.partitions) <= 2
+    assert (rows_of(table.read()), table.properties) == ([(n, "a") for n in range(6)], {"batch": 5})
+
+
+def test_key_ranges_split_as_they_grow_and_still_find_every_key(spark, items, tmp_path):
+    keys = [-(2**63), *range(0, 800, 8), *range(2**63 - 3, 2**63)]
+    table = Table(spark, str(tmp_path), KeyRanges("id", max_rows=40))
+    table.replace(items(*((key, "old") for key in keys)))
+    new = [(key, "new") for key in (*range(400, 700), 2**63 - 2)]
+    table.upsert(items(*new), "id")
+
+    expected = sorted((dict.fromkeys(keys, "old") | dict(new)).items())
+    assert rows_of(table.read()) == expected
+    assert rows_of(table.matching(items(*expected[::50]), "id")) == expected[::50]
+    folder = F.regexp_extract("_metadata.file_path", "part=([^/]+)", 1)
+    assert max(size for _, size in table.read().groupBy(folder).count().collect()) <= 40
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_says_so(shelves, items):

@@ -13,7 +13,7 @@ from civiclake.operators import layers, reports
 from civiclake.plans import inputs, warehouse
 from civiclake.plans.inputs import AS_OF
 from civiclake.sources.landing import LandingZone
-from civiclake.sources.table import Table
+from civiclake.sources.published import PublishedTable
 from tests.support import assert_same, landing, rows_of, run_sql, stop_at_commit
 
 
@@ -41,7 +41,7 @@ def test_repeated_keys_multiply_and_null_keys_drop_out_of_the_joined_reports(fiv
 
 def test_a_stopped_backfill_loses_no_row_and_a_rerun_finishes_it(spark, five_requests, tmp_path):
     def fact():
-        return Table(spark, str(tmp_path))
+        return PublishedTable(spark, str(tmp_path))
 
     fact().replace(layers.fact_rows(five_requests, AS_OF))
     with stop_at_commit(2):
@@ -87,11 +87,12 @@ def test_distinct_types_come_ascending_with_null_first(spark, awkward):
 
 
 def test_from_the_command_line_a_stopped_refresh_is_repaired_by_a_rerun(spark, awkward, tmp_path):
-    zone, stored = f"--landing={tmp_path}/zone", Warehouse(spark, f"{tmp_path}/tables")
+    zone, stored = f"--landing={tmp_path}/zone", Warehouse(spark, f"{tmp_path}/tables", "city")
     source = f"--table={awkward}/service_requests.parquet"
     period = ["--start=1/1/2010", "--end=31/12/2024"]
     main(["ingest", source, zone, *period, "--months-per-commit=170"])
-    refresh = ["refresh", zone, f"--warehouse={stored.path}", "--as-of=2025-01-01"]
+    tables = [f"--warehouse={stored.path}", "--database=city"]
+    refresh = ["refresh", zone, *tables, "--as-of=2025-01-01"]
     with stop_at_commit(4):
         main(refresh)
     main(refresh)
@@ -100,6 +101,7 @@ def test_from_the_command_line_a_stopped_refresh_is_repaired_by_a_rerun(spark, a
         over_landed = "WITH kept AS {{window_filter}} FROM (WITH service_requests AS (FROM kept)"
         assert_same(stored.read(name), run_sql(awkward, over_landed + " FROM {{" + name + "}})"))
 
+    assert_same(spark.sql("SELECT * FROM city.fact_table"), stored.read("fact_table"))
     stored.create_views()
     stored.table("fact_table").replace(spark.sql("SELECT * FROM fact_table LIMIT 3"))
     with pytest.raises(CheckError, match="fact_table"):
@@ -145,7 +147,7 @@ def test_only_missing_boroughs_are_filled(spark, tmp_path):
         for key, (code, borough) in enumerate(cases)
     ]
     repair_boroughs(layers.stage(landing(spark, *records)), str(tmp_path))
-    repaired = rows_of(Table(spark, str(tmp_path)).read().select("chave_unica", "bairro"))
+    repaired = rows_of(PublishedTable(spark, str(tmp_path)).read().select("chave_unica", "bairro"))
     assert [borough for _, borough in repaired] == [*"AABA", "Não informado", "C", "Não informado"]
 
 
@@ -158,5 +160,5 @@ def test_deduplication_prefers_the_last_edit_and_quarantines_keyless_records(spa
     )
     current = dedupe_requests(records, str(tmp_path)).read()
     assert rows_of(current.select("chave_unica", "copies", "status")) == [(7, 2, "Closed")]
-    quarantine = Table(spark, f"{tmp_path}/quarantine").read()
+    quarantine = PublishedTable(spark, f"{tmp_path}/quarantine").read()
     assert rows_of(quarantine.select("unique_key")) == [("SR-7",)]
