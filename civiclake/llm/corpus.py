@@ -54,7 +54,7 @@ def map_texts(
 
 
 def broadcast_if_few(frame: DataFrame, ids: int) -> DataFrame:
-    """Mark a frame that holds so many ids, and nothing of unknown size, for broadcast if it fits."""
+    """Mark a frame of so many ids, and nothing of unknown size, for broadcast if it fits."""
     return F.broadcast(frame) if ids <= BROADCAST_IDS else frame
 
 

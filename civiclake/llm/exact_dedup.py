@@ -1,12 +1,12 @@
 """Exact duplicates: grouped by a 128-bit content hash, and confirmed byte by byte."""
 
-from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.joins import salted_lookup
+from civiclake.functions.text import lower_ascii
 from civiclake.llm.corpus import among, id_list, one_row_per_id, whole_text, without
 from civiclake.storage import materialize
 
@@ -27,7 +27,7 @@ def exact_duplicates(
     counted before they are shuffled and large groups are salted, so a group may be of any size.
     """
     choose = {"smallest": F.min, "largest": F.max}[keep]
-    text = _lower_ascii(whole_text()) if fold_case else whole_text()
+    text = lower_ascii(whole_text()) if fold_case else whole_text()
     contents = one_row_per_id(docs.select("doc_id", "text")).select(
         "doc_id", text.cast("binary").alias("content")
     )
@@ -63,11 +63,3 @@ def drop_exact_duplicates(
     docs = one_row_per_id(docs)
     dropped, _ = id_list(exact_duplicates(docs, keep, fold_case).where(~F.col("kept")))
     return without(docs, dropped)
-
-
-def _lower_ascii(text: Column) -> Column:
-    # `lower` is much faster, but would also change letters beyond A-Z.
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )

@@ -125,7 +125,7 @@ def identify_languages(docs: DataFrame, code: LanguageCode, min_lead: float = 0.
 
 
 def choose_codewords(count: int) -> np.ndarray:
-    """A row of ±1 per language: every way to split up to five, else the best of some random codes."""
+    """A row of ±1 per language: all splits of up to five, else the best of some random codes."""
     if count <= 5:
         splits = [(1, *rest) for rest in product((-1, 1), repeat=max(0, count - 1)) if -1 in rest]
         return np.array(splits, np.int64).reshape(len(splits), count).T

@@ -39,7 +39,7 @@ def folded_words(texts: pa.Array) -> Words:
 
 
 def rolling_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
-    """At each word, a hash of the `width` words from there on; zeros stand for words past the end."""
+    """At each word, a hash of the `width` words from there on, with zeros past the end."""
     hashes = word_hashes.copy()
     for step in range(1, width):
         hashes *= GOLDEN

@@ -35,7 +35,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (-3, " \t\r\n\x0b\x0c"),
         (-4, long),
         (-5, "x" * 70_000),
-        (-6, "Éé İß 𐐨🚧 nul\0 no break é <|endoftext|> ~ a~ it's 42"),
+        (-6, "Éé İß 𐐨🚧 nul\0 no\xa0break e\u0301 <|endoftext|> ~ a~ it's 42"),
         (-(2**63), "the least id"),
         (2**63 - 1, "The Least ID"),
         (None, "no id"),

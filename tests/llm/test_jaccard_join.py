@@ -18,12 +18,15 @@ from civiclake.llm.tiles import TileSize
 from tests.llm.support import are_similar, by_id, documents, edited, odd_rows, prose, shingles_of
 from tests.support import in_order, least_reachable, rows_of
 
+FRAGMENTS = st.sampled_from([*"aAé \n\0", "long-word", "x" * 16])
+
 quickly = settings(deadline=None, database=None, max_examples=200)
 
 
 def expected_rows(rows, similarity):
     sets = {id_: shingles_of(text, similarity.shingle_words) for id_, text in by_id(rows).items()}
-    links = [(a, b) for a, b in combinations(sets, 2) if are_similar(sets[a], sets[b], similarity.percent)]
+    pairs = combinations(sets, 2)
+    links = [(a, b) for a, b in pairs if are_similar(sets[a], sets[b], similarity.percent)]
     least = least_reachable(links)
     return in_order((id_, len(shingles), least.get(id_, id_)) for id_, shingles in sets.items())
 
@@ -83,7 +86,7 @@ def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark):
 
 
 @quickly
-@given(st.lists(st.lists(st.sampled_from([*"aAé \n\0", "long-word", "x" * 16])).map("".join), min_size=1))
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
 def test_hashed_shingles_overlap_as_the_words_do(texts):
     hashes, bounds = shingle_sets(pa.array(["skipped", *texts])[1:], 3)
     hashed = [set(part) for part in np.split(hashes, bounds[1:-1])]

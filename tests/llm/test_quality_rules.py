@@ -36,7 +36,7 @@ def numbered(count):
 
 def test_the_measures_equal_plain_counting(spark):
     rng = random.Random(0)
-    pieces = ["a", "A", "b", "é#", "<|>", " ", " ", " ", "\n", "\r\n", "\t", " "]
+    pieces = ["a", "A", "b", "é#", "<|>", " ", " ", " ", "\n", "\r\n", "\t", "\xa0"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(150)]
     rows = [*enumerate([*texts, "a a a", "a a a a", "a\n\n \n \na\na\r\na"]), *odd_rows()]
     judged = judge_quality(documents(spark, rows), NEUTRAL)
@@ -46,7 +46,8 @@ def test_the_measures_equal_plain_counting(spark):
 def test_a_value_at_its_threshold_passes(spark):
     texts = [numbered(49), numbered(50), "a " * 30 + numbered(30), "a " * 31 + numbered(30)]
     docs = documents(spark, enumerate(texts))
-    assert rows_of(drop_low_quality(docs, LikelihoodRatio((-150,))).select("doc_id")) == [(1,), (2,)]
+    kept = drop_low_quality(docs, LikelihoodRatio((-150,)))
+    assert rows_of(kept.select("doc_id")) == [(1,), (2,)]
     assert drop_low_quality(docs, LikelihoodRatio((-151,))).isEmpty()
 
 

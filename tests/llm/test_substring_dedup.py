@@ -34,7 +34,7 @@ ROWS = [
     (6, f"{unique(6, 60)}\n{SHORT_LINE}"),
     (7, "again " * 300),
     (8, "start " + "again " * 170 + "stop"),
-    *((id_, f"{unique(id_, 90)} {PASSAGES[id_ % 6]} {unique(id_, 70, 'z')}") for id_ in range(12, 60)),
+    *((n, f"{unique(n, 90)} {PASSAGES[n % 6]} {unique(n, 70, 'z')}") for n in range(12, 60)),
     (60, f"{unique(60, 9)} {PASSAGES[4].replace(' ', chr(10), 40)} {unique(60, 9, 'z')}"),
     *((doc_id, unique(100, 45) + "\nshort end") for doc_id in range(100, 140)),
     *odd_rows(),

@@ -14,7 +14,7 @@ from civiclake.llm.queries import VOCABULARY_FILE
 from civiclake.llm.tokens import load_vocabulary
 
 FRAGMENTS = st.sampled_from(
-    [*" \n\t\x0b\x1c\x85 \0~'.sΣİ́", "ab" * 11, "1234567890123", "The", "!!", "=\u0338"]
+    [*" \n\t\x0b\x1c\x85\xa0\0~'.sΣİ\u0301", "ab" * 11, "1234567890123", "The", "!!", "=\u0338"]
     + ["<|endoftext|>", "<|EndOfText|>"]
 )
 
