@@ -92,8 +92,9 @@ def test_each_landed_file_is_staged_once_across_stops(spark, awkward, tmp_path):
 
     archived = inputs.landing_files(spark, awkward)
     restore_files(archived.where("file_name LIKE '%2022%'"), f"{tmp_path}/in")
-    with stop_at_commit(2):
-        catch_up()
+    for after in (False, True):
+        with stop_at_commit(1, after):
+            catch_up()
     restore_files(archived, f"{tmp_path}/in")
     job = catch_up()
 
