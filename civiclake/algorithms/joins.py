@@ -11,11 +11,12 @@ from civiclake.storage import materialize_counted
 
 # The most that `stored_lookup` broadcasts.
 BROADCAST_BYTES = 32 * 2**20
-# A key is hot beyond so many rows, and gets a few salts for each time that many.
+# A key is hot beyond so many rows. Its salts grow with the square root of its size, which keeps
+# both the rows per salt and the repeated values few.
 HOT_ROWS = 10_000
-_SPLIT = 8
+_LEAST_SALTS = 8
 # Keys are hashed into so many slots, which bounds the broadcast however many of them are hot.
-_SLOTS = 2**20
+_SLOTS = 2**22
 
 
 def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,15 +35,15 @@ def lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "
 def salted_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """A left `lookup` in one row per key, whose column `size` says how many rows have that key.
 
-    Every hot key is split: its rows are dealt over as many salts as its size asks for, and its
-    value is repeated for each. No task depends on Spark noticing the skew. `values` is read
-    twice, so store it if it is costly.
+    Every hot key is split: its rows are dealt over as many salts as its size asks for, and the
+    values of its slot are repeated for each. No task depends on Spark noticing the skew.
+    `values` is read twice, so store it if it is costly.
     """
     slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
     hot = (
         values.where(F.col(size) > HOT_ROWS)
         .groupBy(slot.alias("_slot"))
-        .agg(F.ceil(_SPLIT * F.max(size) / HOT_ROWS).alias("_salts"))
+        .agg(F.ceil(_LEAST_SALTS * F.sqrt(F.max(size) / HOT_ROWS)).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
 
