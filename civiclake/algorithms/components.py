@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.joins import lookup, salted_lookup
 from civiclake.storage import materialize, materialize_counted
 
+_TASK_EDGES = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge to another with `component`, the least node it reaches.
 
-    `edges` has two non-null columns of one sortable type. In each pass every node joins the
-    neighbour with the lowest hash, which shrinks the graph by a constant factor whatever its
-    shape, so long chains and hubs both take a logarithmic number of passes.
+    `edges` has two non-null columns of one sortable type. In each pass every node picks the
+    neighbour with the lowest hash and joins that neighbour's pick. This shrinks the graph by a
+    constant factor whatever its shape, so even a long chain takes a logarithmic number of passes.
     """
     return sized_components(edges).drop("size")
 
@@ -22,10 +24,13 @@ def sized_components(edges: DataFrame) -> DataFrame:
     edges, remaining = materialize_counted(_simplified(edges.toDF("a", "b")))
     passes = []
     while remaining:
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        # The graph shrinks quickly, and the number of tasks and files shrinks with it.
+        tasks = remaining // _TASK_EDGES + 1
+        chosen = _choose_leaders(edges, seed=len(passes))
+        leaders = materialize(_relabel(chosen, chosen, "leader").coalesce(tasks))
         passes.append(leaders)
         contracted = _relabel(_relabel(edges, leaders, "a"), leaders, "b")
-        edges, remaining = materialize_counted(_simplified(contracted))
+        edges, remaining = materialize_counted(_simplified(contracted).coalesce(tasks))
     if not passes:
         return edges.toDF("node", "component").withColumn("size", F.lit(0).cast("bigint"))
 
