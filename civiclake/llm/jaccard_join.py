@@ -41,8 +41,11 @@ def near_duplicates(
 
     with freeing_shuffles(docs.sparkSession):
         docs = one_row_per_id(texts(docs))
+        buckets = portions(docs, _BUCKET_BYTES)
         # A shingle that is wrongly taken for shared adds a candidate at worst.
-        shared, totals = shared_keys(docs, shingles_of, portions(docs, _BUCKET_BYTES), "<u4")
+        shared, totals = shared_keys(
+            docs, shingles_of, buckets, key_type="<u4", min_percent=similarity.percent
+        )
         seats = _prefix_seats(shared.withColumnRenamed("tag", "size"), similarity.percent)
         linked = similar_components(docs.toDF("item", "text"), seats, similarity, tile)
     return totals.join(linked, F.col("doc_id") == F.col("node"), "left").select(
@@ -62,12 +65,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _prefix_seats(shared: DataFrame, percent: int) -> DataFrame:
     """Seat each document in the groups of its first shingles, in its size band and the one below.
 
-    Shingles are ordered by their tier of frequency and then by their least holder, and those with
-    the same least holder share a group. Near copies therefore take a few seats, not one for each
+    Shingles are ordered by their tier of frequency and then by their first holder, and those with
+    the same first holder share a group. Near copies therefore take a few seats, not one for each
     shingle of their prefix.
     """
     # The greatest overlap with any set whose first common shingle is one of these.
-    rarest_last = Window.partitionBy("doc_id").orderBy(F.desc("tier"), F.desc("first_doc"))
+    rarest_last = Window.partitionBy("doc_id").orderBy(F.desc("tier"), F.desc("holder"))
     reach, size = F.col("reach"), F.col("size")
     # Similar sets are at most one band apart; the margin absorbs the logarithm's rounding.
     band = F.floor(F.log(size) / (math.log(100 / percent) + 1e-6))
@@ -79,7 +82,7 @@ def _prefix_seats(shared: DataFrame, percent: int) -> DataFrame:
         .withColumn("bands_down", F.explode(F.lit([0, 1])))
         .select(
             F.col("doc_id").alias("item"),
-            F.xxhash64("first_doc", band - F.col("bands_down")).alias("group"),
+            F.xxhash64("holder", band - F.col("bands_down")).alias("group"),
             ((F.col("bands_down") == 0) & could_be_smaller).alias("is_host"),
         )
     )

@@ -1,45 +1,62 @@
 """Finding which hashed keys, such as shingles or MinHash bands, several items of a corpus hold.
 
 There are about as many keys as words, so they are not shuffled as rows. Each chunk of documents
-sorts its keys into hash buckets and sends them as packed arrays, a few bytes per key. A key that
-several items of the chunk hold is sent once, in the name of that team of items. So a key in a
-third of all documents costs its bucket one entry per chunk, and no task sees all its holders.
+sorts its keys into hash buckets and sends them as packed arrays, a few bytes per key. Each bucket
+answers each chunk in the same way, for the shared keys only.
+
+A key that several items of a chunk hold is sent once, in the name of that team of items. So a key
+in a third of all documents costs its bucket one entry per chunk, and no task sees all its holders.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from civiclake.llm.arrays import binaries, bytes_of, mix, ranges, run_bounds, text_chunks
+from civiclake.llm.arrays import (
+    binaries,
+    bounds_of,
+    bytes_of,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    text_chunks,
+)
 from civiclake.storage import materialize, temporary_copy
 
+Columns = dict[str, np.ndarray]
+
 # Packed rows stay small, as Spark reads thousands of them at once.
 _ENTRIES_PER_ROW = 512
 
-# The fields of an entry besides its key: how many items it stands for, the first of them, and the
-# number of their team, which is 0 for a single item.
-_ENTRY = {"holders": "<i4", "docs": "<i8", "tags": "<i4", "teams": "<i4"}
-_TEAM = ["doc_id", "tag", "team"]
-
-# One pass writes three kinds of rows: packed entries, members of teams, and keys per document.
+# Besides its key, an entry has its number of holders in the chunk, their team (0 for one item), and
+# the first holder's rank and number. The numbers ascend, so all but their low byte compresses away.
+_ENTRY = {"holders": "<i4", "team": "<i4", "rank": "<i8", "item_high": "<i4", "item_low": "u1"}
+# For a team or item, how many of its keys have the same first holder and tier.
+_ANSWER = {
+    **{"item": "<i4", "team": "<i4", "tier": "u1", "n_keys": "<i4"},
+    **{"first_rank": "<i8", "first_chunk": "<i8", "first_item": "<i4"},
+}
+# What a chunk needs to read its answers: its items, and the members of its teams.
+_ROSTER = {"docs": "<i8", "tags": "<i8", "sizes": "<i4", "team_sizes": "<i4", "members": "<i4"}
+
+# One pass writes three kinds of rows: packed entries, a roster per chunk, and keys per document.
 _POSTINGS = pa.schema(
-    {
-        "bucket": pa.int64(),
-        **dict.fromkeys(["keys", *_ENTRY], pa.binary()),
-        **dict.fromkeys([*_TEAM, "member_doc", "member_tag", "n_keys"], pa.int64()),
-    }
+    dict.fromkeys(["chunk", "bucket", "doc_id", "n_keys"], pa.int64())
+    | dict.fromkeys(["key", *_ENTRY, *_ROSTER], pa.binary())
 )
+_SHARED = ("doc_id", "tag", "holder", "least_id", "tier", "n_keys")
 
 
 class Keys(NamedTuple):
     """The 64-bit `keys` of some texts, each with the number of its text in `rows`.
 
-    An item is a document and one of its `tags`, such as a line number. It holds a key at most once.
+    An item is a document and one of its `tags`, such as a line number. An item's keys are distinct
+    and stand together.
     """
 
     rows: np.ndarray
@@ -50,9 +67,9 @@ class Keys(NamedTuple):
 class Sharing(NamedTuple):
     """Two stored tables. `totals` has every `doc_id` with its `n_keys`.
 
-    A row of `shared` says that the item `doc_id`, `tag` has `n_keys` keys whose least holder is
-    `first_doc`, `first_tag`, and whose number of holders is from 2**`tier` to below twice that.
-    Several rows may say so, and add up. Keys with one holder are left out.
+    A row of `shared` says that the item `doc_id`, `tag` has `n_keys` keys whose first holder is
+    named `holder`, and whose number of holders is from 2**`tier` to below twice that. Keys with
+    one holder are left out.
     """
 
     shared: DataFrame
@@ -60,120 +77,166 @@ class Sharing(NamedTuple):
 
 
 def shared_keys(
-    docs: DataFrame, keys_of: Callable[[pa.Array], Keys], buckets: int, key_type: str = "<u8"
+    docs: DataFrame,
+    keys_of: Callable[[pa.Array], Keys],
+    buckets: int,
+    *,
+    key_type: str = "<u8",
+    by_id: bool = False,
+    min_percent: int = 0,
 ) -> Sharing:
     """Find the shared keys of documents with unique ids and non-null texts.
 
     A task holds one bucket at a time, so choose `buckets` for about a million keys each. With the
-    `key_type` "<u4", only 32 bits tell keys apart within a bucket. That halves the shuffle, and
-    about one key in 4,000 is then reported as shared although it is not.
+    `key_type` "<u4", only 32 bits tell keys apart within a bucket. That nearly halves the shuffle,
+    and about one key in 4,000 is then reported as shared although it is not.
+
+    `by_id` makes the first holder one with the least id, given as `least_id`; otherwise it is any,
+    but the same for all holders. Items that share under `min_percent` of their keys are left out.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield from _post(chunk["doc_id"].to_numpy(), keys_of(chunk["text"]), buckets, key_type)
+            ids = chunk["doc_id"].to_numpy()
+            yield from _post(ids, keys_of(chunk["text"]), buckets, key_type, by_id)
 
     def answer(bucket: pa.Table) -> pa.Table:
         return _answer(bucket, key_type)
 
-    # Entries and teams must come from the same cut into chunks, even if a task is retried.
+    def resolve(answers: pa.Table, roster: pa.Table) -> pa.Table:
+        return _resolve(_unpacked(answers, _ANSWER), _unpacked(roster, _ROSTER), min_percent)
+
+    # Entries and rosters must come from the same cut into chunks, even if a task is retried.
     with temporary_copy(docs.mapInArrow(post, from_arrow_schema(_POSTINGS))) as postings:
-        found = [*_TEAM, "first_doc", "first_tag", "tier"]
-        answers = (
-            postings.select("bucket", "keys", *_ENTRY)
-            .where(F.col("bucket").isNotNull())
-            .groupBy("bucket")
-            .applyInArrow(answer, ", ".join(f"{name} bigint" for name in [*found, "n_keys"]))
-            .groupBy(*found)
-            .agg(F.sum("n_keys").alias("n_keys"))
-        )
-        members = postings.where(F.col("team") > 0).select(*_TEAM, "member_doc", "member_tag")
-        shared = answers.join(members, _TEAM, "left").select(
-            F.coalesce("member_doc", "doc_id").alias("doc_id"),
-            F.coalesce("member_tag", "tag").alias("tag"),
-            "first_doc",
-            "first_tag",
-            "tier",
-            "n_keys",
+        entries = postings.where("bucket IS NOT NULL").select("bucket", "chunk", "key", *_ENTRY)
+        rosters = postings.where("docs IS NOT NULL").select("chunk", *_ROSTER)
+        totals = postings.where("doc_id IS NOT NULL").select("doc_id", "n_keys")
+        shared = (
+            entries.groupBy("bucket")
+            .applyInArrow(answer, ", ".join(["chunk bigint", *(f"{n} binary" for n in _ANSWER)]))
+            .groupBy("chunk")
+            .cogroup(rosters.groupBy("chunk"))
+            .applyInArrow(resolve, ", ".join(f"{name} bigint" for name in _SHARED))
         )
-        totals = postings.where(F.col("n_keys").isNotNull()).select("doc_id", "n_keys")
         return Sharing(materialize(shared), materialize(totals))
 
 
-def _post(ids: np.ndarray, found: Keys, buckets: int, key_type: str) -> Iterator[pa.RecordBatch]:
+def _post(
+    ids: np.ndarray, found: Keys, buckets: int, key_type: str, by_id: bool
+) -> Iterator[pa.RecordBatch]:
     yield _postings(doc_id=ids, n_keys=np.bincount(found.rows, minlength=len(ids)))
-    keys, docs, tags = found.keys, ids[found.rows], found.tags.astype(np.int32)
+    keys, item_bounds = found.keys, run_bounds(found.rows, found.tags)
+    items = owners(np.diff(item_bounds))
+    ranks = ids[found.rows] if by_id else np.zeros(len(keys), np.int64)
+    holders, teams = np.ones(len(keys), np.int32), np.zeros(len(keys), np.int32)
 
-    repeated, bounds = _repeated(keys, np.ones(len(keys), np.int32), docs, tags)
+    repeated, bounds = _repeated(keys, holders, ranks, items)
     firsts, sizes = repeated[bounds[:-1]], np.diff(bounds)
-    items = mix(mix(docs[repeated].view(np.uint64) + np.uint64(1)) ^ tags[repeated].view("<u4"))
-    _, examples, numbers = np.unique(np.add.reduceat(items, bounds[:-1]), True, True)
-    members = repeated[ranges(bounds[examples], sizes[examples])]
-    captains = np.repeat(firsts[examples], sizes[examples])
-
-    holders, teams = np.ones(len(keys), np.int32), np.zeros(len(keys), np.int32)
+    member_hashes = np.add.reduceat(mix(items[repeated].view(np.uint64) + 1), bounds[:-1])
+    _, examples, numbers = np.unique(member_hashes, return_index=True, return_inverse=True)
     holders[repeated] = 0
     holders[firsts], teams[firsts] = sizes, numbers + 1
-    yield _postings(
-        doc_id=docs[captains],
-        tag=tags[captains],
-        team=teams[captains],
-        member_doc=docs[members],
-        member_tag=tags[members],
-    )
+    roster = {
+        "docs": ids[found.rows[item_bounds[:-1]]],
+        "tags": found.tags[item_bounds[:-1]],
+        "sizes": np.diff(item_bounds),
+        "team_sizes": sizes[examples],
+        "members": items[repeated[ranges(bounds[examples], sizes[examples])]],
+    }
+    packed = {name: [roster[name].astype(kind).tobytes()] for name, kind in _ROSTER.items()}
+    yield _postings(chunk=ids[:1], **packed)
 
     sent = np.flatnonzero(holders)
     homes = (keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     homes = homes.astype(np.min_scalar_type(buckets))
-    # A stable sort keeps each document's entries together, so that their ids compress well.
     order = np.argsort(homes, kind="stable")
     sent, homes = sent[order], homes[order]
     cuts = np.union1d(run_bounds(homes), np.arange(0, len(sent), _ENTRIES_PER_ROW))
-    columns = {"holders": holders, "docs": docs, "tags": tags, "teams": teams}
-    yield _postings(
-        bucket=homes[cuts[:-1]],
-        keys=binaries(keys[sent].astype(key_type), cuts),
-        **{name: binaries(values[sent], cuts) for name, values in columns.items()},
-    )
+    entries = {"key": keys, "holders": holders, "team": teams, "rank": ranks, "item_low": items}
+    entries = {name: values[sent] for name, values in entries.items()}
+    entries["item_high"] = entries["item_low"] >> 8
+    packed = _packed(entries, {"key": key_type, **_ENTRY}, cuts)
+    yield _postings(chunk=np.full(len(cuts) - 1, ids[0]), bucket=homes[cuts[:-1]], **packed)
 
 
 def _answer(bucket: pa.Table, key_type: str) -> pa.Table:
-    keys, holders, docs, tags, teams = (
-        bytes_of(bucket[name].combine_chunks())[0].view(kind)
-        for name, kind in {"keys": key_type, **_ENTRY}.items()
+    entries = _unpacked(bucket, {"key": key_type, **_ENTRY})
+    per_row = np.diff(bytes_of(bucket["item_low"].combine_chunks())[1])
+    chunks = np.repeat(bucket["chunk"].to_numpy(), per_row)
+    items, ranks = entries["item_high"] << 8 | entries["item_low"], entries["rank"]
+
+    shared, bounds = _repeated(entries["key"], entries["holders"], ranks, chunks, items)
+    firsts = np.repeat(shared[bounds[:-1]], np.diff(bounds))
+    holders = np.add.reduceat(entries["holders"][shared], bounds[:-1], dtype=np.int64)
+    answers = _summed(
+        chunk=chunks[shared],
+        item=items[shared],
+        team=entries["team"][shared],
+        tier=np.repeat(np.frexp(holders)[1] - 1, np.diff(bounds)),
+        first_rank=ranks[firsts],
+        first_chunk=chunks[firsts],
+        first_item=items[firsts],
+        n_keys=np.ones(len(shared), np.int32),
+    ).sort_by("chunk")
+    columns = {name: answers[name].to_numpy() for name in answers.column_names}
+    cuts = run_bounds(columns["chunk"])
+    return pa.table({"chunk": columns["chunk"][cuts[:-1]], **_packed(columns, _ANSWER, cuts)})
+
+
+def _resolve(answers: Columns, roster: Columns, min_percent: int) -> pa.Table:
+    """Hand each answer to its item, or to every member of its team."""
+    teams = answers["team"]
+    counts = np.append(1, roster["team_sizes"])[teams]
+    # An item on its own is looked up after the members of all teams.
+    recipients = np.concatenate([roster["members"], answers["item"]])
+    alone = len(roster["members"]) + np.arange(len(teams))
+    starts = np.where(teams > 0, bounds_of(roster["team_sizes"])[teams - 1], alone)
+    items, which = recipients[ranges(starts, counts)], owners(counts)
+
+    n_shared = np.bincount(items, answers["n_keys"][which], len(roster["sizes"]))
+    is_wanted = (100 * n_shared >= min_percent * roster["sizes"].astype(np.int64))[items]
+    items, which = items[is_wanted], which[is_wanted]
+    names = mix(answers["first_chunk"].view(np.uint64)).view(np.int64) + answers["first_item"]
+    return _summed(
+        doc_id=roster["docs"][items],
+        tag=roster["tags"][items],
+        holder=names[which],
+        least_id=answers["first_rank"][which],
+        tier=answers["tier"][which].astype(np.int64),
+        n_keys=answers["n_keys"][which],
     )
-    shared, bounds = _repeated(keys, holders, docs, tags)
-    sizes = np.diff(bounds)
-    firsts = np.repeat(shared[bounds[:-1]], sizes)
-    totals = np.add.reduceat(holders[shared], bounds[:-1], dtype=np.int64)
-    columns = {
-        "doc_id": docs[shared],
-        "tag": tags[shared],
-        "team": teams[shared],
-        "first_doc": docs[firsts],
-        "first_tag": tags[firsts],
-        "tier": np.repeat(np.frexp(totals)[1] - 1, sizes),
-    }
-    answers = pa.table({name: values.astype(np.int64) for name, values in columns.items()})
-    counted = answers.group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "n_keys"})
 
 
 def _repeated(
-    keys: np.ndarray, holders: np.ndarray, docs: np.ndarray, tags: np.ndarray
+    keys: np.ndarray, holders: np.ndarray, *ranking: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The entries whose key has several holders, by key and then by item, and each key's bounds."""
+    """The entries whose key has several holders, by key and ranking, and each key's bounds."""
     order = np.argsort(keys)
     ordered = keys[order]
-    follows_equal = np.flatnonzero(ordered[1:] == ordered[:-1])
+    before_equal = np.flatnonzero(ordered[1:] == ordered[:-1])
     is_repeated = holders > 1
-    is_repeated[order[follows_equal]] = is_repeated[order[follows_equal + 1]] = True
+    is_repeated[order[before_equal]] = is_repeated[order[before_equal + 1]] = True
     entries = np.flatnonzero(is_repeated)
-    entries = entries[np.lexsort((tags[entries], docs[entries], keys[entries]))]
+    entries = entries[np.lexsort([column[entries] for column in reversed((keys, *ranking))])]
     return entries, run_bounds(keys[entries])
 
 
-def _postings(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+def _summed(**columns: np.ndarray) -> pa.Table:
+    """The distinct rows of the other columns, each with its sum of `n_keys`."""
+    others = [name for name in columns if name != "n_keys"]
+    sums = pa.table(columns).group_by(others, use_threads=False).aggregate([("n_keys", "sum")])
+    return sums.rename_columns({"n_keys_sum": "n_keys"})
+
+
+def _packed(columns: Columns, kinds: Mapping[str, str], cuts: np.ndarray) -> dict[str, pa.Array]:
+    return {name: binaries(columns[name].astype(kind), cuts) for name, kind in kinds.items()}
+
+
+def _unpacked(rows: pa.Table, kinds: Mapping[str, str]) -> Columns:
+    return {name: bytes_of(rows[name].combine_chunks())[0].view(k) for name, k in kinds.items()}
+
+
+def _postings(**columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
     rows = len(next(iter(columns.values())))
     filled = {field.name: columns.get(field.name, pa.nulls(rows)) for field in _POSTINGS}
     return pa.record_batch(filled).cast(_POSTINGS)

@@ -119,11 +119,11 @@ def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataF
         found = _band_keys(words, shingles, passages), _excerpt_keys(words, shingles, passages)
         return Keys(*map(np.concatenate, zip(*found, strict=True)))
 
-    shared, _ = shared_keys(docs, keys_of, portions(docs, _BUCKET_BYTES))
+    shared, _ = shared_keys(docs, keys_of, portions(docs, _BUCKET_BYTES), by_id=True)
     # An excerpt's tag is its first word's number, and a paragraph's is -1 minus its line's.
     tag, item = F.col("tag"), F.struct("doc_id", "tag").alias("item")
     seats = shared.where(tag < 0).select(
-        item, F.xxhash64("first_doc", "first_tag").alias("group"), F.lit(True).alias("is_host")
+        item, F.col("holder").alias("group"), F.lit(True).alias("is_host")
     )
     paragraphs = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -136,7 +136,7 @@ def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataF
         .where(F.col("component.doc_id") < F.col("node.doc_id"))
         .select("node.*")
     )
-    later_excerpts = shared.where((tag >= 0) & (F.col("first_doc") < F.col("doc_id")))
+    later_excerpts = shared.where((tag >= 0) & (F.col("least_id") < F.col("doc_id")))
     return (
         later_paragraphs.union(later_excerpts.select("doc_id", "tag"))
         .groupBy("doc_id")

@@ -65,7 +65,8 @@ def similar_components(
     edges = copies.select("item", "root").union(within.select("item", "root"))
     remaining, count = materialize_counted(_pair_blocks(within.where("is_cut"), tile))
     if count:
-        edges = edges.union(_compare(remaining, distinct, similarity).select("item", "root"))
+        across = _compare(remaining, distinct, similarity).select("item", "root")
+        edges = edges.union(materialize(across.distinct()))
     return connected_components(edges)
 
 

@@ -72,16 +72,17 @@ def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark):
         for key in keys:
             holders[key].append(doc_id)
     expected = Counter(
-        (doc_id, 7, min(ids), 7, len(ids).bit_length() - 1)
+        (doc_id, 7, min(ids), len(ids).bit_length() - 1)
         for ids in holders.values()
         for doc_id in ids
         if len(ids) > 1
     )
 
     docs = documents(spark, [(id_, " ".join(map(str, keys))) for id_, keys in held.items()])
-    shared, totals = shared_keys(docs.select("doc_id", "text"), numbers_in, buckets=5)
-    summed = shared.groupBy(*shared.drop("n_keys").columns).sum("n_keys")
-    assert rows_of(summed) == in_order((*found, count) for found, count in expected.items())
+    shared, totals = shared_keys(docs.select("doc_id", "text"), numbers_in, 5, by_id=True)
+    assert rows_of(shared.drop("holder")) == in_order((*row, n) for row, n in expected.items())
+    names = set(rows_of(shared.select("holder", "least_id")))
+    assert len(names) == len(dict(names)) == len({row[2] for row in expected})
     assert rows_of(totals) == in_order((doc_id, len(keys)) for doc_id, keys in held.items())
 
 
