@@ -8,6 +8,7 @@ it brings nobody together. Within a tile, bit counts bound each overlap before i
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,22 @@ from civiclake.llm.arrays import owners
 from civiclake.llm.corpus import freeing_shuffles, id_list, one_row_per_id, portions, texts, without
 from civiclake.llm.shared_keys import Keys, shared_keys
 from civiclake.llm.shingles import Similarity, shingle_sets
-from civiclake.llm.tiles import TileSize, similar_components
+from civiclake.llm.tiles import TileSize, similar_components, similar_pairs
 
 # So much text has about a million shingles.
 _BUCKET_BYTES = 6 * 2**20
 
 
+class Links(NamedTuple):
+    """`copies` has each `doc_id` whose text equals that of a smaller `original_id`.
+
+    `pairs` has each similar `left_id` and `right_id` among the other documents, with `jaccard`.
+    """
+
+    copies: DataFrame
+    pairs: DataFrame
+
+
 def near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tile: TileSize = TileSize()
 ) -> DataFrame:
@@ -33,20 +44,9 @@ def near_duplicates(
     is null or has no word has no shingles and no links. Rows without an id are left out, and rows
     that repeat an id are one document (`corpus.one_row_per_id`).
     """
-
-    def shingles_of(values: pa.Array) -> Keys:
-        shingles, bounds = shingle_sets(values, similarity.shingle_words)
-        sizes = np.diff(bounds)
-        return Keys(owners(sizes), np.repeat(sizes, sizes), shingles)
-
     with freeing_shuffles(docs.sparkSession):
         docs = one_row_per_id(texts(docs))
-        buckets = portions(docs, _BUCKET_BYTES)
-        # A shingle that is wrongly taken for shared adds a candidate at worst.
-        shared, totals = shared_keys(
-            docs, shingles_of, buckets, key_type="<u4", min_percent=similarity.percent
-        )
-        seats = _prefix_seats(shared.withColumnRenamed("tag", "size"), similarity.percent)
+        seats, totals = _seat_documents(docs, similarity)
         linked = similar_components(docs.toDF("item", "text"), seats, similarity, tile)
     return totals.join(linked, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
@@ -62,6 +62,38 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return without(docs, dropped)
 
 
+def similar_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile: TileSize = TileSize()
+) -> Links:
+    """Every link of `near_duplicates`, for the same documents.
+
+    Exact copies are not expanded into pairs. A family of n different near copies still has about
+    n * n / 2 links, so prefer `near_duplicates` where components are enough.
+    """
+    with freeing_shuffles(docs.sparkSession):
+        docs = one_row_per_id(texts(docs))
+        seats, _ = _seat_documents(docs, similarity)
+        copies, pairs = similar_pairs(docs.toDF("item", "text"), seats, similarity, tile)
+    return Links(
+        copies.where("item != root").toDF("doc_id", "original_id"),
+        pairs.toDF("left_id", "right_id", "jaccard"),
+    )
+
+
+def _seat_documents(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The documents' seats in groups of candidates, and their numbers of shingles."""
+
+    def shingles_of(values: pa.Array) -> Keys:
+        shingles, bounds = shingle_sets(values, similarity.shingle_words)
+        sizes = np.diff(bounds)
+        return Keys(owners(sizes), np.repeat(sizes, sizes), shingles)
+
+    buckets, percent = portions(docs, _BUCKET_BYTES), similarity.percent
+    # A shingle that is wrongly taken for shared adds a candidate at worst.
+    shared, totals = shared_keys(docs, shingles_of, buckets, key_type="<u4", min_percent=percent)
+    return _prefix_seats(shared.withColumnRenamed("tag", "size"), percent), totals
+
+
 def _prefix_seats(shared: DataFrame, percent: int) -> DataFrame:
     """Seat each document in the groups of its first shingles, in its size band and the one below.
 

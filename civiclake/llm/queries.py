@@ -129,8 +129,7 @@ def token_records(spark: SparkSession, folder: str, target: str | None = None) -
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Give every text without the passages that an earlier document has too."""
-    cleaned = remove_repeated_passages(documents(spark, folder))
-    return cleaned.withColumn("has_repeats", F.col("n_removed_words") > 0)
+    return remove_repeated_passages(documents(spark, folder))
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

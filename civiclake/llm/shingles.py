@@ -1,5 +1,6 @@
 """Word shingles, and finding the similar ones among a few sets of them inside a task."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -66,31 +67,56 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[~is_repeat[:-1]], bounds - np.searchsorted(np.flatnonzero(is_repeat), bounds)
 
 
-def connect_similar(
-    sets: list[np.ndarray], labels: np.ndarray, probes: int, similarity: Similarity
-) -> np.ndarray:
-    """Merge the labels of similar sets, of which at least one is among the first `probes`.
+class Tile:
+    """Some non-empty sets of shingles that are compared in one task.
 
     Every shingle flips one bit of its set's signature. Bits in which two signatures differ come
     from shingles that only one set has, so counting them bounds the overlap from above (Sandes,
-    Teodoro and Melo, 2020). Only pairs that pass the bound and still have different labels are
-    intersected, so a tile of copies takes one intersection per set.
+    Teodoro and Melo, 2020). Only pairs that pass this bound are intersected.
     """
-    sizes = np.fromiter(map(len, sets), np.int64)
-    signatures = bitmap_signatures(sets)
-    for one in range(min(probes, len(sets) - 1)):
-        others = one + np.flatnonzero(labels[one:] != labels[one])
-        if not len(others):
-            break
-        both = sizes[one] + sizes[others]
-        differing = np.bitwise_count(signatures[others] ^ signatures[one]).sum(axis=1, dtype=int)
-        for other in others[similarity.holds((both - differing) // 2, both)]:
-            if labels[one] != labels[other]:
-                overlap = _overlap(sets[one], sets[other])
-                if similarity.holds(overlap, sizes[one] + sizes[other]):
+
+    def __init__(self, sets: list[np.ndarray], similarity: Similarity):
+        self._sets, self._similarity = sets, similarity
+        self._sizes = np.fromiter(map(len, sets), np.int64)
+        self._signatures = bitmap_signatures(sets)
+
+    def connect(self, labels: np.ndarray, probes: int) -> np.ndarray:
+        """Merge the labels of similar sets, of which at least one is among the first `probes`.
+
+        Sets that already share a label are not compared, so near copies take one intersection each.
+        """
+        for one in range(min(probes, len(labels) - 1)):
+            others = one + np.flatnonzero(labels[one:] != labels[one])
+            if not len(others):
+                break
+            for other in self._within_bound(one, others):
+                if labels[one] != labels[other] and self._jaccard_if_similar(one, other):
                     low, high = sorted((labels[one], labels[other]))
                     labels[labels == high] = low
-    return labels
+        return labels
+
+    def links(self, probes: int) -> Iterator[tuple[int, int, float]]:
+        """Each similar pair of one of the first `probes` sets and one of the rest, with its index.
+
+        If there is no rest, the probes are compared with each other.
+        """
+        count = len(self._sets)
+        for one in range(probes):
+            others = np.arange(probes if probes < count else one + 1, count)
+            for other in self._within_bound(one, others):
+                if jaccard := self._jaccard_if_similar(one, other):
+                    yield one, other, jaccard
+
+    def _within_bound(self, one: int, others: np.ndarray) -> np.ndarray:
+        both = self._sizes[one] + self._sizes[others]
+        differing = np.bitwise_count(self._signatures[others] ^ self._signatures[one])
+        return others[self._similarity.holds((both - differing.sum(axis=1, dtype=int)) // 2, both)]
+
+    def _jaccard_if_similar(self, one: int, other: int) -> float | None:
+        a, b = self._sets[one], self._sets[other]
+        overlap = np.count_nonzero(b.take(b.searchsorted(a), mode="clip") == a)
+        both = len(a) + len(b)
+        return overlap / (both - overlap) if self._similarity.holds(overlap, both) else None
 
 
 def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -102,7 +128,3 @@ def bitmap_signatures(sets: list[np.ndarray]) -> np.ndarray:
     signatures = np.zeros(len(sets) * width, np.uint64)
     np.bitwise_xor.at(signatures, places, np.uint64(1) << (shingles & np.uint64(63)))
     return signatures.reshape(len(sets), width)
-
-
-def _overlap(one: np.ndarray, other: np.ndarray) -> int:
-    return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one)

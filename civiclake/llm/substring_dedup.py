@@ -90,10 +90,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Per document: `doc_id`, the `text` that is left, `n_removed_words` and `removed_spans`.
 
-    A passage stays in the document with the least id, however often that one has it. Spans are
-    half-open ranges of code points in the original text. Texts without repeats are unchanged; null
-    ones become empty, as does a whole copy. Rows without an id are left out, and rows that repeat
-    an id are one document (`corpus.one_row_per_id`).
+    A passage stays in the document with the least id, however often that one has it; `has_repeats`
+    marks that document as well as those that lose it. Spans are half-open ranges of code points in
+    the original text. Other texts are unchanged; null ones become empty, as does a whole copy. Rows
+    without an id are left out, and rows that repeat an id are one document (`one_row_per_id`).
     """
     with freeing_shuffles(docs.sparkSession):
         docs = one_row_per_id(texts(docs))
@@ -106,12 +106,13 @@ def remove_repeated_passages(
             yield pa.RecordBatch.from_pylist(rows, _CUT)
 
     marked = among(docs, affected).join(removals, "doc_id")
-    untouched = without(docs, affected).select("*", F.lit(0), F.array())
-    return marked.mapInArrow(cut, from_arrow_schema(_CUT)).union(untouched)
+    untouched = without(docs, affected).select("*", F.lit(0), F.array(), F.lit(False))
+    shortened = marked.mapInArrow(cut, from_arrow_schema(_CUT))
+    return shortened.withColumn("has_repeats", F.lit(True)).union(untouched)
 
 
 def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFrame:
-    """Per affected `doc_id`: the `lines` to remove, and the first words of the `excerpts`."""
+    """Per `doc_id` with repeats: the `lines` to remove, and the first words of the `excerpts`."""
 
     def keys_of(values: pa.Array) -> Keys:
         words = folded_words(values)
@@ -131,14 +132,12 @@ def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataF
         .withColumn("tag", -1 - F.col("line").cast("bigint"))
         .select(item, "text")
     )
-    later_paragraphs = (
-        similar_components(paragraphs, seats, passages.similarity, tile)
-        .where(F.col("component.doc_id") < F.col("node.doc_id"))
-        .select("node.*")
-    )
-    later_excerpts = shared.where((tag >= 0) & (F.col("least_id") < F.col("doc_id")))
+    similar = similar_components(paragraphs, seats, passages.similarity, tile)
+    equal = shared.where(tag >= 0).select("doc_id", "tag", "least_id")
+    repeats = equal.union(similar.select("node.*", "component.doc_id")).where("least_id < doc_id")
     return (
-        later_paragraphs.union(later_excerpts.select("doc_id", "tag"))
+        repeats.drop("least_id")
+        .union(repeats.select("least_id", F.lit(None)).distinct())
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(tag < 0, -1 - tag)).alias("lines"),

@@ -4,7 +4,7 @@ Equal texts are first reduced to one. A group is then cut into tiles of bounded
 connects what is similar within a tile. The tiles of one group all get the same few pivots, so a
 large family of near copies comes out as one core after linear work. Whatever is outside a group's
 core is then compared with the whole group, block against block. No pair is skipped unless it is
-already connected, and only one edge per text and tile is ever emitted.
+already connected, and components take only one edge per text and tile.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from civiclake.algorithms.components import connected_components
 from civiclake.algorithms.joins import salted_lookup
 from civiclake.llm.arrays import run_bounds, text_chunks
 from civiclake.llm.corpus import broadcast_if_few
-from civiclake.llm.shingles import Similarity, connect_similar, shingle_sets
+from civiclake.llm.shingles import Similarity, Tile, shingle_sets
 from civiclake.storage import materialize, materialize_counted
 
 _PIVOTS = 3
@@ -47,6 +47,46 @@ def similar_components(
     into a `group`; equal texts must sit in the same groups. Two items are linked if they are
     similar and share a group in which some seat has `is_host` set.
     """
+    copies, distinct = _distinct_texts(texts, seats, tile)
+    within = materialize(_compare(_cut_groups(distinct, tile), distinct, similarity))
+    edges = copies.union(within.select("item", "root"))
+    remaining, count = materialize_counted(_pair_blocks(within.where("is_cut"), tile))
+    if count:
+        across = _compare(remaining, distinct, similarity).select("item", "root")
+        edges = edges.union(materialize(across.distinct()))
+    return connected_components(edges)
+
+
+def similar_pairs(
+    texts: DataFrame, seats: DataFrame, similarity: Similarity, tile: TileSize
+) -> tuple[DataFrame, DataFrame]:
+    """The links of `similar_components` themselves, in two tables.
+
+    The first gives an `item` its `root`, the least item with the same text. The second has every
+    similar pair of such roots: `left`, `right` and `jaccard`. All blocks of a group meet here.
+    """
+    copies, distinct = _distinct_texts(texts, seats, tile)
+    block = F.pmod(F.xxhash64("item"), "tiles")
+    placed = _seated(distinct, tile).withColumn("other", F.explode(_below("tiles")))
+    rows = _in_tiles(placed.select(*_meeting(block, F.col("other")), "item"), distinct)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_tiles(batches):
+            for places, sets, probes in _each_tile(tiles, similarity):
+                if found := list(sets.links(probes)):
+                    *ends, jaccard = map(np.array, zip(*found, strict=True))
+                    items = (tiles["item"].take(places.start + end) for end in ends)
+                    yield pa.record_batch([*items, jaccard], ["a", "b", "jaccard"])
+
+    links = rows.mapInArrow(compare, rows.selectExpr("item a", "item b", "0d jaccard").schema)
+    ends = F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")
+    return copies, links.select(*ends, "jaccard").distinct()
+
+
+def _distinct_texts(
+    texts: DataFrame, seats: DataFrame, tile: TileSize
+) -> tuple[DataFrame, DataFrame]:
+    """Each candidate `item` with its `root`, and the roots with their texts and groups."""
     members = materialize(_with_groups(texts, seats).withColumn("digest", F.sha2("text", 256)))
     distinct = materialize(
         members.groupBy("digest")
@@ -60,14 +100,7 @@ def similar_components(
     )
     originals = distinct.select("digest", "copies", F.col("item").alias("root"))
     copies = salted_lookup(members.select("item", "digest"), originals, ["digest"], "copies")
-
-    within = materialize(_compare(_cut_groups(distinct, tile), distinct, similarity))
-    edges = copies.select("item", "root").union(within.select("item", "root"))
-    remaining, count = materialize_counted(_pair_blocks(within.where("is_cut"), tile))
-    if count:
-        across = _compare(remaining, distinct, similarity).select("item", "root")
-        edges = edges.union(materialize(across.distinct()))
-    return connected_components(edges)
+    return copies.select("item", "root"), distinct
 
 
 def _with_groups(texts: DataFrame, seats: DataFrame) -> DataFrame:
@@ -88,8 +121,8 @@ def _weight(tile: TileSize) -> Column:
     return F.least(F.greatest(F.octet_length("text"), least), F.lit(tile.text_bytes))
 
 
-def _cut_groups(distinct: DataFrame, tile: TileSize) -> DataFrame:
-    """Deal the texts of each group into tiles, all of which get the group's pivots."""
+def _seated(distinct: DataFrame, tile: TileSize) -> DataFrame:
+    """The seats in groups of several texts, with the group's number of `tiles` and its `pivots`."""
     seats = distinct.select("item", "weight", F.explode("groups").alias("group"))
     draws = (F.min_by("item", F.xxhash64(F.lit(seed), "item")) for seed in range(_PIVOTS))
     groups = seats.groupBy("group").agg(
@@ -97,11 +130,15 @@ def _cut_groups(distinct: DataFrame, tile: TileSize) -> DataFrame:
         F.ceil(F.sum("weight") / tile.text_bytes).alias("tiles"),
         F.array(*draws).alias("pivots"),
     )
+    return salted_lookup(seats, groups, ["group"], "members").where(F.col("members") > 1)
+
+
+def _cut_groups(distinct: DataFrame, tile: TileSize) -> DataFrame:
+    """Deal the texts of each group into tiles, all of which get the group's pivots."""
     is_pivot = F.array_contains("pivots", F.col("item"))
     own = F.array(F.pmod(F.xxhash64("item"), "tiles"))
     return (
-        salted_lookup(seats, groups, ["group"], "members")
-        .where(F.col("members") > 1)
+        _seated(distinct, tile)
         .withColumn("number", F.explode(F.when(is_pivot, _below("tiles")).otherwise(own)))
         .select(
             F.xxhash64("group", "number").alias("tile"),
@@ -141,15 +178,16 @@ def _pair_blocks(labelled: DataFrame, tile: TileSize) -> DataFrame:
         .withColumn("partners", F.when(in_core, outer).otherwise(outer + F.col("core_blocks")))
         .withColumn("other", F.explode(_below("partners")))
         .where(block != other)
-        .select(
-            F.xxhash64("group", F.least(block, other), F.greatest(block, other)).alias("tile"),
-            F.when(block < other, _PROBE).otherwise(_PASSIVE).alias("turn"),
-            "known",
-            "item",
-        )
+        .select(*_meeting(block, other), "known", "item")
     )
 
 
+def _meeting(block: Column, other: Column) -> tuple[Column, Column]:
+    """The `tile` in which a block of a group meets another, and its `turn` there."""
+    tile = F.xxhash64("group", F.least(block, other), F.greatest(block, other))
+    return tile.alias("tile"), F.when(block <= other, _PROBE).otherwise(_PASSIVE).alias("turn")
+
+
 def _below(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
@@ -159,11 +197,7 @@ def _compare(placed: DataFrame, distinct: DataFrame, similarity: Similarity) ->
 
     Items with the same `known` are connected from the start.
     """
-    rows = (
-        placed.join(distinct.select("item", "text"), "item")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "turn", "item")
-    )
+    rows = _in_tiles(placed, distinct)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
@@ -173,6 +207,11 @@ def _compare(placed: DataFrame, distinct: DataFrame, similarity: Similarity) ->
     return rows.mapInArrow(compare, rows.drop("text").withColumn("root", F.col("item")).schema)
 
 
+def _in_tiles(placed: DataFrame, distinct: DataFrame) -> DataFrame:
+    rows = placed.join(distinct.select("item", "text"), "item")
+    return rows.repartition("tile").sortWithinPartitions("tile", "turn", "item")
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for chunk in text_chunks(batches):
@@ -184,14 +223,20 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _roots(tiles: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+def _each_tile(tiles: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[range, Tile, int]]:
+    """Each tile's rows, its sets of shingles, and how many of them are not passive."""
     shingles, bounds = shingle_sets(tiles["text"], similarity.shingle_words)
     sets = [shingles[first:end] for first, end in pairwise(bounds.tolist())]
-    known, turns = tiles["known"].to_pylist(), tiles["turn"].to_pylist()
-    roots = np.empty(tiles.num_rows, np.int64)
+    turns = tiles["turn"].to_pylist()
     for first, end in pairwise(run_bounds(tiles["tile"].to_numpy()).tolist()):
-        earliest = {}
-        labels = np.array([earliest.setdefault(known[row], row) for row in range(first, end)])
         probes = end - first - turns[first:end].count(_PASSIVE)
-        roots[first:end] = connect_similar(sets[first:end], labels, probes, similarity)
-    return roots
+        yield range(first, end), Tile(sets[first:end], similarity), probes
+
+
+def _roots(tiles: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    known, roots = tiles["known"].to_pylist(), []
+    for rows, sets, probes in _each_tile(tiles, similarity):
+        earliest = {}
+        labels = np.array([earliest.setdefault(known[row], row) for row in rows])
+        roots.append(sets.connect(labels, probes))
+    return np.concatenate(roots)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from civiclake.llm.arrays import mix, owners
-from civiclake.llm.jaccard_join import near_duplicates
+from civiclake.llm.jaccard_join import near_duplicates, similar_documents
 from civiclake.llm.shared_keys import Keys, shared_keys
 from civiclake.llm.shingles import Similarity, bitmap_signatures, shingle_sets
 from civiclake.llm.tiles import TileSize
@@ -59,6 +59,20 @@ def test_components_equal_those_of_all_pairs(spark, rows, similarity, tile):
     assert 15 < len({row[2] for row in expected}) < len(expected) - 100
 
 
+def test_the_links_are_all_similar_pairs_of_different_texts(spark, rows):
+    texts = {doc_id: text for doc_id, text in by_id(rows).items() if shingles_of(text)}
+    original = {text: doc_id for doc_id, text in reversed(texts.items())}
+    sets = {doc_id: shingles_of(text) for text, doc_id in original.items()}
+
+    copies, pairs = similar_documents(documents(spark, rows), tile=TileSize(texts=9))
+    assert rows_of(copies) == [(n, original[text]) for n, text in texts.items() if n not in sets]
+    assert rows_of(pairs) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if are_similar(sets[a], sets[b])
+    ]
+
+
 def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark):
     def numbers_in(values):
         lists = [list(map(int, text.split())) for text in values.to_pylist()]

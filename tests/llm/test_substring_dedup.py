@@ -58,7 +58,9 @@ def test_a_chain_of_similar_paragraphs_stays_in_its_first_document(cleaned):
 def test_clean_texts_first_copies_and_odd_rows_are_unchanged(cleaned):
     untouched = {4, 5, 6, 7, *range(12, 18), 100, *by_id(odd_rows())}
     assert {doc_id for doc_id, row in cleaned.items() if not row.n_removed_words} == {1, *untouched}
-    assert all(cleaned[doc_id][1:] == (by_id(ROWS)[doc_id], 0, []) for doc_id in untouched)
+    assert all(cleaned[doc_id][1:4] == (by_id(ROWS)[doc_id], 0, []) for doc_id in untouched)
+    clean = {doc_id for doc_id, row in cleaned.items() if not row.has_repeats}
+    assert clean == {4, 5, 6, *by_id(odd_rows())}
 
 
 def test_a_passage_inside_a_paragraph_or_over_many_goes_and_its_surroundings_stay(cleaned):
