@@ -115,7 +115,7 @@ def test_a_denied_outcome_is_not_taken_for_the_outcome(spark):
         "No summons was issued.": "no penalty",
         "This is not a duplicate; the drain was cleaned.": "fixed",
         "The owner was not home but staff repaired the valve.": "fixed",
-        "It was not referred. The driver was cautioned.": "warned",
+        "It was not referred. The cyclist was cautioned.": "warned",
         "The kerb will be repaired in spring.": "repair planned",
         "Officers issued a summons.": "penalty issued",
         "Entry was refused, so nothing was repaired.": "no access",
