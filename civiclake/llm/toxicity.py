@@ -8,7 +8,7 @@ and the toxic one repeats them at the same distance, so that they cancel out.
 """
 
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +31,11 @@ from civiclake.llm.corpus import labelled_sample, map_texts, texts
 _WINDOW_WORDS = 8
 _MIN_MATCH = 5
 _MAX_WORD_BYTES = 40
-_MAX_GAIN = 16
 _FOLDS = 4
 # A run that always compresses. Without it zstd would store a short window raw, whatever it matched.
 _TAIL = b"\1" * 24
-_MEASURES = "first_gain double, second_gain double, third_gain double, log_windows double"
+# A text is judged by so many of its highest gains, wherever they are and however long it is.
+_GAINS = 3
 
 
 @dataclass(frozen=True)
@@ -46,22 +46,28 @@ class Dictionaries:
     toxic: bytes
 
     def measure(self, values: pa.Array) -> tuple[np.ndarray, list[str | None]]:
-        """Per text: its three highest gains and log number of windows; and its worst window.
+        """Per text: its highest gains, and the window with the highest.
 
-        A window's gain is the bytes that the toxic dictionary saves over the ordinary one.
+        All windows are compressed with both dictionaries. Sizes come in whole bytes, which blurs
+        one word among several, so a window that the toxic dictionary shortens is narrowed to its
+        single words. Their gain is the share of the compressed length that this dictionary saves.
         """
         windows, counts = _windows(values)
-        gains = _sizes(windows, self.ordinary) - _sizes(windows, self.toxic)
-        ranked, firsts = np.lexsort((-gains, owners(counts))), bounds_of(counts)[:-1]
-        measures = np.zeros((len(values), 4))
-        for rank in range(3):
-            enough = counts > rank
-            measures[enough, rank] = gains[ranked[firsts[enough] + rank]].clip(0, _MAX_GAIN)
-        measures[:, 3] = np.log1p(counts)
-        worst = [
-            windows[ranked[first]].removesuffix(_TAIL).strip().decode() if gain else None
-            for first, gain in zip(firsts, measures[:, 0], strict=True)
-        ]
+        suspects = np.flatnonzero(_sizes(windows, self.toxic) < _sizes(windows, self.ordinary))
+        words = [windows[suspect].split()[:-1] for suspect in suspects]
+        narrowed = [b" " + word + b" " + _TAIL for word in chain.from_iterable(words)]
+        ordinary, toxic = _sizes(narrowed, self.ordinary), _sizes(narrowed, self.toxic)
+        gains = (ordinary - toxic) / np.maximum(ordinary - _sizes([_TAIL], self.ordinary), 1)
+
+        origins = np.repeat(suspects, np.fromiter(map(len, words), np.int64))
+        rows = owners(counts)[origins]
+        ranked = np.lexsort((-gains, rows))
+        ranks = ranges(0, np.bincount(rows))
+        measures, worst = np.zeros((len(values), _GAINS)), [None] * len(values)
+        for word, rank in zip(ranked[ranks < _GAINS], ranks[ranks < _GAINS], strict=True):
+            measures[rows[word], rank] = max(gains[word], 0)
+            if rank == 0 and gains[word] > 0:
+                worst[rows[word]] = windows[origins[word]].removesuffix(_TAIL).strip().decode()
         return measures, worst
 
 
@@ -82,7 +88,7 @@ def fit_toxicity_classifier(
 ) -> ToxicityClassifier:
     """Learn from up to `per_class` toxic (`label` 1) and ordinary (0) documents.
 
-    Only the counts of their `vocabulary_words` commonest words reach the driver, and each class
+    Only the counts of their `vocabulary_words` commonest words are collected, and each class
     puts up to `dictionary_words` into the dictionaries. The thresholds on gains are calibrated by
     cross-fitting: each document is measured with dictionaries trained without it.
     """
@@ -93,13 +99,14 @@ def fit_toxicity_classifier(
     without_fold = [_train(words, totals - own, dictionary_words) for own in counts]
 
     def measure_unseen(chunk: pa.RecordBatch) -> np.ndarray:
-        measures = np.zeros((chunk.num_rows, 4))
+        measures = np.zeros((chunk.num_rows, _GAINS))
         for number in chunk["fold"].unique().to_pylist():
             own = chunk["fold"].to_numpy() == number
             measures[own], _ = without_fold[number].measure(chunk["text"].filter(own))
         return measures.T
 
-    calibration = calibrate_on(map_texts(sample, measure_unseen, _MEASURES).drop("fold"))
+    gains = ", ".join(f"gain_{rank} double" for rank in range(_GAINS))
+    calibration = calibrate_on(map_texts(sample, measure_unseen, gains).drop("fold"))
     return ToxicityClassifier(_train(words, totals, dictionary_words), calibration)
 
 
@@ -108,10 +115,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Per row: `doc_id`, `score`, `predicted` (1 from `threshold` on) and `worst_window`.
 
-    The score is the chance of toxicity given the highest gains among all windows of the text, and
-    the number of windows that could have gained by luck. `worst_window` is null where none gained,
-    as in a null or empty text. Without labels every score is one half. Only the text is an input,
-    and rows with null or repeated ids are treated like any other. Nothing is shuffled.
+    The score is the chance of toxicity given the highest gains among all windows of the text.
+    `worst_window` is null where none gained, as in a null or empty text. Without labels every score
+    is one half. Only the text is an input, and rows with null or repeated ids are treated like any
+    other. Nothing is shuffled.
     """
 
     def score(chunk: pa.RecordBatch) -> list:
