@@ -22,7 +22,7 @@ from civiclake.llm.calibration import calibrate
 from civiclake.llm.corpus import map_texts, texts
 
 UNDETERMINED = "und"
-# With the number of buckets, this bounds the counts that reach the driver.
+# With the number of buckets, this bounds the counts that are collected.
 MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 17

@@ -38,7 +38,7 @@ def fit_quality_classifier(
     """Learn from up to `per_class` good (`label` 1) and bad (0) documents.
 
     Two thirds of them supply up to `dictionary_windows` windows per class, the only text that
-    reaches the driver. The other third, which the dictionaries have not seen, calibrates the score.
+    is collected. The other third, which the dictionaries have not seen, calibrates the score.
     """
     sample = labelled_sample(docs, labels, per_class)
     # Splitting by text keeps copies on one side.

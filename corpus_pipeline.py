@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All
 but the last return the documents' own columns, extra ones included. A null text counts as empty,
 and an empty table passes through every stage as an empty table.
+
+    python -m corpus_pipeline <folder with documents.parquet and labels.parquet> <new output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.llm import queries
@@ -12,6 +16,7 @@ from civiclake.llm.exact_dedup import drop_exact_duplicates
 from civiclake.llm.jaccard_join import drop_near_duplicates
 from civiclake.llm.mixing import mix_sources, repetition_rates
 from civiclake.llm.quality_rules import drop_low_quality
+from civiclake.session import build_session
 from civiclake.storage import materialize
 
 
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
