@@ -147,7 +147,8 @@ def _sizes(windows: list[bytes], content: bytes) -> np.ndarray:
         window_log=19,
         hash_log=17,
         chain_log=16,
-        search_log=4,
+        # Many words share a stem, and all of them must be tried.
+        search_log=6,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
