@@ -13,7 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -111,17 +111,21 @@ def remove_repeated_passages(
     return shortened.withColumn("has_repeats", F.lit(True)).union(untouched)
 
 
-def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFrame:
-    """Per `doc_id` with repeats: the `lines` to remove, and the first words of the `excerpts`."""
+def passage_keys(values: pa.Array, passages: Passages) -> Keys:
+    """The bands of the texts' paragraphs, and the hashes of their excerpts.
+
+    An excerpt's tag is the number of its first word, and a paragraph's is -1 minus its line's.
+    """
+    words = folded_words(values)
+    shingles = rolling_hashes(words.hashes(), passages.similarity.shingle_words)
+    found = _band_keys(words, shingles, passages), _excerpt_keys(words, shingles, passages)
+    return Keys(*map(np.concatenate, zip(*found, strict=True)))
 
-    def keys_of(values: pa.Array) -> Keys:
-        words = folded_words(values)
-        shingles = rolling_hashes(words.hashes(), passages.similarity.shingle_words)
-        found = _band_keys(words, shingles, passages), _excerpt_keys(words, shingles, passages)
-        return Keys(*map(np.concatenate, zip(*found, strict=True)))
 
+def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFrame:
+    """Per `doc_id` with repeats: the `lines` to remove, and the first words of the `excerpts`."""
+    keys_of = partial(passage_keys, passages=passages)
     shared, _ = shared_keys(docs, keys_of, portions(docs, _BUCKET_BYTES), by_id=True)
-    # An excerpt's tag is its first word's number, and a paragraph's is -1 minus its line's.
     tag, item = F.col("tag"), F.struct("doc_id", "tag").alias("item")
     seats = shared.where(tag < 0).select(
         item, F.col("holder").alias("group"), F.lit(True).alias("is_host")
@@ -135,6 +139,7 @@ def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataF
     similar = similar_components(paragraphs, seats, passages.similarity, tile)
     equal = shared.where(tag >= 0).select("doc_id", "tag", "least_id")
     repeats = equal.union(similar.select("node.*", "component.doc_id")).where("least_id < doc_id")
+    # A document that keeps a passage is listed too, with nothing to remove.
     return (
         repeats.drop("least_id")
         .union(repeats.select("least_id", F.lit(None)).distinct())

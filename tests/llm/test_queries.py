@@ -3,6 +3,7 @@
 import zlib
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
@@ -68,3 +69,13 @@ def test_held_out_labels_are_predicted_without_being_read(
 def test_empty_tables_give_no_rows_but_the_usual_columns(spark, no_documents, query):
     result, expected = query(spark, no_documents), FIRST_COLUMNS[query].split()
     assert (result.collect(), result.columns[: len(expected)]) == ([], expected)
+
+
+@pytest.mark.parametrize("query", FIRST_COLUMNS, ids=lambda query: query.__name__)
+def test_a_corpus_of_nothing_but_nulls_gives_each_document_a_row(spark, medium, tmp_path, query):
+    for name in ("documents.parquet", "labels.parquet"):
+        schema = parquet.read_schema(f"{medium}/{name}")
+        rows = [{"doc_id": doc_id} for doc_id in range(20)]
+        parquet.write_table(pa.Table.from_pylist(rows, schema), tmp_path / name)
+    found = sorted(row.doc_id for row in query(spark, str(tmp_path)).collect())
+    assert found == list(range(20)) or (query is queries.mixed_documents and 8 < len(found) < 35)

@@ -2,9 +2,16 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from civiclake.llm.substring_dedup import Passages, remove_repeated_passages, tune_bands
+from civiclake.llm.substring_dedup import (
+    Passages,
+    passage_keys,
+    remove_repeated_passages,
+    tune_bands,
+)
 from civiclake.llm.tiles import TileSize
 from tests.llm.support import are_similar, by_id, documents, odd_rows, prose, shingles_of, words_of
 
@@ -96,6 +103,32 @@ def test_bands_reach_the_recall_at_the_threshold(percent, recall):
     assert bands * rows <= 64
 
 
+def collisions(texts):
+    """The tags of the first text's keys that the second text has too."""
+    rows, tags, keys = passage_keys(pa.array(texts), Passages())
+    return tags[(rows == 0) & np.isin(keys, keys[rows == 1])]
+
+
+def test_paragraphs_exactly_at_the_threshold_nearly_always_share_a_band():
+    def pair(number):
+        return [f"{unique(number, 64)} {unique(number, 10, side)}" for side in "yz"]
+
+    one, other = map(shingles_of, pair(0))
+    assert 4 * len(one & other) == 3 * len(one | other)
+    assert sum((collisions(pair(number)) < 0).any() for number in range(600)) >= 0.985 * 600
+
+
+def test_fifty_common_words_always_share_an_excerpt_and_thirty_nine_never_do():
+    rng = random.Random(1)
+    for length in (50, 39) * 200:
+        passage = prose(rng, length, rng.choice(["a", "a b", "ba ke mi to ru"]))
+        texts = [
+            f"{unique(n, rng.randrange(60))} {passage} {unique(n, rng.randrange(60), 'z')}"
+            for n in (1, 2)
+        ]
+        assert (collisions(texts) >= 0).any() == (length == 50)
+
+
 def test_lengths_that_cannot_be_guaranteed_are_refused():
     with pytest.raises(ValueError):
         Passages(min_words=60, sure_words=50)
