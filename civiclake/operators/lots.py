@@ -7,7 +7,7 @@ from civiclake.algorithms.frames import select_once
 from civiclake.algorithms.joins import lookup
 from civiclake.functions.aggregates import most_frequent
 from civiclake.operators.reports import count_by
-from civiclake.storage import materialize
+from civiclake.storage import materialize, materialize_counted
 
 
 def chronic_lots(staging: DataFrame, min_requests: int = 5, days: int = 30) -> DataFrame:
@@ -41,32 +41,40 @@ def chronic_lots(staging: DataFrame, min_requests: int = 5, days: int = 30) -> D
     return peaks.join(problems, "bbl")
 
 
-def type_cooccurrence(staging: DataFrame, min_lots: int = 3) -> DataFrame:
+def type_cooccurrence(staging: DataFrame, min_lots: int = 3, block_types: int = 256) -> DataFrame:
     """Pairs of complaint types that share at least `min_lots` lots, with their lift.
 
     The count is exact, but pairs are never formed among a lot's requests. A lot is reduced to its
     set of types that are themselves at `min_lots` lots, and equal sets are expanded once. A pair
     cannot qualify through the `min_lots - 1` most varied lots alone, so those propose no pairs
-    and only confirm the ones proposed by others.
+    and only confirm the ones proposed by others. Sets are cut into blocks of about `block_types`
+    types, so the pairs of a very varied lot are formed by many tasks.
     """
     seen = materialize(
         select_once(staging, "bbl", F.col("tipo_reclamacao").alias("type")).dropna().distinct()
     )
-    types = count_by(seen, "type", name="lots").where(F.col("lots") >= min_lots)
+    types, count = materialize_counted(
+        count_by(seen, "type", name="lots").where(F.col("lots") >= min_lots)
+    )
+    block = F.pmod(F.xxhash64("type"), F.lit(count // block_types + 1)).alias("block")
     baskets = materialize(
         lookup(seen, types, ["type"], "left_semi")
-        .groupBy("bbl")
+        .groupBy("bbl", block)
         .agg(F.sort_array(F.collect_list("type")).alias("types"))
     )
-    most_varied = baskets.orderBy(F.size("types").desc(), "bbl").limit(min_lots - 1)
-    is_varied = F.col("bbl").isin([row.bbl for row in most_varied.select("bbl").collect()])
+    variety = baskets.groupBy("bbl").agg(F.sum(F.size("types")).alias("variety"))
+    most_varied = variety.orderBy(F.desc("variety"), "bbl").limit(min_lots - 1)
+    is_varied = F.col("bbl").isin([row.bbl for row in most_varied.collect()])
 
-    later_types = F.slice("types", F.col("index") + 2, F.size("types"))
+    one, other = (baskets.where(~is_varied).toDF("bbl", f"block_{side}", side) for side in "ab")
+    in_one_block = (F.col("block_a") == F.col("block_b")).alias("in_one_block")
+    meetings = one.join(other, "bbl").where("block_a <= block_b")
     proposed = (
-        count_by(baskets.where(~is_varied), "types", name="weight")
-        .select("*", F.posexplode("types").alias("index", "type_a"))
-        .select("type_a", F.explode(later_types).alias("type_b"), "weight")
-        .groupBy("type_a", "type_b")
+        count_by(meetings, "a", "b", in_one_block, name="weight")
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
+        .where("a < b OR NOT in_one_block")
+        .groupBy(F.least("a", "b").alias("type_a"), F.greatest("a", "b").alias("type_b"))
         .agg(F.sum("weight").alias("ordinary_lots"))
     )
     per_type = seen.groupBy("type").agg(

@@ -26,16 +26,14 @@ class LandingToStaging(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_applied(self.records, batch_id):
             return
-        staged_loads, loads = self.records.properties.get("loads", {}), {}
+        loads, fresh = self.records.properties.get("loads", {}), {}
         if self._zone_path:
             zone = LandingZone(self.spark, self._zone_path)
-            loaded = {str(month)[:7]: entry for month, entry in zone.months.items() if entry.load}
-            loads = {month: entry.load for month, entry in loaded.items()}
-            fresh = [loaded[month] for month, _ in loads.items() - staged_loads.items()]
-            batch = zone.still_current(batch).union(zone.loaded_files(fresh))
-        outdated = {
-            f"{name}_{month}" for month, _ in loads.items() - staged_loads.items() for name in SIDES
-        }
+            months = {str(month)[:7]: entry for month, entry in zone.months.items()}
+            fresh = {month: e for month, e in months.items() if e.load != loads.get(month)}
+            batch = zone.still_current(batch).union(zone.loaded_files(fresh.values()))
+        loads = loads | {month: entry.load for month, entry in fresh.items()}
+        outdated = {f"{name}_{month}" for month in fresh for name in SIDES}
         records = stage(parse_files(batch), "file_name", "rejected_record")
         self.records.append(records, replacing=outdated, batch_id=batch_id, loads=loads)
 

@@ -58,8 +58,8 @@ def test_spelling_groups_among_random_words(spark):
     assert rows_of(groups) == in_order((w, 1, g, sizes[g], sizes[g]) for w, g in group.items())
 
 
-@pytest.mark.parametrize("min_lots", [1, 3])
-def test_cooccurrence_when_a_few_lots_have_every_type(spark, min_lots):
+@pytest.mark.parametrize(("min_lots", "block_types"), [(1, 4), (3, 4), (3, 256)])
+def test_cooccurrence_when_a_few_lots_have_every_type(spark, min_lots, block_types):
     rng = random.Random(0)
     types = [f"type {number:02}" for number in range(25)]
     lots = [types, types, types[:20]] + [sorted(rng.sample(types, 3)) for _ in range(30)]
@@ -67,7 +67,7 @@ def test_cooccurrence_when_a_few_lots_have_every_type(spark, min_lots):
     rows = [(lot, name) for lot, seen in enumerate(lots) for name in seen] * 2
     requests = local_frame(spark, rows, "bbl long, tipo_reclamacao string")
 
-    pairs = type_cooccurrence(requests, min_lots)
+    pairs = type_cooccurrence(requests, min_lots, block_types)
     assert rows_of(pairs.select("type_a", "type_b", "lots_both")) == in_order(
         (*pair, count) for pair, count in together.items() if count >= min_lots
     )
