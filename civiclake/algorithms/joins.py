@@ -39,7 +39,9 @@ def salted_lookup(rows: DataFrame, values: DataFrame, keys: Sequence[str], size:
     values of its slot are repeated for each. No task depends on Spark noticing the skew.
     `values` is read twice, so store it if it is costly.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    # Equal keys hash alike only if they have the same type.
+    typed = (F.col(key).try_cast(values.schema[key].dataType) for key in keys)
+    slot = F.pmod(F.xxhash64(*typed), F.lit(_SLOTS))
     hot = (
         values.where(F.col(size) > HOT_ROWS)
         .groupBy(slot.alias("_slot"))

@@ -117,3 +117,10 @@ def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
             .agg(F.count("*"), F.min("task") < F.max("task"))
         )
         assert rows_of(spread) == [(key, 16, 16, True) for key in range(12_000)]
+
+
+def test_salted_keys_match_across_integer_widths(spark, monkeypatch):
+    monkeypatch.setattr("civiclake.algorithms.joins._SLOTS", 4)
+    rows = spark.range(50, numPartitions=5).selectExpr("int(id) AS key")
+    values = spark.range(50).selectExpr("id AS key", "if(id = 0, 1000000, 1) AS size")
+    assert rows_of(salted_lookup(rows, values, ["key"], "size")) == rows_of(values)
