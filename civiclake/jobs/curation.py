@@ -17,9 +17,9 @@ from civiclake.schema import LANDING_COLUMNS
 from civiclake.session import in_parallel
 from civiclake.sources.folders import restore_files
 from civiclake.sources.landing import LandingZone
-from civiclake.sources.published import PublishedTable
+from civiclake.sources.published import PublishedTable, point_table_at
 from civiclake.sources.table import Partitioning, Table, by_month
-from civiclake.storage import materialize, temporary_copy
+from civiclake.storage import make_folder, materialize, temporary_copy
 
 
 class LandedRecords:
@@ -39,6 +39,13 @@ class LandedRecords:
     def accepted(self) -> DataFrame:
         return self._table.read(["accepted"]).drop("rejected_record")
 
+    def publish(self, name: str) -> None:
+        """Show the accepted records, without their file names, as the catalog's table `name`."""
+        spark, folders = self._table.spark, self._table.folders(["accepted"])
+        folder = folders[0] if folders else f"{self._table.path}/nothing"
+        make_folder(spark, folder)
+        point_table_at(spark, name, folder, self.accepted().drop("file_name").schema)
+
     def quarantined(self) -> DataFrame:
         """The `file_name` and `rejected_record` of every overlong record."""
         return self._table.read(["rejected"]).select("file_name", "rejected_record")

@@ -43,8 +43,8 @@ class CheckError(RuntimeError):
 class Warehouse:
     """The tables stored under `path`, one folder each.
 
-    Staging, the trusted tables and the checks are published in the session catalog: with a
-    `database` as `<database>.<table>`, and otherwise under the `name` that `table` gives them.
+    With a `database`, the ten tables and the checks are `<database>.<table>` in the session
+    catalog. Without one, all but the raw layer are there under the `name` that `table` gives them.
     """
 
     def __init__(self, spark: SparkSession, path: str, database: str | None = None):
@@ -79,6 +79,8 @@ class Warehouse:
         """
         as_of = as_of or datetime.now(UTC)
         self._raw_layer().replace(layers.raw_table(zone.read(), "file_name", "rejected_record"))
+        if self._database:
+            self._raw_layer().publish(f"{self._database}.raw_table")
         raw = self.read("raw_table")
         self.table("landing_profile").replace(reports.landing_profile(raw))
         self.check_load(zone)

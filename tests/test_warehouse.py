@@ -101,7 +101,8 @@ def test_from_the_command_line_a_stopped_refresh_is_repaired_by_a_rerun(spark, a
         over_landed = "WITH kept AS {{window_filter}} FROM (WITH service_requests AS (FROM kept)"
         assert_same(stored.read(name), run_sql(awkward, over_landed + " FROM {{" + name + "}})"))
 
-    assert_same(spark.sql("SELECT * FROM city.fact_table"), stored.read("fact_table"))
+    for name in ("raw_table", "fact_table"):
+        assert_same(spark.sql(f"SELECT * FROM city.{name}"), stored.read(name))
     stored.create_views()
     stored.table("fact_table").replace(spark.sql("SELECT * FROM fact_table LIMIT 3"))
     with pytest.raises(CheckError, match="fact_table"):
