@@ -1,14 +1,14 @@
 """Finding which hashed keys, such as shingles or MinHash bands, several items of a corpus hold.
 
 There are about as many keys as words, so they are not shuffled as rows. Each chunk of documents
-sorts its keys into hash buckets and sends them as packed arrays, a few bytes per key. Each bucket
-answers each chunk in the same way, for the shared keys only.
+sends its keys to hash buckets through an `Exchange`, a few bytes per key. Each bucket answers each
+chunk in the same way, for the shared keys only.
 
 A key that several items of a chunk hold is sent once, in the name of that team of items. So a key
 in a third of all documents costs its bucket one entry per chunk, and no task sees all its holders.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,26 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from civiclake.llm.arrays import (
-    binaries,
-    bounds_of,
-    bytes_of,
-    mix,
-    owners,
-    ranges,
-    run_bounds,
-    text_chunks,
-)
+from civiclake.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, text_chunks
+from civiclake.llm.exchange import Columns, Exchange, unpacked, widened
 from civiclake.storage import materialize, temporary_copy
 
-Columns = dict[str, np.ndarray]
-
-# Packed rows stay small, as Spark reads thousands of them at once.
-_ENTRIES_PER_ROW = 512
-
-# Besides its key, an entry has its number of holders in the chunk, their team (0 for one item), and
-# the first holder's rank and number. The numbers ascend, so all but their low byte compresses away.
-_ENTRY = {"holders": "<i4", "team": "<i4", "rank": "<i8", "item_high": "<i4", "item_low": "u1"}
+# Besides its key and its first holder's rank, an entry has its chunk, its number of holders there,
+# their team (0 for one item), and the first holder's number. The numbers ascend, so all but their
+# low byte compresses away.
+_ENTRY = {"chunk": "<i8", "holders": "<i4", "team": "<i4", "item_high": "<i4", "item_low": "u1"}
 # For a team or item, how many of its keys have the same first holder and tier.
 _ANSWER = {
     **{"item": "<i4", "team": "<i4", "tier": "u1", "n_keys": "<i4"},
@@ -45,10 +33,8 @@ _ANSWER = {
 _ROSTER = {"docs": "<i8", "tags": "<i8", "sizes": "<i4", "team_sizes": "<i4", "members": "<i4"}
 
 # One pass writes three kinds of rows: packed entries, a roster per chunk, and keys per document.
-_POSTINGS = pa.schema(
-    dict.fromkeys(["chunk", "bucket", "doc_id", "n_keys"], pa.int64())
-    | dict.fromkeys(["key", *_ENTRY, *_ROSTER], pa.binary())
-)
+_ROSTER_FIELDS = [pa.field(name, pa.binary()) for name in _ROSTER]
+_TOTAL_FIELDS = [pa.field(name, pa.int64()) for name in ("doc_id", "n_keys")]
 _SHARED = ("doc_id", "tag", "holder", "least_id", "tier", "n_keys")
 
 
@@ -94,37 +80,41 @@ def shared_keys(
     `by_id` makes the first holder one with the least id, given as `least_id`; otherwise it is any,
     but the same for all holders. Items that share under `min_percent` of their keys are left out.
     """
+    to_buckets = Exchange({"key": key_type, "rank": "<i8" if by_id else "u1", **_ENTRY}, buckets)
+    to_chunks = Exchange(_ANSWER, buckets)
+    schema = pa.schema([*to_buckets.schema, *_ROSTER_FIELDS, *_TOTAL_FIELDS])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             ids = chunk["doc_id"].to_numpy()
-            yield from _post(ids, keys_of(chunk["text"]), buckets, key_type, by_id)
+            for rows in _post(ids, keys_of(chunk["text"]), to_buckets, buckets, by_id):
+                yield widened(rows, schema)
 
     def answer(bucket: pa.Table) -> pa.Table:
-        return _answer(bucket, key_type)
+        answers = _answer(to_buckets.unpack(bucket))
+        return pa.table(to_chunks.pack(bucket["stop"][0].as_py(), answers["chunk"], answers))
 
     def resolve(answers: pa.Table, roster: pa.Table) -> pa.Table:
-        return _resolve(_unpacked(answers, _ANSWER), _unpacked(roster, _ROSTER), min_percent)
+        return _resolve(to_chunks.unpack(answers), unpacked(roster, _ROSTER), min_percent)
 
     # Entries and rosters must come from the same cut into chunks, even if a task is retried.
-    with temporary_copy(docs.mapInArrow(post, from_arrow_schema(_POSTINGS))) as postings:
-        entries = postings.where("bucket IS NOT NULL").select("bucket", "chunk", "key", *_ENTRY)
-        rosters = postings.where("docs IS NOT NULL").select("chunk", *_ROSTER)
+    with temporary_copy(docs.mapInArrow(post, from_arrow_schema(schema))) as postings:
+        entries = to_buckets.deliver(postings.where("stop IS NOT NULL"))
+        rosters = postings.where("docs IS NOT NULL").select("sender", *_ROSTER)
         totals = postings.where("doc_id IS NOT NULL").select("doc_id", "n_keys")
         shared = (
-            entries.groupBy("bucket")
-            .applyInArrow(answer, ", ".join(["chunk bigint", *(f"{n} binary" for n in _ANSWER)]))
-            .groupBy("chunk")
-            .cogroup(rosters.groupBy("chunk"))
+            to_chunks.deliver(entries.applyInArrow(answer, from_arrow_schema(to_chunks.schema)))
+            .cogroup(rosters.groupBy("sender"))
             .applyInArrow(resolve, ", ".join(f"{name} bigint" for name in _SHARED))
         )
         return Sharing(materialize(shared), materialize(totals))
 
 
 def _post(
-    ids: np.ndarray, found: Keys, buckets: int, key_type: str, by_id: bool
+    ids: np.ndarray, found: Keys, to_buckets: Exchange, buckets: int, by_id: bool
 ) -> Iterator[pa.RecordBatch]:
-    yield _postings(doc_id=ids, n_keys=np.bincount(found.rows, minlength=len(ids)))
+    """A chunk's totals, roster and entries. The chunk goes by its first id."""
+    yield pa.record_batch({"doc_id": ids, "n_keys": np.bincount(found.rows, minlength=len(ids))})
     keys, item_bounds = found.keys, run_bounds(found.rows, found.tags)
     items = owners(np.diff(item_bounds))
     ranks = ids[found.rows] if by_id else np.zeros(len(keys), np.int64)
@@ -144,26 +134,21 @@ def _post(
         "members": items[repeated[ranges(bounds[examples], sizes[examples])]],
     }
     packed = {name: [roster[name].astype(kind).tobytes()] for name, kind in _ROSTER.items()}
-    yield _postings(chunk=ids[:1], **packed)
+    yield pa.record_batch({"sender": ids[:1], **packed})
 
     sent = np.flatnonzero(holders)
     homes = (keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    homes = homes.astype(np.min_scalar_type(buckets))
-    order = np.argsort(homes, kind="stable")
-    sent, homes = sent[order], homes[order]
-    cuts = np.union1d(run_bounds(homes), np.arange(0, len(sent), _ENTRIES_PER_ROW))
     entries = {"key": keys, "holders": holders, "team": teams, "rank": ranks, "item_low": items}
     entries = {name: values[sent] for name, values in entries.items()}
-    entries["item_high"] = entries["item_low"] >> 8
-    packed = _packed(entries, {"key": key_type, **_ENTRY}, cuts)
-    yield _postings(chunk=np.full(len(cuts) - 1, ids[0]), bucket=homes[cuts[:-1]], **packed)
+    entries |= {"item_high": entries["item_low"] >> 8, "chunk": np.broadcast_to(ids[0], len(sent))}
+    # Narrow integers sort fastest.
+    yield to_buckets.pack(ids[0], homes.astype(np.min_scalar_type(buckets)), entries)
 
 
-def _answer(bucket: pa.Table, key_type: str) -> pa.Table:
-    entries = _unpacked(bucket, {"key": key_type, **_ENTRY})
-    per_row = np.diff(bytes_of(bucket["item_low"].combine_chunks())[1])
-    chunks = np.repeat(bucket["chunk"].to_numpy(), per_row)
-    items, ranks = entries["item_high"] << 8 | entries["item_low"], entries["rank"]
+def _answer(entries: Columns) -> Columns:
+    """What a bucket tells each `chunk` about its shared keys."""
+    items = entries["item_high"] << 8 | entries["item_low"]
+    chunks, ranks = entries["chunk"], entries["rank"]
 
     shared, bounds = _repeated(entries["key"], entries["holders"], ranks, chunks, items)
     firsts = np.repeat(shared[bounds[:-1]], np.diff(bounds))
@@ -177,10 +162,8 @@ def _answer(bucket: pa.Table, key_type: str) -> pa.Table:
         first_chunk=chunks[firsts],
         first_item=items[firsts],
         n_keys=np.ones(len(shared), np.int32),
-    ).sort_by("chunk")
-    columns = {name: answers[name].to_numpy() for name in answers.column_names}
-    cuts = run_bounds(columns["chunk"])
-    return pa.table({"chunk": columns["chunk"][cuts[:-1]], **_packed(columns, _ANSWER, cuts)})
+    )
+    return {name: answers[name].to_numpy() for name in answers.column_names}
 
 
 def _resolve(answers: Columns, roster: Columns, min_percent: int) -> pa.Table:
@@ -226,17 +209,3 @@ def _summed(**columns: np.ndarray) -> pa.Table:
     others = [name for name in columns if name != "n_keys"]
     sums = pa.table(columns).group_by(others, use_threads=False).aggregate([("n_keys", "sum")])
     return sums.rename_columns({"n_keys_sum": "n_keys"})
-
-
-def _packed(columns: Columns, kinds: Mapping[str, str], cuts: np.ndarray) -> dict[str, pa.Array]:
-    return {name: binaries(columns[name].astype(kind), cuts) for name, kind in kinds.items()}
-
-
-def _unpacked(rows: pa.Table, kinds: Mapping[str, str]) -> Columns:
-    return {name: bytes_of(rows[name].combine_chunks())[0].view(k) for name, k in kinds.items()}
-
-
-def _postings(**columns: np.ndarray | pa.Array | list) -> pa.RecordBatch:
-    rows = len(next(iter(columns.values())))
-    filled = {field.name: columns.get(field.name, pa.nulls(rows)) for field in _POSTINGS}
-    return pa.record_batch(filled).cast(_POSTINGS)

@@ -59,6 +59,12 @@ def test_components_equal_those_of_all_pairs(spark, rows, similarity, tile):
     assert 15 < len({row[2] for row in expected}) < len(expected) - 100
 
 
+def test_components_are_the_same_when_shingles_pass_through_relays(spark, rows, monkeypatch):
+    monkeypatch.setattr("civiclake.llm.jaccard_join._BUCKET_BYTES", 2**15)
+    monkeypatch.setattr("civiclake.llm.exchange.FAN_OUT", 8)
+    assert rows_of(near_duplicates(documents(spark, rows))) == expected_rows(rows, Similarity())
+
+
 def test_the_links_are_all_similar_pairs_of_different_texts(spark, rows):
     texts = {doc_id: text for doc_id, text in by_id(rows).items() if shingles_of(text)}
     original = {text: doc_id for doc_id, text in reversed(texts.items())}
@@ -73,7 +79,10 @@ def test_the_links_are_all_similar_pairs_of_different_texts(spark, rows):
     ]
 
 
-def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark):
+@pytest.mark.parametrize("fan_out", [5, 2], ids=["direct", "relayed"])
+def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark, monkeypatch, fan_out):
+    monkeypatch.setattr("civiclake.llm.exchange.FAN_OUT", fan_out)
+
     def numbers_in(values):
         lists = [list(map(int, text.split())) for text in values.to_pylist()]
         rows = owners([len(numbers) for numbers in lists])
