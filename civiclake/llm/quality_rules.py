@@ -1,18 +1,20 @@
 """Quality rules in built-in functions alone: counts of repetition, and a likelihood ratio.
 
 The ratio compares two multinomials over hashed words and word pairs, one of trusted documents and
-one of the whole corpus, as in importance resampling (Xie et al., NeurIPS 2023). Fitting is one
-aggregation into a fixed number of buckets, and judging is a projection without any shuffle.
+one of the whole corpus, as in importance resampling (Xie et al., NeurIPS 2023). Fitting counts
+each distinct text once into a fixed number of buckets, and takes the cut from the scores of trusted
+texts that were held out. Judging is a projection without any shuffle.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.frames import with_column_once
+from civiclake.algorithms.joins import stored_lookup
 from civiclake.llm.corpus import id_list, whole_text
 
 _IN_WORD = r"[^\x20\x09-\x0D]"
@@ -21,6 +23,10 @@ _SYMBOLS = "[#*$%&|<>]"
 # A window's mark holds a hash in its upper half and the window's place in its lower half.
 _PLACE_BITS = 32
 
+_FOLDS = 5
+# Fewer trusted texts do not show how far their scores spread.
+_LEAST_TRUSTED = 30
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -28,19 +34,21 @@ class Thresholds:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    # Mean log-ratio per n-gram. Text like the trusted one scores about 0; at -0.15 the average
-    # n-gram is a seventh less likely there than in the corpus.
-    min_log_ratio: float = -0.15
+    # Mean log-ratio per n-gram, to overrule the cut that was fitted with the ratio.
+    min_log_ratio: float | None = None
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
     """log(trusted probability / corpus probability) per bucket of n-grams, in thousandths.
 
-    Whole numbers add up alike in any order, so a verdict never depends on rounding.
+    Whole numbers add up alike in any order, so a verdict never depends on rounding. A text passes
+    with a mean log-ratio of `cut` or more.
     """
 
     weights: tuple[int, ...]
+    # Where none can be fitted: the average n-gram is a seventh less likely than in the corpus.
+    cut: float = -0.15
 
 
 def fit_likelihood_ratio(
@@ -50,23 +58,34 @@ def fit_likelihood_ratio(
 
     Both multinomials are mixed with the same share of the uniform one, `smoothing` trusted
     occurrences per bucket, so n-grams too rare to judge weigh about 0. Without any trusted text
-    all weights are 0. Repeated rows count as often as they occur.
+    all weights are 0. Equal texts count as one, which is trusted if any of them is, so adding
+    copies changes nothing. The cut is fitted to all trusted texts, if there are 30 or more.
     """
-    listed, _ = id_list(trusted.select("doc_id").distinct())
-    grams = _let(_hashes(_words(whole_text())), lambda words: F.concat(words, _pairs(words)))
-    counts = (
-        docs.select("doc_id", "text")
-        .join(listed, F.col("doc_id") == F.col("listed_id"), "left")
-        .select("listed_id", F.explode(grams).alias("gram"))
+    rows = _with_copies(docs, trusted)
+    grams = _let(_hashes(_words(F.col("text"))), lambda words: F.concat(words, _pairs(words)))
+    part, fold = 1 / F.col("copies"), F.col("fold")
+    parts = [part, *(F.when(fold == number, part).otherwise(0) for number in range(_FOLDS))]
+    found = (
+        rows.select("copies", "fold", F.explode(grams).alias("gram"))
         .groupBy(F.pmod("gram", F.lit(buckets)))
-        .agg(F.count("*"), F.count("listed_id"))
+        .agg(*map(F.sum, parts))
         .collect()
     )
-    share = sum(row[2] for row in counts) / max(1, sum(row[1] for row in counts))
-    weights = [0] * buckets
-    for bucket, raw, target in counts:
-        weights[bucket] = round(1000 * math.log((target + smoothing) / (raw * share + smoothing)))
-    return LikelihoodRatio(tuple(weights))
+    counts = np.zeros((buckets, len(parts)))
+    for bucket, *sums in found:
+        counts[bucket] = sums
+    # The parts of a text add up to one, so rounding undoes the error of adding fractions.
+    raw, *folds = counts.round().T
+
+    def weights(target: np.ndarray) -> tuple[int, ...]:
+        share = target.sum() / max(1, raw.sum())
+        ratios = (target + smoothing) / (raw * share + smoothing)
+        return tuple(np.rint(1000 * np.log(ratios)).astype(int).tolist())
+
+    target = sum(folds)
+    held_out = _mean_weight(grams, [weights(target - own) for own in folds], fold)
+    scores = rows.where(fold.isNotNull()).select("digest", held_out.alias("score")).distinct()
+    return LikelihoodRatio(weights(target), _cut_below(scores))
 
 
 def judge_quality(
@@ -96,6 +115,41 @@ def drop_low_quality(
     return with_column_once(rows, "kept", kept).where("kept").select("row.*")
 
 
+def _with_copies(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Each row's `text`, its `digest`, its number of `copies`, and its `fold` if the text is trusted."""
+    listed, _ = id_list(trusted.select("doc_id").distinct())
+    text, digest = whole_text().alias("text"), F.xxhash64(whole_text()).alias("digest")
+    groups = (
+        docs.select("doc_id", digest)
+        .join(listed, F.col("doc_id") == F.col("listed_id"), "left")
+        .groupBy("digest")
+        .agg(F.count("*").alias("copies"), (F.count("listed_id") > 0).alias("is_trusted"))
+        .where("copies > 1 OR is_trusted")
+    )
+    return stored_lookup(docs.select(text, digest), groups, ["digest"], "copies").select(
+        "text",
+        "digest",
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+        F.when(F.col("is_trusted"), F.pmod("digest", F.lit(_FOLDS))).alias("fold"),
+    )
+
+
+def _cut_below(scores: DataFrame) -> float:
+    """The score that hardly any text like the scored ones falls below.
+
+    From the lowest tenth of the scores to the lowest hundredth their tail thins tenfold. Two more
+    such steps leave one text in 10,000 of an exponential tail. Unlike the least score, this does
+    not follow a stray text that was trusted by mistake.
+    """
+    # Rounding bounds the number of distinct values that an exact percentile holds.
+    lowest = F.percentile(F.round("score", 4), [0.01, 0.1])
+    count, percentiles = scores.agg(F.count("*"), lowest).first()
+    if count < _LEAST_TRUSTED:
+        return LikelihoodRatio.cut
+    hundredth, tenth = percentiles
+    return hundredth - 2 * (tenth - hundredth)
+
+
 def _verdict(text: Column, ratio: LikelihoodRatio, thresholds: Thresholds) -> Column:
     def measures(words: Column, hashes: Column, pairs: Column) -> Column:
         counts = {
@@ -107,7 +161,7 @@ def _verdict(text: Column, ratio: LikelihoodRatio, thresholds: Thresholds) -> Co
         }
         return F.struct(
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
-            _mean_weight(F.concat(hashes, pairs), ratio).alias("log_ratio"),
+            _mean_weight(F.concat(hashes, pairs), [ratio.weights]).alias("log_ratio"),
         )
 
     def measure_words(words: Column) -> Column:
@@ -120,7 +174,8 @@ def _verdict(text: Column, ratio: LikelihoodRatio, thresholds: Thresholds) -> Co
         failed = (found["n_words"] < thresholds.min_words) | (
             100 * found["n_repeat_words"] > thresholds.max_repeat_percent * found["n_words"]
         )
-        kept = ~failed & (found["log_ratio"] >= thresholds.min_log_ratio)
+        cut = ratio.cut if thresholds.min_log_ratio is None else thresholds.min_log_ratio
+        kept = ~failed & (found["log_ratio"] >= cut)
         return found.withField("base_failed", failed).withField("kept", kept)
 
     return _let(_let(_words(text), measure_words), decide)
@@ -147,12 +202,14 @@ def _but_last(values: Column) -> Column:
     return F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0)))
 
 
-def _mean_weight(grams: Column, ratio: LikelihoodRatio) -> Column:
+def _mean_weight(grams: Column, tables: Sequence[Sequence[int]], which: Column | int = 0) -> Column:
+    """The mean weight of the n-grams in the table with the number `which`."""
     # Catalyst folds this into one array constant; a literal per weight would be slow to plan.
-    weights = F.split(F.lit(",".join(map(str, ratio.weights))), ",").cast("array<bigint>")
+    spelled = ",".join(str(weight) for table in tables for weight in table)
+    weights, buckets = F.split(F.lit(spelled), ",").cast("array<bigint>"), len(tables[0])
 
     def add(total: Column, gram: Column) -> Column:
-        return total + weights[F.pmod(gram, F.lit(len(ratio.weights)))]
+        return total + weights[F.pmod(gram, F.lit(buckets)) + which * buckets]
 
     def mean(all_grams: Column) -> Column:
         total = F.aggregate(all_grams, F.lit(0).cast("bigint"), add)

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from civiclake.algorithms.frames import local_frame
 from civiclake.llm.quality_rules import (
     LikelihoodRatio,
@@ -65,7 +67,8 @@ def test_junk_is_rejected_and_untrusted_clean_text_stays_without_python_or_a_shu
 
 
 def test_the_ratio_is_the_mean_over_words_and_pairs(spark):
-    docs = documents(spark, [(1, "a"), (2, "a"), (3, "b"), (4, "b")])
+    # The spaces make these four texts; copies would count once.
+    docs = documents(spark, [(1, "a"), (2, "a "), (3, "b"), (4, "b ")])
     ratio = fit_likelihood_ratio(docs, docs.where("doc_id < 3"), smoothing=1)
     judged = judge_quality(documents(spark, enumerate(["a", "b", "a b"])), ratio, Thresholds(1))
     # "a" weighs log(3 / 2), "b" log(1 / 2) and the unseen pair nothing.
@@ -73,6 +76,41 @@ def test_the_ratio_is_the_mean_over_words_and_pairs(spark):
     assert rows_of(judged.select("doc_id", "log_ratio", "kept")) == expected
 
 
+def kept_beside(spark, added):
+    """The ids kept of 200 clean texts, 30 of junk, and the `added` ones from id 1000 on."""
+    rng = random.Random(2)
+    clean = [prose(rng, 120) for _ in range(200)]
+    # Made-up junk: half of the words are followed by symbols.
+    junk = [prose(rng, 120).replace(" ", "### ", 60) for _ in range(30)]
+    docs = documents(spark, [*enumerate(clean + junk), *enumerate(added, 1000)])
+    ratio = fit_likelihood_ratio(docs, docs.where("doc_id < 150"))
+    return {row.doc_id for row in drop_low_quality(docs, ratio).select("doc_id").collect()}
+
+
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_many_copies_of_junk_do_not_let_other_junk_pass(spark, ending):
+    # Made-up junk in syllables that no clean text has.
+    spam = prose(random.Random(3), 400, "zz qx wv kq")
+    assert kept_beside(spark, [spam + ending.format(n) for n in range(115)]) == set(range(200))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_a_clean_text_stays_however_many_untrusted_copies_it_has(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("civiclake.algorithms.joins.BROADCAST_BYTES", broadcast_bytes)
+    copies = [prose(random.Random(4), 120)] * 50
+    assert kept_beside(spark, copies) == {*range(200), *range(1000, 1050)}
+
+
+def test_copies_of_a_trusted_text_move_neither_the_weights_nor_the_cut(spark):
+    rng = random.Random(5)
+    rows = [(number, prose(rng, 120)) for number in range(60)]
+    plain, copied = (documents(spark, rows + rows[:1] * copies) for copies in (0, 300))
+    trusted = plain.where("doc_id < 40")
+    assert fit_likelihood_ratio(copied, trusted, 256) == fit_likelihood_ratio(plain, trusted, 256)
+
+
 def test_without_trusted_text_only_the_base_rules_decide(spark):
     docs = documents(spark, [(1, numbered(60))])
     assert not any(fit_likelihood_ratio(docs, docs.limit(0)).weights)
