@@ -64,7 +64,7 @@ class Sharing(NamedTuple):
 
 def shared_keys(
     docs: DataFrame,
-    keys_of: Callable[[pa.Array], Keys],
+    keys_of: Callable[..., Keys],
     buckets: int,
     *,
     key_type: str = "<u8",
@@ -73,6 +73,8 @@ def shared_keys(
 ) -> Sharing:
     """Find the shared keys of documents with unique ids and non-null texts.
 
+    `keys_of` gets the columns of a chunk other than `doc_id`, such as the texts.
+
     A task holds one bucket at a time, so choose `buckets` for about a million keys each. With the
     `key_type` "<u4", only 32 bits tell keys apart within a bucket. That nearly halves the shuffle,
     and about one key in 4,000 is then reported as shared although it is not.
@@ -87,7 +89,8 @@ def shared_keys(
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             ids = chunk["doc_id"].to_numpy()
-            for rows in _post(ids, keys_of(chunk["text"]), to_buckets, buckets, by_id):
+            found = keys_of(*chunk.drop_columns("doc_id").columns)
+            for rows in _post(ids, found, to_buckets, buckets, by_id):
                 yield widened(rows, schema)
 
     def answer(bucket: pa.Table) -> pa.Table:

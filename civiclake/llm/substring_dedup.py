@@ -6,7 +6,8 @@ Jaccard index, and each connected component of similar paragraphs stays in its f
 Banding cannot see a passage that was pasted into the middle of a longer paragraph, or that runs
 over several short ones. So the same pass also posts excerpts: runs of words that start where a
 shingle's hash is a local minimum (Schleimer, Wilkerson and Aiken, SIGMOD 2003). These starts
-depend on the passage alone, so its copies have equal excerpts wherever they stand.
+depend on the passage alone, so its copies have equal excerpts wherever they stand. A second pass
+posts every window of words around the shared excerpts, which gives each repeat its exact ends.
 """
 
 import math
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from civiclake.llm.arrays import Words, bounds_of, mix, owners, ranges, run_bounds, text_chunks
 from civiclake.llm.corpus import (
     among,
+    broadcast_if_few,
     freeing_shuffles,
     id_list,
     one_row_per_id,
@@ -34,10 +36,11 @@ from civiclake.llm.corpus import (
 from civiclake.llm.shared_keys import Keys, shared_keys
 from civiclake.llm.shingles import Similarity, folded_words, rolling_hashes
 from civiclake.llm.tiles import TileSize, similar_components
-from civiclake.storage import materialize
+from civiclake.storage import materialize, materialize_counted
 
 # So much text has a few hundred thousand bands and excerpts.
 _BUCKET_BYTES = 8 * 2**20
+_BUCKET_WINDOWS = 500_000
 _MAX_HASHES = 64
 
 _WORD = re.compile(r"[^ \t-\r]+")
@@ -54,19 +57,18 @@ class Passages:
 
     Nothing shorter than `min_words` is removed. Two paragraphs at the threshold of `similarity`
     are compared with a chance of `recall`, and closer ones almost surely. A word-for-word copy of
-    `sure_words` or more is always found, though up to `sure_words - min_words` words may stay at
-    an end that is not also the end of a similar paragraph.
+    `min_words` or more is always found, to its exact ends. The length of the excerpts that lead to
+    it, `min_words - slack_words`, changes only the cost.
     """
 
     min_words: int = 40
-    sure_words: int = 50
+    slack_words: int = 10
     similarity: Similarity = Similarity()
     recall: float = 0.995
 
     def __post_init__(self):
-        shingle_words = self.similarity.shingle_words
-        if not shingle_words <= self.min_words <= self.sure_words < 2 * self.min_words:
-            raise ValueError("need shingle_words <= min_words <= sure_words < 2 * min_words")
+        if not 0 <= self.slack_words <= self.min_words - self.similarity.shingle_words:
+            raise ValueError("need 0 <= slack_words <= min_words - shingle_words")
 
 
 def tune_bands(percent: int, recall: float) -> tuple[int, int]:
@@ -102,7 +104,7 @@ def remove_repeated_passages(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            rows = [_cut(**row, excerpt_words=passages.min_words) for row in chunk.to_pylist()]
+            rows = [_cut(**row, min_words=passages.min_words) for row in chunk.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, _CUT)
 
     marked = among(docs, affected).join(removals, "doc_id")
@@ -122,8 +124,28 @@ def passage_keys(values: pa.Array, passages: Passages) -> Keys:
     return Keys(*map(np.concatenate, zip(*found, strict=True)))
 
 
+def window_keys(values: pa.Array, excerpts: pa.Array, passages: Passages) -> Keys:
+    """A hash of each run of `min_words` that may repeat, given each text's shared excerpts.
+
+    A repeated run has such an excerpt within `slack_words` of its start, or in a periodic text
+    shortly before it. Its tag is the number of its first word.
+    """
+    words, length = folded_words(values), passages.min_words
+    rows = owners(excerpts.value_lengths().to_numpy())
+    anchors = words.bounds[rows] + excerpts.flatten().to_numpy()
+    firsts = np.maximum(anchors - passages.slack_words, words.bounds[rows])
+    ends = np.minimum(anchors + length // 2, words.bounds[rows + 1] - length) + 1
+    opened, closed = (np.bincount(at, minlength=words.bounds[-1] + 1) for at in (firsts, ends))
+    starts = np.flatnonzero(np.cumsum(opened - closed))
+
+    rows = np.searchsorted(words.bounds, starts, side="right") - 1
+    step = passages.similarity.shingle_words
+    keys = _run_hashes(rolling_hashes(words.hashes(), step), starts, length, step)
+    return Keys(rows, starts - words.bounds[rows], keys)
+
+
 def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFrame:
-    """Per `doc_id` with repeats: the `lines` to remove, and the first words of the `excerpts`."""
+    """Per `doc_id` with repeats: the `lines` to remove, and the first words of the `windows`."""
     keys_of = partial(passage_keys, passages=passages)
     shared, _ = shared_keys(docs, keys_of, portions(docs, _BUCKET_BYTES), by_id=True)
     tag, item = F.col("tag"), F.struct("doc_id", "tag").alias("item")
@@ -137,7 +159,7 @@ def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataF
         .select(item, "text")
     )
     similar = similar_components(paragraphs, seats, passages.similarity, tile)
-    equal = shared.where(tag >= 0).select("doc_id", "tag", "least_id")
+    equal = _shared_windows(docs, shared.where(tag >= 0), passages)
     repeats = equal.union(similar.select("node.*", "component.doc_id")).where("least_id < doc_id")
     # A document that keeps a passage is listed too, with nothing to remove.
     return (
@@ -146,11 +168,27 @@ def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataF
         .groupBy("doc_id")
         .agg(
             F.collect_list(F.when(tag < 0, -1 - tag)).alias("lines"),
-            F.collect_list(F.when(tag >= 0, tag)).alias("excerpts"),
+            F.collect_list(F.when(tag >= 0, tag)).alias("windows"),
         )
     )
 
 
+def _shared_windows(docs: DataFrame, excerpts: DataFrame, passages: Passages) -> DataFrame:
+    """Each repeated run of `min_words`: its `doc_id`, its first word as `tag`, and `least_id`."""
+    marked, count = _with_tags(docs, excerpts)
+    buckets = count * (passages.slack_words + 1) // _BUCKET_WINDOWS + 1
+    shared, _ = shared_keys(marked, partial(window_keys, passages=passages), buckets, by_id=True)
+    return shared.select("doc_id", "tag", "least_id")
+
+
+def _with_tags(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
+    """The documents that have any of the items, each with their `tags`, and how many these are."""
+    tags = items.groupBy("doc_id").agg(F.collect_set("tag").alias("tags"))
+    tags, count = materialize_counted(tags, F.size("tags"))
+    listed, _ = id_list(tags)
+    return among(docs, listed).join(broadcast_if_few(tags, count), "doc_id"), count
+
+
 def _band_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Keys:
     line_starts = np.union1d(np.flatnonzero(words.data == ord("\n")) + 1, words.origins)
     line_bounds = np.searchsorted(words.starts, line_starts)
@@ -173,10 +211,11 @@ def _band_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Keys:
 
 
 def _excerpt_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Keys:
-    length, reach = passages.min_words, passages.sure_words - passages.min_words
+    length, reach = passages.min_words - passages.slack_words, passages.slack_words
     n_words = np.diff(words.bounds)
     rows, places = owners(n_words), ranges(0, n_words)
-    fits = places <= np.repeat(n_words - length, n_words)
+    last_places = np.where(n_words >= passages.min_words, n_words - length, -1)
+    fits = places <= np.repeat(last_places, n_words)
 
     def sliding(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         return reduce(combine, (values[i : len(values) - reach + i] for i in range(reach + 1)))
@@ -187,25 +226,30 @@ def _excerpt_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Key
     minima = sliding(np.minimum, np.pad(ranks, reach, constant_values=last))
     starts = np.flatnonzero(fits & (ranks == sliding(np.maximum, minima)))
 
-    step = passages.similarity.shingle_words
-    keys = np.zeros(len(starts), np.uint64)
-    for offset in (*range(0, length - step, step), length - step):
-        keys = mix(keys + shingles[starts + offset])
+    keys = _run_hashes(shingles, starts, length, passages.similarity.shingle_words)
     # Where one phrase repeats, every start ties. Two per excerpt length still cover all of it.
     needed = run_bounds(keys, rows[starts], places[starts] // max(1, length // 2))
     needed = np.union1d(needed[:-1], needed[1:] - 1)
     return Keys(rows[starts[needed]], places[starts[needed]], keys[needed])
 
 
-def _cut(doc_id: int, text: str, lines: list[int], excerpts: list[int], excerpt_words: int) -> dict:
+def _run_hashes(shingles: np.ndarray, starts: np.ndarray, length: int, step: int) -> np.ndarray:
+    """A hash of `length` words from each start, made of shingles of `step` words."""
+    keys = np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, length - step, step), length - step):
+        keys = mix(keys + shingles[starts + offset])
+    return keys
+
+
+def _cut(doc_id: int, text: str, lines: list[int], windows: list[int], min_words: int) -> dict:
     words = [match.span() for match in _WORD.finditer(text)]
     line_starts = bounds_of([len(line) + 1 for line in text.split("\n")])
     line_bounds = np.searchsorted([start for start, _ in words], line_starts).tolist()
     is_removed = np.zeros(len(words), bool)
     for line in lines:
         is_removed[line_bounds[line] : line_bounds[line + 1]] = True
-    for first in excerpts:
-        is_removed[first : first + excerpt_words] = True
+    for first in windows:
+        is_removed[first : first + min_words] = True
 
     line_openers, spans, kept, position = set(line_bounds), [], [], 0
     for first, end in np.flatnonzero(np.diff(is_removed, prepend=0, append=0)).reshape(-1, 2):

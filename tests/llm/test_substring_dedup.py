@@ -11,6 +11,7 @@ from civiclake.llm.substring_dedup import (
     passage_keys,
     remove_repeated_passages,
     tune_bands,
+    window_keys,
 )
 from civiclake.llm.tiles import TileSize
 from tests.llm.support import are_similar, by_id, documents, odd_rows, prose, shingles_of, words_of
@@ -75,7 +76,7 @@ def test_a_passage_inside_a_paragraph_or_over_many_goes_and_its_surroundings_sta
         left = words_of(cleaned[doc_id].text)
         own = [word for word in words_of(by_id(ROWS)[doc_id]) if "x" in word]
         assert [word for word in left if "x" in word] == own
-        assert len(left) - len(own) <= 20 and cleaned[doc_id].n_removed_words >= 40
+        assert left == own and cleaned[doc_id].n_removed_words >= 40
 
 
 def test_whole_copies_and_periodic_text_go_entirely(cleaned):
@@ -118,17 +119,26 @@ def test_paragraphs_exactly_at_the_threshold_nearly_always_share_a_band():
     assert sum((collisions(pair(number)) < 0).any() for number in range(600)) >= 0.985 * 600
 
 
-def test_fifty_common_words_always_share_an_excerpt_and_thirty_nine_never_do():
+def common_windows(texts):
+    """Where the first text's windows start that the second has too, by way of their excerpts."""
+    tags = collisions(texts), collisions(texts[::-1])
+    excerpts = pa.array([own[own >= 0] for own in tags], pa.list_(pa.int64()))
+    rows, starts, keys = window_keys(pa.array(texts), excerpts, Passages())
+    return starts[(rows == 0) & np.isin(keys, keys[rows == 1])].tolist()
+
+
+def test_forty_common_words_are_always_found_to_their_ends_and_thirty_nine_never_are():
     rng = random.Random(1)
-    for length in (50, 39) * 200:
-        passage = prose(rng, length, rng.choice(["a", "a b", "ba ke mi to ru"]))
+    for length in (120, 50, 45, 40, 39) * 200:
+        passage = prose(rng, length, rng.choice(["a", "a b", "ba ke mi to ru"])).split()
+        passage = " ".join((passage[: rng.choice([1, 3, 7, length, length])] * length)[:length])
+        before = rng.randrange(60), rng.randrange(60)
         texts = [
-            f"{unique(n, rng.randrange(60))} {passage} {unique(n, rng.randrange(60), 'z')}"
-            for n in (1, 2)
+            f"{unique(n, before[n])} {passage} {unique(n, rng.randrange(60), 'z')}" for n in (0, 1)
         ]
-        assert (collisions(texts) >= 0).any() == (length == 50)
+        assert common_windows(texts) == list(range(before[0], before[0] + length - 39))
 
 
 def test_lengths_that_cannot_be_guaranteed_are_refused():
     with pytest.raises(ValueError):
-        Passages(min_words=60, sure_words=50)
+        Passages(min_words=12, slack_words=10)
