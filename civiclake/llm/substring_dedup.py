@@ -1,10 +1,11 @@
 """Removing passages that an earlier document already has, by MinHash banding of paragraphs.
 
-A paragraph is a line. Those whose MinHash signatures agree in a band are compared by their exact
-Jaccard index, and each connected component of similar paragraphs stays in its first document only.
+A paragraph is a line of any length, or a run of short lines. Those whose MinHash signatures agree
+in a band are compared by their exact Jaccard index, and each connected component of similar
+paragraphs stays in its first document only.
 
-Banding cannot see a passage that was pasted into the middle of a longer paragraph, or that runs
-over several short ones. So the same pass also posts excerpts: runs of words that start where a
+Banding cannot see a passage that was pasted into the middle of a longer paragraph, or broken into
+other lines. So the same pass also posts excerpts: runs of words that start where a
 shingle's hash is a local minimum (Schleimer, Wilkerson and Aiken, SIGMOD 2003). These starts
 depend on the passage alone, so its copies have equal excerpts wherever they stand. A second pass
 posts every window of words around the shared excerpts, which gives each repeat its exact ends.
@@ -15,13 +16,15 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from civiclake.algorithms.frames import with_column_once
 from civiclake.llm.arrays import Words, bounds_of, mix, owners, ranges, run_bounds, text_chunks
 from civiclake.llm.corpus import (
     among,
@@ -38,16 +41,19 @@ from civiclake.llm.shingles import Similarity, folded_words, rolling_hashes
 from civiclake.llm.tiles import TileSize, similar_components
 from civiclake.storage import materialize, materialize_counted
 
-# So much text has a few hundred thousand bands and excerpts.
+# So much text has about a million bands and excerpts.
 _BUCKET_BYTES = 8 * 2**20
 _BUCKET_WINDOWS = 500_000
 _MAX_HASHES = 64
 
+# A paragraph is named by its first line, and above these bits by how many more lines it has.
+_LINE_BITS = 31
+
 _WORD = re.compile(r"[^ \t-\r]+")
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "n_removed_words": pa.int64()}
-    | {"removed_spans": pa.list_(_SPAN)}
+    | {"removed_spans": pa.list_(_SPAN), "keepers": pa.list_(pa.int64())}
 )
 
 
@@ -55,10 +61,12 @@ _CUT = pa.schema(
 class Passages:
     """What counts as a repeated passage.
 
-    Nothing shorter than `min_words` is removed. Two paragraphs at the threshold of `similarity`
-    are compared with a chance of `recall`, and closer ones almost surely. A word-for-word copy of
-    `min_words` or more is always found, to its exact ends. The length of the excerpts that lead to
-    it, `min_words - slack_words`, changes only the cost.
+    Repeats that touch are merged, and a merged span goes if it has `min_words`. Two paragraphs at
+    the threshold of `similarity` are compared with a chance of `recall`, and closer ones almost
+    surely. Runs of short lines must also begin and end with the same shingles, so that a line
+    beside a repeat does not go with it. A word-for-word copy of `min_words` or more is always
+    found, to its exact ends. The length of the excerpts that lead to it, `min_words - slack_words`,
+    changes only the cost.
     """
 
     min_words: int = 40
@@ -97,30 +105,39 @@ def remove_repeated_passages(
     the original text. Other texts are unchanged; null ones become empty, as does a whole copy. Rows
     without an id are left out, and rows that repeat an id are one document (`one_row_per_id`).
     """
-    with freeing_shuffles(docs.sparkSession):
-        docs = one_row_per_id(texts(docs))
-        removals = materialize(_find_removals(docs, passages, tile))
-        affected, _ = id_list(removals)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            rows = [_cut(**row, min_words=passages.min_words) for row in chunk.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, _CUT)
+            rows = (_cut(**row, min_words=passages.min_words) for row in chunk.to_pylist())
+            yield pa.RecordBatch.from_pylist([row for row in rows if row["n_removed_words"]], _CUT)
 
-    marked = among(docs, affected).join(removals, "doc_id")
-    untouched = without(docs, affected).select("*", F.lit(0), F.array(), F.lit(False))
-    shortened = marked.mapInArrow(cut, from_arrow_schema(_CUT))
-    return shortened.withColumn("has_repeats", F.lit(True)).union(untouched)
+    with freeing_shuffles(docs.sparkSession):
+        docs = one_row_per_id(texts(docs))
+        repeats = materialize(_find_repeats(docs, passages, tile))
+        affected, _ = id_list(repeats)
+        marked = among(docs, affected).join(repeats, "doc_id")
+        shortened = materialize(marked.mapInArrow(cut, from_arrow_schema(_CUT)))
+        losers, _ = id_list(shortened)
+        keepers, _ = id_list(shortened.select(F.explode("keepers").alias("doc_id")).distinct())
+
+    whole = (
+        without(docs, losers)
+        .join(keepers, F.col("doc_id") == F.col("listed_id"), "left")
+        .select("doc_id", "text", F.lit(0), F.array(), F.col("listed_id").isNotNull())
+    )
+    return shortened.drop("keepers").withColumn("has_repeats", F.lit(True)).union(whole)
 
 
 def passage_keys(values: pa.Array, passages: Passages) -> Keys:
     """The bands of the texts' paragraphs, and the hashes of their excerpts.
 
-    An excerpt's tag is the number of its first word, and a paragraph's is -1 minus its line's.
+    An excerpt's tag is the number of its first word, and a paragraph's is -1 minus its name.
     """
     words = folded_words(values)
-    shingles = rolling_hashes(words.hashes(), passages.similarity.shingle_words)
-    found = _band_keys(words, shingles, passages), _excerpt_keys(words, shingles, passages)
+    hashes = words.hashes()
+    shingles = rolling_hashes(hashes, passages.similarity.shingle_words)
+    paragraphs = _paragraph_keys(words, hashes, shingles, passages)
+    found = *paragraphs, _excerpt_keys(words, shingles, passages)
     return Keys(*map(np.concatenate, zip(*found, strict=True)))
 
 
@@ -144,35 +161,38 @@ def window_keys(values: pa.Array, excerpts: pa.Array, passages: Passages) -> Key
     return Keys(rows, starts - words.bounds[rows], keys)
 
 
-def _find_removals(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFrame:
-    """Per `doc_id` with repeats: the `lines` to remove, and the first words of the `windows`."""
+def _find_repeats(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFrame:
+    """Per `doc_id`: the `tags` of its paragraphs and windows that earlier `keepers` have too."""
     keys_of = partial(passage_keys, passages=passages)
     shared, _ = shared_keys(docs, keys_of, portions(docs, _BUCKET_BYTES), by_id=True)
     tag, item = F.col("tag"), F.struct("doc_id", "tag").alias("item")
     seats = shared.where(tag < 0).select(
         item, F.col("holder").alias("group"), F.lit(True).alias("is_host")
     )
+    candidates, _ = _with_tags(docs, shared.where(tag < 0))
     paragraphs = (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .where(F.octet_length("text") >= 2 * passages.min_words - 1)
-        .withColumn("tag", -1 - F.col("line").cast("bigint"))
+        with_column_once(candidates, "lines", F.split("text", "\n"))
+        .select("doc_id", F.inline(F.transform("tags", _paragraph)))
         .select(item, "text")
     )
     similar = similar_components(paragraphs, seats, passages.similarity, tile)
     equal = _shared_windows(docs, shared.where(tag >= 0), passages)
-    repeats = equal.union(similar.select("node.*", "component.doc_id")).where("least_id < doc_id")
-    # A document that keeps a passage is listed too, with nothing to remove.
     return (
-        repeats.drop("least_id")
-        .union(repeats.select("least_id", F.lit(None)).distinct())
+        equal.union(similar.select("node.*", "component.doc_id"))
+        .where("least_id < doc_id")
         .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(tag < 0, -1 - tag)).alias("lines"),
-            F.collect_list(F.when(tag >= 0, tag)).alias("windows"),
-        )
+        .agg(F.collect_list(F.struct("tag", "least_id")).alias("found"))
+        .selectExpr("doc_id", "found.tag AS tags", "found.least_id AS keepers")
     )
 
 
+def _paragraph(tag: Column) -> Column:
+    """A paragraph's `tag` with its `text`, taken from the document's `lines`."""
+    first, more = (-1 - tag).bitwiseAND(2**_LINE_BITS - 1), F.shiftright(-1 - tag, _LINE_BITS)
+    lines = F.slice("lines", (first + 1).cast("int"), (more + 1).cast("int"))
+    return F.struct(tag.alias("tag"), F.array_join(lines, "\n").alias("text"))
+
+
 def _shared_windows(docs: DataFrame, excerpts: DataFrame, passages: Passages) -> DataFrame:
     """Each repeated run of `min_words`: its `doc_id`, its first word as `tag`, and `least_id`."""
     marked, count = _with_tags(docs, excerpts)
@@ -189,25 +209,71 @@ def _with_tags(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
     return among(docs, listed).join(broadcast_if_few(tags, count), "doc_id"), count
 
 
-def _band_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Keys:
+def _paragraph_keys(
+    words: Words, hashes: np.ndarray, shingles: np.ndarray, passages: Passages
+) -> Iterator[Keys]:
+    """The keys of lines too short for a shingle, of the other lines, and of runs of short lines."""
     line_starts = np.union1d(np.flatnonzero(words.data == ord("\n")) + 1, words.origins)
-    line_bounds = np.searchsorted(words.starts, line_starts)
-    n_words = np.diff(line_bounds)
-    lines = np.flatnonzero(n_words >= passages.min_words)
-    rows = np.searchsorted(words.origins, line_starts[lines], side="right") - 1
-    numbers = lines - np.searchsorted(line_starts, words.origins)[rows]
-
-    counts = n_words[lines] - passages.similarity.shingle_words + 1
-    own = shingles[ranges(line_bounds[lines], counts)].astype(np.uint32)
-    firsts = bounds_of(counts)[:-1]
+    bounds = np.searchsorted(words.starts, line_starts)
+    openers = np.searchsorted(line_starts, words.origins)
+    n_words, rows = np.diff(bounds), owners(np.diff(openers))
+    width = passages.similarity.shingle_words
+
+    def tagged(firsts: np.ndarray, lasts: np.ndarray, keys: np.ndarray) -> Keys:
+        names = (firsts - openers[rows[firsts]]) | (lasts - firsts) << _LINE_BITS
+        each = keys.shape[1]
+        return Keys(np.repeat(rows[firsts], each), np.repeat(-1 - names, each), keys.ravel())
+
+    # With a single shingle, only equal lines are similar.
+    tiny = np.flatnonzero((n_words > 0) & (n_words < width))
+    keys = np.zeros(len(tiny), np.uint64)
+    for place in range(width - 1):
+        longer = n_words[tiny] > place
+        keys[longer] = mix(keys[longer] + hashes[bounds[tiny[longer]] + place])
+    yield tagged(tiny, tiny, keys[:, None])
+
+    lines = np.flatnonzero(n_words >= width)
+    yield tagged(lines, lines, _bands(shingles, bounds[lines], bounds[lines + 1] - width, passages))
+
+    firsts, lasts = _short_runs(bounds, rows, passages.min_words)
+    heads, tails = bounds[firsts], bounds[lasts + 1] - width
+    # Without their ends in the key, a text's overlapping runs would chain into one component.
+    ends = mix(mix(shingles[heads]) + shingles[tails])
+    yield tagged(firsts, lasts, _bands(shingles, heads, tails, passages) + ends[:, None])
+
+
+def _short_runs(
+    bounds: np.ndarray, rows: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last lines of runs in which short lines add up to `min_words`.
+
+    These are the shortest such run from each line on, which copies have in common wherever they
+    stand, and each whole stretch of short lines.
+    """
+    filled = np.flatnonzero(np.diff(bounds))
+    starts, ends = bounds[filled], bounds[filled + 1]
+    is_short = ends - starts < min_words
+    stretches = run_bounds(rows[filled], is_short)
+    farthest = np.repeat(stretches[1:] - 1, np.diff(stretches))
+    nearest = np.searchsorted(ends, starts + min_words)
+    shortest = np.flatnonzero(is_short & (nearest <= farthest))
+    whole = stretches[:-1][(is_short & (nearest < farthest))[stretches[:-1]]]
+    return filled[np.append(shortest, whole)], filled[np.append(nearest[shortest], farthest[whole])]
+
+
+def _bands(
+    shingles: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, passages: Passages
+) -> np.ndarray:
+    """A row of MinHash bands for the shingles from each first to its last."""
     bands, band_rows = tune_bands(passages.similarity.percent, passages.recall)
     # Multiplying by an odd number permutes the 32-bit values, which are already well mixed.
     odds = (mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64)) | 1).astype(np.uint32)
-    keys = np.tile(mix(np.arange(1, bands + 1, dtype=np.uint64)), (len(lines), 1))
+    values, edges = np.pad(shingles.astype(np.uint32), (0, 1)), np.c_[firsts, lasts + 1].ravel()
+    keys = np.tile(mix(np.arange(1, bands + 1, dtype=np.uint64)), (len(firsts), 1))
     for number, odd in enumerate(odds):
         band = number // band_rows
-        keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(own * odd, firsts))
-    return Keys(np.repeat(rows, bands), np.repeat(-1 - numbers, bands), keys.ravel())
+        keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(values * odd, edges)[::2])
+    return keys
 
 
 def _excerpt_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Keys:
@@ -241,18 +307,25 @@ def _run_hashes(shingles: np.ndarray, starts: np.ndarray, length: int, step: int
     return keys
 
 
-def _cut(doc_id: int, text: str, lines: list[int], windows: list[int], min_words: int) -> dict:
+def _cut(doc_id: int, text: str, tags: list[int], keepers: list[int], min_words: int) -> dict:
     words = [match.span() for match in _WORD.finditer(text)]
     line_starts = bounds_of([len(line) + 1 for line in text.split("\n")])
     line_bounds = np.searchsorted([start for start, _ in words], line_starts).tolist()
-    is_removed = np.zeros(len(words), bool)
-    for line in lines:
-        is_removed[line_bounds[line] : line_bounds[line + 1]] = True
-    for first in windows:
-        is_removed[first : first + min_words] = True
+    is_removed, firsts = np.zeros(len(words), bool), []
+    for tag in tags:
+        if tag < 0:
+            more, line = divmod(-1 - tag, 2**_LINE_BITS)
+            first, end = line_bounds[line], line_bounds[line + more + 1]
+        else:
+            first, end = tag, tag + min_words
+        is_removed[first:end] = True
+        firsts.append(first)
 
     line_openers, spans, kept, position = set(line_bounds), [], [], 0
     for first, end in np.flatnonzero(np.diff(is_removed, prepend=0, append=0)).reshape(-1, 2):
+        if end - first < min_words:
+            is_removed[first:end] = False
+            continue
         # White space goes from one side only, chosen so that no line break is lost.
         if first in line_openers:
             start, stop = words[first][0], words[end][0] if end < len(words) else len(text)
@@ -266,4 +339,5 @@ def _cut(doc_id: int, text: str, lines: list[int], windows: list[int], min_words
         "text": "".join(kept) + text[position:],
         "n_removed_words": int(is_removed.sum()),
         "removed_spans": spans,
+        "keepers": sorted(set(compress(keepers, is_removed[firsts]))),
     }

@@ -97,6 +97,24 @@ def test_the_spans_are_exactly_what_was_removed(cleaned):
         assert (row.text, row.n_removed_words) == (text, words - len(words_of(text)))
 
 
+def in_lines(name, lengths, *edits):
+    """A passage in lines of these lengths, with other words at some places."""
+    words = iter("other" if i in edits else f"{name}{i}" for i in range(sum(lengths)))
+    return "\n".join(" ".join(next(words) for _ in range(length)) for length in lengths)
+
+
+def test_near_copies_in_short_lines_go_and_the_lines_beside_them_stay(spark):
+    shapes = [((35, 35), 35), ((35, 0, 35), 30), ((27, 27, 19), 38), ((3,) * 20, 30)]
+    rows, expected = [(100, in_lines("s", (20, 19))), (101, in_lines("s", (20, 19)))], {}
+    for n, (lengths, edit) in enumerate(shapes):
+        rows.append((n, f"a{n}\n{in_lines(f'p{n}w', lengths)}\nb{n}"))
+        rows.append((10 + n, f"c{n}\n{in_lines(f'p{n}w', lengths, edit)}\nd{n}"))
+        expected[10 + n] = f"c{n}\nd{n}"
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found} == dict(rows) | expected
+    assert {row.doc_id for row in found if not row.has_repeats} == {100, 101}
+
+
 @pytest.mark.parametrize(("percent", "recall"), [(75, 0.995), (50, 0.9), (90, 0.9999), (100, 0.99)])
 def test_bands_reach_the_recall_at_the_threshold(percent, recall):
     bands, rows = tune_bands(percent, recall)
