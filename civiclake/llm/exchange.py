@@ -1,94 +1,49 @@
-"""Shuffling very many small entries as packed arrays, which stay well filled at any scale.
+"""Shuffling very many small entries as packed arrays.
 
-A task packs its entries into rows by where they go. With millions of destinations it would have
-one entry for each, and so one row per entry. It therefore sends to a bounded number of stops, as
-in a radix sort. A stop that is not yet a destination is a relay, which merges the rows of many
-senders and divides them further. Two hops are enough for the shingles of 400 TB of text.
+A task packs its entries into rows by where they go, and one `groupBy` takes the rows there. The
+more destinations there are, the fewer entries share a row.
 """
 
-import math
 from collections.abc import Mapping
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from civiclake.llm.arrays import binaries, bytes_of, mix, run_bounds
+from civiclake.llm.arrays import binaries, bytes_of, run_bounds
 
 Columns = dict[str, np.ndarray]
 
-# The most stops that a task plans for. A chunk of text still has dozens of shingles for each.
-FAN_OUT = 8192
-
 # Packed rows stay small, as Spark reads thousands of them at once.
 _ENTRIES_PER_ROW = 512
 
 
 class Exchange:
-    """Takes entries with the NumPy types `kinds` from about `width` senders to as many places.
-
-    A relay holds about as many entries as an average destination. Which relays an entry passes
-    depends on its sender and destination alone, so a retried task loses and repeats nothing.
-    """
+    """Takes entries with the NumPy types `kinds` to their destinations."""
 
-    def __init__(self, kinds: Mapping[str, str], width: int):
+    def __init__(self, kinds: Mapping[str, str]):
         self._kinds = kinds
-        self._hops = next(hops for hops in count(1) if FAN_OUT**hops >= width)
-        self._fan_out = math.ceil(width ** (1 / self._hops))
-        self.schema = pa.schema(
-            dict.fromkeys(["sender", "stop"], pa.int64())
-            | dict.fromkeys(["destination", *kinds], pa.binary())
-        )
-
-    def pack(self, sender: int, destinations: np.ndarray, entries: Columns) -> pa.RecordBatch:
+        self.schema = pa.schema({"destination": pa.int64()} | dict.fromkeys(kinds, pa.binary()))
+
+    def pack(self, destinations: np.ndarray, entries: Columns) -> pa.RecordBatch:
         """Inside a task: the rows that take each entry to its destination, which is any integer."""
-        return self._pack(sender, {**entries, "destination": destinations}, hop=1)
+        order = np.argsort(destinations, kind="stable")
+        ordered = destinations[order].astype(np.int64)
+        cuts = np.union1d(run_bounds(ordered), np.arange(0, len(ordered), _ENTRIES_PER_ROW))
+        packed = {
+            name: binaries(entries[name].astype(kind, copy=False)[order], cuts)
+            for name, kind in self._kinds.items()
+        }
+        return pa.record_batch({"destination": ordered[cuts[:-1]], **packed})
 
     def deliver(self, rows: DataFrame) -> GroupedData:
-        """The packed rows grouped by `stop`, which by then is their entries' destination."""
-        rows = rows.select(*self.schema.names)
-        for hop in range(2, self._hops + 1):
-            rows = self._relayed(rows, hop)
-        return rows.groupBy("stop")
+        """The packed rows grouped by `destination`."""
+        return rows.select(*self.schema.names).groupBy("destination")
 
     def unpack(self, rows: pa.Table) -> Columns:
         """Inside a task: the entries of delivered rows."""
         return unpacked(rows, self._kinds)
 
-    def _relayed(self, rows: DataFrame, hop: int) -> DataFrame:
-        def relay(arrived: pa.Table) -> pa.Table:
-            entries = unpacked(arrived, self._kinds_on(hop - 1))
-            # Each number of lanes divides the one before, so any sender here can stand for all.
-            return pa.table(self._pack(arrived["sender"][0].as_py(), entries, hop))
-
-        lanes = self._fan_out ** (self._hops + 1 - hop)
-        return (
-            rows.withColumn("lane", F.pmod(F.xxhash64("sender"), F.lit(lanes)))
-            .groupBy("stop", "lane")
-            .applyInArrow(relay, from_arrow_schema(self.schema))
-        )
-
-    def _pack(self, sender: int, entries: Columns, hop: int) -> pa.RecordBatch:
-        stops = entries["destination"]
-        if hop < self._hops:
-            stops = mix(stops.astype(np.uint64)) % np.uint64(self._fan_out**hop)
-        order = np.argsort(stops, kind="stable")
-        stops = stops[order].astype(np.int64)
-        cuts = np.union1d(run_bounds(stops), np.arange(0, len(stops), _ENTRIES_PER_ROW))
-        packed = {
-            name: binaries(entries[name].astype(kind, copy=False)[order], cuts)
-            for name, kind in self._kinds_on(hop).items()
-        }
-        rows = {"sender": np.full(len(cuts) - 1, sender), "stop": stops[cuts[:-1]], **packed}
-        return widened(pa.record_batch(rows), self.schema)
-
-    def _kinds_on(self, hop: int) -> Mapping[str, str]:
-        """On the last hop, an entry need not carry its destination."""
-        return self._kinds if hop == self._hops else {**self._kinds, "destination": "<i8"}
-
 
 def unpacked(rows: pa.Table, kinds: Mapping[str, str]) -> Columns:
     """The numbers in some binary columns, all rows end to end."""

@@ -33,7 +33,7 @@ _ANSWER = {
 _ROSTER = {"docs": "<i8", "tags": "<i8", "sizes": "<i4", "team_sizes": "<i4", "members": "<i4"}
 
 # One pass writes three kinds of rows: packed entries, a roster per chunk, and keys per document.
-_ROSTER_FIELDS = [pa.field(name, pa.binary()) for name in _ROSTER]
+_ROSTER_FIELDS = pa.schema({"sender": pa.int64()} | dict.fromkeys(_ROSTER, pa.binary()))
 _TOTAL_FIELDS = [pa.field(name, pa.int64()) for name in ("doc_id", "n_keys")]
 _SHARED = ("doc_id", "tag", "holder", "least_id", "tier", "n_keys")
 
@@ -82,8 +82,8 @@ def shared_keys(
     `by_id` makes the first holder one with the least id, given as `least_id`; otherwise it is any,
     but the same for all holders. Items that share under `min_percent` of their keys are left out.
     """
-    to_buckets = Exchange({"key": key_type, "rank": "<i8" if by_id else "u1", **_ENTRY}, buckets)
-    to_chunks = Exchange(_ANSWER, buckets)
+    to_buckets = Exchange({"key": key_type, "rank": "<i8" if by_id else "u1", **_ENTRY})
+    to_chunks = Exchange(_ANSWER)
     schema = pa.schema([*to_buckets.schema, *_ROSTER_FIELDS, *_TOTAL_FIELDS])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,14 +95,14 @@ def shared_keys(
 
     def answer(bucket: pa.Table) -> pa.Table:
         answers = _answer(to_buckets.unpack(bucket))
-        return pa.table(to_chunks.pack(bucket["stop"][0].as_py(), answers["chunk"], answers))
+        return pa.table(to_chunks.pack(answers["chunk"], answers))
 
     def resolve(answers: pa.Table, roster: pa.Table) -> pa.Table:
         return _resolve(to_chunks.unpack(answers), unpacked(roster, _ROSTER), min_percent)
 
     # Entries and rosters must come from the same cut into chunks, even if a task is retried.
     with temporary_copy(docs.mapInArrow(post, from_arrow_schema(schema))) as postings:
-        entries = to_buckets.deliver(postings.where("stop IS NOT NULL"))
+        entries = to_buckets.deliver(postings.where("destination IS NOT NULL"))
         rosters = postings.where("docs IS NOT NULL").select("sender", *_ROSTER)
         totals = postings.where("doc_id IS NOT NULL").select("doc_id", "n_keys")
         shared = (
@@ -145,7 +145,7 @@ def _post(
     entries = {name: values[sent] for name, values in entries.items()}
     entries |= {"item_high": entries["item_low"] >> 8, "chunk": np.broadcast_to(ids[0], len(sent))}
     # Narrow integers sort fastest.
-    yield to_buckets.pack(ids[0], homes.astype(np.min_scalar_type(buckets)), entries)
+    yield to_buckets.pack(homes.astype(np.min_scalar_type(buckets)), entries)
 
 
 def _answer(entries: Columns) -> Columns:

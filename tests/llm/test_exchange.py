@@ -1,11 +1,10 @@
-"""Packed entries reach their destination exactly once, over any number of hops."""
+"""Packed entries reach their destination exactly once, in a single shuffle."""
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from civiclake.llm.exchange import Exchange
-from tests.support import in_order, rows_of
+from tests.support import in_order, plan_of, rows_of
 
 KINDS = {"number": "<i4"}
 SENDERS = 64
@@ -17,36 +16,34 @@ def delivered(spark, exchange):
 
     def receive(rows: pa.Table) -> pa.Table:
         numbers = exchange.unpack(rows)["number"]
-        stop, count = (np.full(len(numbers), n) for n in (rows["stop"][0].as_py(), rows.num_rows))
-        return pa.table({"stop": stop, "number": numbers, "n_rows": count})
+        destination = np.full(len(numbers), rows["destination"][0].as_py())
+        return pa.table({"destination": destination, "number": numbers})
 
     sent = pa.Table.from_batches(
-        exchange.pack(sender, DESTINATIONS, {"number": np.full(len(DESTINATIONS), sender)})
+        exchange.pack(DESTINATIONS, {"number": np.full(len(DESTINATIONS), sender)})
         for sender in range(SENDERS)
     )
     groups = exchange.deliver(spark.createDataFrame(sent))
-    return groups.applyInArrow(receive, "stop bigint, number int, n_rows bigint")
+    return groups.applyInArrow(receive, "destination bigint, number int")
 
 
-@pytest.mark.parametrize("fan_out", [64, 8, 4], ids=["one hop", "two hops", "three hops"])
-def test_every_entry_arrives_once_and_relays_merge_the_rows(spark, monkeypatch, fan_out):
-    monkeypatch.setattr("civiclake.llm.exchange.FAN_OUT", fan_out)
-    found = rows_of(delivered(spark, Exchange(KINDS, SENDERS)))
-    assert [row[:2] for row in found] == in_order(
-        (stop, sender) for stop in DESTINATIONS.tolist() for sender in range(SENDERS)
+def test_every_entry_arrives_once_after_one_shuffle(spark):
+    found = delivered(spark, Exchange(KINDS))
+    assert plan_of(found).count("hashpartitioning") == 1
+    assert rows_of(found) == in_order(
+        (destination, sender) for destination in DESTINATIONS.tolist() for sender in range(SENDERS)
     )
-    assert max(row[2] for row in found) <= fan_out
 
 
-def test_rows_stay_well_filled_among_millions_of_destinations():
-    width, entries = 17_000_000, 300_000
-    destinations = np.random.default_rng(0).integers(width, size=entries)
-    rows = Exchange(KINDS, width).pack(1, destinations, {"number": np.arange(entries)})
-    assert entries / rows.num_rows > 50
+def test_rows_go_straight_to_any_of_millions_of_destinations():
+    exchange = Exchange(KINDS)
+    destinations = np.random.default_rng(0).integers(17_000_000, size=300_000)
+    rows = exchange.pack(destinations, {"number": destinations})
+    assert set(rows["destination"].to_pylist()) == set(destinations.tolist())
+    assert exchange.unpack(pa.table(rows))["number"].tolist() == sorted(destinations.tolist())
 
 
-@pytest.mark.parametrize("width", [1, 10**9])
-def test_no_entries_make_no_rows(width):
-    exchange, nothing = Exchange(KINDS, width), np.zeros(0, np.int64)
-    rows = exchange.pack(1, nothing, {"number": nothing})
+def test_no_entries_make_no_rows():
+    exchange, nothing = Exchange(KINDS), np.zeros(0, np.int64)
+    rows = exchange.pack(nothing, {"number": nothing})
     assert (rows.num_rows, rows.schema) == (0, exchange.schema)

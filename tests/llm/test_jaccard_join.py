@@ -59,9 +59,8 @@ def test_components_equal_those_of_all_pairs(spark, rows, similarity, tile):
     assert 15 < len({row[2] for row in expected}) < len(expected) - 100
 
 
-def test_components_are_the_same_when_shingles_pass_through_relays(spark, rows, monkeypatch):
+def test_components_are_the_same_with_many_buckets(spark, rows, monkeypatch):
     monkeypatch.setattr("civiclake.llm.jaccard_join._BUCKET_BYTES", 2**15)
-    monkeypatch.setattr("civiclake.llm.exchange.FAN_OUT", 8)
     assert rows_of(near_duplicates(documents(spark, rows))) == expected_rows(rows, Similarity())
 
 
@@ -79,10 +78,8 @@ def test_the_links_are_all_similar_pairs_of_different_texts(spark, rows):
     ]
 
 
-@pytest.mark.parametrize("fan_out", [5, 2], ids=["direct", "relayed"])
-def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark, monkeypatch, fan_out):
-    monkeypatch.setattr("civiclake.llm.exchange.FAN_OUT", fan_out)
-
+@pytest.mark.parametrize("buckets", [5, 10**8])
+def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark, buckets):
     def numbers_in(values):
         lists = [list(map(int, text.split())) for text in values.to_pylist()]
         rows = owners([len(numbers) for numbers in lists])
@@ -102,7 +99,7 @@ def test_shared_keys_name_their_least_holder_across_chunks_and_buckets(spark, mo
     )
 
     docs = documents(spark, [(id_, " ".join(map(str, keys))) for id_, keys in held.items()])
-    shared, totals = shared_keys(docs.select("doc_id", "text"), numbers_in, 5, by_id=True)
+    shared, totals = shared_keys(docs.select("doc_id", "text"), numbers_in, buckets, by_id=True)
     assert rows_of(shared.drop("holder")) == in_order((*row, n) for row, n in expected.items())
     names = set(rows_of(shared.select("holder", "least_id")))
     assert len(names) == len(dict(names)) == len({row[2] for row in expected})
