@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.frames import with_column_once
 from civiclake.algorithms.joins import stored_lookup
 from civiclake.llm.corpus import id_list, whole_text
+from civiclake.storage import materialize
 
 _IN_WORD = r"[^\x20\x09-\x0D]"
 _SYMBOLS = "[#*$%&|<>]"
@@ -63,29 +64,24 @@ def fit_likelihood_ratio(
     """
     rows = _with_copies(docs, trusted)
     grams = _let(_hashes(_words(F.col("text"))), lambda words: F.concat(words, _pairs(words)))
-    part, fold = 1 / F.col("copies"), F.col("fold")
-    parts = [part, *(F.when(fold == number, part).otherwise(0) for number in range(_FOLDS))]
-    found = (
-        rows.select("copies", "fold", F.explode(grams).alias("gram"))
-        .groupBy(F.pmod("gram", F.lit(buckets)))
-        .agg(*map(F.sum, parts))
-        .collect()
+    occurrences = rows.withColumn("gram", F.explode_outer(grams)).select(
+        "digest", "copies", "fold", F.pmod("gram", F.lit(buckets)).alias("bucket")
     )
-    counts = np.zeros((buckets, len(parts)))
-    for bucket, *sums in found:
-        counts[bucket] = sums
-    # The parts of a text add up to one, so rounding undoes the error of adding fractions.
-    raw, *folds = counts.round().T
-
-    def weights(target: np.ndarray) -> tuple[int, ...]:
-        share = target.sum() / max(1, raw.sum())
-        ratios = (target + smoothing) / (raw * share + smoothing)
-        return tuple(np.rint(1000 * np.log(ratios)).astype(int).tolist())
-
-    target = sum(folds)
-    held_out = _mean_weight(grams, [weights(target - own) for own in folds], fold)
-    scores = rows.where(fold.isNotNull()).select("digest", held_out.alias("score")).distinct()
-    return LikelihoodRatio(weights(target), _cut_below(scores))
+    fitted = _bucket_weights(occurrences, smoothing)
+    found = fitted.select("bucket", "weight").toArrow()
+    weights = np.zeros(buckets, int)
+    weights[found["bucket"].to_numpy()] = found["weight"].to_numpy()
+
+    # The folds' weights are joined in. As a constant they would be part of every copy of the plan.
+    fold = F.col("fold")
+    total = F.coalesce(F.sum(F.col("held_out")[fold]), F.lit(0))
+    scores = (
+        occurrences.where(fold.isNotNull())
+        .join(F.broadcast(fitted.select("bucket", "held_out")), "bucket", "left")
+        .groupBy("digest")
+        .agg((total / (1000.0 * F.count("*"))).alias("score"))
+    )
+    return LikelihoodRatio(tuple(weights.tolist()), _cut_below(scores))
 
 
 def judge_quality(
@@ -134,6 +130,27 @@ def _with_copies(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     )
 
 
+def _bucket_weights(occurrences: DataFrame, smoothing: float) -> DataFrame:
+    """The `weight` of each `bucket` that occurs, and in `held_out` its weight without each fold."""
+    part, names = 1 / F.col("copies"), [f"fold_{number}" for number in range(_FOLDS)]
+    parts = {"raw": part} | {
+        name: F.when(F.col("fold") == number, part).otherwise(0)
+        for number, name in enumerate(names)
+    }
+    # The parts of a text add up to one, so rounding undoes the error of adding fractions.
+    sums = (F.rint(F.sum(value)).alias(name) for name, value in parts.items())
+    counts = materialize(occurrences.where("bucket IS NOT NULL").groupBy("bucket").agg(*sums))
+    totals = counts.agg(*(F.sum(name).alias(name) for name in parts)).fillna(0).first()
+
+    def weight(folds: Sequence[str]) -> Column:
+        share = sum(totals[name] for name in folds) / max(1, totals["raw"])
+        ratio = (sum(map(F.col, folds)) + smoothing) / (F.col("raw") * share + smoothing)
+        return F.rint(1000 * F.log(ratio)).cast("int")
+
+    held_out = F.array(*(weight([name for name in names if name != own]) for own in names))
+    return counts.select("bucket", weight(names).alias("weight"), held_out.alias("held_out"))
+
+
 def _cut_below(scores: DataFrame) -> float:
     """The score that hardly any text like the scored ones falls below.
 
@@ -161,7 +178,7 @@ def _verdict(text: Column, ratio: LikelihoodRatio, thresholds: Thresholds) -> Co
         }
         return F.struct(
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
-            _mean_weight(F.concat(hashes, pairs), [ratio.weights]).alias("log_ratio"),
+            _mean_weight(F.concat(hashes, pairs), ratio.weights).alias("log_ratio"),
         )
 
     def measure_words(words: Column) -> Column:
@@ -202,14 +219,13 @@ def _but_last(values: Column) -> Column:
     return F.slice(values, 1, F.greatest(F.size(values) - 1, F.lit(0)))
 
 
-def _mean_weight(grams: Column, tables: Sequence[Sequence[int]], which: Column | int = 0) -> Column:
-    """The mean weight of the n-grams in the table with the number `which`."""
+def _mean_weight(grams: Column, table: Sequence[int]) -> Column:
+    """The mean of the n-grams' weights in the table."""
     # Catalyst folds this into one array constant; a literal per weight would be slow to plan.
-    spelled = ",".join(str(weight) for table in tables for weight in table)
-    weights, buckets = F.split(F.lit(spelled), ",").cast("array<bigint>"), len(tables[0])
+    weights = F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")
 
     def add(total: Column, gram: Column) -> Column:
-        return total + weights[F.pmod(gram, F.lit(buckets)) + which * buckets]
+        return total + weights[F.pmod(gram, F.lit(len(table)))]
 
     def mean(all_grams: Column) -> Column:
         total = F.aggregate(all_grams, F.lit(0).cast("bigint"), add)

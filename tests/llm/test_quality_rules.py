@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from civiclake.algorithms.frames import local_frame
+from civiclake.llm import quality_rules
 from civiclake.llm.quality_rules import (
     LikelihoodRatio,
     Thresholds,
@@ -114,3 +115,10 @@ def test_copies_of_a_trusted_text_move_neither_the_weights_nor_the_cut(spark):
 def test_without_trusted_text_only_the_base_rules_decide(spark):
     docs = documents(spark, [(1, numbered(60))])
     assert not any(fit_likelihood_ratio(docs, docs.limit(0)).weights)
+
+
+def test_the_plan_of_the_held_out_scores_does_not_grow_with_the_buckets(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_cut_below", lambda scores: len(plan_of(scores)))
+    docs = documents(spark, [(1, numbered(60)), (2, None)]).repartition(2)
+    few, many = (fit_likelihood_ratio(docs, docs, buckets).cut for buckets in (16, 2**16))
+    assert many < 2 * few
