@@ -113,6 +113,12 @@ def shared_keys(
         return Sharing(materialize(shared), materialize(totals))
 
 
+def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Each key's bucket, by its upper 32 bits, in the narrowest type, which sorts fastest."""
+    homes = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    return homes.astype(np.min_scalar_type(buckets))
+
+
 def _post(
     ids: np.ndarray, found: Keys, to_buckets: Exchange, buckets: int, by_id: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -140,12 +146,10 @@ def _post(
     yield pa.record_batch({"sender": ids[:1], **packed})
 
     sent = np.flatnonzero(holders)
-    homes = (keys[sent] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
     entries = {"key": keys, "holders": holders, "team": teams, "rank": ranks, "item_low": items}
     entries = {name: values[sent] for name, values in entries.items()}
     entries |= {"item_high": entries["item_low"] >> 8, "chunk": np.broadcast_to(ids[0], len(sent))}
-    # Narrow integers sort fastest.
-    yield to_buckets.pack(homes.astype(np.min_scalar_type(buckets)), entries)
+    yield to_buckets.pack(bucket_of(entries["key"], buckets), entries)
 
 
 def _answer(entries: Columns) -> Columns:

@@ -12,7 +12,6 @@ posts every window of words around the shared excerpts, which gives each repeat
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -36,6 +35,7 @@ from civiclake.llm.corpus import (
     texts,
     without,
 )
+from civiclake.llm.repeated_runs import repeated_runs
 from civiclake.llm.shared_keys import Keys, shared_keys
 from civiclake.llm.shingles import Similarity, folded_words, rolling_hashes
 from civiclake.llm.tiles import TileSize, similar_components
@@ -45,11 +45,12 @@ from civiclake.storage import materialize, materialize_counted
 _BUCKET_BYTES = 8 * 2**20
 _BUCKET_WINDOWS = 500_000
 _MAX_HASHES = 64
+_PIECE_SHINGLES = 64
 
 # A paragraph is named by its first line, and above these bits by how many more lines it has.
+# A run of windows is named likewise, by its first word and how many more windows it has.
 _LINE_BITS = 31
 
-_WORD = re.compile(r"[^ \t-\r]+")
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _CUT = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "n_removed_words": pa.int64()}
@@ -194,11 +195,12 @@ def _paragraph(tag: Column) -> Column:
 
 
 def _shared_windows(docs: DataFrame, excerpts: DataFrame, passages: Passages) -> DataFrame:
-    """Each repeated run of `min_words`: its `doc_id`, its first word as `tag`, and `least_id`."""
+    """Each run of repeated windows: its `doc_id`, its name as `tag`, and their `least_id`."""
     marked, count = _with_tags(docs, excerpts)
     buckets = count * (passages.slack_words + 1) // _BUCKET_WINDOWS + 1
-    shared, _ = shared_keys(marked, partial(window_keys, passages=passages), buckets, by_id=True)
-    return shared.select("doc_id", "tag", "least_id")
+    runs = repeated_runs(marked, partial(window_keys, passages=passages), buckets)
+    name = F.col("first") + F.shiftleft(F.col("last") - F.col("first"), _LINE_BITS)
+    return runs.select("doc_id", name.alias("tag"), "least_id")
 
 
 def _with_tags(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
@@ -268,12 +270,32 @@ def _bands(
     bands, band_rows = tune_bands(passages.similarity.percent, passages.recall)
     # Multiplying by an odd number permutes the 32-bit values, which are already well mixed.
     odds = (mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64)) | 1).astype(np.uint32)
-    values, edges = np.pad(shingles.astype(np.uint32), (0, 1)), np.c_[firsts, lasts + 1].ravel()
-    keys = np.tile(mix(np.arange(1, bands + 1, dtype=np.uint64)), (len(firsts), 1))
-    for number, odd in enumerate(odds):
-        band = number // band_rows
-        keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(values * odd, edges)[::2])
-    return keys
+    minima = _least_products(shingles.astype(np.uint32), odds, firsts, lasts)
+    keys = mix(np.arange(1, bands + 1, dtype=np.uint64))[:, None]
+    for row in range(band_rows):
+        keys = mix(keys + minima[row::band_rows])
+    return keys.T
+
+
+def _least_products(
+    values: np.ndarray, factors: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
+) -> np.ndarray:
+    """A row per factor, with its least product among the values from each first to its last.
+
+    The ranges are cut into short pieces, which all advance by one value per vector operation.
+    """
+    counts = (lasts - firsts) // _PIECE_SHINGLES + 1
+    starts = np.repeat(firsts, counts) + _PIECE_SHINGLES * ranges(0, counts)
+    left = np.repeat(lasts, counts) - starts
+    order = np.argsort(left)
+    starts, left = starts[order], left[order]
+    least = factors[:, None] * values[starts]
+    for place in range(1, _PIECE_SHINGLES):
+        ended = np.searchsorted(left, place)
+        going = least[:, ended:]
+        np.minimum(going, factors[:, None] * values[starts[ended:] + place], out=going)
+    least = least.take(np.argsort(order), axis=1)
+    return np.minimum.reduceat(least, bounds_of(counts)[:-1], axis=1)
 
 
 def _excerpt_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Keys:
@@ -294,8 +316,9 @@ def _excerpt_keys(words: Words, shingles: np.ndarray, passages: Passages) -> Key
 
     keys = _run_hashes(shingles, starts, length, passages.similarity.shingle_words)
     # Where one phrase repeats, every start ties. Two per excerpt length still cover all of it.
-    needed = run_bounds(keys, rows[starts], places[starts] // max(1, length // 2))
-    needed = np.union1d(needed[:-1], needed[1:] - 1)
+    ties = run_bounds(keys, rows[starts], places[starts] // max(1, length // 2))
+    needed = np.zeros(len(starts), bool)
+    needed[ties[:-1]] = needed[ties[1:] - 1] = True
     return Keys(rows[starts[needed]], places[starts[needed]], keys[needed])
 
 
@@ -308,16 +331,18 @@ def _run_hashes(shingles: np.ndarray, starts: np.ndarray, length: int, step: int
 
 
 def _cut(doc_id: int, text: str, tags: list[int], keepers: list[int], min_words: int) -> dict:
-    words = [match.span() for match in _WORD.finditer(text)]
-    line_starts = bounds_of([len(line) + 1 for line in text.split("\n")])
-    line_bounds = np.searchsorted([start for start, _ in words], line_starts).tolist()
+    codes = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), "<u4")
+    is_space = (codes == 32) | (codes - 9 < 5)
+    words = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+    line_bounds = words[:, 0].searchsorted(np.flatnonzero(codes == ord("\n"))).tolist()
     is_removed, firsts = np.zeros(len(words), bool), []
     for tag in tags:
         if tag < 0:
             more, line = divmod(-1 - tag, 2**_LINE_BITS)
             first, end = line_bounds[line], line_bounds[line + more + 1]
         else:
-            first, end = tag, tag + min_words
+            more, first = divmod(tag, 2**_LINE_BITS)
+            end = first + more + min_words
         is_removed[first:end] = True
         firsts.append(first)
 

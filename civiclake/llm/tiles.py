@@ -47,14 +47,22 @@ def similar_components(
     into a `group`; equal texts must sit in the same groups. Two items are linked if they are
     similar and share a group in which some seat has `is_host` set.
     """
-    copies, distinct = _distinct_texts(texts, seats, tile)
+    members, distinct = _distinct_texts(texts, seats, tile)
     within = materialize(_compare(_cut_groups(distinct, tile), distinct, similarity))
-    edges = copies.union(within.select("item", "root"))
+    edges = within.select("item", "root")
     remaining, count = materialize_counted(_pair_blocks(within.where("is_cut"), tile))
     if count:
         across = _compare(remaining, distinct, similarity).select("item", "root")
         edges = edges.union(materialize(across.distinct()))
-    return connected_components(edges)
+
+    # Copies stay out of the graph, which is passed over many times, and follow their root.
+    linked = materialize(
+        distinct.join(connected_components(edges).toDF("item", "component"), "item", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .select("digest", "copies", F.coalesce("component", "item").alias("component"))
+    )
+    labelled = salted_lookup(members, linked, ["digest"], "copies")
+    return labelled.where("component IS NOT NULL").selectExpr("item AS node", "component")
 
 
 def similar_pairs(
@@ -65,7 +73,9 @@ def similar_pairs(
     The first gives an `item` its `root`, the least item with the same text. The second has every
     similar pair of such roots: `left`, `right` and `jaccard`. All blocks of a group meet here.
     """
-    copies, distinct = _distinct_texts(texts, seats, tile)
+    members, distinct = _distinct_texts(texts, seats, tile)
+    originals = distinct.select("digest", "copies", F.col("item").alias("root"))
+    copies = salted_lookup(members, originals, ["digest"], "copies").select("item", "root")
     block = F.pmod(F.xxhash64("item"), "tiles")
     placed = _seated(distinct, tile).withColumn("other", F.explode(_below("tiles")))
     rows = _in_tiles(placed.select(*_meeting(block, F.col("other")), "item"), distinct)
@@ -86,7 +96,7 @@ def similar_pairs(
 def _distinct_texts(
     texts: DataFrame, seats: DataFrame, tile: TileSize
 ) -> tuple[DataFrame, DataFrame]:
-    """Each candidate `item` with its `root`, and the roots with their texts and groups."""
+    """Each candidate `item` with its `digest`, and each text's least item with its groups."""
     members = materialize(_with_groups(texts, seats).withColumn("digest", F.sha2("text", 256)))
     distinct = materialize(
         members.groupBy("digest")
@@ -98,9 +108,7 @@ def _distinct_texts(
         )
         .withColumn("weight", _weight(tile))
     )
-    originals = distinct.select("digest", "copies", F.col("item").alias("root"))
-    copies = salted_lookup(members.select("item", "digest"), originals, ["digest"], "copies")
-    return copies.select("item", "root"), distinct
+    return members.select("item", "digest"), distinct
 
 
 def _with_groups(texts: DataFrame, seats: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from civiclake.llm.arrays import bytes_of, owners, ranges
+from civiclake.llm.repeated_runs import repeated_runs
+from civiclake.llm.shared_keys import Keys
 from civiclake.llm.substring_dedup import (
     Passages,
     passage_keys,
@@ -15,6 +18,7 @@ from civiclake.llm.substring_dedup import (
 )
 from civiclake.llm.tiles import TileSize
 from tests.llm.support import are_similar, by_id, documents, odd_rows, prose, shingles_of, words_of
+from tests.support import rows_of
 
 RNG = random.Random(0)
 PARAGRAPH = prose(RNG, 75).split()
@@ -160,3 +164,16 @@ def test_forty_common_words_are_always_found_to_their_ends_and_thirty_nine_never
 def test_lengths_that_cannot_be_guaranteed_are_refused():
     with pytest.raises(ValueError):
         Passages(min_words=12, slack_words=10)
+
+
+def test_a_long_repeat_is_one_row_for_each_earliest_holder(spark):
+    def letters(texts):
+        data, bounds = bytes_of(texts)
+        return Keys(owners(np.diff(bounds)), ranges(0, np.diff(bounds)), data.astype("u8") << 59)
+
+    rows = [(9, "ab" * 500 + "cdxab"), (5, "cdcd"), (7, ""), (-2, "ba"), (6, "da"), (8, "yy")]
+    runs = repeated_runs(documents(spark, rows).select("doc_id", "text"), letters, buckets=20)
+    assert set(rows_of(runs)) == {
+        *((6, 0, 0, 5), (6, 1, 1, -2)),
+        *((9, 0, 999, -2), (9, 1000, 1001, 5), (9, 1003, 1004, -2)),
+    }
