@@ -21,7 +21,7 @@ from civiclake.jobs.merging import (
 from civiclake.operators.reports import TOTAL
 from civiclake.operators.versions import VERSION, keyed, keyless, latest_versions
 from civiclake.schema import KEY, LANDING_COLUMNS
-from civiclake.session import in_parallel
+from civiclake.session import in_parallel, tuned
 from civiclake.sources.table import KeyRanges, Table, by_month
 
 # The landing columns that the agency report and the fact rows are made from.
@@ -45,17 +45,18 @@ class RequestStore:
     def seed(self, landing: DataFrame) -> "RequestStore":
         """Start from the landed records, unless an earlier run already has."""
         if not self.table.exists:
-            records = starting_records(landing).withColumn("action", F.lit("kept"))
-            self.table.replace(records)
+            with tuned(self.table.spark):
+                self.table.replace(starting_records(landing).withColumn("action", F.lit("kept")))
         return self
 
     def merge(self, updates: DataFrame) -> "RequestStore":
         """Apply a batch of deliveries. Those without a readable key go to the quarantine."""
-        in_parallel(
-            self.table.spark,
-            lambda: self._upsert(keyed(updates).selectExpr(KEY, *VERSION, *LANDING_COLUMNS)),
-            lambda: append_new_deliveries(self.quarantine, keyless(updates)),
-        )
+        with tuned(self.table.spark):
+            in_parallel(
+                self.table.spark,
+                lambda: self._upsert(keyed(updates).selectExpr(KEY, *VERSION, *LANDING_COLUMNS)),
+                lambda: append_new_deliveries(self.quarantine, keyless(updates)),
+            )
         return self
 
     def read(self) -> DataFrame:

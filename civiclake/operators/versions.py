@@ -21,11 +21,14 @@ from civiclake.functions.text import trim_whitespace
 from civiclake.functions.times import HOUR, elapsed, month_of, whole
 from civiclake.operators.layers import stage
 from civiclake.schema import KEY, LANDING_COLUMNS
-from civiclake.storage import materialize
+from civiclake.storage import materialize, materialize_counted
 
 VERSION = ("fetched_at", "update_id")
 HISTORIES = ordered.Sequences((KEY,), VERSION)
 
+# The most repeated keys that `current_records` broadcasts.
+BROADCAST_REPEATS = 2_000_000
+
 
 def request_key() -> Column:
     """A landed record's key as a number, so that `007` and `7` are the same request."""
@@ -47,18 +50,27 @@ def current_records(landing: DataFrame, needed: Sequence[str] = LANDING_COLUMNS)
 
     Ties go to the greatest record, column by column, so the order of the input does not matter.
     Columns after the last `needed` one cannot change the choice of the needed values. They are
-    neither read nor shuffled, and come back null.
+    neither read nor shuffled, and come back null. The keys are counted first, so that only records
+    with a rival are sorted and shuffled, unless their keys are too many to broadcast.
     """
     width = max(map(LANDING_COLUMNS.index, needed)) + 1
     compared, skipped = LANDING_COLUMNS[:width], LANDING_COLUMNS[width:]
     edited = to_timestamp(F.col("resolution_action_updated_date")).alias("edited")
-    return (
-        keyed(landing)
-        .groupBy(KEY)
-        .agg(F.count("*").alias("copies"), F.max(F.struct(edited, *compared)).alias("best"))
-        .selectExpr(KEY, "copies", "best.*", *(f"string(NULL) AS {name}" for name in skipped))
-        .drop("edited")
-    )
+    records = keyed(landing)
+
+    def best_of(copies: DataFrame) -> DataFrame:
+        best = F.max(F.struct(edited, *compared)).alias("best")
+        chosen = copies.groupBy(KEY).agg(F.count("*").alias("copies"), best)
+        return chosen.select(KEY, "copies", "best.*").drop("edited")
+
+    keys = records.groupBy(KEY).count()
+    repeated, count = materialize_counted(keys.where(F.col("count") > 1).select(KEY))
+    if count <= BROADCAST_REPEATS:
+        single, several = (records.join(F.broadcast(repeated), KEY, h) for h in ("anti", "semi"))
+        current = single.selectExpr(KEY, "1L AS copies", *compared).union(best_of(several))
+    else:
+        current = best_of(records)
+    return current.selectExpr("*", *(f"string(NULL) AS {name}" for name in skipped))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

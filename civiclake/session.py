@@ -3,6 +3,7 @@
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,6 +49,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply the `SETTINGS` that a session has no value for, and take them back after the block.
+
+    Jobs that write wide tables run in this, so that they are as fast in a session made elsewhere.
+    """
+    lacking = [name for name in SETTINGS if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)
+
+
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a configured session; master and resources come from `spark-submit` or `options`."""
     builder = SparkSession.builder.appName("civiclake")

@@ -7,7 +7,7 @@ outside readers are in `sources.published`.
 """
 
 from bisect import bisect_right
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from civiclake.algorithms.joins import lookup
 from civiclake.storage import Journal, paths_matching, stored_bytes, unique_name
 
-# The most changed keys that an upsert broadcasts.
+# The most changed keys that an upsert broadcasts at a time.
 BROADCAST_KEYS = 2_000_000
 # An append compacts each partition that it takes beyond so many folders.
 MAX_FOLDERS = 16
@@ -164,7 +164,8 @@ class Table:
 
         Only the partitions of `rows` and `outdated` are rewritten. `outdated` names, by key and
         partition columns, stored rows that lie in another partition than their successor or
-        that have none. Both are read more than once, so materialize them first.
+        that have none. Both are read more than once, so materialize them first. A large change is
+        written some partitions at a time and committed as one.
         """
         if not self.partitions:
             return self.replace(rows, **properties)
@@ -174,16 +175,18 @@ class Table:
             leaving = leaving.union(outdated.select(*place))
         touched = dict(leaving.groupBy("part").count().collect())
         partitions = self._partitions_but(touched)
-        if touched:
-            rows, keys = rows.to(self._schema), leaving.select(key)
-            are_few = sum(touched.values()) <= BROADCAST_KEYS
-            staying = self.read(touched).join(F.broadcast(keys) if are_few else keys, key, "anti")
-            name = self._partitioning.naming(self.partitions, rows.unionByName(staying))
+        rows = rows.to(self._schema)
+        for names in _portions(touched, BROADCAST_KEYS):
+            arriving = rows.where(self._partition_name.isin(names))
+            keys = leaving.where(F.col("part").isin(names)).select(key)
+            are_few = sum(map(touched.get, names)) <= BROADCAST_KEYS
+            staying = self.read(names).join(F.broadcast(keys) if are_few else keys, key, "anti")
+            name = self._partitioning.naming(self.partitions, arriving.unionByName(staying))
             if are_few:
                 # The rows that stay go from file to file without a shuffle.
-                merged = self._placed(rows, name).unionByName(staying.withColumn("part", name))
+                merged = self._placed(arriving, name).unionByName(staying.withColumn("part", name))
             else:
-                merged = self._placed(rows.unionByName(staying), name)
+                merged = self._placed(arriving.unionByName(staying), name)
             partitions |= self._write(merged)
         return self._commit(self._schema, partitions, properties)
 
@@ -256,3 +259,15 @@ class Table:
         if version != self._journal.latest:
             self._journal.commit(version)
         return self
+
+
+def _portions(sizes: Mapping[str, int], most: int) -> Iterator[list[str]]:
+    """The names in lists whose sizes add up to `most` or less, then all larger ones in one."""
+    names, total = [], 0
+    for name in sorted(name for name in sizes if sizes[name] <= most):
+        if total + sizes[name] > most:
+            yield names
+            names, total = [], 0
+        names.append(name)
+        total += sizes[name]
+    yield from filter(None, (names, [name for name in sizes if sizes[name] > most]))

@@ -139,3 +139,15 @@ def test_streams_are_the_same_when_a_batch_is_too_long_for_one_task(
     with settings(spark, KEEP_PARTITIONS):
         caught_up = job(spark, str(tmp_path)).catch_up(feed)
     assert_same(caught_up.read(), run_sql(awkward, statement))
+
+
+@pytest.mark.parametrize("broadcast_repeats", [0, 1])
+def test_records_without_a_rival_bypass_the_choice_of_the_current_one(
+    spark, monkeypatch, broadcast_repeats
+):
+    monkeypatch.setattr(versions, "BROADCAST_REPEATS", broadcast_repeats)
+    cases = [("07", "B"), ("7", "A"), ("7", "C"), ("8", None), (None, "D"), (None, "D")]
+    records = landing(spark, *({"unique_key": key, "agency": agency} for key, agency in cases))
+    current = versions.current_records(records)
+    assert ("LeftAnti" in plan_of(current)) == bool(broadcast_repeats)
+    assert rows_of(current.select("chave_unica", "copies", "agency")) == [(7, 3, "C"), (8, 1, None)]

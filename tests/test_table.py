@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.frames import local_frame
 from civiclake.sources.table import KeyRanges, Partitioning, Table
 from civiclake.storage import scratch_folder
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -114,3 +114,21 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_an_error(shared):
     else:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch_folder(cluster, "step")
+
+
+def test_an_upsert_beyond_one_broadcast_does_not_shuffle_the_rows_that_stay(
+    spark, shelves, items, monkeypatch
+):
+    table = shelves().replace(items((1, "a"), (2, "a"), (3, "b"), (4, "c")))
+    plans, write = [], table._write
+
+    def recorded(placed):
+        plans.append(plan_of(placed))
+        return write(placed)
+
+    monkeypatch.setattr("civiclake.sources.table.BROADCAST_KEYS", 2)
+    monkeypatch.setattr(table, "_write", recorded)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.upsert(items((1, "c"), (3, "b"), (5, "d")), "id", outdated=items((1, "a")))
+    assert rows_of(shelves().read()) == [(1, "c"), (2, "a"), (3, "b"), (4, "c"), (5, "d")]
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
