@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from civiclake import labels
-from civiclake.functions.text import contains_any, title_case
+from civiclake.functions.text import contains_any, title_case, upper_case
 
 # What the portal writes when it has no value.
 PLACEHOLDERS = ("N/A", "Unspecified", "UNKNOWN")
@@ -43,7 +43,7 @@ _PADDED_ZIP = r"(?U)\A\s*([0-9]{1,5})\s*\z"
 def clean_agency(agency: Column, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
     """The upper-cased code, or a label for null and placeholders. An empty code stays empty."""
     missing = agency.isNull() | agency.isin(*placeholders)
-    return F.when(missing, labels.NO_AGENCY).otherwise(F.upper(agency))
+    return F.when(missing, labels.NO_AGENCY).otherwise(upper_case(agency))
 
 
 def clean_borough(borough: Column, placeholders: Sequence[str] = BOROUGH_PLACEHOLDERS) -> Column:

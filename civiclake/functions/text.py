@@ -1,6 +1,6 @@
 """Text helpers."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -16,6 +16,16 @@ _WORD = f"[^ {_DELIMITERS}]*[ {_DELIMITERS}]*"
 _DELIMITER_BEFORE_WORD = f"[{_DELIMITERS}][^ -@]"
 
 
+def lower_case(text: Column) -> Column:
+    """`lower` by ICU's mappings, whichever the session prefers."""
+    return _by_icu(F.lower, text)
+
+
+def upper_case(text: Column) -> Column:
+    """`upper` by ICU's mappings, whichever the session prefers."""
+    return _by_icu(F.upper, text)
+
+
 def title_case(text: Column) -> Column:
     """Lower-case the text and capitalise each word: `o'BRAY's walk-in` gives `O'bray's Walk-In`.
 
@@ -24,11 +34,11 @@ def title_case(text: Column) -> Column:
     """
 
     def capitalised(word: Column) -> Column:
-        capital = F.upper(word.substr(1, 1))
+        capital = upper_case(word.substr(1, 1))
         # A letter such as ß has no single capital, and stays.
         return F.when(F.length(capital) == 1, F.overlay(word, capital, 1)).otherwise(word)
 
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    words = F.regexp_extract_all(lower_case(text), F.lit(_WORD), 0)
     is_simple = _is_ascii(text) & ~text.rlike(_DELIMITER_BEFORE_WORD)
     general = F.array_join(F.transform(words, capitalised), "")
     return F.when(is_simple, F.initcap(text)).otherwise(general)
@@ -48,7 +58,7 @@ def trim_whitespace(text: Column) -> Column:
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     """Whether the text contains one of the fragments, ignoring case."""
-    lowered = F.lower(text)
+    lowered = lower_case(text)
     found = (lowered.contains(fragment.lower()) for fragment in fragments)
     return F.array_contains(F.array(F.lit(False), *found), True)
 
@@ -61,5 +71,10 @@ def row_digest(columns: Iterable[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
 
 
+def _by_icu(mapping: Callable[[Column], Column], text: Column) -> Column:
+    # The JVM's mappings lack the newest letters. Under this collation Spark always uses ICU's.
+    return F.collate(mapping(F.collate(text, "UTF8_LCASE")), "UTF8_BINARY")
+
+
 def _is_ascii(text: Column) -> Column:
     return F.length(text) == F.octet_length(text)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from civiclake.jobs.warehouse import CheckError
 from civiclake.operators import layers, reports
 from civiclake.operators.reports import TOTAL
-from civiclake.session import in_parallel
+from civiclake.schema import KEY
+from civiclake.session import in_parallel, tuned
 from civiclake.sources.published import create_database, default_name, point_table_at
-from civiclake.storage import Journal, OwnFolder, materialize, paths_matching
+from civiclake.storage import Journal, OwnFolder, materialize, paths_matching, temporary_copy
 
 # The reports of a release, each with its first key column and its count.
 REPORTS = {
@@ -25,6 +26,17 @@ REPORTS = {
 }
 TABLES = ("resolution_table", "fact_table", *REPORTS)
 
+# The staging columns that the tables are made from. They are cleaned once and stored for all.
+_STAGED = (
+    KEY,
+    *reports.AGENCY,
+    "bairro",
+    "tipo_reclamacao",
+    "status_analise",
+    "data_criacao",
+    "data_fechamento",
+    layers.CHANNEL,
+)
 _MUST_ADD_UP = ("count_by_borough", "count_by_status", "count_by_agency")
 _MEAN = "tempo_medio_resolucao_dias"
 
@@ -57,7 +69,9 @@ class Releases:
         if label not in self._kept:
             folder = OwnFolder(self.spark, self.path, "release")
             self._made[folder.name] = folder
-            self._build(folder.path, layers.stage(landing), as_of)
+            staging = layers.stage(landing).select(*_STAGED)
+            with tuned(self.spark), temporary_copy(staging) as staged:
+                self._build(folder.path, staged, as_of)
             self._check(folder.path)
             self._journal.commit(dict([(label, folder.name), *self._kept.items()][:2]))
         self._point_at_current()

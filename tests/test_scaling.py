@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.joins import lookup
+from civiclake.functions.cleaning import clean_agency, clean_borough
+from civiclake.jobs.releases import Releases
 from civiclake.operators import incidents, layers, reports, versions
 from civiclake.plans import inputs
 from civiclake.plans.catalog import QUERIES
@@ -151,3 +153,27 @@ def test_records_without_a_rival_bypass_the_choice_of_the_current_one(
     current = versions.current_records(records)
     assert ("LeftAnti" in plan_of(current)) == bool(broadcast_repeats)
     assert rows_of(current.select("chave_unica", "copies", "agency")) == [(7, 3, "C"), (8, 1, None)]
+
+
+def test_a_release_reads_its_records_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    records = landing(spark, {"unique_key": 1, "borough": "BRONX"}, {"borough": "bronx"})
+    releases = Releases(spark, str(tmp_path))
+    releases.publish("first", records.mapInArrow(counted, records.schema), AS_OF)
+    assert rows_of(releases.read("first", "count_by_borough")) == [("Bronx", 2)]
+    assert seen.value == 2
+
+
+@pytest.mark.parametrize("prefers_icu", ["true", "false"])
+def test_tuning_does_not_change_the_case_of_recent_letters(spark, prefers_icu):
+    text = F.lit("\u0264\ua7cb aB")
+    with settings(spark, {"spark.sql.icu.caseMappings.enabled": prefers_icu}):
+        cleaned = spark.range(1).select(clean_borough(text), clean_agency(text)).toDF("a", "b")
+        assert cleaned.dtypes == [("a", "string"), ("b", "string")]
+        assert rows_of(cleaned) == [("\ua7cb\u0264 Ab", "\ua7cb\ua7cb AB")]
