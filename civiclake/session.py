@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Pack more small landing pages into a task, and cut small tables into more splits.
     "spark.sql.files.openCostInBytes": "1m",
+    # By default every file of a batch is listed by a task of its own, with a result of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The JVM's case mappings have an ASCII fast path; staging title-cases 29 columns.
     "spark.sql.icu.caseMappings.enabled": "false",
     # The JIT skips methods above this size, which a fused 44-column projection exceeds.

@@ -1,10 +1,13 @@
 """Cleaning CSV pages into staging as they land."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.layers import stage
 from civiclake.operators.pages import SIDES, accepted, page_month, parse_files, side
+from civiclake.session import tuned
 from civiclake.sources.landing import LandingZone
 from civiclake.sources.table import Partitioning
 from civiclake.streaming.job import StreamJob, is_applied
@@ -23,6 +26,11 @@ class LandingToStaging(StreamJob):
         self.records = self.table("records", Partitioning(partition, clustered=False))
         self._zone_path = zone and zone.path
 
+    def catch_up(self, stream: DataFrame) -> Self:
+        """Stage what has arrived since the last run, listing and reading many pages per task."""
+        with tuned(self.spark):
+            return super().catch_up(stream)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if is_applied(self.records, batch_id):
             return

@@ -1,10 +1,11 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from civiclake.session import build_session
+from civiclake.session import SETTINGS, build_session, configure
 from tests import extracts
 
 pytest.register_assert_rewrite("tests.support")
@@ -43,6 +44,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def untuned(spark: SparkSession) -> Iterator[SparkSession]:
+    """The session as if it had been made without this library."""
+    for name in SETTINGS:
+        spark.conf.unset(name)
+    yield spark
+    configure(spark)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -16,7 +16,9 @@ from civiclake.plans import inputs
 from civiclake.plans.catalog import QUERIES
 from civiclake.plans.inputs import AS_OF
 from civiclake.sources.extract import stream_table
+from civiclake.sources.folders import stream_files
 from civiclake.streaming.deliveries import LateDeliveries
+from civiclake.streaming.landing import LandingToStaging
 from civiclake.streaming.transitions import StatusTransitions
 from tests.support import assert_same, landing, plan_of, rows_of, run_sql, settings
 
@@ -177,3 +179,21 @@ def test_tuning_does_not_change_the_case_of_recent_letters(spark, prefers_icu):
         cleaned = spark.range(1).select(clean_borough(text), clean_agency(text)).toDF("a", "b")
         assert cleaned.dtypes == [("a", "string"), ("b", "string")]
         assert rows_of(cleaned) == [("\ua7cb\u0264 Ab", "\ua7cb\ua7cb AB")]
+
+
+def test_a_backlog_of_small_pages_does_not_take_a_task_per_page(untuned, tmp_path):
+    class Watched(LandingToStaging):
+        def start(self, stream, **trigger):
+            self.query = super().start(stream, **trigger)
+            return self.query
+
+    (tmp_path / "pages").mkdir()
+    for key in range(200):
+        (tmp_path / "pages" / f"{key}.csv").write_text(f"unique_key\n{key}\n")
+    job = Watched(untuned, str(tmp_path / "job"))
+    job.catch_up(stream_files(untuned, str(tmp_path / "pages")))
+    assert rows_of(job.read().select("chave_unica")) == [(key,) for key in range(200)]
+
+    tracker = untuned.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.query.runId))
+    assert max(tracker.getStageInfo(stage).numTasks for run in jobs for stage in run.stageIds) < 200
