@@ -16,7 +16,7 @@ from civiclake.functions.numbers import div
 from civiclake.operators.pages import PAGE_SIZE, accepted, rejected
 from civiclake.operators.planning import created_between, requested_days, stored_months
 from civiclake.schema import LANDING_COLUMNS, require_columns
-from civiclake.session import in_order
+from civiclake.session import in_order, tuned
 from civiclake.sources.landing import LandedMonth, LandingZone
 from civiclake.sources.portal import Portal, read_portal
 from civiclake.storage import make_folder, materialize, materialize_counted, unique_name
@@ -97,10 +97,12 @@ def ingest_runs(
         partial(_load, source, zone, pending[first : first + months_per_commit], page_size)
         for first in range(0, len(pending), months_per_commit)
     ]
-    for landed in in_order(zone.spark, steps, 1 if isinstance(source, Portal) else _STEPS_AT_ONCE):
-        zone.record(landed)
-        records = sum(month.records for month in landed)
-        log.info("landed %d records from %s to %s", records, landed[0].start, landed[-1].end)
+    at_once = 1 if isinstance(source, Portal) else _STEPS_AT_ONCE
+    with tuned(zone.spark):
+        for landed in in_order(zone.spark, steps, at_once):
+            zone.record(landed)
+            records = sum(month.records for month in landed)
+            log.info("landed %d records from %s to %s", records, landed[0].start, landed[-1].end)
     report = [
         (plan.period.start, plan.period.end, plan.action, plan.pages_before, plan.records_before)
         for plan in plans

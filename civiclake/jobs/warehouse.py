@@ -12,7 +12,7 @@ from civiclake.jobs.curation import LandedRecords
 from civiclake.jobs.ingest import ingest_range
 from civiclake.operators import layers, reports
 from civiclake.schema import KEY
-from civiclake.session import in_parallel
+from civiclake.session import in_parallel, tuned
 from civiclake.sources.landing import LandingZone
 from civiclake.sources.portal import Portal
 from civiclake.sources.published import PublishedTable, create_database
@@ -77,35 +77,8 @@ class Warehouse:
         Besides the ten tables this stores `rejected_records`, the `agency_totals` that two reports
         share, and the checks `landing_profile`, `missing_type_audit` and `distinct_types`.
         """
-        as_of = as_of or datetime.now(UTC)
-        self._raw_layer().replace(layers.raw_table(zone.read(), "file_name", "rejected_record"))
-        if self._database:
-            self._raw_layer().publish(f"{self._database}.raw_table")
-        raw = self.read("raw_table")
-        self.table("landing_profile").replace(reports.landing_profile(raw))
-        self.check_load(zone)
-        self._store(
-            staging_table=lambda: layers.staging_table(raw),
-            # Staging passes the key and both times through, so this need not wait for it.
-            resolution_table=lambda: layers.resolution_table(raw, as_of),
-        )
-        staging, resolution = self.read("staging_table"), self.read("resolution_table")
-        self._store(
-            fact_table=lambda: layers.fact_table(staging, as_of),
-            agency_totals=lambda: reports.agency_totals(resolution, staging),
-            count_by_type=lambda: reports.count_by_type(staging),
-            count_by_borough=lambda: reports.count_by_borough(staging),
-            count_by_status=lambda: reports.count_by_status(staging),
-            count_by_agency=lambda: reports.count_by_agency(staging),
-        )
-        fact, totals = self.read("fact_table"), self.read("agency_totals")
-        self._store(
-            agency_volume_and_time=lambda: reports.agency_volume_and_time(totals),
-            agency_slow_cases=lambda: reports.agency_slow_cases(totals),
-            missing_type_audit=lambda: reports.missing_type_audit(fact),
-            distinct_types=lambda: reports.distinct_types(fact),
-        )
-        self.check_row_counts()
+        with tuned(self.spark):
+            self._rebuild(zone, as_of or datetime.now(UTC))
         return self
 
     def check_load(self, zone: LandingZone) -> None:
@@ -150,6 +123,36 @@ class Warehouse:
 
         return reduce(DataFrame.union, map(measure, CONTROL_TOTALS))
 
+    def _rebuild(self, zone: LandingZone, as_of: datetime) -> None:
+        self._raw_layer().replace(layers.raw_table(zone.read(), "file_name", "rejected_record"))
+        if self._database:
+            self._raw_layer().publish(f"{self._database}.raw_table")
+        raw = self.read("raw_table")
+        self.table("landing_profile").replace(reports.landing_profile(raw))
+        self.check_load(zone)
+        self._store(
+            staging_table=lambda: layers.staging_table(raw),
+            # Staging passes the key and both times through, so this need not wait for it.
+            resolution_table=lambda: layers.resolution_table(raw, as_of),
+        )
+        staging, resolution = self.read("staging_table"), self.read("resolution_table")
+        self._store(
+            fact_table=lambda: layers.fact_table(staging, as_of),
+            agency_totals=lambda: reports.agency_totals(resolution, staging),
+            count_by_type=lambda: reports.count_by_type(staging),
+            count_by_borough=lambda: reports.count_by_borough(staging),
+            count_by_status=lambda: reports.count_by_status(staging),
+            count_by_agency=lambda: reports.count_by_agency(staging),
+        )
+        fact, totals = self.read("fact_table"), self.read("agency_totals")
+        self._store(
+            agency_volume_and_time=lambda: reports.agency_volume_and_time(totals),
+            agency_slow_cases=lambda: reports.agency_slow_cases(totals),
+            missing_type_audit=lambda: reports.missing_type_audit(fact),
+            distinct_types=lambda: reports.distinct_types(fact),
+        )
+        self.check_row_counts()
+
     def _raw_layer(self) -> LandedRecords:
         return LandedRecords(self.spark, f"{self.path}/raw_table")
 

@@ -5,16 +5,18 @@ from collections import Counter
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from civiclake.algorithms.joins import lookup
 from civiclake.functions.cleaning import clean_agency, clean_borough
 from civiclake.jobs.releases import Releases
+from civiclake.jobs.warehouse import source_to_dashboard
 from civiclake.operators import incidents, layers, reports, versions
 from civiclake.plans import inputs
 from civiclake.plans.catalog import QUERIES
 from civiclake.plans.inputs import AS_OF
+from civiclake.session import SETTINGS
 from civiclake.sources.extract import stream_table
 from civiclake.sources.folders import stream_files
 from civiclake.streaming.deliveries import LateDeliveries
@@ -197,3 +199,22 @@ def test_a_backlog_of_small_pages_does_not_take_a_task_per_page(untuned, tmp_pat
     tracker = untuned.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job.query.runId))
     assert max(tracker.getStageInfo(stage).numTasks for run in jobs for stage in run.stageIds) < 200
+
+
+def test_landing_and_modelling_are_tuned_in_any_session_and_leave_it_as_it_was(
+    untuned, tmp_path, monkeypatch
+):
+    def current():
+        return {name: untuned.conf.get(name, None) for name in SETTINGS}
+
+    def recorded(writer, path):
+        seen.append(current())
+        write(writer, path)
+
+    seen, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    source = landing(untuned, {"unique_key": 1, "created_date": "2024-01-05"})
+    built = source_to_dashboard(untuned, source, str(tmp_path), "1/1/2024", "1/2/2024", AS_OF)
+    assert built.read("fact_table").count() == 1
+    assert seen and all(values == SETTINGS for values in seen)
+    assert not any(current().values())
