@@ -15,11 +15,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.algorithms.joins import salted_lookup
 from civiclake.llm.arrays import owners
-from civiclake.llm.corpus import freeing_shuffles, id_list, one_row_per_id, portions, texts, without
+from civiclake.llm.corpus import (
+    broadcast_if_few,
+    freeing_shuffles,
+    id_list,
+    one_row_per_id,
+    portions,
+    texts,
+    without,
+)
 from civiclake.llm.shared_keys import Keys, shared_keys
 from civiclake.llm.shingles import Similarity, shingle_sets
 from civiclake.llm.tiles import TileSize, similar_components, similar_pairs
+from civiclake.storage import materialize, materialize_counted
 
 # So much text has about a million shingles.
 _BUCKET_BYTES = 6 * 2**20
@@ -47,7 +57,7 @@ def near_duplicates(
     with freeing_shuffles(docs.sparkSession):
         docs = one_row_per_id(texts(docs))
         seats, totals = _seat_documents(docs, similarity)
-        linked = similar_components(docs.toDF("item", "text"), seats, similarity, tile)
+        linked = similar_components(_with_groups(docs, seats), similarity, tile)
     return totals.join(linked, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         F.col("n_keys").alias("n_shingles"),
@@ -73,7 +83,7 @@ def similar_documents(
     with freeing_shuffles(docs.sparkSession):
         docs = one_row_per_id(texts(docs))
         seats, _ = _seat_documents(docs, similarity)
-        copies, pairs = similar_pairs(docs.toDF("item", "text"), seats, similarity, tile)
+        copies, pairs = similar_pairs(_with_groups(docs, seats), similarity, tile)
     return Links(
         copies.where("item != root").toDF("doc_id", "original_id"),
         pairs.toDF("left_id", "right_id", "jaccard"),
@@ -94,6 +104,18 @@ def _seat_documents(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return _prefix_seats(shared.withColumnRenamed("tag", "size"), percent), totals
 
 
+def _with_groups(docs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The texts that share a group in which some seat `is_host`, each with these `groups`."""
+    seats = materialize(seats.groupBy("item", "group").agg(F.bool_or("is_host").alias("is_host")))
+    groups = seats.groupBy("group").agg(
+        F.count("*").alias("members"), F.bool_or("is_host").alias("has_host")
+    )
+    taken = salted_lookup(seats, groups, ["group"], "members").where("members > 1 AND has_host")
+    taken, count = materialize_counted(taken.select("item", "group"))
+    wanted = taken.groupBy("item").agg(F.collect_list("group").alias("groups"))
+    return docs.toDF("item", "text").join(broadcast_if_few(wanted, count), "item")
+
+
 def _prefix_seats(shared: DataFrame, percent: int) -> DataFrame:
     """Seat each document in the groups of its first shingles, in its size band and the one below.
 

@@ -39,7 +39,7 @@ from civiclake.llm.repeated_runs import repeated_runs
 from civiclake.llm.shared_keys import Keys, shared_keys
 from civiclake.llm.shingles import Similarity, folded_words, rolling_hashes
 from civiclake.llm.tiles import TileSize, similar_components
-from civiclake.storage import materialize, materialize_counted
+from civiclake.storage import materialize, materialize_counted, temporary_copy
 
 # So much text has about a million bands and excerpts.
 _BUCKET_BYTES = 8 * 2**20
@@ -166,18 +166,10 @@ def _find_repeats(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFr
     """Per `doc_id`: the `tags` of its paragraphs and windows that earlier `keepers` have too."""
     keys_of = partial(passage_keys, passages=passages)
     shared, _ = shared_keys(docs, keys_of, portions(docs, _BUCKET_BYTES), by_id=True)
-    tag, item = F.col("tag"), F.struct("doc_id", "tag").alias("item")
-    seats = shared.where(tag < 0).select(
-        item, F.col("holder").alias("group"), F.lit(True).alias("is_host")
-    )
-    candidates, _ = _with_tags(docs, shared.where(tag < 0))
-    paragraphs = (
-        with_column_once(candidates, "lines", F.split("text", "\n"))
-        .select("doc_id", F.inline(F.transform("tags", _paragraph)))
-        .select(item, "text")
-    )
-    similar = similar_components(paragraphs, seats, passages.similarity, tile)
-    equal = _shared_windows(docs, shared.where(tag >= 0), passages)
+    # Both searches read the same copy, so that the texts are joined with their keys only once.
+    with temporary_copy(_candidates(docs, shared)) as candidates:
+        equal = _shared_windows(candidates, passages)
+        similar = similar_components(_paragraphs(candidates), passages.similarity, tile)
     return (
         equal.union(similar.select("node.*", "component.doc_id"))
         .where("least_id < doc_id")
@@ -187,30 +179,56 @@ def _find_repeats(docs: DataFrame, passages: Passages, tile: TileSize) -> DataFr
     )
 
 
-def _paragraph(tag: Column) -> Column:
-    """A paragraph's `tag` with its `text`, taken from the document's `lines`."""
-    first, more = (-1 - tag).bitwiseAND(2**_LINE_BITS - 1), F.shiftright(-1 - tag, _LINE_BITS)
+def _candidates(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """The documents that have shared keys, with the tags of such `excerpts` and `paragraphs`.
+
+    A paragraph's `tag` comes with its `groups`: the first holders of its shared bands.
+    """
+    tag = F.col("tag")
+    banded = shared.where(tag < 0).groupBy("doc_id", "tag")
+    marks = (
+        banded.agg(F.collect_set("holder").alias("groups"))
+        .unionByName(shared.where(tag >= 0).select("doc_id", "tag"), allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(
+            F.collect_set(F.when(tag >= 0, tag)).alias("excerpts"),
+            F.collect_list(F.when(tag < 0, F.struct("tag", "groups"))).alias("paragraphs"),
+        )
+    )
+    ids = F.size("excerpts") + F.size(F.flatten("paragraphs.groups"))
+    marks, count = materialize_counted(marks, ids)
+    listed, _ = id_list(marks)
+    return among(docs, listed).join(broadcast_if_few(marks, count), "doc_id")
+
+
+def _paragraphs(candidates: DataFrame) -> DataFrame:
+    """Each paragraph that shares a band: its `doc_id` and `tag` as `item`, `text` and `groups`."""
+    banded = candidates.where(F.size("paragraphs") > 0)
+    return (
+        with_column_once(banded, "lines", F.split("text", "\n"))
+        .select("doc_id", F.inline(F.transform("paragraphs", _with_text)))
+        .select(F.struct("doc_id", "tag").alias("item"), "text", "groups")
+    )
+
+
+def _with_text(paragraph: Column) -> Column:
+    """A paragraph with its `text`, taken from the document's `lines`."""
+    name = -1 - paragraph["tag"]
+    first, more = name.bitwiseAND(2**_LINE_BITS - 1), F.shiftright(name, _LINE_BITS)
     lines = F.slice("lines", (first + 1).cast("int"), (more + 1).cast("int"))
-    return F.struct(tag.alias("tag"), F.array_join(lines, "\n").alias("text"))
+    return paragraph.withField("text", F.array_join(lines, "\n"))
 
 
-def _shared_windows(docs: DataFrame, excerpts: DataFrame, passages: Passages) -> DataFrame:
+def _shared_windows(candidates: DataFrame, passages: Passages) -> DataFrame:
     """Each run of repeated windows: its `doc_id`, its name as `tag`, and their `least_id`."""
-    marked, count = _with_tags(docs, excerpts)
+    marked = candidates.where(F.size("excerpts") > 0).select("doc_id", "text", "excerpts")
+    count = marked.agg(F.sum(F.size("excerpts"))).first()[0] or 0
     buckets = count * (passages.slack_words + 1) // _BUCKET_WINDOWS + 1
     runs = repeated_runs(marked, partial(window_keys, passages=passages), buckets)
     name = F.col("first") + F.shiftleft(F.col("last") - F.col("first"), _LINE_BITS)
     return runs.select("doc_id", name.alias("tag"), "least_id")
 
 
-def _with_tags(docs: DataFrame, items: DataFrame) -> tuple[DataFrame, int]:
-    """The documents that have any of the items, each with their `tags`, and how many these are."""
-    tags = items.groupBy("doc_id").agg(F.collect_set("tag").alias("tags"))
-    tags, count = materialize_counted(tags, F.size("tags"))
-    listed, _ = id_list(tags)
-    return among(docs, listed).join(broadcast_if_few(tags, count), "doc_id"), count
-
-
 def _paragraph_keys(
     words: Words, hashes: np.ndarray, shingles: np.ndarray, passages: Passages
 ) -> Iterator[Keys]:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.components import connected_components
 from civiclake.algorithms.joins import salted_lookup
 from civiclake.llm.arrays import run_bounds, text_chunks
-from civiclake.llm.corpus import broadcast_if_few
 from civiclake.llm.shingles import Similarity, Tile, shingle_sets
 from civiclake.storage import materialize, materialize_counted
 
@@ -38,16 +37,13 @@ class TileSize:
     text_bytes: int = 2 * 2**20
 
 
-def similar_components(
-    texts: DataFrame, seats: DataFrame, similarity: Similarity, tile: TileSize
-) -> DataFrame:
+def similar_components(texts: DataFrame, similarity: Similarity, tile: TileSize) -> DataFrame:
     """Each linked item as `node`, with `component`, the least item that it reaches by links.
 
-    `texts` has a unique `item` of any sortable type and its `text`. A row of `seats` puts an `item`
-    into a `group`; equal texts must sit in the same groups. Two items are linked if they are
-    similar and share a group in which some seat has `is_host` set.
+    `texts` has a unique `item` of any sortable type, its `text` and its distinct `groups`; equal
+    texts must sit in the same groups. Two items are linked if they are similar and share a group.
     """
-    members, distinct = _distinct_texts(texts, seats, tile)
+    members, distinct = _distinct_texts(texts, tile)
     within = materialize(_compare(_cut_groups(distinct, tile), distinct, similarity))
     edges = within.select("item", "root")
     remaining, count = materialize_counted(_pair_blocks(within.where("is_cut"), tile))
@@ -59,23 +55,22 @@ def similar_components(
     linked = materialize(
         distinct.join(connected_components(edges).toDF("item", "component"), "item", "left")
         .where("copies > 1 OR component IS NOT NULL")
-        .select("digest", "copies", F.coalesce("component", "item").alias("component"))
+        .select("digest", "parts", F.coalesce("component", "item").alias("component"))
     )
-    labelled = salted_lookup(members, linked, ["digest"], "copies")
-    return labelled.where("component IS NOT NULL").selectExpr("item AS node", "component")
+    return _hand_to_copies(members, linked).selectExpr("item AS node", "component")
 
 
 def similar_pairs(
-    texts: DataFrame, seats: DataFrame, similarity: Similarity, tile: TileSize
+    texts: DataFrame, similarity: Similarity, tile: TileSize
 ) -> tuple[DataFrame, DataFrame]:
     """The links of `similar_components` themselves, in two tables.
 
     The first gives an `item` its `root`, the least item with the same text. The second has every
     similar pair of such roots: `left`, `right` and `jaccard`. All blocks of a group meet here.
     """
-    members, distinct = _distinct_texts(texts, seats, tile)
-    originals = distinct.select("digest", "copies", F.col("item").alias("root"))
-    copies = salted_lookup(members, originals, ["digest"], "copies").select("item", "root")
+    members, distinct = _distinct_texts(texts, tile)
+    originals = distinct.select("digest", "parts", F.col("item").alias("root"))
+    copies = _hand_to_copies(members, originals).select("item", "root")
     block = F.pmod(F.xxhash64("item"), "tiles")
     placed = _seated(distinct, tile).withColumn("other", F.explode(_below("tiles")))
     rows = _in_tiles(placed.select(*_meeting(block, F.col("other")), "item"), distinct)
@@ -93,34 +88,32 @@ def similar_pairs(
     return copies, links.select(*ends, "jaccard").distinct()
 
 
-def _distinct_texts(
-    texts: DataFrame, seats: DataFrame, tile: TileSize
-) -> tuple[DataFrame, DataFrame]:
-    """Each candidate `item` with its `digest`, and each text's least item with its groups."""
-    members = materialize(_with_groups(texts, seats).withColumn("digest", F.sha2("text", 256)))
+def _distinct_texts(texts: DataFrame, tile: TileSize) -> tuple[DataFrame, DataFrame]:
+    """Each candidate `item` with its `digest`, and each text's least item with its groups.
+
+    An item's `part` is the partition that stored it, and a text lists the `parts` of its copies.
+    """
+    marks = {"digest": F.sha2("text", 256), "part": F.spark_partition_id()}
+    members = materialize(texts.withColumns(marks))
     distinct = materialize(
         members.groupBy("digest")
         .agg(
             F.min("item").alias("item"),
             F.count("*").alias("copies"),
+            F.collect_set("part").alias("parts"),
             F.first("text").alias("text"),
             F.first("groups").alias("groups"),
         )
         .withColumn("weight", _weight(tile))
     )
-    return members.select("item", "digest"), distinct
+    return members.select("item", "digest", "part"), distinct
 
 
-def _with_groups(texts: DataFrame, seats: DataFrame) -> DataFrame:
-    """The texts that have anything to be compared with, each with the list of its `groups`."""
-    seats = materialize(seats.groupBy("item", "group").agg(F.bool_or("is_host").alias("is_host")))
-    groups = seats.groupBy("group").agg(
-        F.count("*").alias("members"), F.bool_or("is_host").alias("has_host")
-    )
-    taken = salted_lookup(seats, groups, ["group"], "members").where("members > 1 AND has_host")
-    taken, count = materialize_counted(taken.select("item", "group"))
-    wanted = taken.groupBy("item").agg(F.collect_list("group").alias("groups"))
-    return texts.join(broadcast_if_few(wanted, count), "item")
+def _hand_to_copies(members: DataFrame, values: DataFrame) -> DataFrame:
+    """Join each text's `values` onto its copies part by part, so that no task gathers them all."""
+    # Spark would judge a broadcast by the size of the values before they are repeated.
+    repeated = values.withColumn("part", F.explode("parts")).drop("parts").hint("merge")
+    return members.join(repeated, ["digest", "part"])
 
 
 def _weight(tile: TileSize) -> Column:

@@ -1,14 +1,20 @@
 """Repeated passages, planted in made-up prose, against a search of all word windows."""
 
 import random
+from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from civiclake import storage
+from civiclake.algorithms.joins import salted_lookup
 from civiclake.llm.arrays import bytes_of, owners, ranges
 from civiclake.llm.repeated_runs import repeated_runs
 from civiclake.llm.shared_keys import Keys
+from civiclake.llm.shingles import Similarity
 from civiclake.llm.substring_dedup import (
     Passages,
     passage_keys,
@@ -16,9 +22,9 @@ from civiclake.llm.substring_dedup import (
     tune_bands,
     window_keys,
 )
-from civiclake.llm.tiles import TileSize
+from civiclake.llm.tiles import TileSize, similar_components
 from tests.llm.support import are_similar, by_id, documents, odd_rows, prose, shingles_of, words_of
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 RNG = random.Random(0)
 PARAGRAPH = prose(RNG, 75).split()
@@ -177,3 +183,37 @@ def test_a_long_repeat_is_one_row_for_each_earliest_holder(spark):
         *((6, 0, 0, 5), (6, 1, 1, -2)),
         *((9, 0, 999, -2), (9, 1000, 1001, 5), (9, 1003, 1004, -2)),
     }
+
+
+def test_a_paragraph_is_looked_up_once_however_many_copies_it_has(spark):
+    rows = [(n, f"a{n}\n{changed(36, 37, 38, 39) if n % 2 else changed()}") for n in range(300)]
+    with patch("civiclake.llm.tiles.salted_lookup", wraps=salted_lookup) as lookups:
+        found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
+    assert rows_of(found) == [rows[0], *((n, f"a{n}\n") for n in range(1, 300))]
+    looked_up = (call.args[0].select("item").distinct() for call in lookups.call_args_list)
+    assert max(items.count() for items in looked_up) == 2
+
+
+def test_the_copies_of_one_text_are_labelled_by_many_tasks(spark):
+    items = spark.range(4000, numPartitions=16)
+    texts = items.selectExpr("id AS item", "'one and the same line' AS text", "array(0) AS groups")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        labelled = similar_components(texts, Similarity(), TileSize())
+        rows = rows_of(labelled.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == [(item, 0) for item in range(4000)]
+    assert max(Counter(row[2] for row in rows).values()) < 2000
+
+
+def test_one_join_of_the_texts_serves_paragraphs_and_windows(spark, monkeypatch):
+    monkeypatch.setattr("civiclake.llm.corpus.BROADCAST_IDS", 0)
+    rows = [*ROWS[:2], *((n, f"{unique(n, 90)} {PASSAGES[0]}") for n in (3, 4))]
+    docs = storage.materialize(documents(spark, rows))
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(storage, "_written", wraps=storage._written) as steps,
+    ):
+        found = rows_of(remove_repeated_passages(docs).select("doc_id", "text"))
+    assert found == [rows[0], (2, "before\r\nafter"), rows[2], (4, unique(4, 90))]
+    # The documents are read to check their ids, post their keys, find the candidates and cut.
+    source = docs.inputFiles()[0]
+    assert sum(source in step.args[0].inputFiles() for step in steps.call_args_list) == 4
