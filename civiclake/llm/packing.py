@@ -17,6 +17,7 @@ from civiclake.llm.arrays import (
     text_chunks,
 )
 from civiclake.llm.corpus import among, id_list, portions, texts, without
+from civiclake.llm.memory import returning_memory
 from civiclake.llm.tokens import Vocabulary
 
 _PIECE_FIELDS = ("doc_id", "copy", "start", "doc_tokens", "length", "offset")
@@ -56,11 +57,13 @@ def pack_documents(
     id_type = vocabulary.id_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield _cut(chunk, vocabulary, capacity)
+        with returning_memory():
+            for chunk in text_chunks(batches):
+                yield _cut(chunk, vocabulary, capacity)
 
     def pack(pieces: pa.Table) -> pa.Table:
-        sequences = _pack(pieces, id_type, capacity, pad_id)
+        with returning_memory():
+            sequences = _pack(pieces, id_type, capacity, pad_id)
         # First-fit opens its sequences with the longest pieces; their ids should not show that.
         group = pieces["group"][0].as_py()
         numbers = np.random.default_rng([abs(seed), group]).permutation(sequences.num_rows)

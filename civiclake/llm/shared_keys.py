@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from civiclake.llm.arrays import bounds_of, mix, owners, ranges, run_bounds, text_chunks
 from civiclake.llm.exchange import Columns, Exchange, unpacked, widened
+from civiclake.llm.memory import returning_memory, small_batches
 from civiclake.storage import materialize, temporary_copy
 
 # Besides its key and its first holder's rank, an entry has its chunk, its number of holders there,
@@ -87,21 +88,27 @@ def shared_keys(
     schema = pa.schema([*to_buckets.schema, *_ROSTER_FIELDS, *_TOTAL_FIELDS])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            ids = chunk["doc_id"].to_numpy()
-            found = keys_of(*chunk.drop_columns("doc_id").columns)
-            for rows in _post(ids, found, to_buckets, buckets, by_id):
-                yield widened(rows, schema)
+        with returning_memory():
+            for chunk in text_chunks(batches):
+                ids = chunk["doc_id"].to_numpy()
+                found = keys_of(*chunk.drop_columns("doc_id").columns)
+                for rows in _post(ids, found, to_buckets, buckets, by_id):
+                    yield widened(rows, schema)
 
     def answer(bucket: pa.Table) -> pa.Table:
-        answers = _answer(to_buckets.unpack(bucket))
-        return pa.table(to_chunks.pack(answers["chunk"], answers))
+        with returning_memory():
+            answers = _answer(to_buckets.unpack(bucket))
+            return pa.table(to_chunks.pack(answers["chunk"], answers))
 
     def resolve(answers: pa.Table, roster: pa.Table) -> pa.Table:
-        return _resolve(to_chunks.unpack(answers), unpacked(roster, _ROSTER), min_percent)
+        with returning_memory():
+            return _resolve(to_chunks.unpack(answers), unpacked(roster, _ROSTER), min_percent)
 
     # Entries and rosters must come from the same cut into chunks, even if a task is retried.
-    with temporary_copy(docs.mapInArrow(post, from_arrow_schema(schema))) as postings:
+    with (
+        small_batches(docs.sparkSession),
+        temporary_copy(docs.mapInArrow(post, from_arrow_schema(schema))) as postings,
+    ):
         entries = to_buckets.deliver(postings.where("destination IS NOT NULL"))
         rosters = postings.where("docs IS NOT NULL").select("sender", *_ROSTER)
         totals = postings.where("doc_id IS NOT NULL").select("doc_id", "n_keys")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from civiclake.algorithms.components import connected_components
 from civiclake.algorithms.joins import salted_lookup
 from civiclake.llm.arrays import run_bounds, text_chunks
+from civiclake.llm.memory import returning_memory, small_batches
 from civiclake.llm.shingles import Similarity, Tile, shingle_sets
 from civiclake.storage import materialize, materialize_counted
 
@@ -44,12 +45,13 @@ def similar_components(texts: DataFrame, similarity: Similarity, tile: TileSize)
     texts must sit in the same groups. Two items are linked if they are similar and share a group.
     """
     members, distinct = _distinct_texts(texts, tile)
-    within = materialize(_compare(_cut_groups(distinct, tile), distinct, similarity))
-    edges = within.select("item", "root")
-    remaining, count = materialize_counted(_pair_blocks(within.where("is_cut"), tile))
-    if count:
-        across = _compare(remaining, distinct, similarity).select("item", "root")
-        edges = edges.union(materialize(across.distinct()))
+    with small_batches(texts.sparkSession):
+        within = materialize(_compare(_cut_groups(distinct, tile), distinct, similarity))
+        edges = within.select("item", "root")
+        remaining, count = materialize_counted(_pair_blocks(within.where("is_cut"), tile))
+        if count:
+            across = _compare(remaining, distinct, similarity).select("item", "root")
+            edges = edges.union(materialize(across.distinct()))
 
     # Copies stay out of the graph, which is passed over many times, and follow their root.
     linked = materialize(
@@ -201,9 +203,10 @@ def _compare(placed: DataFrame, distinct: DataFrame, similarity: Similarity) ->
     rows = _in_tiles(placed, distinct)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
-            roots = tiles["item"].take(_roots(tiles, similarity))
-            yield tiles.drop_columns("text").append_column("root", roots)
+        with returning_memory():
+            for tiles in _whole_tiles(batches):
+                roots = tiles["item"].take(_roots(tiles, similarity))
+                yield tiles.drop_columns("text").append_column("root", roots)
 
     return rows.mapInArrow(compare, rows.drop("text").withColumn("root", F.col("item")).schema)
 
